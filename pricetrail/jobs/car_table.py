@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetrail.jobs.outcome import Outcome
 from pricetrail.operators.constraints import any_null
 from pricetrail.operators.edits import delete_by_key, update_by_key
+from pricetrail.operators.joins import lookup
 from pricetrail.operators.keys import bounds_of, with_new_keys
 from pricetrail.schemas import CARS, KEY, TEXT, TIME, columns
 from pricetrail.sources.scratch import pin
@@ -94,8 +95,6 @@ class CarTable:
         """
         change_ids = bounds_of(changes, "change_id")
         logged = self.store.read(CHANGE_LOG).where(F.col("change_id").between(*change_ids))
-        fresh = changes.dropDuplicates(["change_id"]).join(logged, "change_id", "left_anti")
-
         touched = parts_of(changes.dropna(subset="car_id"), _part("car_id"))
         cars = self.store.read(CAR_TABLE, touched)
         known = (cars if editable is None else cars.where(editable)).select(
@@ -103,7 +102,12 @@ class CarTable:
         )
         unknown_car = (F.col("change_kind") != INSERT) & F.col("is_known").isNull()
         refusal = F.coalesce(_flaw(), F.when(unknown_car, "unknown_car"))
-        judged = pin(fresh.join(known, "car_id", "left").withColumn("refusal", refusal))
+        judged = pin(
+            lookup(changes, known, ["car_id"], "left")
+            .dropDuplicates(["change_id"])
+            .join(logged, "change_id", "left_anti")
+            .withColumn("refusal", refusal)
+        )
         valid = judged.where(F.col("refusal").isNull())
 
         remaining = delete_by_key(cars, "id", of_kind(valid, DELETE))

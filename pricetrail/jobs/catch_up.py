@@ -10,8 +10,9 @@ from pricetrail.functions.names import export_date
 from pricetrail.jobs.merging import Load, merge_snapshots
 from pricetrail.jobs.outcome import Outcome
 from pricetrail.jobs.rate_archive import open_rate_book
-from pricetrail.operators.constraints import any_null, repeated_keys
-from pricetrail.operators.sizing import broadcast_if_small
+from pricetrail.operators.bitmaps import split_off_repeats
+from pricetrail.operators.constraints import any_null
+from pricetrail.operators.joins import with_group_totals
 from pricetrail.schemas import SNAPSHOT, SNAPSHOT_ROWS
 from pricetrail.sources.bucket import Bucket
 from pricetrail.sources.scratch import pin
@@ -60,18 +61,13 @@ def screen_rows(priced: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Only rows whose id repeats within its file are compared in full; the rest are not shuffled.
     """
-    repeats = broadcast_if_small(pin(repeated_keys(priced, _CAR_IN_FILE)))
-    variants = priced.join(repeats, _CAR_IN_FILE, "left_semi").distinct()
-    compared = pin(variants.join(repeated_keys(variants, _CAR_IN_FILE), _CAR_IN_FILE, "left"))
+    unique, suspects = split_off_repeats(priced, ["source_filename"], "id")
+    variants = with_group_totals(suspects.distinct(), _CAR_IN_FILE, F.count("*").alias("variants"))
     reason = (
-        F.when(F.col("n_rows").isNotNull(), "conflicting_id")
+        F.when(F.col("variants") > 1, "conflicting_id")
         .when(any_null(SNAPSHOT.names), "null_value")
         .when(F.col("rub").isNull(), "no_rate")
     )
-    judged = (
-        priced.join(repeats, _CAR_IN_FILE, "left_anti")
-        .unionByName(compared, allowMissingColumns=True)
-        .withColumn("reason", reason)
-    )
-    faulty = judged.dropna(subset="reason").select(*SNAPSHOT_ROWS.names, "reason").distinct()
-    return judged.where(F.col("reason").isNull()).select(*priced.columns), pin(faulty)
+    judged = unique.unionByName(pin(variants), allowMissingColumns=True).withColumn("reason", reason)
+    sound = judged.where(F.col("reason").isNull()).select(*priced.columns)
+    return sound, pin(judged.dropna(subset="reason").select(*SNAPSHOT_ROWS.names, "reason"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.jobs import car_table, loading, maintenance, rate_archive, reloading, report, splice
 from pricetrail.jobs.car_table import CarTable
+from pricetrail.jobs.dry_run import scratch_car_table, scratch_warehouse
 from pricetrail.jobs.snapshot_archive import SnapshotArchive
 from pricetrail.operators.keys import bounds_of
 from pricetrail.plans.pricing import RateBook
@@ -28,27 +29,6 @@ EXPORT_TIME = datetime(2024, 6, 10, 23, 0, 0, 123456)
 PRICE_LIST_DATE = date(2024, 6, 1)
 
 
-def scratch_warehouse(spark: SparkSession, folder: str) -> str:
-    """The location of a new warehouse that starts from the landed dimension and history."""
-    location = scratch_folder(spark, "warehouse")
-    tables = table_path(folder, "dim_cars"), table_path(folder, "fact_cars")
-    maintenance.create_warehouse(spark, location, *tables)
-    return location
-
-
-def scratch_car_table(spark: SparkSession, folder: str) -> str:
-    """The location of a new operational table filled with the landed cars."""
-    location = scratch_folder(spark, "cars")
-    car_table.fill_cars(spark, table_path(folder, "cars"), location)
-    return location
-
-
-def named_history(spark: SparkSession, location: str) -> DataFrame:
-    """Every version in a warehouse, with its car's make and model."""
-    warehouse = Warehouse(spark, location)
-    return with_names(warehouse.history(), warehouse.dimension())
-
-
 def snapshot_export(spark: SparkSession, folder: str, at: datetime = EXPORT_TIME) -> DataFrame:
     """Export the cars as a CSV snapshot and read it back."""
     bucket = Bucket(spark, scratch_folder(spark, "snapshots"))
@@ -180,7 +160,7 @@ def late_snapshot_splice(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, location)
     files, rows, rates = read_tables(spark, folder, "snapshot_files", "snapshot_rows", "rate_archive")
     splice.splice(warehouse, pin(splice.late_files(files, warehouse)), rows, RateBook(rates))
-    return named_history(spark, location)
+    return Warehouse(spark, location).named_history()
 
 
 def history_rollback(
@@ -189,7 +169,7 @@ def history_rollback(
     """Put the warehouse back to an earlier time."""
     location = scratch_warehouse(spark, folder)
     maintenance.roll_back(spark, location, to)
-    named = named_history(spark, location)
+    named = Warehouse(spark, location).named_history()
     return named.withColumn("in_dimension", F.col("mark").isNotNull()).drop("mark", "model")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import moment
 from pricetrail.jobs.outcome import Outcome
+from pricetrail.operators.bitmaps import split_off_repeats
 from pricetrail.operators.sizing import broadcast_if_small
 from pricetrail.plans.snapshots import file_totals
 from pricetrail.schemas import DATE, PRICE_TOTAL, SNAPSHOT_ROWS, columns
@@ -34,8 +35,12 @@ class SnapshotArchive:
         again = set(parts_of(files, digest))
         stored = self._store.parts(_TABLE)
         self._store.clear(_TABLE, [name for name in stored if name.split("_")[1] in again])
-        dated = rows.distinct().join(broadcast_if_small(files), "source_filename")
-        self._store.append(_TABLE, dated.hint("rebalance", "to"), F.col("to"))
+
+        # Rows arrive file by file. Only possible copies are shuffled, and then gathered again.
+        unique, suspects = split_off_repeats(rows, ["source_filename"], "id")
+        distinct = unique.union(suspects.distinct().hint("rebalance", "source_filename"))
+        dated = distinct.join(broadcast_if_small(files), "source_filename")
+        self._store.append(_TABLE, dated, F.col("to"))
         self._store.publish()
 
     def read(self, day: date | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.functions.dates import endless_if_null
+from pricetrail.functions.dates import endless_if_null, moment
 from pricetrail.jobs.merging import PRICES, add_unknown_cars, first_seen, in_warehouse_terms
 from pricetrail.jobs.outcome import Outcome
 from pricetrail.jobs.rate_archive import open_rate_book
@@ -109,10 +109,12 @@ def _spliced_history(
 ) -> DataFrame:
     start, end = F.col("effective_from"), endless_if_null("effective_to")
     touches = F.exists(literal_array(_PERIOD, late), lambda p: (start <= p.end) & (end >= p.start))
-    is_affected = touches & ~is_empty_interval()
+    # The plain bounds spare most versions the search through the periods.
+    is_near = (start <= moment(late[-1].end)) & (end >= moment(late[0].start))
+    is_affected = is_near & touches & ~is_empty_interval()
     pieces = _stored_pieces(history.where(is_affected), stored).unionByName(_late_pieces(priced, late))
 
-    versions = pin(_fuse(pieces))
+    versions = pin(_fuse(pin(pieces)))
     unkeyed = versions.where(F.col("sk").isNull()).drop("sk")
     order = {"period_no": (0, stored[-1].period_no), "origin": bounds_of(unkeyed, "origin")}
     keyed, warehouse.last_key = with_new_keys(unkeyed, "sk", warehouse.last_key, order)

@@ -20,11 +20,10 @@ from pricetrail.operators.keys import bounds_of, with_new_keys
 from pricetrail.operators.timeline import numbered
 from pricetrail.plans import dynamics, history, pricing, rates, snapshots
 from pricetrail.plans.pricing import RateBook
-from pricetrail.plans.queries import fetched_rates, warehouse_tables
 from pricetrail.schemas import HISTORY
 from pricetrail.sources.queries import csv_scan_delimited
 from pricetrail.sources.scratch import pin
-from pricetrail.sources.tables import read_table, read_tables
+from pricetrail.sources.tables import read_daily_rates, read_table, read_tables
 
 _VERSION_VALUES = (PRICES.key, *PRICES.tracked, "source_filename")
 
@@ -106,7 +105,7 @@ def rates_map(spark: SparkSession, folder: str) -> DataFrame:
     """Each currency that cars are priced in, looked up in every date's map of rates."""
     in_use = read_table(spark, folder, "cars").select("currency").distinct()
     codes = in_use.agg(F.collect_list("currency")).scalar()
-    maps = rates.rate_maps(fetched_rates(spark, folder)).withColumn("codes", codes)
+    maps = rates.rate_maps(read_daily_rates(spark, folder)).withColumn("codes", codes)
     return maps.withColumn("currency", F.explode("codes")).select(
         "rate_date", "currency", F.try_element_at("rates", "currency").alias("unit_rate")
     )
@@ -114,21 +113,21 @@ def rates_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def single_currency_rate(spark: SparkSession, folder: str, currency: str = "USD") -> DataFrame:
     """One currency's quoted value on each date."""
-    return pricing.quotes_of(fetched_rates(spark, folder), currency)
+    return pricing.quotes_of(read_daily_rates(spark, folder), currency)
 
 
 def convert_fixed_rate(
     spark: SparkSession, folder: str, run_date: date = PRICE_LIST_DATE
 ) -> DataFrame:
     """The flawless lines of the dollar price list, in roubles at one date's rate."""
-    rate = pricing.quote_on(fetched_rates(spark, folder), reloading.LIST_CURRENCY, run_date)
+    rate = pricing.quote_on(read_daily_rates(spark, folder), reloading.LIST_CURRENCY, run_date)
     flawless = pin(csv_scan_delimited(spark, folder)).where(F.col("status") == "ok")
     return reloading.at_fixed_rate(flawless, rate)
 
 
 def rate_lookup_join(spark: SparkSession, folder: str, at: datetime = EXPORT_TIME) -> DataFrame:
     """The cars with the rate of their currency; a car without one stays, unpriced."""
-    return RateBook(fetched_rates(spark, folder)).price(collected_at_stamp(spark, folder, at))
+    return RateBook(read_daily_rates(spark, folder)).price(collected_at_stamp(spark, folder, at))
 
 
 def select_rename(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,7 +230,8 @@ def update_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_dim_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each version's price with the labels of its car."""
-    labelled = dynamics.with_car(*warehouse_tables(spark, folder), dynamics.CAR_LABELS)
+    versions, dimension = read_tables(spark, folder, "fact_cars", "dim_cars")
+    labelled = dynamics.with_car_of_each(versions, dimension, dynamics.CAR_LABELS)
     return labelled.select("sk", "car_sk", *dynamics.CAR_LABELS, "price_rub", "effective_from")
 
 
@@ -255,5 +255,5 @@ def monthly_price_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_order(spark: SparkSession, folder: str) -> DataFrame:
     """The report with each row's ``line_no``, which keeps its order wherever it is stored."""
-    report = pin(dynamics.monthly_report(*warehouse_tables(spark, folder)))
+    report = pin(dynamics.monthly_report(*read_tables(spark, folder, "fact_cars", "dim_cars")))
     return numbered(report, dynamics.CAR_MONTH, "line_no").drop("car_sk")

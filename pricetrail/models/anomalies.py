@@ -8,6 +8,8 @@ next to nothing.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ _EVENTS = {
     "n_returns": "on_and_off",
 }
 
+# A reason is given only for something rarer than one in twenty.
+_NOTABLE = math.log(20)
+
 
 def rank_price_histories(history: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every car with its record, ``score``, main ``reason`` and ``place``, the most unusual first."""
@@ -37,15 +42,14 @@ def rank_price_histories(history: DataFrame, dimension: DataFrame) -> DataFrame:
         reason: _count_surprise(F.col(count), F.col("days_on_sale") * (normal[count] or 0.0))
         for count, reason in _EVENTS.items()
     }
-    # Jumps are heavy-tailed: this is the tail of a Lomax distribution with the observed mean.
-    surprises["price_jump"] = 2 * F.log1p(F.col("largest_jump") / (normal.largest_jump or 1.0))
+    surprises["price_jump"] = _jump_surprise(F.col("largest_jump"), normal.largest_jump or 1.0)
 
     named = (F.struct(s.alias("size"), F.lit(name).alias("name")) for name, s in surprises.items())
     main = F.greatest(*named)
     scored = records.withColumns(
         {
             "score": F.round(sum(surprises.values()), 6),
-            "reason": F.when(main["size"] > 1, main["name"]).otherwise("ordinary"),
+            "reason": F.when(main["size"] > _NOTABLE, main["name"]).otherwise("ordinary"),
         }
     )
     ranked = numbered(scored.withColumn("rank_by", -F.col("score")), ["rank_by", "car_sk"], "place")
@@ -59,6 +63,11 @@ def _count_surprise(seen: Column, expected: Column) -> Column:
     return F.when(seen > expected, seen * F.log(seen / expected) - seen + expected).otherwise(0.0)
 
 
+def _jump_surprise(jump: Column, mean: float) -> Column:
+    """How much rarer than the mean a jump is, in a heavy-tailed (Lomax) distribution."""
+    return F.greatest(2 * F.log((1 + jump / mean) / 2), F.lit(0.0))
+
+
 def _records(history: DataFrame) -> DataFrame:
     values = (*ASKING_PRICE, "price_rub", "effective_to")
     same_currency = same_as_before("currency_code_foreign")

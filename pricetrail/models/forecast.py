@@ -13,7 +13,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.dates import month_start
+from pricetrail.functions.dates import moment, month_start
 from pricetrail.operators.aggregates import last_per_key
 from pricetrail.operators.scd2 import in_force
 from pricetrail.operators.sizing import broadcast_if_small
@@ -21,13 +21,17 @@ from pricetrail.plans.dynamics import time_weighted_prices, with_car
 from pricetrail.plans.history import ASKING_PRICE, VERSION_ORDER
 from pricetrail.plans.pricing import RateBook
 from pricetrail.plans.rates import monthly_volatility
-from pricetrail.schemas import TIME
+from pricetrail.schemas import DOUBLE, INT, TIME, columns
+from pricetrail.sources.literal import literal_rows
 from pricetrail.sources.scratch import pin
 
 _MODEL = ["mark", "model"]
 _REPLAYED_MONTHS = 12
 _QUOTES_PER_MONTH = 21
-_LEAST_SPREAD = 1e-3
+
+# Cars that come and go move a level less the more cars there are. These counts begin a new class.
+_SIZE_CLASSES = (2, 5, 20, 200)
+_ERRORS = columns(size_class=INT, correction=DOUBLE, below=DOUBLE, above=DOUBLE)
 
 
 def forecast_model_prices(
@@ -37,38 +41,48 @@ def forecast_model_prices(
 
     ``current_price`` is their level at the latest rates and ``forecast_price`` that expected for
     ``month``. It should lie between ``low_price`` and ``high_price`` with probability ``coverage``.
-    The range is wider for models with few cars and for those priced in restless currencies.
+    The range depends on how many cars a model has and on how restless their currencies are.
     """
-    (known_until,) = history.agg(F.max("effective_from").cast("string")).first()
-    now = F.lit(known_until).cast(TIME)
-    outlooks = _outlooks(history, dimension, rates.where(F.col("rate_date") <= F.to_date(now)), now)
+    (known_until,) = history.agg(F.max("effective_from")).first()
+    now = moment(known_until) if known_until else F.lit(None).cast(TIME)
+    known_rates = rates.where(F.col("rate_date") <= F.to_date(now))
+    outlooks = pin(_outlooks(history, dimension, known_rates, now))
     finished = _monthly_levels(history, dimension).where(F.col("month") < month_start(now))
-    replays = pin(
-        outlooks.join(finished, [*_MODEL, "month"], "left").withColumn(
-            "error", F.col("level") - F.col("stock_level")
+    errors = _past_errors(outlooks.join(finished, [*_MODEL, "month"]), coverage)
+
+    # A rate moves all its cars at once, so a few replayed months understate that risk.
+    rate_margin = F.col("rate_risk") * NormalDist().inv_cdf((1 + coverage) / 2)
+    level = F.col("stock_level") + F.col("correction")
+    return (
+        outlooks.where(F.col("month") > now)
+        .join(errors, "size_class", "left")
+        .fillna(0.0)
+        .select(
+            *_MODEL,
+            "month",
+            "n_cars",
+            F.exp("stock_level").alias("current_price"),
+            F.exp(level).alias("forecast_price"),
+            F.exp(level - F.hypot("below", rate_margin)).alias("low_price"),
+            F.exp(level + F.hypot("above", rate_margin)).alias("high_price"),
         )
     )
 
-    # Cars that come and go move a level less, the more cars there are.
-    (turnover,) = replays.agg(F.round(F.avg(F.pow("error", 2) * F.col("n_cars")), 9)).first()
-    spread = F.sqrt(F.pow("rate_risk", 2) + (turnover or 0.0) / F.col("n_cars")) + _LEAST_SPREAD
+
+def _past_errors(replays: DataFrame, coverage: float) -> DataFrame:
+    """Per size class, the median error in log level and how far the errors reach around it.
+
+    A class that was never replayed takes the errors of the next smaller one.
+    """
     shares = [(1 - coverage) / 2, 0.5, (1 + coverage) / 2]
-    # To two places the standardised errors take few values, which keeps an exact percentile small.
-    (quantiles,) = replays.agg(F.percentile(F.round(F.col("error") / spread, 2), shares)).first()
-    low, middle, high = quantiles or map(NormalDist().inv_cdf, shares)
-
-    def price(quantile: float) -> Column:
-        return F.exp(F.col("stock_level") + quantile * spread)
-
-    return replays.where(F.col("month") > now).select(
-        *_MODEL,
-        "month",
-        "n_cars",
-        F.exp("stock_level").alias("current_price"),
-        price(middle).alias("forecast_price"),
-        price(low).alias("low_price"),
-        price(high).alias("high_price"),
-    )
+    # To three places the errors take few values, which keeps an exact percentile small.
+    error = F.round(F.col("level") - F.col("stock_level"), 3)
+    known = dict(replays.groupBy("size_class").agg(F.percentile(error, shares)).collect())
+    rows, quantiles = [], [0.0] * len(shares)
+    for size_class in range(len(_SIZE_CLASSES) + 1):
+        low, middle, high = quantiles = known.get(size_class, quantiles)
+        rows.append((size_class, middle, middle - low, high - middle))
+    return literal_rows(replays.sparkSession, _ERRORS, rows)
 
 
 def _outlooks(history: DataFrame, dimension: DataFrame, rates: DataFrame, now: Column) -> DataFrame:
@@ -98,6 +112,7 @@ def _outlooks(history: DataFrame, dimension: DataFrame, rates: DataFrame, now: C
             F.avg(F.log(value)).alias("stock_level"),
             F.avg(F.coalesce("rate_risk", F.lit(0.0))).alias("rate_risk"),
         )
+        .withColumn("size_class", sum((F.col("n_cars") >= n).cast(INT) for n in _SIZE_CLASSES))
     )
 
 

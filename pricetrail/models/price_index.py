@@ -10,14 +10,13 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from pricetrail.functions.money import mean_of
 from pricetrail.plans.dynamics import monthly_totals
-from pricetrail.schemas import KEY, TIME, columns
+from pricetrail.schemas import DOUBLE, KEY, TIME, columns
 from pricetrail.sources.literal import literal_rows
 
-_INDEX = columns(month=TIME, n_cars=KEY, price_index=DoubleType())
+_INDEX = columns(month=TIME, n_cars=KEY, price_index=DOUBLE)
 
 
 def same_car_price_index(history: DataFrame) -> DataFrame:

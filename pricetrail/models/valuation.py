@@ -13,12 +13,11 @@ from itertools import product
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from pricetrail.operators.sampling import lot
 from pricetrail.operators.sizing import broadcast_if, is_small
 from pricetrail.plans.naming import NAME, with_name_keys
-from pricetrail.schemas import INT, columns
+from pricetrail.schemas import DOUBLE, INT, columns
 from pricetrail.sources.literal import literal_rows
 from pricetrail.sources.scratch import pin
 from pricetrail.sources.store import Store
@@ -30,7 +29,7 @@ _COMPLETE_FIT = FOLDS
 _FEATURES = ("year", "engine", "date")
 _VALUES = (*_FEATURES, "log_price")
 _PRODUCTS = {f"{one}_{other}": (one, other) for one, other in product(_FEATURES, _VALUES)}
-_SLOPES = columns(fit=INT, overall=DoubleType(), **{f"per_{x}": DoubleType() for x in _FEATURES})
+_SLOPES = columns(fit=INT, overall=DOUBLE, **{f"per_{x}": DOUBLE for x in _FEATURES})
 
 # How many cars' worth of trust a level puts in the level above it.
 _MAKE_PRIOR_CARS, _MODEL_PRIOR_CARS = 2.0, 0.3

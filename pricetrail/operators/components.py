@@ -7,9 +7,12 @@ one place. A path shrinks geometrically from pass to pass.
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.operators.joins import lookup
 from pricetrail.sources.scratch import pin_as_table
 
 
@@ -24,8 +27,9 @@ def with_component(nodes: DataFrame, key: str, links: DataFrame, name: str) -> D
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .distinct()
     )
+    steps = cycle((_large_star, _small_star))
     while not _all_stars(edges):
-        edges = pin_as_table(_small_star(_large_star(edges)))
+        edges = pin_as_table(next(steps)(edges))
     centres = edges.select(F.col("high").alias(key), F.col("low").alias(name))
     return nodes.join(centres, key, "left").withColumn(name, F.coalesce(name, key))
 
@@ -37,14 +41,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of every edge on to its own lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    moved = edges.join(onward, "low", "left")
+    moved = lookup(edges, onward, ["low"], "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and all its lower neighbours, to the lowest of them."""
     attached = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = edges.join(_lowest_neighbours(edges), "high")
+    moved = lookup(edges, _lowest_neighbours(edges), ["high"])
     return moved.select(attached.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

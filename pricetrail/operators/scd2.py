@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetrail.operators.joins import lookup
+
 
 class Merge(NamedTuple):
     """What a merge does to the current versions."""
@@ -75,7 +77,7 @@ class Scd2:
     def compare(self, current: DataFrame, snapshot: DataFrame) -> DataFrame:
         """Add ``differs`` to each current version: null if the snapshot lacks its key."""
         seen = snapshot.select(self.key, self._values().alias("_seen"))
-        compared = current.join(seen, self.key, "left")
+        compared = lookup(current, seen, [self.key], "left")
         return compared.select(*current.columns, (self._values() != F.col("_seen")).alias("differs"))
 
     def changed(self, current: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ class Scd2:
 
     def missing(self, current: DataFrame, snapshot: DataFrame) -> DataFrame:
         """The current versions whose key the snapshot lacks."""
-        return current.join(snapshot, self.key, "left_anti").select(*current.columns)
+        return lookup(current, snapshot, [self.key], "left_anti").select(*current.columns)
 
     def new_or_changed(self, snapshot: DataFrame, current: DataFrame) -> DataFrame:
         """The snapshot rows that no current version already states."""
@@ -161,7 +163,7 @@ class Scd2:
         ends_with = F.when(self._values() == F.col("_seen"), F.col("to_load")).otherwise(
             F.coalesce("from_load", F.lit(1))
         )
-        stored = current.join(verdicts, self.key, "left").withColumn("to_load", ends_with)
+        stored = lookup(current, verdicts, [self.key], "left").withColumn("to_load", ends_with)
         carried = close_versions(with_time(stored, "to_load", "_end"), F.col("_end"))
 
         new_runs = self.new_or_changed(meeting.where(F.col("is_run")), current).unionByName(

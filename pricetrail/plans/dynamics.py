@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import days_between, month_start
 from pricetrail.functions.money import mean_of, ratio
+from pricetrail.operators.joins import lookup
 from pricetrail.operators.sizing import is_small
 from pricetrail.schemas import TIME
 
@@ -53,10 +54,18 @@ def price_range() -> Column:
 
 
 def with_car(rows: DataFrame, dimension: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Add attributes of each row's car. Rows whose car is not in the dimension drop out."""
+    """Add the car's attributes to rows that have been reduced to a few per car.
+
+    Rows whose car is not in the dimension drop out.
+    """
     return rows.join(dimension.select("car_sk", *attributes), "car_sk")
 
 
+def with_car_of_each(rows: DataFrame, dimension: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """:func:`with_car` for stored or pinned rows, of which one car may have any number."""
+    return lookup(rows, dimension.select("car_sk", *attributes), ["car_sk"])
+
+
 def monthly_totals(history: DataFrame, *more: Column) -> DataFrame:
     """:func:`price_totals` of the versions that start in each month, per car."""
     month = month_start("effective_from").alias("month")
@@ -171,7 +180,7 @@ def rolling_model_prices(history: DataFrame, dimension: DataFrame, days: int) ->
     The window slides over one row per model and date, however many versions a model has.
     """
     daily = (
-        with_car(history, dimension, ["mark", "model"])
+        with_car_of_each(history, dimension, ["mark", "model"])
         .groupBy("mark", "model", F.to_date("effective_from").alias("price_date"))
         .agg(*price_totals("price_rub"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.dates import month_start
 from pricetrail.operators.sizing import broadcast_if, broadcast_if_small, is_small
 from pricetrail.operators.timeline import calendar_window
-from pricetrail.plans.dynamics import with_car
+from pricetrail.plans.dynamics import with_car_of_each
 from pricetrail.sources.scratch import pin
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -26,7 +26,7 @@ def price_quantiles(history: DataFrame, dimension: DataFrame) -> DataFrame:
     so a second pass looks up the real price behind each estimate.
     """
     group, price = ["mark", "month"], F.col("price_rub")
-    prices = with_car(history, dimension, ["mark"]).select(
+    prices = with_car_of_each(history, dimension, ["mark"]).select(
         "mark", month_start("effective_from").alias("month"), price, price.cast("double").alias("near")
     )
     estimates = prices.groupBy(*group).agg(

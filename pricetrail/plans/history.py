@@ -14,9 +14,10 @@ from pricetrail.functions.money import to_roubles
 from pricetrail.functions.names import export_date
 from pricetrail.operators.aggregates import top_per_key
 from pricetrail.operators.constraints import repeated_keys
+from pricetrail.operators.joins import lookup
 from pricetrail.operators.scd2 import current_versions, is_empty_interval
 from pricetrail.operators.timeline import Timeline, earlier_max, earlier_sum, following, previous
-from pricetrail.plans.dynamics import with_car
+from pricetrail.plans.dynamics import with_car_of_each
 from pricetrail.plans.pricing import RateBook
 from pricetrail.schemas import HISTORY, ROUBLE_TOTAL
 from pricetrail.sources.scratch import pin
@@ -177,7 +178,7 @@ def integrity_violations(history: DataFrame) -> DataFrame:
         F.when(F.col("price_rub") != F.col("price_foreign") * F.col("ex_rate"), "wrong_rub"),
     )
     current = current_versions(history)
-    crowded = current.join(repeated_keys(current, ["car_sk"]), "car_sk", "left_semi")
+    crowded = lookup(current, repeated_keys(current, ["car_sk"]), ["car_sk"], "left_semi")
 
     # In order of their starts, a version overlaps another if an earlier one reaches past its
     # start or the very next one starts before its end. No pairs are formed.
@@ -212,7 +213,7 @@ def top_price_cuts(history: DataFrame, dimension: DataFrame, count: int) -> Data
             ((old - new) * F.col("ex_rate")).cast(ROUBLE_TOTAL).alias("cut_rub"),
         )
     )
-    by_make = with_car(cuts, dimension, ["mark"])
+    by_make = with_car_of_each(pin(cuts), dimension, ["mark"])
     largest = top_per_key(by_make, ["mark", "month"], [F.desc("cut_rub"), "sk"], count)
     return largest.select("mark", "month", "place", *cuts.drop("month").columns)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.dates import endless_if_null
 from pricetrail.operators.aggregates import first_per_key
 from pricetrail.operators.components import with_component
+from pricetrail.operators.joins import with_group_totals
 from pricetrail.operators.scd2 import is_empty_interval
 from pricetrail.operators.timeline import Timeline, earlier_max, earlier_sum, later_min
 from pricetrail.plans.dynamics import horizon, with_car
@@ -41,10 +42,15 @@ def listing_survival(history: DataFrame, dimension: DataFrame) -> DataFrame:
 
     The windows run over one row per make and length of stay, not over listings.
     """
+    per_car = (
+        listing_spells(history)
+        .groupBy("car_sk", "days_listed")
+        .agg(F.count("*").alias("n_spells"), F.count("listed_to").alias("n_ended"))
+    )
     lengths = (
-        with_car(listing_spells(history), dimension, ["mark"])
+        with_car(per_car, dimension, ["mark"])
         .groupBy("mark", "days_listed")
-        .agg(F.count("*").alias("n_spells"), F.count("listed_to").alias("n_ended"))
+        .agg(F.sum("n_spells").alias("n_spells"), F.sum("n_ended").alias("n_ended"))
     )
     per_make = Window.partitionBy("mark")
     staying = 1 - F.col("n_ended") / F.col("n_at_risk")
@@ -98,10 +104,9 @@ def relisting_chains(history: DataFrame, dimension: DataFrame, max_gap_days: int
         _relisting_links(cars, max_gap_days),
         "chain_id",
     )
-    chains = members.groupBy("chain_id").agg(
-        F.count("*").alias("n_cars"), F.min("effective_from").alias("first_listed")
-    )
-    return members.join(chains, "chain_id").select("car_sk", "chain_id", "n_cars", "first_listed")
+    totals = F.count("*").alias("n_cars"), F.min("effective_from").alias("first_listed")
+    chained = with_group_totals(members, ["chain_id"], *totals)
+    return chained.select("car_sk", "chain_id", "n_cars", "first_listed")
 
 
 def _relisting_links(cars: DataFrame, max_gap_days: int) -> DataFrame:

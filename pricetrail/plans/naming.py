@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.names import name_key
 from pricetrail.operators.components import with_component
+from pricetrail.operators.joins import with_group_totals
 from pricetrail.operators.sizing import broadcast_if, is_small
 from pricetrail.operators.spelling import one_edit_links
 from pricetrail.sources.scratch import pin
@@ -58,9 +59,10 @@ def model_name_clusters(rows: DataFrame) -> DataFrame:
     )
     long_enough = names.where(F.length("model_key") >= _SHORTEST_MISSPELT)
     links = one_edit_links(long_enough, "name_id", "model_key", ["mark_key"])
-    members = with_component(names, "name_id", links, "group_id")
-    groups = members.groupBy("group_id").agg(
+    grouped = with_group_totals(
+        with_component(names, "name_id", links, "group_id"),
+        ["group_id"],
         F.min_by("model_key", F.struct(-F.col("n_rows"), "model_key")).alias("usual_model"),
         F.count("*").alias("n_names"),
     )
-    return members.join(groups, "group_id").select(*NAME, "n_rows", "usual_model", "n_names")
+    return grouped.select(*NAME, "n_rows", "usual_model", "n_names")

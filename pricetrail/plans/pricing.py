@@ -13,7 +13,6 @@ from pricetrail.functions.money import ratio, to_roubles, total_to_roubles
 from pricetrail.operators.sizing import broadcast_if, fits_broadcast
 from pricetrail.operators.timeline import calendar_window
 from pricetrail.schemas import DATE, PRICE_TOTAL
-from pricetrail.sources.rate_documents import daily_rates
 from pricetrail.sources.scratch import pin
 
 
@@ -35,11 +34,6 @@ class RateBook:
         days = (self._last - self._first).days + 1 if count else 0
         self._small = fits_broadcast(rates.sparkSession, 3 * count + 2 * days, text_bytes or 0)
 
-    @classmethod
-    def from_fetches(cls, fetches: DataFrame) -> RateBook:
-        """The rates of the good documents among ``fetches``."""
-        return cls(daily_rates(fetches))
-
     def calendar(self) -> DataFrame:
         """Every ``day`` from the first set to the last, with the ``rate_date`` in force."""
         day_before_next = F.date_sub(F.lead("rate_date").over(calendar_window("rate_date")), 1)

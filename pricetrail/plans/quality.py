@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.operators.aggregates import lower_median
-from pricetrail.operators.constraints import dangling_keys, repeated_keys
+from pricetrail.operators.bitmaps import suspected_repeats
+from pricetrail.operators.constraints import dangling_keys
+from pricetrail.operators.joins import lookup
 from pricetrail.operators.scd2 import current_versions
 from pricetrail.operators.sizing import broadcast_if_small
-from pricetrail.plans.dynamics import with_car
+from pricetrail.plans.dynamics import with_car_of_each
 from pricetrail.schemas import CAR_ATTRIBUTES, PRICE_TOTAL, TEXT
 from pricetrail.sources.scratch import pin
 
@@ -44,15 +46,16 @@ def primary_key_violations(tables: Mapping[str, UniqueKey]) -> DataFrame:
         for name, key in tables.items()
     ]
     all_keys = reduce(DataFrame.union, (rows.select(*_KEY) for rows in keyed))
-    repeats = broadcast_if_small(pin(repeated_keys(all_keys, _KEY)))
+    suspects = broadcast_if_small(pin(suspected_repeats(all_keys, _KEY[:-1], "key_value")))
     variants = (
-        rows.join(repeats, list(_KEY), "left_semi").groupBy(*_KEY, "row").count().drop("row")
+        rows.join(suspects, list(_KEY), "left_semi").groupBy(*_KEY, "row").count().drop("row")
         for rows in keyed
     )
     return (
         reduce(DataFrame.union, variants)
         .groupBy(*_KEY)
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_variants"))
+        .where(F.col("n_rows") > 1)
     )
 
 
@@ -73,13 +76,13 @@ def attribute_drift(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     def comparison(attribute: str) -> Column:
         return F.struct(
             F.lit(attribute).alias("attribute"),
-            F.col(f"seen.{attribute}").cast(TEXT).alias("seen_value"),
-            F.col(f"kept.{attribute}").cast(TEXT).alias("dim_value"),
+            F.col(attribute).cast(TEXT).alias("seen_value"),
+            F.col("kept")[attribute].cast(TEXT).alias("dim_value"),
         )
 
+    kept = dimension.select("car_sk", F.struct(*CAR_ATTRIBUTES).alias("kept"))
     return (
-        rows.alias("seen")
-        .join(dimension.alias("kept"), F.col("seen.id") == F.col("kept.car_sk"))
+        lookup(rows.withColumnRenamed("id", "car_sk"), kept, ["car_sk"])
         .select("car_sk", "source_filename", F.inline(F.array(*map(comparison, CAR_ATTRIBUTES))))
         .where(F.col("seen_value") != F.col("dim_value"))
         .distinct()
@@ -127,7 +130,7 @@ def reconcile_stages(cars: DataFrame, snapshot: DataFrame, history: DataFrame) -
 def price_outliers(history: DataFrame, dimension: DataFrame, factor: Decimal) -> DataFrame:
     """Versions priced more than ``factor`` times above or below their model's exact median."""
     model, price, median = ["mark", "model"], F.col("price_rub"), F.col("median_price")
-    versions = pin(with_car(history, dimension, model).select("sk", "car_sk", *model, price))
+    versions = pin(with_car_of_each(history, dimension, model).select("sk", "car_sk", *model, price))
     medians = pin(lower_median(versions.where(price > 0), model, "price_rub", "median_price"))
     side = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (

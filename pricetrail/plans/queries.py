@@ -23,22 +23,18 @@ from pricetrail.plans import (
 from pricetrail.plans.pricing import RateBook
 from pricetrail.schemas import SNAPSHOT
 from pricetrail.sources.bucket import rows_of_newest_file
-from pricetrail.sources.rate_documents import daily_rates
-from pricetrail.sources.tables import read_table, read_tables
+from pricetrail.sources.tables import read_daily_rates, read_table, read_tables
 
 
-def warehouse_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """The price history and the car dimension."""
+def _warehouse_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
     return read_tables(spark, folder, "fact_cars", "dim_cars")
 
 
-def fetched_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily rates in the landed documents."""
-    return daily_rates(read_table(spark, folder, "rate_documents"))
+def _rate_book(spark: SparkSession, folder: str) -> RateBook:
+    return RateBook(read_daily_rates(spark, folder))
 
 
-def newest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the snapshot that arrived last."""
+def _newest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return rows_of_newest_file(*read_tables(spark, folder, "snapshot_files", "snapshot_rows"))
 
 
@@ -47,19 +43,19 @@ def newest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def currency_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The currencies quoted on each date, and those that came or went."""
-    return rates.currency_codes(fetched_rates(spark, folder))
+    return rates.currency_codes(read_daily_rates(spark, folder))
 
 
 def convert_price(spark: SparkSession, folder: str) -> DataFrame:
     """Every snapshot price in roubles, at the rates in force on its business date."""
-    priced = RateBook(fetched_rates(spark, folder)).price(read_table(spark, folder, "snapshot_rows"))
+    priced = _rate_book(spark, folder).price(read_table(spark, folder, "snapshot_rows"))
     return priced.select("source_filename", "id", "currency", "price", "rate_date", "ex_rate", "rub")
 
 
 def rate_by_date_join(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot totals at the rates of exactly their business date."""
     rows = read_table(spark, folder, "snapshot_rows")
-    return pricing.value_at_own_date(rows, fetched_rates(spark, folder))
+    return pricing.value_at_own_date(rows, read_daily_rates(spark, folder))
 
 
 def rate_asof_fallback(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +66,7 @@ def rate_asof_fallback(spark: SparkSession, folder: str) -> DataFrame:
 def rate_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Archived rates that later documents correct."""
     archive, versions = read_tables(spark, folder, "rate_archive", "fact_cars")
-    return rates.rate_revisions(archive, fetched_rates(spark, folder), versions)
+    return rates.rate_revisions(archive, read_daily_rates(spark, folder), versions)
 
 
 def rate_monthly_volatility(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,35 +85,35 @@ def cross_currency_prices(spark: SparkSession, folder: str, currency: str = "USD
 
 def price_dynamics(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly price report, also registered as the view ``car_price_dynamics``."""
-    return dynamics.register_view(*warehouse_tables(spark, folder))
+    return dynamics.register_view(*_warehouse_tables(spark, folder))
 
 
 def price_dynamics_by_mark(spark: SparkSession, folder: str, mark: str = "Orvane") -> DataFrame:
     """The monthly report for one make."""
-    return dynamics.price_dynamics_of(*warehouse_tables(spark, folder), mark=mark)
+    return dynamics.price_dynamics_of(*_warehouse_tables(spark, folder), mark=mark)
 
 
 def price_dynamics_by_model(spark: SparkSession, folder: str, model: str = "Tilvara") -> DataFrame:
     """The monthly report for one model name, of any make."""
-    return dynamics.price_dynamics_of(*warehouse_tables(spark, folder), model=model)
+    return dynamics.price_dynamics_of(*_warehouse_tables(spark, folder), model=model)
 
 
 def price_dynamics_by_year(spark: SparkSession, folder: str, year: int = 2022) -> DataFrame:
     """The monthly report for one year of manufacture."""
-    return dynamics.price_dynamics_of(*warehouse_tables(spark, folder), year_of_manufacture=year)
+    return dynamics.price_dynamics_of(*_warehouse_tables(spark, folder), year_of_manufacture=year)
 
 
 def price_dynamics_by_all(
     spark: SparkSession, folder: str, mark: str = "Orvane", model: str = "Tilvara", year: int = 2022
 ) -> DataFrame:
     """The monthly report for one make, model and year together."""
-    tables = warehouse_tables(spark, folder)
+    tables = _warehouse_tables(spark, folder)
     return dynamics.price_dynamics_of(*tables, mark=mark, model=model, year_of_manufacture=year)
 
 
 def price_dynamics_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly figures pooled by every combination of make, model and year."""
-    return dynamics.price_dynamics_cube(*warehouse_tables(spark, folder))
+    return dynamics.price_dynamics_cube(*_warehouse_tables(spark, folder))
 
 
 def month_over_month_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +128,7 @@ def time_weighted_monthly_price(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_model_price(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
     """A smoothed daily price line per model."""
-    return dynamics.rolling_model_prices(*warehouse_tables(spark, folder), days)
+    return dynamics.rolling_model_prices(*_warehouse_tables(spark, folder), days)
 
 
 # The history, version by version
@@ -150,7 +146,7 @@ def load_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_price_cuts(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """The sellers' largest cuts per make and month."""
-    return history.top_price_cuts(*warehouse_tables(spark, folder), count)
+    return history.top_price_cuts(*_warehouse_tables(spark, folder), count)
 
 
 def price_change_attribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,19 +159,19 @@ def price_change_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_price_list(spark: SparkSession, folder: str) -> DataFrame:
     """The cars now on sale."""
-    return stock.current_price_list(*warehouse_tables(spark, folder))
+    return stock.current_price_list(*_warehouse_tables(spark, folder))
 
 
 def price_as_of(
     spark: SparkSession, folder: str, at: datetime = datetime(2024, 1, 15, 12)
 ) -> DataFrame:
     """The price list at a past moment."""
-    return stock.price_list_at(*warehouse_tables(spark, folder), at)
+    return stock.price_list_at(*_warehouse_tables(spark, folder), at)
 
 
 def daily_stock_value(spark: SparkSession, folder: str) -> DataFrame:
     """Each make's stock and its value, day by day."""
-    return stock.daily_stock_value(*warehouse_tables(spark, folder))
+    return stock.daily_stock_value(*_warehouse_tables(spark, folder))
 
 
 def currency_exposure(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +181,7 @@ def currency_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 def comparable_cars(spark: SparkSession, folder: str, count: int = 3) -> DataFrame:
     """For each car on sale, its closest rivals in price."""
-    return stock.comparable_cars(*warehouse_tables(spark, folder), count)
+    return stock.comparable_cars(*_warehouse_tables(spark, folder), count)
 
 
 def sample_n(spark: SparkSession, folder: str, n: int = 10, seed: int = 1) -> DataFrame:
@@ -200,17 +196,17 @@ def listing_spells(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_survival(spark: SparkSession, folder: str) -> DataFrame:
     """Per make, the share of listings that last a given number of days."""
-    return listings.listing_survival(*warehouse_tables(spark, folder))
+    return listings.listing_survival(*_warehouse_tables(spark, folder))
 
 
 def depreciation_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """Per model, how much of its price a car keeps per year."""
-    return listings.depreciation_by_age(*warehouse_tables(spark, folder))
+    return listings.depreciation_by_age(*_warehouse_tables(spark, folder))
 
 
 def relisting_chains(spark: SparkSession, folder: str, max_gap_days: int = 14) -> DataFrame:
     """The ids under which one car was removed and entered again."""
-    return listings.relisting_chains(*warehouse_tables(spark, folder), max_gap_days)
+    return listings.relisting_chains(*_warehouse_tables(spark, folder), max_gap_days)
 
 
 # Snapshots
@@ -228,14 +224,14 @@ def run_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_admission(spark: SparkSession, folder: str) -> DataFrame:
     """Which snapshots the warehouse would accept, in order of arrival."""
-    files, rows, versions = read_tables(spark, folder, "snapshot_files", "snapshot_rows", "fact_cars")
-    priced = RateBook(fetched_rates(spark, folder)).price(rows)
-    return snapshots.admission_report(files, priced, history.high_water_mark(versions).scalar())
+    files, rows = read_tables(spark, folder, "snapshot_files", "snapshot_rows")
+    last_loaded = history.high_water_mark(read_table(spark, folder, "fact_cars")).scalar()
+    return snapshots.admission_report(files, rows, _rate_book(spark, folder), last_loaded)
 
 
 def snapshot_change_set(spark: SparkSession, folder: str) -> DataFrame:
     """What loading the newest snapshot would do to each car."""
-    priced = RateBook(fetched_rates(spark, folder)).price(newest_snapshot(spark, folder))
+    priced = _rate_book(spark, folder).price(_newest_snapshot(spark, folder))
     return snapshots.change_set(priced, read_table(spark, folder, "fact_cars"))
 
 
@@ -285,12 +281,12 @@ def dim_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
 def source_warehouse_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals from the operational table through to the warehouse."""
     cars, versions = read_tables(spark, folder, "cars", "fact_cars")
-    return quality.reconcile_stages(cars, newest_snapshot(spark, folder), versions)
+    return quality.reconcile_stages(cars, _newest_snapshot(spark, folder), versions)
 
 
 def price_outliers(spark: SparkSession, folder: str, factor: Decimal = Decimal(4)) -> DataFrame:
     """Versions far from their model's median price."""
-    return quality.price_outliers(*warehouse_tables(spark, folder), factor)
+    return quality.price_outliers(*_warehouse_tables(spark, folder), factor)
 
 
 def catalog_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,7 +304,7 @@ def model_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Low, middle and high prices per make and month."""
-    return estimates.price_quantiles(*warehouse_tables(spark, folder))
+    return estimates.price_quantiles(*_warehouse_tables(spark, folder))
 
 
 def approx_distinct_cars(spark: SparkSession, folder: str) -> DataFrame:

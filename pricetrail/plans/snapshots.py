@@ -18,11 +18,12 @@ from pricetrail.functions.dates import (
     rate_request_text,
 )
 from pricetrail.functions.names import export_date
-from pricetrail.operators.aggregates import Measure, bit_at, count_distinct_ids
+from pricetrail.operators.bitmaps import Measure, bit_at, count_distinct_ids, split_off_repeats
 from pricetrail.operators.constraints import any_null, repeated_keys
 from pricetrail.operators.scd2 import current_versions
 from pricetrail.operators.sizing import broadcast_if_small
 from pricetrail.operators.timeline import calendar_window
+from pricetrail.plans.pricing import RateBook
 from pricetrail.schemas import SNAPSHOT
 from pricetrail.sources.bucket import newest_file
 from pricetrail.sources.scratch import pin
@@ -124,13 +125,19 @@ def admit_files(profiles: DataFrame, last_loaded: Column) -> DataFrame:
     )
 
 
-def admission_report(files: DataFrame, priced: DataFrame, last_loaded: Column) -> DataFrame:
+def admission_report(
+    files: DataFrame, rows: DataFrame, book: RateBook, last_loaded: Column
+) -> DataFrame:
     """Each file's verdict with the counts behind it."""
-    repeats = repeated_keys(priced, ["source_filename", "id"]).groupBy("source_filename")
-    judged = admit_files(profile_files(files, priced), last_loaded)
-    return _for_each_listed(judged, repeats.agg(F.count("*").alias("n_repeated_ids"))).select(
-        "file_name", "arrival_no", "n_rows", "n_null_rows", "n_repeated_ids", "n_unpriced", "verdict"
+    _, suspects = split_off_repeats(rows, ["source_filename"], "id")
+    repeats = (
+        repeated_keys(suspects, ["source_filename", "id"])
+        .groupBy("source_filename")
+        .agg(F.count("*").alias("n_repeated_ids"))
     )
+    judged = admit_files(profile_files(files, book.price(rows)), last_loaded)
+    counts = ("n_rows", "n_null_rows", "n_repeated_ids", "n_unpriced")
+    return _for_each_listed(judged, repeats).select("file_name", "arrival_no", *counts, "verdict")
 
 
 @contextmanager

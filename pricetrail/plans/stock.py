@@ -12,7 +12,7 @@ from pricetrail.functions.money import ratio, total_to_roubles
 from pricetrail.operators.aggregates import last_per_key, top_per_key
 from pricetrail.operators.scd2 import current_versions, in_force
 from pricetrail.operators.timeline import Timeline, nearest
-from pricetrail.plans.dynamics import CAR_LABELS, horizon, with_car
+from pricetrail.plans.dynamics import CAR_LABELS, horizon, with_car, with_car_of_each
 from pricetrail.plans.history import ASKING_PRICE, VERSION_ORDER
 from pricetrail.schemas import CAR_ATTRIBUTES, PRICE_TOTAL
 from pricetrail.sources.scratch import pin
@@ -22,7 +22,7 @@ _DAYS_IN_YEAR = 365
 
 def current_price_list(history: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every current version with its car's attributes."""
-    return with_car(current_versions(history), dimension, CAR_ATTRIBUTES).select(
+    return with_car_of_each(current_versions(history), dimension, CAR_ATTRIBUTES).select(
         "sk", "car_sk", *CAR_ATTRIBUTES, *ASKING_PRICE, "ex_rate", "price_rub", "effective_from"
     )
 

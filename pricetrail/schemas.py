@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -17,6 +18,7 @@ from pyspark.sql.types import (
 
 KEY = LongType()
 INT = IntegerType()
+DOUBLE = DoubleType()
 TEXT = StringType()
 DATE = DateType()
 TIME = TimestampNTZType()

@@ -75,15 +75,18 @@ class Store:
         """Count existing Parquet files as rows of ``table`` without copying them."""
         self._folders[table].setdefault(part, []).append(Location(self.spark, path).absolute())
 
-    def append(self, table: str, rows: DataFrame, by: Column | None = None) -> None:
-        """Add rows. ``by`` names each row's part in letters, digits, ``-`` and ``_``."""
+    def append(self, table: str, rows: DataFrame, by: Column | str = _WHOLE) -> None:
+        """Add rows to the part named ``by``, or each row to the part that this column names.
+
+        Part names consist of letters, digits, ``-`` and ``_``.
+        """
         self.create(table, rows.schema)
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema(table)]
         folder = f"data/{table}/{self.release + 1:010d}-{uuid.uuid4().hex[:12]}"
         target = self._root / folder
-        if by is None:
+        if isinstance(by, str):
             rows.select(*typed).write.parquet(target.uri)
-            written = {_WHOLE: folder}
+            written = {by: folder}
         else:
             rows.select(*typed, by.alias(_PART)).write.partitionBy(_PART).parquet(target.uri)
             written = {
@@ -99,7 +102,7 @@ class Store:
         for part in self.parts(table) if parts is None else parts:
             self._folders.get(table, {}).pop(part, None)
 
-    def replace(self, table: str, rows: DataFrame, by: Column | None = None) -> None:
+    def replace(self, table: str, rows: DataFrame, by: Column | str = _WHOLE) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         self.clear(table)
         self.append(table, rows, by)

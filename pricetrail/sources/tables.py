@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetrail.schemas import TABLES
 from pricetrail.sources.files import KEEP_LATE_FILES
 from pricetrail.sources.jdbc import Database
+from pricetrail.sources.rate_documents import daily_rates
 from pricetrail.sources.store import Store
 from pricetrail.sources.warehouse import Warehouse
 
@@ -18,7 +19,9 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of :data:`pricetrail.schemas.TABLES` from a folder of landed tables."""
+    """One of :data:`pricetrail.schemas.TABLES` from a folder of landed tables, or a warehouse."""
+    if Store(spark, folder).release:
+        return open_table(spark, folder, name)
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
@@ -27,6 +30,11 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def read_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily sets of rates in the landed documents."""
+    return daily_rates(read_table(spark, folder, "rate_documents"))
+
+
 def open_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The table ``name`` from a JDBC URL, a warehouse or other store, or plain Parquet."""
     schema = TABLES[name]

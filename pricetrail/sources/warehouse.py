@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import month_label
+from pricetrail.operators.joins import lookup
 from pricetrail.schemas import DIMENSION, HISTORY, TIME
 from pricetrail.sources.store import Store
 
@@ -67,6 +68,9 @@ class Warehouse:
         closed = self._versions([RECENT, *self._archive_parts(since)], is_current=False)
         return self.tier(CURRENT).unionByName(closed)
 
+    def named_history(self) -> DataFrame:
+        return with_names(self.history(), self.dimension())
+
     def adopt_dimension(self, path: str) -> None:
         """Take over an existing Parquet dimension. It is read in place and must stay there."""
         self.store.link(_DIMENSION, path)
@@ -97,8 +101,7 @@ class Warehouse:
     def archive_closed_before(self, cutoff: datetime) -> None:
         """Move versions that ended before ``cutoff`` to the archive, which is only added to."""
         self.store.notes["archive_before"] = cutoff.isoformat()
-        live = self.tier(CURRENT).unionByName(self.tier(RECENT))
-        self._replace([CURRENT, RECENT], live.withColumn("to", self._part()).hint("rebalance", "to"))
+        self._replace([CURRENT, RECENT], self.tier(CURRENT).unionByName(self.tier(RECENT)))
 
     def start_over(self) -> None:
         """Leave everything out of the next release, as if nothing had ever been loaded."""
@@ -135,5 +138,5 @@ class Warehouse:
 
 def with_names(history: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every version with its car's ``mark`` and ``model``; null if the dimension lacks the car."""
-    named = history.join(dimension.select("car_sk", "mark", "model"), "car_sk", "left")
+    named = lookup(history, dimension.select("car_sk", "mark", "model"), ["car_sk"], "left")
     return named.select(*history.columns, "mark", "model")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetrail.functions.dates import month_label
 from pricetrail.jobs.car_table import FILLED, CarTable
 from pricetrail.jobs.loading import admit_and_merge
 from pricetrail.jobs.rate_archive import BAD_DOCUMENTS, open_rate_book
+from pricetrail.operators.bitmaps import split_off_repeats
 from pricetrail.operators.constraints import any_null
 from pricetrail.schemas import DATE, KEY, RATE, ROUBLES, SNAPSHOT_ROWS, TEXT, TIME, columns
 from pricetrail.sources import rate_documents
@@ -106,15 +108,15 @@ def convert_arriving_rows(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Append each distinct snapshot row to ``priced_rows`` or, with its ``route``, ``diverted_rows``.
+    """Append each distinct snapshot row to ``priced_rows`` or else to ``diverted_rows``.
 
-    Copies of a row share its month and file, so only those stored rows are searched for them.
+    Copies of a row share its file. The store notes which batches held each file, so stored rows
+    are searched only when a file comes up again, and then only those batches.
     """
     store, book = Store(spark, target), open_rate_book(spark, rates)
     store.create(PRICED_ROWS, _ROUTED)
     store.create(DIVERTED_ROWS, _ROUTED)
-    month, file = F.coalesce(month_label("collected_at"), F.lit("undated")), F.col("source_filename")
-    whole_row = F.struct(*SNAPSHOT_ROWS.names).alias("row")
+    parts_by_file = store.notes.setdefault("parts_by_file", {})
     route = (
         F.when(any_null(["id", "currency", "price", "collected_at"]), "incomplete")
         .when(F.col("rub").isNull(), "no_rate")
@@ -122,14 +124,26 @@ def convert_arriving_rows(
     )
 
     def append_unseen(batch: DataFrame) -> None:
-        places = batch.select(month, file).distinct().collect()
-        months, files = {month for month, _ in places}, {name for _, name in places}
-        stored = store.read(PRICED_ROWS, months).unionByName(store.read(DIVERTED_ROWS, months))
-        seen = stored.where(file.isin(*files)).select(whole_row)
-        unseen = batch.select(whole_row).distinct().join(seen, "row", "left_anti").select("row.*")
-        routed = book.price(pin(unseen)).withColumn("route", route)
-        store.append(PRICED_ROWS, routed.where(F.col("route") == "priced"), month)
-        store.append(DIVERTED_ROWS, routed.where(F.col("route") != "priced"), month)
+        unique, suspects = split_off_repeats(batch, ["source_filename"], "id")
+        unseen = unique.union(pin(suspects.distinct()))
+        files = [name for (name,) in batch.select("source_filename").distinct().collect()]
+        if again := {name: parts_by_file[name] for name in files if name in parts_by_file}:
+            unseen = pin(_without_stored(unseen, store, again))
+        routed, part = book.price(unseen).withColumn("route", route), f"batch-{store.release}"
+        store.append(PRICED_ROWS, routed.where(F.col("route") == "priced"), part)
+        store.append(DIVERTED_ROWS, routed.where(F.col("route") != "priced"), part)
+        for name in files:
+            parts_by_file.setdefault(name, []).append(part)
 
     arriving = stream_table(spark, rows, "snapshot_rows", files_per_batch)
     return maintain(arriving, store, append_unseen, progress, every)
+
+
+def _without_stored(rows: DataFrame, store: Store, files: Mapping[str, list[str]]) -> DataFrame:
+    """Drop the rows of ``files`` that the parts listed for them already hold."""
+    parts = {part for parts in files.values() for part in parts}
+    stored = store.read(PRICED_ROWS, parts).unionByName(store.read(DIVERTED_ROWS, parts))
+    concerned = F.col("source_filename").isin(list(files))
+    whole_row = F.struct(*SNAPSHOT_ROWS.names).alias("row")
+    offered, known = (side.where(concerned).select(whole_row) for side in (rows, stored))
+    return rows.where(~concerned).union(offered.join(known, "row", "left_anti").select("row.*"))

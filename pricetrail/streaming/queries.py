@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.jobs.car_table import CarTable
-from pricetrail.jobs.queries import scratch_car_table
+from pricetrail.jobs.dry_run import scratch_car_table
 from pricetrail.sources.scratch import scratch_folder
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import table_path

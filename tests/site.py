@@ -1,0 +1,99 @@
+"""A small installation for the job tests: a bucket, landed rates and a warehouse."""
+
+import csv
+import os
+from contextlib import contextmanager
+from datetime import UTC, timedelta
+from unittest import mock
+
+import pytest
+
+from pricetrail.functions.names import snapshot_name
+from pricetrail.jobs.loading import export_snapshot
+from pricetrail.schemas import SNAPSHOT
+from pricetrail.sources.store import Store
+from pricetrail.sources.warehouse import Warehouse
+from tests.support import at, car, fetch, rows_of, write_parquet
+
+THURSDAY, FRIDAY, SATURDAY, MONDAY = (
+    at(f"2025-{day} 23:00") for day in ("05-29", "05-30", "05-31", "06-02")
+)
+RATES = [
+    fetch(1, "2025-05-29", USD="80,8883", EUR="90,1117", JPY="0,554219"),
+    fetch(2, "2025-05-30", USD="81", EUR="90,1117", JPY="0,554219"),
+    fetch(3, "2025-06-02", status=None),
+]
+
+_BMW, _HONDA = ("BMW", "X5", 2021), car(3, 30000, "JPY", "Honda", "Civic", 2023)
+WEEK = {
+    THURSDAY: [car(1, 10000), car(2, 20000, "EUR", *_BMW), _HONDA],
+    FRIDAY: [car(1, 10000), car(2, 20000, "EUR", *_BMW), car(4, 15000)],
+    SATURDAY: [car(1, 12000, mark="AUDI"), car(2, 20000, "EUR", *_BMW), _HONDA, car(4, 15000)],
+    MONDAY: [car(1, 12000), car(2, 20000, "USD", *_BMW), _HONDA],
+}
+
+# Worked out by hand from WEEK and RATES, in the order of the keys: car, roubles, start and end.
+WEEK_HISTORY = [
+    (1, 808883, THURSDAY, FRIDAY),
+    (2, 1802234, THURSDAY, MONDAY),
+    (3, 16626.57, THURSDAY, FRIDAY),
+    (1, 810000, FRIDAY, SATURDAY),
+    (4, 1215000, FRIDAY, MONDAY),
+    (1, 972000, SATURDAY, None),
+    (3, 16626.57, SATURDAY, None),
+    (2, 1620000, MONDAY, None),
+]
+
+
+class Site:
+    def __init__(self, spark, folder):
+        self.spark, self.folder = spark, folder
+        self.snapshots, self.warehouse = self.path("bucket"), self.path("warehouse")
+        self.rates = write_parquet(folder / "rates.parquet", "rate_documents", RATES)
+        self.last_arrival = at("2020-01-01")
+
+    @property
+    def locations(self):
+        return self.spark, self.snapshots, self.rates, self.warehouse
+
+    def path(self, name):
+        return str(self.folder / name)
+
+    def drop(self, taken, cars=None):
+        """Let a single CSV file arrive, as another producer would write it; return its name."""
+        cars = WEEK[taken] if cars is None else cars
+        os.makedirs(self.snapshots, exist_ok=True)
+        path = os.path.join(self.snapshots, snapshot_name(taken))
+        with open(path, "w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, SNAPSHOT.names, lineterminator="\n")
+            writer.writeheader()
+            writer.writerows({"collected_at": taken} | row for row in cars)
+        self.last_arrival += timedelta(seconds=1)
+        os.utime(path, (self.last_arrival.replace(tzinfo=UTC).timestamp(),) * 2)
+        return snapshot_name(taken)
+
+    def export(self, taken, cars):
+        """Write a snapshot with the library's own export."""
+        source = write_parquet(self.folder / "cars.parquet", "cars", cars)
+        export_snapshot(self.spark, source, self.snapshots, taken)
+
+    def open(self):
+        return Warehouse(self.spark, self.warehouse)
+
+    def history(self):
+        """The versions in the form of WEEK_HISTORY, checked for sound keys and flags."""
+        versions = sorted(self.open().history().collect())
+        assert len({v.sk for v in versions}) == len(versions)
+        assert all(v.is_current == (v.effective_to is None) for v in versions)
+        return [(v.car_sk, float(v.price_rub), v.effective_from, v.effective_to) for v in versions]
+
+    def state(self):
+        return rows_of(self.open().history()), rows_of(self.open().dimension())
+
+
+@contextmanager
+def stopping(owner=Store, method="publish"):
+    """Make the job in the block die when it reaches ``method``, by default with all data written."""
+    with mock.patch.object(owner, method, side_effect=RuntimeError("stopped")):
+        with pytest.raises(Exception, match="stopped"):
+            yield
