@@ -109,7 +109,7 @@ def _add_commands(
                 help=None if required else "default: %(default)s",
             )
         if hints["return"] is DataFrame:
-            command.add_argument("--output", help="a new Parquet folder; else the top rows are shown")
+            command.add_argument("--output", help="write Parquet here instead of showing rows")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -128,7 +128,7 @@ def fill_cars(spark: SparkSession, source: str, table: str) -> Outcome:
     store = Store(spark, table)
     CarTable(store).fill(open_table(spark, source, CAR_TABLE))
     store.publish()
-    return Outcome([source]).reported("fill")
+    return Outcome([CAR_TABLE]).reported("fill")
 
 
 def apply_changes(spark: SparkSession, changes: str, table: str) -> Outcome:
@@ -137,4 +137,4 @@ def apply_changes(spark: SparkSession, changes: str, table: str) -> Outcome:
     cars.apply(open_table(spark, changes, "car_changes"))
     cars.store.publish()
     refusals = dict(cars.refused_changes().groupBy("refusal").count().collect())
-    return Outcome([changes], figures=refusals).reported("edit")
+    return Outcome(["car_changes"], figures=refusals).reported("edit")

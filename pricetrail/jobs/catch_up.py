@@ -68,6 +68,7 @@ def screen_rows(priced: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(any_null(SNAPSHOT.names), "null_value")
         .when(F.col("rub").isNull(), "no_rate")
     )
-    judged = unique.unionByName(pin(variants), allowMissingColumns=True).withColumn("reason", reason)
+    distinct = unique.unionByName(pin(variants), allowMissingColumns=True)
+    judged = distinct.withColumn("reason", reason)
     sound = judged.where(F.col("reason").isNull()).select(*priced.columns)
     return sound, pin(judged.dropna(subset="reason").select(*SNAPSHOT_ROWS.names, "reason"))

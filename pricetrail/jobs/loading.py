@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,13 +15,14 @@ from pricetrail.jobs.merging import Load, merge_snapshots
 from pricetrail.jobs.outcome import Outcome
 from pricetrail.jobs.rate_archive import open_rate_book
 from pricetrail.jobs.report import refresh_report
-from pricetrail.plans.pricing import RateBook
 from pricetrail.plans.snapshots import ACCEPTED, admit_files, profile_files
 from pricetrail.sources.bucket import Bucket, newest_file
 from pricetrail.sources.scratch import pin
 from pricetrail.sources.tables import open_table
 from pricetrail.sources.warehouse import Warehouse
 
+_CURRENCIES_TO_NAME = 20
+
 
 def stamp(cars: DataFrame, at: datetime) -> DataFrame:
     """The cars as the rows of a snapshot collected at ``at``."""
@@ -52,21 +54,20 @@ def load_snapshot(
     chosen = pin(newest_file(files) if name is None else files.where(F.col("file_name") == name))
     if chosen.isEmpty():
         return Outcome(refused={name or snapshots: "no_snapshot"}).reported("load")
-    outcome = admit_and_merge(target, bucket, chosen, open_rate_book(spark, rates), rate_date)
+    priced = pin(open_rate_book(spark, rates).price(bucket.read(chosen), rate_date))
+    outcome = admit_and_merge(target, chosen, priced)
     if outcome.taken:
         target.publish()
+    elif "no_rate" in outcome.refused.values():
+        outcome = replace(outcome, figures=_unpriced_currencies(priced))
     return outcome.reported("load")
 
 
-def admit_and_merge(
-    warehouse: Warehouse,
-    bucket: Bucket,
-    files: DataFrame,
-    book: RateBook,
-    rate_date: date | None = None,
-) -> Outcome:
-    """Judge pinned listing rows in order of arrival and merge those accepted, without publishing."""
-    priced = pin(book.price(bucket.read(files), rate_date))
+def admit_and_merge(warehouse: Warehouse, files: DataFrame, priced: DataFrame) -> Outcome:
+    """Judge listed files in order of arrival and merge those accepted. The caller publishes.
+
+    ``priced`` must be pinned, so that the rows merged are the very rows that were judged.
+    """
     judged = admit_files(profile_files(files, priced), F.lit(warehouse.last_file))
     verdicts = sorted(judged.collect(), key=lambda file: file.arrival_no)
     return _merge_accepted(warehouse, priced, verdicts)
@@ -77,7 +78,8 @@ def backfill(spark: SparkSession, snapshots: str, rates: str, warehouse: str) ->
     bucket, target = Bucket(spark, snapshots), Warehouse(spark, warehouse)
     files = pin(bucket.files())
     priced = pin(open_rate_book(spark, rates).price(bucket.read(files)))
-    judged = profile_files(files, priced).withColumn("verdict", F.coalesce("fault", F.lit(ACCEPTED)))
+    verdict = F.coalesce("fault", F.lit(ACCEPTED))
+    judged = profile_files(files, priced).withColumn("verdict", verdict)
     verdicts = sorted(judged.collect(), key=lambda f: (f.collected_at or datetime.min, f.file_name))
     target.start_over()
     outcome = _merge_accepted(target, priced, verdicts)
@@ -101,10 +103,16 @@ def run_night(
     """
     (name,) = export_snapshot(spark, source, snapshots, at).taken
     outcome = load_snapshot(spark, snapshots, rates, warehouse, name)
-    refresh_report(spark, warehouse, report, since=at)
+    refresh_report(spark, warehouse, report)
     return outcome
 
 
+def _unpriced_currencies(priced: DataFrame) -> dict[str, int]:
+    unpriced = priced.where(F.col("rub").isNull()).groupBy("currency").count()
+    commonest = unpriced.orderBy(F.desc("count"), "currency").take(_CURRENCIES_TO_NAME)
+    return {f"unpriced rows in {currency!r}": count for currency, count in commonest}
+
+
 def _merge_accepted(warehouse: Warehouse, priced: DataFrame, verdicts: Sequence[Row]) -> Outcome:
     loads = [Load.of(file) for file in verdicts if file.verdict == ACCEPTED]
     merge_snapshots(warehouse, priced, loads)

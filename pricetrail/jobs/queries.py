@@ -5,7 +5,7 @@ The output goes to scratch space, so the landed tables are never changed.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,6 @@ from pricetrail.jobs.dry_run import scratch_car_table, scratch_warehouse
 from pricetrail.jobs.snapshot_archive import SnapshotArchive
 from pricetrail.operators.keys import bounds_of
 from pricetrail.plans.pricing import RateBook
-from pricetrail.plans.snapshots import file_totals
-from pricetrail.schemas import CARS
 from pricetrail.sources.bucket import Bucket
 from pricetrail.sources.jdbc import Database
 from pricetrail.sources.scratch import pin, scratch_folder
@@ -36,14 +34,6 @@ def snapshot_export(spark: SparkSession, folder: str, at: datetime = EXPORT_TIME
     return bucket.read(pin(bucket.files())).withColumnRenamed("source_filename", "snapshot_name")
 
 
-def csv_snapshot_sink(spark: SparkSession, folder: str, at: datetime = EXPORT_TIME) -> DataFrame:
-    """Export on two nights, repeat the second export, and list the two snapshots that result."""
-    bucket = Bucket(spark, scratch_folder(spark, "snapshots"))
-    for time in (at - timedelta(days=1), at, at):
-        loading.export_snapshot(spark, table_path(folder, "cars"), bucket.root.uri, time)
-    return file_totals(bucket.read(pin(bucket.files())))
-
-
 def nightly_export_load_report(
     spark: SparkSession, folder: str, at: datetime = EXPORT_TIME
 ) -> DataFrame:
@@ -104,20 +94,6 @@ def table_append(spark: SparkSession, folder: str) -> DataFrame:
     return table.cars()
 
 
-def table_overwrite(spark: SparkSession, folder: str) -> DataFrame:
-    """Empty an operational table that is already filled, and fill it again."""
-    location = scratch_car_table(spark, folder)
-    car_table.fill_cars(spark, table_path(folder, "cars"), location)
-    return CarTable(Store(spark, location)).cars().select(*CARS.names)
-
-
-def create_table_if_absent(spark: SparkSession, folder: str) -> DataFrame:
-    """Ask for an empty warehouse where one exists; its dimension stays as it is."""
-    location = scratch_warehouse(spark, folder)
-    maintenance.create_warehouse(spark, location)
-    return Warehouse(spark, location).dimension()
-
-
 def snapshot_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all snapshot rows by date and return the archive's control totals."""
     archive = SnapshotArchive(spark, scratch_folder(spark, "snapshot-archive"))
@@ -158,8 +134,9 @@ def late_snapshot_splice(spark: SparkSession, folder: str) -> DataFrame:
     """Work the snapshots that came too late into the history, priced at the archived rates."""
     location = scratch_warehouse(spark, folder)
     warehouse = Warehouse(spark, location)
-    files, rows, rates = read_tables(spark, folder, "snapshot_files", "snapshot_rows", "rate_archive")
-    splice.splice(warehouse, pin(splice.late_files(files, warehouse)), rows, RateBook(rates))
+    files, rows = read_tables(spark, folder, "snapshot_files", "snapshot_rows")
+    book = RateBook(read_table(spark, folder, "rate_archive"))
+    splice.splice(warehouse, pin(splice.late_files(files, warehouse)), rows, book)
     return Warehouse(spark, location).named_history()
 
 

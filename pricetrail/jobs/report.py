@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import moment, month_label, month_start
@@ -26,33 +26,45 @@ def build_report(
         history = history.where(F.col("load_ts") < moment(loaded_before))
     rows = dynamics.monthly_report(history, source.dimension())
     store.replace(REPORT, rows.withColumn("refresh_kind", F.lit("kept")), month_label("month"))
+    store.notes = {} if loaded_before else _position(source)
     store.publish()
     return Outcome([warehouse]).reported("report")
 
 
-def refresh_report(spark: SparkSession, warehouse: str, report: str, since: datetime) -> Outcome:
-    """Upsert the cars and months touched by versions loaded at or after ``since``.
+def refresh_report(
+    spark: SparkSession, warehouse: str, report: str, since: datetime | None = None
+) -> Outcome:
+    """Upsert the cars and months that new versions touch; other months are not rewritten.
 
-    Touched rows are recomputed from the history rather than added to, so repeating a refresh counts
-    nothing twice. Other months are not rewritten. A report that does not exist yet is built.
+    New versions are those added since the report was last complete, or those loaded at or after
+    ``since``. Touched rows are recomputed rather than added to, so nothing is ever counted twice.
+    The report is built afresh if there is none, or if the past has been rewritten meanwhile.
     """
     source, store = Warehouse(spark, warehouse), Store(spark, report)
-    if not store.has(REPORT):
+    if since and store.has(REPORT):
+        is_new = F.col("load_ts") >= moment(since)
+    elif store.notes.get("rewrites") == source.rewrites:
+        is_new = F.col("sk") > store.notes["last_key"]
+    else:
         return build_report(spark, warehouse, report)
-    new_versions = source.history().where(F.col("load_ts") >= moment(since))
+
+    new_versions = source.history().where(is_new)
     (first_month,) = new_versions.agg(month_start(F.min("effective_from"))).first()
     if first_month:
         recent = source.history(first_month).where(F.col("effective_from") >= moment(first_month))
-        rows = _touched_rows(recent, source.dimension(), since)
+        rows = _touched_rows(recent, source.dimension(), is_new)
         store.upsert(REPORT, rows, month_label("month"), list(dynamics.CAR_MONTH))
-        store.publish()
+    store.notes = _position(source)
+    store.publish()
     return Outcome([warehouse]).reported("report refresh")
 
 
-def _touched_rows(history: DataFrame, dimension: DataFrame, since: datetime) -> DataFrame:
-    n_new = F.count_if(F.col("load_ts") >= moment(since)).alias("n_new")
-    touched = dynamics.monthly_totals(history, n_new).where(F.col("n_new") > 0)
+def _position(warehouse: Warehouse) -> dict[str, int]:
+    return {"rewrites": warehouse.rewrites, "last_key": warehouse.last_key}
+
+
+def _touched_rows(history: DataFrame, dimension: DataFrame, is_new: Column) -> DataFrame:
+    totals = dynamics.monthly_totals(history, F.count_if(is_new).alias("n_new"))
+    touched = dynamics.with_car(totals.where(F.col("n_new") > 0), dimension, dynamics.CAR_LABELS)
     kind = F.when(F.col("n_new") == F.col("n_prices"), "inserted").otherwise("updated")
-    return dynamics.with_car(touched, dimension, dynamics.CAR_LABELS).select(
-        *dynamics.report_columns(), kind.alias("refresh_kind")
-    )
+    return touched.select(*dynamics.report_columns(), kind.alias("refresh_kind"))

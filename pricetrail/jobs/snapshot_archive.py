@@ -31,7 +31,8 @@ class SnapshotArchive:
         """Store whole files, copies of a row once. A file archived before is replaced."""
         day, digest = F.to_date(F.max("collected_at")), F.md5("source_filename")
         part = F.concat_ws("_", F.coalesce(day.cast("string"), F.lit("undated")), digest)
-        files = pin(rows.groupBy("source_filename").agg(day.alias("snapshot_date"), part.alias("to")))
+        per_file = rows.groupBy("source_filename")
+        files = pin(per_file.agg(day.alias("snapshot_date"), part.alias("part_name")))
         again = set(parts_of(files, digest))
         stored = self._store.parts(_TABLE)
         self._store.clear(_TABLE, [name for name in stored if name.split("_")[1] in again])
@@ -40,13 +41,14 @@ class SnapshotArchive:
         unique, suspects = split_off_repeats(rows, ["source_filename"], "id")
         distinct = unique.union(suspects.distinct().hint("rebalance", "source_filename"))
         dated = distinct.join(broadcast_if_small(files), "source_filename")
-        self._store.append(_TABLE, dated, F.col("to"))
+        self._store.append(_TABLE, dated, F.col("part_name"))
         self._store.publish()
 
     def read(self, day: date | None = None) -> DataFrame:
         """All rows, or those of one day without opening the others."""
         prefix = day.isoformat() if day else ""
-        return self._store.read(_TABLE, [p for p in self._store.parts(_TABLE) if p.startswith(prefix)])
+        parts = [part for part in self._store.parts(_TABLE) if part.startswith(prefix)]
+        return self._store.read(_TABLE, parts)
 
     def control_totals(self) -> DataFrame:
         """Rows, cars and the sum of prices per archived file."""
@@ -61,7 +63,7 @@ def archive_snapshots(
     spark: SparkSession, snapshots: str, archive: str, arrived_since: datetime | None = None
 ) -> Outcome:
     """Copy the CSV snapshots, or those that arrived since a time in UTC, to the archive."""
-    bucket = Bucket(spark, snapshots)
-    files = pin(bucket.files().where(F.col("last_modified") >= moment(arrived_since or datetime.min)))
-    SnapshotArchive(spark, archive).add(bucket.read(files))
+    bucket, since = Bucket(spark, snapshots), moment(arrived_since or datetime.min)
+    files = pin(bucket.files().where(F.col("last_modified") >= since))
+    SnapshotArchive(spark, archive).add(pin(bucket.read(files)))
     return Outcome(sorted(file.file_name for file in files.collect())).reported("snapshot archive")

@@ -41,7 +41,9 @@ class _Period(NamedTuple):
     end: datetime | None
 
 
-def splice_late_snapshots(spark: SparkSession, snapshots: str, rates: str, warehouse: str) -> Outcome:
+def splice_late_snapshots(
+    spark: SparkSession, snapshots: str, rates: str, warehouse: str
+) -> Outcome:
     """Splice in every sound snapshot that was never loaded although newer ones were."""
     bucket, target = Bucket(spark, snapshots), Warehouse(spark, warehouse)
     late = pin(late_files(bucket.files(), target))
@@ -86,10 +88,10 @@ def _periods(
 
     A file that was collected after the last load has no period, since nothing would end it.
     """
-    last_load = max((at, name) for name, at in loaded.items()) if loaded else (datetime.min, "")
-    events = sorted((at, name) for name, at in {**late, **loaded}.items() if (at, name) <= last_load)
+    last_load = max(loaded.values(), default=datetime.min)
+    in_time = {name: at for name, at in late.items() if at < last_load}
     periods = [_Period(0, None, None, None)]
-    for at, name in events:
+    for at, name in sorted((at, name) for name, at in {**in_time, **loaded}.items()):
         if name in late or periods[-1].file_name in late:
             periods[-1] = periods[-1]._replace(end=at)
             periods.append(_Period(len(periods), name, at, None))
@@ -112,9 +114,10 @@ def _spliced_history(
     # The plain bounds spare most versions the search through the periods.
     is_near = (start <= moment(late[-1].end)) & (end >= moment(late[0].start))
     is_affected = is_near & touches & ~is_empty_interval()
-    pieces = _stored_pieces(history.where(is_affected), stored).unionByName(_late_pieces(priced, late))
+    kept_pieces = _stored_pieces(history.where(is_affected), stored)
+    pieces = pin(kept_pieces.unionByName(_late_pieces(priced, late)))
 
-    versions = pin(_fuse(pin(pieces)))
+    versions = pin(_fuse(pieces))
     unkeyed = versions.where(F.col("sk").isNull()).drop("sk")
     order = {"period_no": (0, stored[-1].period_no), "origin": bounds_of(unkeyed, "origin")}
     keyed, warehouse.last_key = with_new_keys(unkeyed, "sk", warehouse.last_key, order)
@@ -123,7 +126,10 @@ def _spliced_history(
 
 
 def _stored_pieces(versions: DataFrame, periods: Sequence[_Period]) -> DataFrame:
-    """Cut versions down to ``periods``. A piece with a new start belongs to that period's load."""
+    """Cut versions down to ``periods``. A piece with a new start belongs to that period's load.
+
+    ``period_no`` and ``origin`` together identify a piece, stored or late.
+    """
 
     def clipped(period: Column) -> tuple[Column, Column]:
         return F.greatest("effective_from", period.start), F.least("effective_to", period.end)
@@ -143,8 +149,8 @@ def _stored_pieces(versions: DataFrame, periods: Sequence[_Period]) -> DataFrame
         start.alias("effective_from"),
         end.alias("effective_to"),
         (F.col("is_current") & end.eqNullSafe(F.col("effective_to"))).alias("is_current"),
-        F.when(resumes, period.file_name).otherwise(F.col("source_filename")).alias("source_filename"),
-        F.when(resumes, start).otherwise(F.col("load_ts")).alias("load_ts"),
+        F.coalesce(F.when(resumes, period.file_name), "source_filename").alias("source_filename"),
+        F.coalesce(F.when(resumes, start), "load_ts").alias("load_ts"),
         "period.period_no",
         F.col("sk").alias("origin"),
     )
@@ -177,11 +183,10 @@ def _fuse(pieces: DataFrame) -> DataFrame:
         .look(begun=earlier_sum(begins))
         .rows
     )
+    head = F.struct("effective_from", "source_filename", "load_ts", "period_no", "origin")
     fused = marked.groupBy(PRICES.key, (F.col("begun") + begins).alias("run"), *PRICES.tracked).agg(
         F.min("sk").alias("sk"),
-        F.min(F.struct("effective_from", "source_filename", "load_ts", "period_no", "origin")).alias(
-            "head"
-        ),
+        F.min(head).alias("head"),
         F.max_by(F.struct("effective_to", "is_current"), "effective_from").alias("tail"),
     )
     return fused.select("sk", PRICES.key, *PRICES.tracked, "head.*", "tail.*")

@@ -197,14 +197,15 @@ def scd2_open_versions(spark: SparkSession, folder: str, at: datetime = EXPORT_T
 
 
 def surrogate_keys(spark: SparkSession, folder: str, at: datetime = EXPORT_TIME) -> DataFrame:
-    """The keys that those versions get."""
+    """The keys that the newly opened versions get."""
     keyed = _with_keys(spark, folder, new_or_changed_join(spark, folder, at))
     return keyed.select("sk", PRICES.key)
 
 
 def scd2_merge(spark: SparkSession, folder: str, at: datetime = EXPORT_TIME) -> DataFrame:
     """The whole history after the merge, without validating or writing anything."""
-    merge = PRICES.merge(current_rows(spark, folder), _incoming(spark, folder, at), dates.moment(at))
+    current, incoming = current_rows(spark, folder), _incoming(spark, folder, at)
+    merge = PRICES.merge(current, incoming, dates.moment(at))
     closed = read_table(spark, folder, "fact_cars").where(~F.col("is_current"))
     opened = _with_keys(spark, folder, merge.opened).select(*HISTORY.names)
     return closed.unionByName(merge.carried).unionByName(opened)

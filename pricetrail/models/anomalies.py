@@ -32,7 +32,7 @@ _NOTABLE = math.log(20)
 
 
 def rank_price_histories(history: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Every car with its record, ``score``, main ``reason`` and ``place``, the most unusual first."""
+    """Every car with its record, ``score``, main ``reason`` and ``place``; 1 is the oddest."""
     records = pin(_records(history))
     normal = records.agg(
         *((F.sum(count) / F.sum("days_on_sale")).alias(count) for count in _EVENTS),

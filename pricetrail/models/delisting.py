@@ -78,8 +78,8 @@ class RiskModel:
     def score(self, history: DataFrame, dimension: DataFrame, at: datetime) -> DataFrame:
         """The ``risk`` of each car on sale at ``at``."""
         stock = _described_stock(history, dimension, self.prices, [at])
-        odds = sum((F.col(name) * self.weights[name] for name in _FEATURES), self.weights["intercept"])
-        risk = (1 / (1 + F.exp(-odds))).alias("risk")
+        log_odds = self.weights["intercept"] + sum(F.col(x) * self.weights[x] for x in _FEATURES)
+        risk = (1 / (1 + F.exp(-log_odds))).alias("risk")
         return _with_make_excess(stock, self.make_excess).select("car_sk", risk)
 
 
@@ -105,7 +105,8 @@ def _described_stock(
 
 
 def _with_make_excess(stock: DataFrame, make_excess: DataFrame) -> DataFrame:
-    return stock.join(broadcast_if_small(make_excess), "mark_key", "left").fillna({"make_excess": 0.0})
+    joined = stock.join(broadcast_if_small(make_excess), "mark_key", "left")
+    return joined.fillna({"make_excess": 0.0})
 
 
 def _regress(examples: DataFrame) -> dict[str, float]:
@@ -125,7 +126,7 @@ def with_outcome(scores: DataFrame, history: DataFrame, at: datetime) -> DataFra
 
 
 def ranking_quality(outcomes: DataFrame) -> dict[str, float | None]:
-    """How often a gone car outscores a remaining one (``auc``), and whether the mean risk is right."""
+    """How often a gone car outscores a remaining one (``auc``), and how right the mean is."""
     labelled = outcomes.select(F.col("is_gone").cast("double").alias("label"), "risk")
     share_gone, mean_risk = labelled.agg(F.avg("label"), F.avg("risk")).first()
     auc = None

@@ -7,6 +7,8 @@ system that is solved at the end has the size of the calendar, not of the stock.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ def same_car_price_index(history: DataFrame) -> DataFrame:
             matrix[row, row] += term.n_cars
             target[row], n_cars[term.month] = term.deviation, term.n_cars
 
-    levels = {index: 100 * float(np.exp(effect)) for index, effect in _solve(matrix, target).items()}
+    levels = {index: 100 * math.exp(effect) for index, effect in _solve(matrix, target).items()}
     rows = [(month, n_cars[month], levels.get(place[month])) for month in months]
     return literal_rows(history.sparkSession, _INDEX, rows)
 

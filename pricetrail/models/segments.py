@@ -26,7 +26,8 @@ def last_offers(history: DataFrame, dimension: DataFrame) -> DataFrame:
     """The cars that can be placed: a readable engine volume and a last price above zero."""
     last = last_per_key(history, ["car_sk"], VERSION_ORDER, ["price_rub"])
     readable = dimension.where(F.col("engine_volume").rlike(r"\A\d+(\.\d+)?\z"))
-    return with_car(last.where(F.col("price_rub") > 0), readable, ["year_of_manufacture", "engine_volume"])
+    priced = last.where(F.col("price_rub") > 0)
+    return with_car(priced, readable, ["year_of_manufacture", "engine_volume"])
 
 
 def _axes() -> list[Column]:
@@ -88,7 +89,8 @@ class Segmentation:
                 for centre in self.centres
             )
         )
-        return cars.withColumn("segment", F.array_position(distances, F.array_min(distances)).cast("int"))
+        nearest = F.array_position(distances, F.array_min(distances))
+        return cars.withColumn("segment", nearest.cast("int"))
 
     def _point(self) -> list[Column]:
         scaling = zip(_axes(), self.means, self.scales, strict=True)

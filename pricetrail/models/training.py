@@ -27,7 +27,7 @@ def learn_fair_prices(spark: SparkSession, history: str, dimension: str, model:
     priced = learnt.price_held_out(offers, F.col("effective_from"))
     store.replace(SCORES, priced.select("car_sk", "price_rub", "fair_price"))
     quality = {"held_out_median_log_error": median_log_error(store.read(SCORES))}
-    return _published(store, history, quality).reported("fair price model")
+    return _published(store, quality).reported("fair price model")
 
 
 def learn_delisting_risk(
@@ -38,7 +38,7 @@ def learn_delisting_risk(
     learnt = RiskModel.learn(versions, cars, at)
     learnt.save(store)
     store.replace(SCORES, with_outcome(learnt.score(versions, cars, at), versions, at))
-    return _published(store, history, ranking_quality(store.read(SCORES))).reported("delisting model")
+    return _published(store, ranking_quality(store.read(SCORES))).reported("delisting model")
 
 
 def learn_segments(
@@ -49,14 +49,14 @@ def learn_segments(
     learnt = Segmentation.learn(cars, segments)
     learnt.save(store)
     store.replace(SCORES, learnt.place(cars).select("car_sk", "price_rub", "segment"))
-    return _published(store, history, {"segments": len(learnt.centres)}).reported("segmentation")
+    return _published(store, {"segments": len(learnt.centres)}).reported("segmentation")
 
 
 def _tables(spark: SparkSession, history: str, dimension: str) -> tuple[DataFrame, DataFrame]:
     return open_table(spark, history, "fact_cars"), open_table(spark, dimension, "dim_cars")
 
 
-def _published(store: Store, source: str, quality: dict[str, float | None]) -> Outcome:
+def _published(store: Store, quality: dict[str, float | None]) -> Outcome:
     store.notes["quality"] = quality
     store.publish()
-    return Outcome([source], figures=quality)
+    return Outcome(["fact_cars", "dim_cars"], figures=quality)

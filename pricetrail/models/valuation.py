@@ -75,7 +75,7 @@ class PriceModel:
 
     @classmethod
     def learn(cls, offers: DataFrame) -> PriceModel:
-        """Fit on cars with their attributes, a positive ``price_rub`` and its ``effective_from``."""
+        """Fit on cars with attributes, a positive ``price_rub`` and its ``effective_from``."""
         sums = pin(_sums_per_model(offers))
         slopes = _fit_slopes(sums)
         unexplained = sums.join(F.broadcast(slopes), "fit").select(

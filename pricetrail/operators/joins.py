@@ -18,7 +18,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """Join ``rows`` to a ``table`` that has one row per key; ``how`` is inner or a left join.
 
     Rows with a hot key are not shuffled: their few partners are broadcast to them. Without hot
-    keys this is a plain join. ``rows`` is sampled first, so it should be stored or pinned.
+    keys this is a plain join. ``rows`` is sampled first, so it should be stored or pinned. The
+    keys must have the same types on both sides.
     """
     keys = list(keys)
     hot = find_hot_keys(rows, keys)
@@ -30,6 +31,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """Give each row the aggregates of its non-null key, as a window would but for any group size."""
+    """Give each row the aggregates of its non-null key: a window for groups of any size."""
     rows = pin(rows)
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys, "left")

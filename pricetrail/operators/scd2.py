@@ -78,7 +78,8 @@ class Scd2:
         """Add ``differs`` to each current version: null if the snapshot lacks its key."""
         seen = snapshot.select(self.key, self._values().alias("_seen"))
         compared = lookup(current, seen, [self.key], "left")
-        return compared.select(*current.columns, (self._values() != F.col("_seen")).alias("differs"))
+        differs = self._values() != F.col("_seen")
+        return compared.select(*current.columns, differs.alias("differs"))
 
     def changed(self, current: DataFrame, snapshot: DataFrame) -> DataFrame:
         """The current versions whose key has other values in the snapshot."""

@@ -26,7 +26,7 @@ def fits_broadcast(spark: SparkSession, fields: int, text_bytes: int = 0) -> boo
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Measure a flat frame, which should be pinned or cheap to read, against the broadcast limit."""
+    """Measure a flat frame, pinned or cheap to read, against the broadcast limit."""
     lengths = [
         F.coalesce(F.octet_length(field.name), F.lit(0))
         for field in rows.schema

@@ -160,7 +160,8 @@ class Timeline:
             {name: look.gather(F.col(name), across) for name, look in looks.items()}
         ).select(_SLICE, F.struct(*looks).alias(_BEYOND))
         small = fits_broadcast(local.sparkSession, self._most_summaries * len(local.columns))
-        merged = {name: look.merge(F.col(name), F.col(_BEYOND)[name]) for name, look in looks.items()}
+        far = F.col(_BEYOND)
+        merged = {name: look.merge(F.col(name), far[name]) for name, look in looks.items()}
         return (
             local.join(broadcast_if(small, beyond), _SLICE)
             .withColumns(merged)
@@ -169,7 +170,8 @@ class Timeline:
 
 
 def _gathered(rows: DataFrame, looks: dict[str, Look], windows: _Windows) -> DataFrame:
-    return rows.withColumns({name: look.gather(look.value, windows) for name, look in looks.items()})
+    seen = {name: look.gather(look.value, windows) for name, look in looks.items()}
+    return rows.withColumns(seen)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

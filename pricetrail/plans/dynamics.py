@@ -7,6 +7,7 @@ makes and models out of the large shuffle, and a car with very many versions out
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,14 +121,15 @@ def price_dynamics_cube(history: DataFrame, dimension: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_cars"), *merged_totals())
     )
     subsets = [
-        ["month", *(label for place, label in enumerate(CAR_LABELS) if chosen >> place & 1)]
-        for chosen in range(2 ** len(CAR_LABELS))
+        ["month", *labels]
+        for size in range(len(CAR_LABELS) + 1)
+        for labels in combinations(CAR_LABELS, size)
     ]
     pooled = cells.groupingSets(subsets, "month", *CAR_LABELS).agg(
         F.sum("n_cars").alias("n_cars"), *merged_totals()
     )
-    n_versions = F.col("n_prices").alias("n_versions")
-    return pooled.select("month", *CAR_LABELS, n_versions, "n_cars", *price_figures(), price_range())
+    counts = F.col("n_prices").alias("n_versions"), "n_cars"
+    return pooled.select("month", *CAR_LABELS, *counts, *price_figures(), price_range())
 
 
 def month_over_month(history: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ def price_quantiles(history: DataFrame, dimension: DataFrame) -> DataFrame:
     so a second pass looks up the real price behind each estimate.
     """
     group, price = ["mark", "month"], F.col("price_rub")
-    prices = with_car_of_each(history, dimension, ["mark"]).select(
-        "mark", month_start("effective_from").alias("month"), price, price.cast("double").alias("near")
+    prices = with_car_of_each(history, dimension, ["mark"]).withColumns(
+        {"month": month_start("effective_from"), "near": price.cast("double")}
     )
     estimates = prices.groupBy(*group).agg(
         F.percentile_approx("near", list(_QUANTILES.values()), _RANKS_PER_ERROR).alias("at")

@@ -53,9 +53,10 @@ def listing_survival(history: DataFrame, dimension: DataFrame) -> DataFrame:
         .agg(F.sum("n_spells").alias("n_spells"), F.sum("n_ended").alias("n_ended"))
     )
     per_make = Window.partitionBy("mark")
+    at_least_as_long = F.sum("n_spells").over(per_make.orderBy(F.desc("days_listed")))
     staying = 1 - F.col("n_ended") / F.col("n_at_risk")
     return (
-        lengths.withColumn("n_at_risk", F.sum("n_spells").over(per_make.orderBy(F.desc("days_listed"))))
+        lengths.withColumn("n_at_risk", at_least_as_long)
         .where(F.col("n_ended") > 0)
         .withColumn("survival", F.product(staying).over(per_make.orderBy("days_listed")))
         .select("mark", "days_listed", "n_at_risk", "n_ended", "survival")
@@ -96,7 +97,9 @@ def relisting_chains(history: DataFrame, dimension: DataFrame, max_gap_days: int
     last asked, within ``max_gap_days`` of the other's removal. A chain is named by its least key.
     """
     version = F.struct(*VERSION_ORDER, *ASKING_PRICE, "effective_to")
-    lives = history.groupBy("car_sk").agg(F.min(version).alias("first"), F.max(version).alias("last"))
+    lives = history.groupBy("car_sk").agg(
+        F.min(version).alias("first"), F.max(version).alias("last")
+    )
     cars = pin(with_car(lives, dimension, CAR_ATTRIBUTES))
     members = with_component(
         cars.select("car_sk", "first.effective_from"),

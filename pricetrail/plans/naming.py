@@ -49,7 +49,7 @@ def match_catalog(cars: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def model_name_clusters(rows: DataFrame) -> DataFrame:
-    """Group each make's model names that are chained by single typos; pick the commonest of each."""
+    """Group each make's model names that single typos chain together; pick the commonest."""
     spellings = rows.dropna(subset=["mark", "model"]).groupBy("mark", "model").count()
     names = pin(
         with_name_keys(spellings)

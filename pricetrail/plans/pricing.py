@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pricetrail.functions.dates import business_date
 from pricetrail.functions.money import ratio, to_roubles, total_to_roubles
 from pricetrail.operators.sizing import broadcast_if, fits_broadcast
-from pricetrail.operators.timeline import calendar_window
-from pricetrail.schemas import DATE, PRICE_TOTAL
+from pricetrail.schemas import DATE, PRICE_TOTAL, columns
+from pricetrail.sources.literal import literal_rows
 from pricetrail.sources.scratch import pin
 
 
@@ -22,34 +22,32 @@ class RateBook:
     The set in force on a day is the latest on or before it. Sets never mix: a currency that this
     set lacks has no rate, even if an older set quotes it.
 
-    The as-of search runs over the dates alone and gives a calendar, so a large table is priced by
-    two equality lookups and, while the measured book is small, without a shuffle.
+    The as-of search is done once, on the dates alone, and gives a calendar. A large table is then
+    priced by two equality lookups and, while the measured book is small, without a shuffle.
     """
 
     def __init__(self, rates: DataFrame) -> None:
         self.rates = pin(rates.select("rate_date", "currency", "unit_rate"))
-        count, text_bytes, self._first, self._last = self.rates.agg(
-            F.count("*"), F.sum(F.octet_length("currency")), F.min("rate_date"), F.max("rate_date")
+        count, text_bytes, dates = self.rates.agg(
+            F.count("*"), F.sum(F.octet_length("currency")), F.collect_set("rate_date")
         ).first()
-        days = (self._last - self._first).days + 1 if count else 0
+        self._dates = sorted(dates)
+        days = (max(dates) - min(dates)).days + 1 if dates else 0
         self._small = fits_broadcast(rates.sparkSession, 3 * count + 2 * days, text_bytes or 0)
 
     def calendar(self) -> DataFrame:
         """Every ``day`` from the first set to the last, with the ``rate_date`` in force."""
-        day_before_next = F.date_sub(F.lead("rate_date").over(calendar_window("rate_date")), 1)
-        return (
-            self.rates.select("rate_date")
-            .distinct()
-            .withColumn("until", F.coalesce(day_before_next, "rate_date"))
-            .select(F.explode(F.sequence("rate_date", "until")).alias("day"), "rate_date")
-        )
+        ends = [later - timedelta(days=1) for later in self._dates[1:]] + self._dates[-1:]
+        spans = list(zip(self._dates, ends, strict=True))
+        sets = literal_rows(self.rates.sparkSession, columns(rate_date=DATE, until=DATE), spans)
+        return sets.select(F.explode(F.sequence("rate_date", "until")).alias("day"), "rate_date")
 
     def with_rate_date(self, rows: DataFrame, at: Column) -> DataFrame:
         """Add the ``rate_date`` in force on the business date of ``at``; null if there is none."""
-        day, last = business_date(at), F.lit(self._last).cast(DATE)
+        last = F.lit(max(self._dates, default=None)).cast(DATE)
         calendar = self.calendar().withColumnRenamed("day", "_day")
         return (
-            rows.withColumn("_day", F.when(at.isNotNull(), F.least(day, last)))
+            rows.withColumn("_day", F.when(at.isNotNull(), F.least(business_date(at), last)))
             .join(broadcast_if(self._small, calendar), "_day", "left")
             .drop("_day")
         )
@@ -75,14 +73,15 @@ class RateBook:
 
 
 def quotes_of(rates: DataFrame, currency: str) -> DataFrame:
-    """One currency's ``quoted_value``, in roubles per ``nominal`` units, on each date it has one."""
+    """One currency's ``quoted_value``, in roubles per ``nominal`` units, date by date."""
     quoted = rates.where((F.col("currency") == currency) & F.col("quoted_value").isNotNull())
     return quoted.select("rate_date", "nominal", "quoted_value")
 
 
 def quote_on(rates: DataFrame, currency: str, day: date) -> Decimal | None:
     """One currency's quoted value for exactly the business date of ``day``, without fallback."""
-    quote = quotes_of(rates, currency).where(F.col("rate_date") == business_date(F.lit(day))).first()
+    that_day = rates.where(F.col("rate_date") == business_date(F.lit(day)))
+    quote = quotes_of(that_day, currency).first()
     return quote.quoted_value if quote else None
 
 

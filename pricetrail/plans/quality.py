@@ -130,7 +130,8 @@ def reconcile_stages(cars: DataFrame, snapshot: DataFrame, history: DataFrame) -
 def price_outliers(history: DataFrame, dimension: DataFrame, factor: Decimal) -> DataFrame:
     """Versions priced more than ``factor`` times above or below their model's exact median."""
     model, price, median = ["mark", "model"], F.col("price_rub"), F.col("median_price")
-    versions = pin(with_car_of_each(history, dimension, model).select("sk", "car_sk", *model, price))
+    named = with_car_of_each(history, dimension, model)
+    versions = pin(named.select("sk", "car_sk", *model, price))
     medians = pin(lower_median(versions.where(price > 0), model, "price_rub", "median_price"))
     side = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (

@@ -49,7 +49,8 @@ def currency_codes(spark: SparkSession, folder: str) -> DataFrame:
 def convert_price(spark: SparkSession, folder: str) -> DataFrame:
     """Every snapshot price in roubles, at the rates in force on its business date."""
     priced = _rate_book(spark, folder).price(read_table(spark, folder, "snapshot_rows"))
-    return priced.select("source_filename", "id", "currency", "price", "rate_date", "ex_rate", "rub")
+    offer = "source_filename", "id", "currency", "price"
+    return priced.select(*offer, "rate_date", "ex_rate", "rub")
 
 
 def rate_by_date_join(spark: SparkSession, folder: str) -> DataFrame:

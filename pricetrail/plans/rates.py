@@ -56,11 +56,12 @@ def rate_revisions(archive: DataFrame, fetched: DataFrame, history: DataFrame) -
     keys = ["rate_date", "currency"]
     old, new = F.col("old_rate"), F.col("new_rate")
     whole_date = Window.partitionBy("rate_date")
+    date_in_both = (F.count(old).over(whole_date) > 0) & (F.count(new).over(whole_date) > 0)
     revised = (
         archive.select(*keys, F.col("unit_rate").alias("old_rate"))
         .join(fetched.select(*keys, F.col("unit_rate").alias("new_rate")), keys, "full")
-        .withColumn("in_both", F.least(F.count(old).over(whole_date), F.count(new).over(whole_date)))
-        .where((F.col("in_both") > 0) & ~old.eqNullSafe(new))
+        .withColumn("date_in_both", date_in_both)
+        .where(F.col("date_in_both") & ~old.eqNullSafe(new))
     )
     started = history.groupBy(
         business_date("effective_from").alias("rate_date"),

@@ -37,7 +37,7 @@ _FILES_PER_WORD = 62
 
 
 def file_totals(rows: DataFrame, **measures: Measure) -> DataFrame:
-    """Per ``source_filename``: ``n_rows``, ``n_cars``, its ``collected_at`` and more ``measures``."""
+    """Per file: ``n_rows``, ``n_cars``, its latest ``collected_at`` and more ``measures``."""
     common = {"n_rows": (F.sum, F.lit(1)), "collected_at": (F.max, "collected_at")}
     return count_distinct_ids(rows, ["source_filename"], "id", "n_cars", common | measures)
 
@@ -51,9 +51,10 @@ def _for_each_listed(files: DataFrame, per_file: DataFrame) -> DataFrame:
 def file_listing(files: DataFrame, rows: DataFrame) -> DataFrame:
     """The bucket's files with their sizes, marking the one that the next load would take."""
     is_newest = F.col("file_name") == newest_file(files).select("file_name").scalar()
-    return _for_each_listed(files, file_totals(rows)).select(
-        "file_name", "last_modified", "n_rows", "n_cars", "collected_at", is_newest.alias("is_newest")
+    listing = _for_each_listed(files, file_totals(rows)).select(
+        "file_name", "last_modified", "n_rows", "n_cars", "collected_at"
     )
+    return listing.withColumn("is_newest", is_newest)
 
 
 def run_calendar(files: DataFrame) -> DataFrame:

@@ -14,17 +14,18 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricetrail.operators.aggregates import last_per_key
 from pricetrail.operators.sizing import broadcast_if, fits_broadcast
-from pricetrail.schemas import SNAPSHOT, SNAPSHOT_FILES, SNAPSHOT_ROWS, TEXT, columns
-from pricetrail.sources.delimited import ALLOW_COLONS, csv_writer, read_csv
+from pricetrail.schemas import KEY, SNAPSHOT, SNAPSHOT_FILES, SNAPSHOT_ROWS, TEXT, columns
+from pricetrail.sources.delimited import ALLOW_COLONS, csv_writer, has_multiline_records, read_csv
 from pricetrail.sources.files import FILE_ENTRY, KEEP_LATE_FILES, Location, modified_at
 from pricetrail.sources.literal import literal_rows
 from pricetrail.sources.scratch import pin
@@ -32,6 +33,8 @@ from pricetrail.sources.scratch import pin
 MARKER = columns(SNAPSHOT_FILES, export=TEXT)
 EXPORTS_FOLDER = "_exports"
 
+_BYTES_FOR_ONE_TASK = 128 * 1024 * 1024
+
 _log = logging.getLogger("pricetrail")
 
 
@@ -65,7 +68,7 @@ class Bucket:
     def files(self) -> DataFrame:
         """One row per snapshot: ``file_name``, ``last_modified`` in UTC, and where it lies."""
         if not self.root.exists():
-            return literal_rows(self.spark, columns(MARKER, path=TEXT, stored_as=TEXT))
+            return literal_rows(self.spark, columns(MARKER, path=TEXT, length=KEY, stored_as=TEXT))
         return latest_copies(self._entries(streaming=False))
 
     def arrivals(self) -> DataFrame:
@@ -75,18 +78,12 @@ class Bucket:
 
     def read(self, files: DataFrame) -> DataFrame:
         """The rows of some pinned :meth:`files`, with ``source_filename``; no other is opened."""
-        chosen = files.select("export", "path").collect()
-        exports = [f"{self._exports}/export={file.export}" for file in chosen if file.export]
-        singles = [file.path for file in chosen if file.path]
+        chosen = files.collect()
         scans = []
-        if exports:
-            folder = F.col("export").cast(TEXT).alias("stored_as")
-            scans.append(
-                read_csv(self.spark, exports, SNAPSHOT, extra=[folder], basePath=self._exports)
-            )
-        if singles:
-            file = F.col("_metadata.file_name").alias("stored_as")
-            scans.append(read_csv(self.spark, singles, SNAPSHOT, extra=[file]))
+        if exports := [file for file in chosen if file.export]:
+            scans.append(self._scan_exports(exports))
+        if singles := [file for file in chosen if file.path]:
+            scans.append(self._scan_single_files(singles))
         if not scans:
             return literal_rows(self.spark, SNAPSHOT_ROWS)
         names = files.select("stored_as", F.col("file_name").alias("source_filename"))
@@ -104,6 +101,18 @@ class Bucket:
             _log.warning("the newest snapshot, %s, has no rows", file.file_name)
         return rows
 
+    def _scan_exports(self, files: Sequence[Row]) -> DataFrame:
+        folders = [f"{self._exports}/export={file.export}" for file in files]
+        stored_as = F.col("export").cast(TEXT).alias("stored_as")
+        return read_csv(self.spark, folders, SNAPSHOT, extra=[stored_as], basePath=self._exports)
+
+    def _scan_single_files(self, files: Sequence[Row]) -> DataFrame:
+        paths = [file.path for file in files]
+        is_large = max(file.length for file in files) > _BYTES_FOR_ONE_TASK
+        can_split = is_large and not has_multiline_records(self.spark, paths)
+        stored_as = F.col("_metadata.file_name").alias("stored_as")
+        return read_csv(self.spark, paths, SNAPSHOT, extra=[stored_as], multiLine=not can_split)
+
     def _entries(self, streaming: bool) -> DataFrame:
         def load(kind: str, schema: StructType | str, pattern: str) -> DataFrame:
             reader = self.spark.readStream if streaming else self.spark.read
@@ -115,6 +124,7 @@ class Bucket:
             F.substring_index("path", "/", -1).alias("file_name"),
             modified_at().alias("last_modified"),
             "path",
+            "length",
             F.col("_metadata.file_name").alias("stored_as"),
         )
         return exports.withColumn("stored_as", F.col("export")).unionByName(
@@ -124,4 +134,5 @@ class Bucket:
 
 def latest_copies(entries: DataFrame) -> DataFrame:
     """Of the listing rows that share a name, keep the one that arrived last."""
-    return last_per_key(entries, ["file_name"], ["last_modified", "stored_as"], ["export", "path"])
+    arrival, place = ["last_modified", "stored_as"], ["export", "path", "length"]
+    return last_per_key(entries, ["file_name"], arrival, place)

@@ -46,11 +46,12 @@ def read_csv(
     schema: StructType,
     separator: str = ",",
     extra: Sequence[Column] = (),
-    **options: str,
+    **options: str | bool,
 ) -> DataFrame:
     """Read CSV files with a header; a value that does not fit its declared type becomes null.
 
-    ``extra`` adds columns computed from the file's metadata or its partition folder.
+    Columns are taken by position. ``extra`` adds columns computed from the file's metadata or its
+    partition folder, and ``options`` go to Spark's reader.
     """
     # Spark's own decimal reader drops commas, which would turn 1,6 litres into 16.
     as_stored = StructType(
@@ -61,15 +62,27 @@ def read_csv(
     )
     rows = (
         spark.read.schema(as_stored)
-        .options(sep=separator, header=True, escape='"', multiLine=True, **ALLOW_COLONS, **options)
+        .options(sep=separator, header=True, escape='"', multiLine=True, **ALLOW_COLONS)
+        .options(**options)
         # Spark reads an empty field as this text and then as null, which leaves "" as it is.
         .option("nullValue", _TEXT_IN_NO_FILE)
-        .csv([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
+        .csv(_literally(paths))
     )
     typed = [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema]
     return rows.select(*typed, *extra)
 
 
+def has_multiline_records(spark: SparkSession, paths: Sequence[str]) -> bool:
+    """Whether some line ends inside quotes. If none does, many tasks can share one file."""
+    lines = spark.read.options(**ALLOW_COLONS).text(_literally(paths))
+    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
+def _literally(paths: Sequence[str]) -> list[str]:
+    """Keep Spark from reading characters in file names as wildcards."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
 def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed lines below the header of each file, as ``file_name`` and ``line_text``."""
     lines = (

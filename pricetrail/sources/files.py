@@ -39,9 +39,12 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
     def names(self) -> list[str]:
-        """The sorted names directly inside this folder; none if it is missing."""
-        if not self.exists():
+        """The sorted names directly inside this folder; none if there is no such folder."""
+        if not self.is_folder():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 

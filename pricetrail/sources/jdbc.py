@@ -71,20 +71,15 @@ class Database:
         Executors fill staging tables, and one transaction moves the rows across. The targets are
         never dropped, so their keys, grants and views stay.
         """
-        staged: dict[str, str] = {}
+        statements = [f"DELETE FROM {table}" for table in reversed(list(tables))]
         made: list[str] = []
         try:
             for table, rows in tables.items():
                 self.append(table, rows.limit(0))
-                staged[table] = self._stage(table, pin(rows), made)
-            listed = {table: ", ".join(map(_quoted, rows.columns)) for table, rows in tables.items()}
-            self.execute(
-                [f"DELETE FROM {table}" for table in reversed(staged)]
-                + [
-                    f"INSERT INTO {table} ({listed[table]}) SELECT {listed[table]} FROM {stage}"
-                    for table, stage in staged.items()
-                ]
-            )
+                stage = self._stage(table, pin(rows), made)
+                names = ", ".join(map(_quoted, rows.columns))
+                statements.append(f"INSERT INTO {table} ({names}) SELECT {names} FROM {stage}")
+            self.execute(statements)
         finally:
             self.execute([f"DROP TABLE {stage}" for stage in made])
 

@@ -16,6 +16,8 @@ def literal_array(schema: StructType, rows: Iterable[Sequence]) -> Column:
     return F.from_json(F.lit(json.dumps(records, default=str)), ArrayType(schema))
 
 
-def literal_rows(spark: SparkSession, schema: StructType, rows: Sequence[Sequence] = ()) -> DataFrame:
+def literal_rows(
+    spark: SparkSession, schema: StructType, rows: Sequence[Sequence] = ()
+) -> DataFrame:
     """A few rows, or none. Unlike ``createDataFrame`` this starts no Python workers."""
     return spark.tvf.inline(literal_array(schema, rows)).limit(len(rows))

@@ -53,7 +53,8 @@ def rate_document_audit(spark: SparkSession, folder: str) -> DataFrame:
 def xml_column_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The code and rate of every entry, as written, in each well-formed document."""
     documents = rate_documents.extract_documents(read_table(spark, folder, "rate_documents"))
-    return documents.select("fetch_id", F.posexplode("document.Valute").alias("at", "entry")).select(
+    entries = documents.select("fetch_id", F.posexplode("document.Valute").alias("at", "entry"))
+    return entries.select(
         "fetch_id",
         (F.col("at") + 1).alias("entry_no"),
         F.col("entry.CharCode").alias("currency"),

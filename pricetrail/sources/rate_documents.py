@@ -34,8 +34,8 @@ _DOCUMENT = rf"(?s)\A{_PROLOG}{_FILLER}(?:<!DOCTYPE[^>]*>{_FILLER})?({_ROOT}){_F
 
 
 def read_fetches(spark: SparkSession, location: str) -> DataFrame:
-    """Landed documents: a folder of ``.xml`` files, or a Parquet log of fetches."""
-    if not any(name.endswith(".xml") for name in Location(spark, location).names()):
+    """Landed documents: an ``.xml`` file, a folder of them, or a Parquet log of fetches."""
+    if not any(name.endswith(".xml") for name in [location, *Location(spark, location).names()]):
         return spark.read.schema(RATE_DOCUMENTS).parquet(location)
     return spark.read.load(location, "binaryFile", pathGlobFilter="*.xml").select(
         F.xxhash64("path").alias("fetch_id"),

@@ -36,7 +36,8 @@ class Store:
         self.spark = spark
         self._root = Location(spark, location)
         self._releases = self._root / "releases"
-        published = [name for name in self._releases.names() if name.endswith(".json")]
+        names = self._releases.names() if self._root.is_folder() else []
+        published = [name for name in names if name.endswith(".json")]
         release = json.loads((self._releases / published[-1]).read_text()) if published else {}
         self.release: int = release.get("release", 0)
         self.notes: dict[str, Any] = release.get("notes", {})

@@ -46,7 +46,7 @@ def open_table(spark: SparkSession, location: str, name: str) -> DataFrame:
         rows = Warehouse(spark, location).history()
     else:
         rows = store.read(name)
-    return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema))
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
 def stream_table(

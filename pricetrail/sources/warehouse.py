@@ -33,7 +33,7 @@ class Warehouse:
 
     @property
     def last_key(self) -> int:
-        """No version has, or ever had, a greater ``sk``."""
+        """No version has a greater ``sk``, nor had one that was rolled back."""
         return self.store.notes.get("last_key", 0)
 
     @last_key.setter
@@ -55,6 +55,11 @@ class Warehouse:
         """The greatest snapshot name loaded so far. Lesser names are stale."""
         return max(self.loads, default=None)
 
+    @property
+    def rewrites(self) -> int:
+        """How often the past has been changed, which outdates whatever was derived from it."""
+        return self.store.notes.get("rewrites", 0)
+
     def dimension(self) -> DataFrame:
         return self.store.read(_DIMENSION)
 
@@ -97,6 +102,7 @@ class Warehouse:
     def replace_history(self, versions: DataFrame, since: datetime = datetime.min) -> None:
         """Put ``versions`` in place of what :meth:`history` returns for the same ``since``."""
         self._replace([CURRENT, RECENT, *self._archive_parts(since)], versions)
+        self.store.notes["rewrites"] = self.rewrites + 1
 
     def archive_closed_before(self, cutoff: datetime) -> None:
         """Move versions that ended before ``cutoff`` to the archive, which is only added to."""
@@ -108,6 +114,7 @@ class Warehouse:
         self.store.clear(_DIMENSION)
         self.store.clear(_HISTORY)
         self.last_key, self.loads = 0, {}
+        self.store.notes["rewrites"] = self.rewrites + 1
 
     def publish(self) -> None:
         """Make the changes to dimension and history visible, both or neither."""

@@ -39,14 +39,17 @@ def watch_snapshots(
 ) -> StreamingQuery:
     """Merge each arriving snapshot into the warehouse once, in order of arrival.
 
-    Refused files are logged and skipped, since failing on one would fail every restart too.
-    Rates are read afresh for each batch, and all files of a batch are merged in one pass.
+    A refused file is logged, listed in the store's note ``refused`` and skipped, since failing on
+    it would fail every restart too. Rates are read afresh for each batch, and all files of a
+    batch are merged in one pass.
     """
     bucket, target = Bucket(spark, snapshots), Warehouse(spark, warehouse)
 
     def merge(arrived: DataFrame) -> None:
         files = pin(latest_copies(arrived))
-        admit_and_merge(target, bucket, files, open_rate_book(spark, rates)).reported("snapshot stream")
+        priced = pin(open_rate_book(spark, rates).price(bucket.read(files)))
+        outcome = admit_and_merge(target, files, priced).reported("snapshot stream")
+        target.store.notes.setdefault("refused", {}).update(outcome.refused)
 
     return maintain(bucket.arrivals(), target.store, merge, progress, every)
 

@@ -54,7 +54,8 @@ def watch_weekly_stats(
     def add(batch: DataFrame) -> None:
         _add_totals(store, WEEKLY_TOTALS, totals(batch), _WEEK_KEYS, F.col("week_start"))
 
-    store, arriving = Store(spark, target), stream_table(spark, rows, "snapshot_rows", files_per_batch)
+    store = Store(spark, target)
+    arriving = stream_table(spark, rows, "snapshot_rows", files_per_batch)
     store.create(WEEKLY_TOTALS, totals(arriving).schema)
     return maintain(arriving, store, add, progress, every)
 
@@ -83,7 +84,8 @@ def watch_monthly_report(
     def add(batch: DataFrame) -> None:
         _add_totals(store, MONTHLY_TOTALS, totals(batch), _MONTH_KEYS, month_label("month"))
 
-    store, arriving = Store(spark, target), stream_table(spark, versions, "fact_cars", files_per_batch)
+    store = Store(spark, target)
+    arriving = stream_table(spark, versions, "fact_cars", files_per_batch)
     store.create(MONTHLY_TOTALS, totals(arriving).schema)
     return maintain(arriving, store, add, progress, every)
 
@@ -109,15 +111,18 @@ def watch_price_alerts(
 
     def as_state(offers: DataFrame) -> DataFrame:
         usable = offers.dropna(subset=["id", "currency", "collected_at"]).where(F.col("price") > 0)
-        return usable.select("id", "currency", "price", F.col("price").alias("peak_price"), "collected_at")
+        peak = F.col("price").alias("peak_price")
+        return usable.select("id", "currency", "price", peak, "collected_at")
 
     def update(batch: DataFrame) -> None:
         known = store.read(ASKING_PRICES)
         store.replace(ASKING_PRICES, _per_currency(known.unionByName(as_state(batch))))
         latest = _latest_per_car(store.read(ASKING_PRICES))
-        store.replace(PRICE_ALERTS, latest.where(F.col("price") <= F.col("peak_price") * share_of_peak))
+        has_fallen = F.col("price") <= F.col("peak_price") * share_of_peak
+        store.replace(PRICE_ALERTS, latest.where(has_fallen))
 
-    store, arriving = Store(spark, target), stream_table(spark, rows, "snapshot_rows", files_per_batch)
+    store = Store(spark, target)
+    arriving = stream_table(spark, rows, "snapshot_rows", files_per_batch)
     store.create(ASKING_PRICES, as_state(arriving).schema)
     store.create(PRICE_ALERTS, as_state(arriving).schema)
     return maintain(arriving, store, update, progress, every)

@@ -1,4 +1,4 @@
-"""Dry runs of the streams: each works off a landed table and returns the table that it maintains."""
+"""Dry runs of the streams: each works off a landed table and returns what it maintains."""
 
 from __future__ import annotations
 

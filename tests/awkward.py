@@ -8,7 +8,7 @@ from tests.support import at, car, dimension_row, fetch, rate_entry, rate_xml, v
 
 # Made up for the tests: names that are deliberately misspelt, blank or hard to quote.
 MAKES = ["Orvane", "Orvane", "Orvane", " orvane\xa0", "Ярвень", "", "NA", 'Say "when", she said']
-MODELS = ["Tilvara", "Tilvara", "Tilvar", "Tilvora", "Tílvara", "0710", "a;b\\", "two\r\nlines", "🚗"]
+MODELS = ["Tilvara", "Tilvara", "Tilvar", "Tilvora", "Tílvara", "0710", "a;b\\", "a\r\nb", "🚗"]
 CURRENCIES = ["USD", "USD", "EUR", "JPY"]
 PRICES = ["100", "100", "90", "110.55", "1000", "0", "-5"]
 RATES = ["80.5", "80.5", "0.00324267"]
@@ -53,8 +53,7 @@ def awkward_tables(seed):
 
 
 def _car(dice, car_id):
-    name = dice.choice(MAKES), dice.choice(MODELS)
-    return car(car_id, dice.choice(PRICES), dice.choice(CURRENCIES), *name, dice.choice([2020, 2022]))
+    return car(car_id, *map(dice.choice, (PRICES, CURRENCIES, MAKES, MODELS, [2020, 2022])))
 
 
 def _with_nulls(dice, row, share=0.08):
@@ -126,8 +125,9 @@ def _changes(dice):
         kind = dice.choice(["insert", "update", "update", "update", "UPDATE", None, "delete"])
         if kind == "delete":
             values["car_id"] = dice.randint(4, 70)
-        when = {"change_id": change_id, "change_kind": kind, "changed_at": dice.choice(INSTANTS[:3])}
-        rows += [_with_nulls(dice, values) | when] * dice.choice([1, 1, 2])
+        time = dice.choice(INSTANTS[:3])
+        change = {"change_id": change_id, "change_kind": kind, "changed_at": time}
+        rows += [_with_nulls(dice, values) | change] * dice.choice([1, 1, 2])
     dice.shuffle(rows)
     return rows
 
@@ -143,7 +143,7 @@ def _fetches(dice):
                 [good] * 8
                 + [
                     good.replace("</ValCurs>", rate_entry(" JPY ", " 0,6 ") + "</ValCurs>"),
-                    good.replace("</ValCurs>", rate_entry("usd ", 3).replace("usd", "chf") + "</ValCurs>"),
+                    good.replace("</ValCurs>", rate_entry("chf", 3) + "</ValCurs>"),
                     good.replace("<Nominal>1", "<Nominal>1,0").replace("Валюта", ""),
                     good.replace("<VunitRate>0.5", "<VunitRate>-0.5"),
                     good.replace(".03.2024", ".13.2024"),
@@ -174,7 +174,8 @@ _TIME = "2024-03-10 02:30:00.25"
 # Made up for the tests: deliberately corrupted fields.
 _FIELDS = [
     *("", '""', " ", '"a""b"', '"a,b;c"', '"two\nlines"', '""""', 'a"b', '"open', '"a"b', ' "a"'),
-    *(" 12 ", "-0", "+1", "1e3", "1.", ".5", "1.25", "999.95", '"1,6"', "NA", "12\n", "﻿1", "٣"),
+    *(" 12 ", "-0", "+1", "1e3", "1.", ".5", "1.25", "999.95", '"1,6"', "NA", "12\n", "٣"),
+    "\N{BYTE ORDER MARK}1",
     *("2147483648", "9" * 16, "9" * 19, "2024-02-30 00:00:00", "2024-03-01", "2024-03-01 24:00:00"),
     *("2024-03-01T10:00:00", "2024-03-01 10:00:00.1234567", "2024-03-01 10:00:60", f" {_TIME}"),
 ]

@@ -6,7 +6,7 @@ import pytest
 from pricetrail.operators.sizing import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from pricetrail.session import build_session
 from tests.awkward import awkward_tables
-from tests.site import Site
+from tests.installation import Site
 from tests.support import settings, write_tables
 
 

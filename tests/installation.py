@@ -93,7 +93,7 @@ class Site:
 
 @contextmanager
 def stopping(owner=Store, method="publish"):
-    """Make the job in the block die when it reaches ``method``, by default with all data written."""
+    """Make the job in the block die at ``method``, by default with all its data written."""
     with mock.patch.object(owner, method, side_effect=RuntimeError("stopped")):
         with pytest.raises(Exception, match="stopped"):
             yield

@@ -1,15 +1,19 @@
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from pricetrail.schemas import CARS
 from pricetrail.sources.bucket import Bucket
 from pricetrail.sources.files import Location
-from tests.site import FRIDAY, MONDAY, THURSDAY, stopping
-from tests.support import assert_same_rows, car, rows_of
+from tests.installation import FRIDAY, MONDAY, THURSDAY, stopping
+from tests.support import assert_same_rows, car, rows_of, settings
 
 # Made up for the test: text that CSV readers and writers are known to damage.
 HARD_TEXT = [
     *("", " ", " a ", "NA", "null", "0710", "#x", ",", ";", '"', '""', '"a"', 'a\\"b', "\\"),
-    *("a\nb", "a\rb", "a\r\nb", "\n", "\t", "\x00", "﻿a", "Ярвень\xa0🚗", "advert " * 9000),
+    *("a\nb", "a\rb", "a\r\nb", "\n", "\t", "\x00", "Ярвень\xa0🚗", "advert " * 9000),
+    "\N{BYTE ORDER MARK}a",
 ]
 
 
@@ -63,3 +67,15 @@ def test_unreadable_values_become_null(site):
     assert rows_of(all_rows(site), "id", "engine_volume", "price", "collected_at") == [
         (1, None, None, None)
     ]
+
+
+@pytest.mark.parametrize(("model", "is_split"), [('17" wheels, new', True), ("two\nlines", False)])
+def test_a_large_single_file_is_shared_between_tasks_if_that_is_safe(
+    site, monkeypatch, model, is_split
+):
+    monkeypatch.setattr("pricetrail.sources.bucket._BYTES_FOR_ONE_TASK", 1000)
+    site.drop(THURSDAY, [car(n, 1, model=model) for n in range(100)])
+    with settings(site.spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = all_rows(site)
+        assert rows_of(rows, "id", "model") == [(n, model) for n in range(100)]
+        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split

@@ -1,7 +1,7 @@
 import json
 
 from pricetrail.cli import main
-from tests.site import THURSDAY, WEEK
+from tests.installation import THURSDAY, WEEK
 from tests.support import write_parquet
 
 

@@ -3,7 +3,6 @@
 import itertools
 import random
 from collections import defaultdict
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from tests.support import at, car, dimension_row, frame, rows_of, version
 def test_quantiles_are_real_prices_at_nearly_the_right_rank(spark):
     dice, marks = random.Random(0), {1: "Many", 2: "Few", 3: "One"}
     versions = [
-        version(0, car_sk, Decimal(dice.randrange(10**9)) / 100, at("2024-01-05"), rate="80.12345678")
+        version(0, car_sk, f"{dice.uniform(0, 1e7):.2f}", at("2024-01-05"), rate="80.12345678")
         for car_sk in [1] * 20_000 + [2] * 7 + [3, 4]
     ]
     dimension = frame(spark, DIMENSION, (dimension_row(*pair) for pair in marks.items()))
@@ -46,10 +45,11 @@ def test_a_car_seen_under_many_makes_and_months_counts_once_in_totals(spark):
 
 def test_overlaps_of_large_small_and_disjoint_files(spark):
     files = {"a": range(60_000), "b": range(20_000, 90_000), "c": range(50), "d": range(-50, 0)}
-    ids = [spark.range(r.start, r.stop).withColumn("source_filename", F.lit(n)) for n, r in files.items()]
-    rows = ids[0].union(ids[0]).union(ids[1]).union(ids[2]).union(ids[3])
-    no_ids = spark.range(1).select(F.lit(None), F.lit("e"))
-    found = {(a, b): share for a, b, share in estimates.snapshot_overlap(rows.union(no_ids)).collect()}
+    rows = spark.sql("SELECT NULL AS id, 'without ids' AS source_filename")
+    for name in "aabcd":
+        ids = spark.range(files[name].start, files[name].stop)
+        rows = rows.union(ids.withColumn("source_filename", F.lit(name)))
+    found = {(a, b): share for a, b, share in estimates.snapshot_overlap(rows).collect()}
     exact = {
         (a, b): len({*files[a]} & {*files[b]}) / len({*files[a], *files[b]})
         for a, b in itertools.combinations(files, 2)
@@ -61,7 +61,8 @@ def test_churn_over_more_files_than_one_bitmap_holds(spark):
     dice, offers = random.Random(0), defaultdict(lambda: defaultdict(set))
     for file, car_id, _ in itertools.product(range(190), range(30), range(2)):
         if car_id == 0 or (file >= car_id * 6 and dice.random() < 0.6):
-            offers[f"{file:03d}"][car_id].add((dice.choice([1, 2, None]), dice.choice(["USD", None])))
+            offer = dice.choice([1, 2, None]), dice.choice(["USD", None])
+            offers[f"{file:03d}"][car_id].add(offer)
     rows = [
         car(car_id, *offer) | {"source_filename": file}
         for file, cars in offers.items()

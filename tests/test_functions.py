@@ -45,7 +45,8 @@ def test_a_large_total_is_converted_without_rounding(value_of):
 def test_snapshot_names_sort_by_time_even_on_a_whole_second(value_of):
     times = [at("2024-04-23 14:05:31"), at("2024-04-23 14:05:31.00001")]
     spelt = [names.snapshot_name(time) for time in times]
-    assert spelt == sorted(spelt) == [value_of(names.snapshot_name_of(dates.moment(t))) for t in times]
+    assert spelt == sorted(spelt)
+    assert spelt == [value_of(names.snapshot_name_of(dates.moment(t))) for t in times]
     assert spelt[0] == "cars-2024-04-23 14:05:31.000000.csv"
 
 

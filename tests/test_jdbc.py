@@ -9,7 +9,7 @@ from pricetrail.jobs.loading import export_snapshot
 from pricetrail.schemas import CARS
 from pricetrail.sources.bucket import Bucket
 from pricetrail.sources.jdbc import Database
-from tests.site import THURSDAY
+from tests.installation import THURSDAY
 from tests.support import car, frame, rows_of
 
 

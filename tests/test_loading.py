@@ -7,7 +7,7 @@ from pricetrail.jobs.catch_up import QUARANTINED, catch_up
 from pricetrail.plans.dynamics import register_view
 from pricetrail.sources.store import Store
 from pricetrail.sources.warehouse import Warehouse
-from tests.site import FRIDAY, MONDAY, SATURDAY, THURSDAY, WEEK, WEEK_HISTORY, stopping
+from tests.installation import FRIDAY, MONDAY, SATURDAY, THURSDAY, WEEK, WEEK_HISTORY, stopping
 from tests.support import at, car, rows_of, write_parquet
 
 
@@ -24,7 +24,9 @@ def test_a_week_of_nightly_loads(spark, site):
     ]
 
     register_view(site.open().history(), site.open().dimension())
-    lines = spark.sql("SELECT mark, month(month), round(avg_price), price_range FROM car_price_dynamics")
+    lines = spark.sql(
+        "SELECT mark, month(month), round(avg_price), price_range FROM car_price_dynamics"
+    )
     assert list(map(tuple, lines.collect())) == [
         ("Audi", 5, 863628, 163117),
         ("BMW", 5, 1802234, 0),
@@ -48,7 +50,8 @@ def test_a_refused_file_changes_nothing(site):
     ]:
         name = site.drop(taken, cars)
         outcome = loading.load_snapshot(*site.locations)
-        assert outcome.failed and outcome.refused[name].startswith(reason)
+        assert outcome.failed and outcome.refused == {name: reason}
+    assert outcome.figures == {"unpriced rows in 'RUB'": 1}
     assert site.state() == before
 
 

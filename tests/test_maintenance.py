@@ -9,7 +9,7 @@ from pricetrail.jobs.snapshot_archive import SnapshotArchive, archive_snapshots
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import table_path
 from pricetrail.sources.warehouse import TIERS, Warehouse
-from tests.site import FRIDAY, THURSDAY, WEEK, WEEK_HISTORY, stopping
+from tests.installation import FRIDAY, THURSDAY, WEEK, WEEK_HISTORY, stopping
 from tests.support import at, car, rows_of
 
 
@@ -105,8 +105,8 @@ def test_archiving_a_file_again_replaces_only_that_file(spark, site):
     site.drop(FRIDAY, [car(3, 1) | {"collected_at": THURSDAY}])
     archive_snapshots(spark, site.snapshots, site.path("archive"))
     corrected = site.drop(FRIDAY, [car(4, 1)])
-    since = site.last_arrival
-    assert archive_snapshots(spark, site.snapshots, site.path("archive"), since).taken == [corrected]
+    outcome = archive_snapshots(spark, site.snapshots, site.path("archive"), site.last_arrival)
+    assert outcome.taken == [corrected]
 
     archive = SnapshotArchive(spark, site.path("archive"))
     friday = archive.read(date(2025, 5, 30))

@@ -32,7 +32,10 @@ def test_the_index_equals_a_regression_on_car_and_month_indicators(spark):
         for month in dice.sample(range(1, 7), dice.randint(1, 4))
     ]
     unlinked, free = [(90, 8, 5), (90, 9, 7)], [(1, 11, 0)]
-    versions = [version(0, c, price, at(f"2024-{m:02d}-09")) for c, m, price in seen + unlinked + free]
+    versions = [
+        version(0, car_sk, price, at(f"2024-{month:02d}-09"))
+        for car_sk, month, price in seen + unlinked + free
+    ]
     found = sorted(price_index.same_car_price_index(frame(spark, HISTORY, versions)).collect())
 
     design = [[m == n for n in range(2, 7)] + [c == n for n in range(40)] for c, m, _ in seen]
@@ -43,7 +46,7 @@ def test_the_index_equals_a_regression_on_car_and_month_indicators(spark):
     assert sum(row.n_cars for row in found) == len(seen + unlinked)
 
 
-def test_fair_prices_halve_the_error_and_the_stored_model_prices_anything(spark, data_dir, tmp_path):
+def test_fair_prices_halve_the_error_and_exist_for_any_new_car(spark, data_dir, tmp_path):
     quality, store = learn(training.learn_fair_prices, spark, f"{data_dir}/sf0.01", tmp_path)
     scores = store.read(training.SCORES).select("price_rub", "fair_price").collect()
     actual, fair = np.log(np.array(scores, float)).T
@@ -78,7 +81,8 @@ def test_delisting_risk_ranks_the_future_without_seeing_it(spark, data_dir, tmp_
 
     history, dimension = read_tables(spark, folder, "fact_cars", "dim_cars")
     known_end = F.when(F.col("effective_to") <= moment(now), F.col("effective_to"))
-    past = history.where(F.col("effective_from") <= moment(now)).withColumn("effective_to", known_end)
+    begun = history.where(F.col("effective_from") <= moment(now))
+    past = begun.withColumn("effective_to", known_end)
     scores = rows_of(store.read(training.SCORES), "car_sk", "risk")
     for model in (RiskModel.learn(past.repartition(3), dimension, now), RiskModel.load(store)):
         assert_same_rows(model.score(past, dimension, now).collect(), scores)

@@ -44,9 +44,9 @@ def test_one_edit_links_connect_what_comparing_all_pairs_connects(spark):
 
     dice = random.Random(0)
     short = {"".join(dice.choices("abя🚗", k=dice.randint(4, 6))) for _ in range(200)}
-    long = "x" * 3000
-    texts = [*sorted(short), f"{long}a", f"{long}b", f"{long}cc"]
-    rows = [{"id": n, "scope": dice.choice("pq") * (len(t) < 9), "text": t} for n, t in enumerate(texts)]
+    texts = [(dice.choice("pq"), text) for text in sorted(short)]
+    texts += [("p", "x" * 3000 + ending) for ending in ("a", "b", "cc")]
+    rows = [{"id": n, "scope": scope, "text": text} for n, (scope, text) in enumerate(texts)]
     names = frame(spark, columns(id=KEY, scope=TEXT, text=TEXT), rows)
 
     links = one_edit_links(names, "id", "text", ["scope"]).distinct().collect()
@@ -56,7 +56,8 @@ def test_one_edit_links_connect_what_comparing_all_pairs_connects(spark):
         if one["scope"] == other["scope"] and one_edit_apart(one["text"], other["text"])
     ]
     assert len(close) > 30
-    assert components_by_hand(range(len(rows)), links) == components_by_hand(range(len(rows)), close)
+    ids = range(len(rows))
+    assert components_by_hand(ids, links) == components_by_hand(ids, close)
 
 
 def test_the_median_is_exact_when_values_crowd_one_bin(spark, large_data_plans):

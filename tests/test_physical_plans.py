@@ -25,7 +25,7 @@ def plan_of(result):
 
 
 def shuffle_keys(plan):
-    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\((.*), \d+\)", plan)]
+    return re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
 
 
 def test_a_filter_on_the_view_reaches_the_scan_and_columns_are_pruned(spark, folder):

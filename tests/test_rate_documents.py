@@ -7,7 +7,7 @@ from pricetrail.jobs import rate_archive
 from pricetrail.schemas import RATE_DOCUMENTS
 from pricetrail.sources import rate_documents
 from pricetrail.sources.store import Store
-from tests.site import stopping
+from tests.installation import stopping
 from tests.support import fetch, frame, rate_entry, rate_xml, rows_of, write_parquet
 
 GOOD = rate_xml("2024-03-01", USD="80,5", EUR="90")
@@ -23,7 +23,7 @@ def verdicts(spark, payloads):
 def test_each_fault_gets_its_verdict(spark):
     # Made up for the test: documents that are unusual or deliberately corrupted.
     expected = {
-        "﻿" + GOOD + "\n": "good",
+        "\N{BYTE ORDER MARK}" + GOOD + "\n": "good",
         f"{PROLOG}<!-- a --><!DOCTYPE ValCurs>{ROOT}<!-- b -->": "good",
         GOOD.replace("USD", "<![CDATA[USD]]>").replace('"01.03.2024"', "'01.03.2024'"): "good",
         GOOD.replace("<Nominal>1</Nominal>", "<Extra><Valute/></Extra>"): "good",
@@ -90,6 +90,7 @@ def test_the_archive_replaces_whole_dates_and_survives_a_stop(spark, tmp_path):
     assert archived() == [("EUR", 3), ("USD", 1), ("USD", 2)]
 
     for _ in range(2):
-        assert rate_archive.archive_rates(spark, later, archive).figures == {"good": 1, "bad_entry": 1}
+        outcome = rate_archive.archive_rates(spark, later, archive)
+        assert outcome.figures == {"good": 1, "bad_entry": 1}
         assert archived() == [("USD", 1), ("USD", 4)]
     assert rows_of(Store(spark, archive).read("bad_documents"), "fetch_id") == [(4,)]

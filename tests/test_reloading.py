@@ -4,7 +4,7 @@ from decimal import Decimal
 from pricetrail.jobs import car_table, reloading
 from pricetrail.jobs.car_table import CarTable
 from pricetrail.sources.store import Store
-from tests.site import THURSDAY, stopping
+from tests.installation import THURSDAY, stopping
 from tests.support import car, rows_of, write_parquet
 
 

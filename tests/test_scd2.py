@@ -33,7 +33,8 @@ def scenario(seed, loads, choices):
         for _ in range(dice.choice([0, 1, 1, 2, 3]))
     ]
     snapshots = [
-        {key: dice.choice(choices) for key in range(300) if dice.random() < 0.8} for _ in range(loads)
+        {key: dice.choice(choices) for key in range(300) if dice.random() < 0.8}
+        for _ in range(loads)
     ]
     return stored, snapshots
 
@@ -80,7 +81,6 @@ def test_many_snapshots_at_once(spark, loads, choices):
     runs = VALUES.runs(
         frame(spark, columns(VERSIONS[:2], load_no=INT), sightings), F.col("value").eqNullSafe(HELD)
     )
-    merge = VALUES.merge_runs(
-        frame(spark, VERSIONS, stored), runs, frame(spark, columns(load_no=INT, loaded_at=TIME), times)
-    )
+    load_times = frame(spark, columns(load_no=INT, loaded_at=TIME), times)
+    merge = VALUES.merge_runs(frame(spark, VERSIONS, stored), runs, load_times)
     assert_same_rows(versions_of(merge), merged_by_hand(stored, snapshots))

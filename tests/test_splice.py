@@ -10,7 +10,7 @@ from pricetrail.jobs.queries import late_snapshot_splice
 from pricetrail.jobs.splice import splice_late_snapshots
 from pricetrail.operators.scd2 import in_force
 from pricetrail.sources.tables import read_tables
-from tests.site import FRIDAY, MONDAY, SATURDAY, THURSDAY, Site, stopping
+from tests.installation import FRIDAY, MONDAY, SATURDAY, THURSDAY, Site, stopping
 from tests.support import car, rows_of
 
 
@@ -40,7 +40,8 @@ def test_the_history_is_as_if_the_files_had_come_on_time(spark, site, tmp_path,
     assert rows_of(spliced.drop("sk")) == rows_of(punctual.open().history().drop("sk"))
     assert len(site.history()) == spliced.count()
     assert keys_before <= set(rows_of(spliced, "sk", "car_sk", "price_rub"))
-    assert rows_of(site.open().dimension(), "car_sk") == rows_of(punctual.open().dimension(), "car_sk")
+    all_cars = rows_of(punctual.open().dimension(), "car_sk")
+    assert rows_of(site.open().dimension(), "car_sk") == all_cars
 
 
 def test_a_splice_is_whole_happens_once_and_refuses_faulty_files(site):

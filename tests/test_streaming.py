@@ -12,7 +12,7 @@ from pricetrail.sources.store import Store
 from pricetrail.sources.tables import table_path
 from pricetrail.streaming import feeds, figures, queries
 from tests.awkward import awkward_tables
-from tests.site import FRIDAY, MONDAY, SATURDAY, THURSDAY, WEEK, WEEK_HISTORY, stopping
+from tests.installation import FRIDAY, MONDAY, SATURDAY, THURSDAY, WEEK, WEEK_HISTORY, stopping
 from tests.support import assert_same_rows, at, car, rows_of, run_sql, write_parquet
 
 
@@ -34,7 +34,8 @@ class Feed:
 
     def __init__(self, spark, folder, tables):
         self.spark, self.tables = spark, tables
-        self.inbox, self.target, self.progress = (str(folder / n) for n in ("in", "out", "progress"))
+        self.inbox, self.target = str(folder / "inbox"), str(folder / "target")
+        self.progress = str(folder / "progress")
 
     def run(self, table, start, after_first=lambda: None):
         rows = awkward_tables(seed=1)[table]
@@ -118,7 +119,7 @@ def test_car_changes(spark, feed):
     assert given_early and given_early < inserted()
 
 
-def test_snapshots_are_merged_once_and_in_order(site, caplog):
+def test_snapshots_are_merged_once_and_in_order(site):
     def start():
         return feeds.watch_snapshots(*site.locations, site.path("progress"))
 
@@ -134,4 +135,4 @@ def test_snapshots_are_merged_once_and_in_order(site, caplog):
     start().awaitTermination()
 
     assert site.history() == WEEK_HISTORY
-    assert f"{empty}: empty" in caplog.text and f"{stale}: stale" in caplog.text
+    assert site.open().store.notes["refused"] == {empty: "empty", stale: "stale"}

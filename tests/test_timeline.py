@@ -55,8 +55,8 @@ def test_looks_equal_a_walk_through_each_key(spark, hot_key_rows):
 
 def test_a_hot_key_is_spread_over_tasks(spark):
     rows = spark.range(4000).withColumn("key", F.col("id") % 1)
-    unmerged = {HOT_KEY_ROWS_SETTING: "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, unmerged):
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "200", **unmerged}):
         seen = Timeline(rows, ["key"], ["id"]).look(before=timeline.previous("id")).rows
         sizes = [row["count"] for row in seen.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000
