@@ -35,7 +35,7 @@ from pricetrail.streaming import feeds, figures
 
 def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     """Run Spark SQL on a warehouse's dim_cars, fact_cars and car_price_dynamics."""
-    source = Warehouse(spark, warehouse)
+    source = Warehouse.existing(spark, warehouse)
     history, dimension = source.history(), source.dimension()
     history.createOrReplaceTempView("fact_cars")
     dimension.createOrReplaceTempView("dim_cars")

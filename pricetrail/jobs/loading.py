@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import moment
 from pricetrail.functions.names import snapshot_name
+from pricetrail.jobs.maintenance import create_warehouse
 from pricetrail.jobs.merging import Load, merge_snapshots
 from pricetrail.jobs.outcome import Outcome
 from pricetrail.jobs.rate_archive import open_rate_book
@@ -101,6 +102,7 @@ def run_night(
 
     Every stage may be repeated, so after a stop the whole night is simply run again.
     """
+    create_warehouse(spark, warehouse)
     (name,) = export_snapshot(spark, source, snapshots, at).taken
     outcome = load_snapshot(spark, snapshots, rates, warehouse, name)
     refresh_report(spark, warehouse, report)

@@ -25,5 +25,7 @@ class Outcome:
         """Log the outcome and pass it on."""
         for name, reason in self.refused.items():
             _log.warning("%s refused %s: %s", job, name, reason)
-        _log.info("%s took %d inputs %s", job, len(self.taken), self.figures or "")
+        _log.info("%s is done: %d taken, %d refused", job, len(self.taken), len(self.refused))
+        for name, figure in self.figures.items():
+            _log.info("%s, %s: %s", job, name, figure)
         return self

@@ -20,7 +20,7 @@ def build_report(
     spark: SparkSession, warehouse: str, report: str, loaded_before: datetime | None = None
 ) -> Outcome:
     """Write the whole report, from all versions or from those loaded before a given time."""
-    source, store = Warehouse(spark, warehouse), Store(spark, report)
+    source, store = Warehouse.existing(spark, warehouse), Store(spark, report)
     history = source.history()
     if loaded_before:
         history = history.where(F.col("load_ts") < moment(loaded_before))
@@ -40,7 +40,7 @@ def refresh_report(
     ``since``. Touched rows are recomputed rather than added to, so nothing is ever counted twice.
     The report is built afresh if there is none, or if the past has been rewritten meanwhile.
     """
-    source, store = Warehouse(spark, warehouse), Store(spark, report)
+    source, store = Warehouse.existing(spark, warehouse), Store(spark, report)
     if since and store.has(REPORT):
         is_new = F.col("load_ts") >= moment(since)
     elif store.notes.get("rewrites") == source.rewrites:

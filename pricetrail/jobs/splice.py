@@ -45,7 +45,7 @@ def splice_late_snapshots(
     spark: SparkSession, snapshots: str, rates: str, warehouse: str
 ) -> Outcome:
     """Splice in every sound snapshot that was never loaded although newer ones were."""
-    bucket, target = Bucket(spark, snapshots), Warehouse(spark, warehouse)
+    bucket, target = Bucket(spark, snapshots), Warehouse.existing(spark, warehouse)
     late = pin(late_files(bucket.files(), target))
     return splice(target, late, bucket.read(late), open_rate_book(spark, rates))
 

@@ -16,8 +16,7 @@ from pricetrail.jobs.loading import stamp
 from pricetrail.jobs.merging import PRICES, in_warehouse_terms
 from pricetrail.jobs.queries import EXPORT_TIME, PRICE_LIST_DATE
 from pricetrail.operators import edits, scd2
-from pricetrail.operators.keys import bounds_of, with_new_keys
-from pricetrail.operators.timeline import numbered
+from pricetrail.operators.keys import bounds_of, numbered, with_new_keys
 from pricetrail.plans import dynamics, history, pricing, rates, snapshots
 from pricetrail.plans.pricing import RateBook
 from pricetrail.schemas import HISTORY
@@ -256,5 +255,5 @@ def monthly_price_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_order(spark: SparkSession, folder: str) -> DataFrame:
     """The report with each row's ``line_no``, which keeps its order wherever it is stored."""
-    report = pin(dynamics.monthly_report(*read_tables(spark, folder, "fact_cars", "dim_cars")))
+    report = dynamics.monthly_report(*read_tables(spark, folder, "fact_cars", "dim_cars"))
     return numbered(report, dynamics.CAR_MONTH, "line_no").drop("car_sk")

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import days_between
-from pricetrail.operators.timeline import earlier_max, numbered, previous
+from pricetrail.operators.keys import numbered
+from pricetrail.operators.timeline import earlier_max, previous
 from pricetrail.plans.dynamics import horizon
 from pricetrail.plans.history import ASKING_PRICE, VERSION_ORDER, same_as_before, versions_in_order
 from pricetrail.sources.scratch import pin
@@ -52,7 +53,7 @@ def rank_price_histories(history: DataFrame, dimension: DataFrame) -> DataFrame:
             "reason": F.when(main["size"] > _NOTABLE, main["name"]).otherwise("ordinary"),
         }
     )
-    ranked = numbered(scored.withColumn("rank_by", -F.col("score")), ["rank_by", "car_sk"], "place")
+    ranked = numbered(scored, [F.desc("score"), "car_sk"], "place")
     return ranked.join(dimension, "car_sk", "left").select(
         "place", "car_sk", "mark", "model", "score", "reason", *records.drop("car_sk").columns
     )

@@ -1,15 +1,16 @@
-"""Surrogate keys that come out the same when a task is retried."""
+"""Row numbers and surrogate keys that come out the same when a task is retried."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.timeline import numbered
-from pricetrail.schemas import KEY
+from pricetrail.schemas import KEY, columns
+from pricetrail.sources.literal import literal_array
 from pricetrail.sources.scratch import pin
 
 _GREATEST_KEY = 2**63 - 1
@@ -17,6 +18,22 @@ _GREATEST_KEY = 2**63 - 1
 # One call may skip over at most a millionth of the keys that are still free.
 _CALLS_TO_LEAVE_ROOM_FOR = 1_000_000
 
+# monotonically_increasing_id holds the partition above this many bits and the row's place below.
+_PLACE_BITS = 33
+
+
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in ``order``, which must tell them apart.
+
+    The rows are sorted into ranges and numbered within each; the ranges' sizes give their offsets.
+    """
+    ranges = pin(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    range_no, place = F.shiftright(name, _PLACE_BITS).cast("int"), F.col(name) % 2**_PLACE_BITS
+    sizes = dict(ranges.groupBy(range_no).count().collect())
+    firsts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)
+    offsets = literal_array(columns(first=KEY), zip(firsts))
+    return ranges.withColumn(name, offsets[range_no]["first"] + place)
+
 
 def with_new_keys(
     rows: DataFrame, name: str, above: int, bounds: Mapping[str, tuple[int, int]]
@@ -30,9 +47,8 @@ def with_new_keys(
     """
     span = math.prod(high - low + 1 for low, high in bounds.values())
     if span > (_GREATEST_KEY - above) // _CALLS_TO_LEAVE_ROOM_FOR:
-        rows = pin(rows)
         ranked = numbered(rows, list(bounds), name)
-        return ranked.withColumn(name, F.col(name) + above), above + rows.count()
+        return ranked.withColumn(name, F.col(name) + above), above + ranked.count()
 
     position = F.lit(0).cast(KEY)
     for column, (low, high) in bounds.items():

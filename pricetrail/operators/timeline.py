@@ -174,12 +174,6 @@ def _gathered(rows: DataFrame, looks: dict[str, Look], windows: _Windows) -> Dat
     return rows.withColumns(seen)
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 in ``order``, however many there are."""
-    counted = Timeline(rows, [], order).look(**{name: earlier_sum(F.lit(1))}).rows
-    return counted.withColumn(name, F.col(name) + 1)
-
-
 def calendar_window(*order: Column | str) -> WindowSpec:
     """A window over a frame with one row per date or per daily file, which one task can hold."""
     return Window.orderBy(*order)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import month_start
-from pricetrail.operators.sizing import broadcast_if, broadcast_if_small, is_small
-from pricetrail.operators.timeline import calendar_window
+from pricetrail.operators.keys import numbered
+from pricetrail.operators.sizing import broadcast_if_small
 from pricetrail.plans.dynamics import with_car_of_each
 from pricetrail.sources.scratch import pin
 
@@ -82,20 +82,14 @@ def snapshot_overlap(rows: DataFrame) -> DataFrame:
     Each file is reduced to a theta sketch of some 50 KB first. Only sketches are ever paired, so
     the pairing depends on the number of files and not on the number of cars.
     """
-    sketches = pin(
-        rows.dropna(subset="id")
-        .groupBy("source_filename")
-        .agg(F.theta_sketch_agg("id", _OVERLAP_LG_K).alias("cars"))
-    )
-    places = sketches.select(
-        "source_filename", F.row_number().over(calendar_window("source_filename")).alias("place")
-    )
-    placed = sketches.join(places, "source_filename")
+    per_file = rows.dropna(subset="id").groupBy("source_filename")
+    sketches = per_file.agg(F.theta_sketch_agg("id", _OVERLAP_LG_K))
+    placed = numbered(sketches, ["source_filename"], "place")
     later, earlier = placed.toDF("file_b", "b", "place_b"), placed.toDF("file_a", "a", "place_a")
     pairs = (
         later.where(F.col("place_b") > 1)
         .withColumn("place_a", F.explode(F.sequence(F.lit(1), F.col("place_b") - 1)))
-        .join(broadcast_if(is_small(sketches), earlier), "place_a")
+        .join(broadcast_if_small(earlier), "place_a")
         .withColumn("either", F.theta_union("a", "b", _OVERLAP_LG_K))
     )
     # Intersecting with the union as well makes both counts rest on the same sample of cars.

@@ -20,13 +20,13 @@ from pricetrail.functions.dates import (
 from pricetrail.functions.names import export_date
 from pricetrail.operators.bitmaps import Measure, bit_at, count_distinct_ids, split_off_repeats
 from pricetrail.operators.constraints import any_null, repeated_keys
+from pricetrail.operators.keys import numbered
 from pricetrail.operators.scd2 import current_versions
 from pricetrail.operators.sizing import broadcast_if_small
 from pricetrail.operators.timeline import calendar_window
 from pricetrail.plans.pricing import RateBook
 from pricetrail.schemas import SNAPSHOT
 from pricetrail.sources.bucket import newest_file
-from pricetrail.sources.scratch import pin
 
 ACCEPTED = "accepted"
 EXPORT_DAYS = range(MONDAY, FRIDAY + 1)
@@ -196,11 +196,7 @@ def snapshot_churn(rows: DataFrame) -> DataFrame:
     A file that loses more than a fifth of the cars is suspected of having been cut short.
     """
     rows = rows.dropna(subset="id")
-    files = pin(
-        rows.select("source_filename")
-        .distinct()
-        .withColumn("file_no", F.row_number().over(calendar_window("source_filename")))
-    )
+    files = numbered(rows.select("source_filename").distinct(), ["source_filename"], "file_no")
     moves = _moves_per_file(rows.join(broadcast_if_small(files), "source_filename"))
     cars_before = F.col("n_cars") - F.col("n_new") - F.col("n_returned") + F.col("n_removed")
     return (

@@ -31,6 +31,14 @@ class Warehouse:
         self.store.create(_DIMENSION, DIMENSION)
         self.store.create(_HISTORY, HISTORY)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> Warehouse:
+        """Open a warehouse that must be there, so that a mistyped path is not taken as empty."""
+        warehouse = cls(spark, location)
+        if not warehouse.store.release:
+            raise FileNotFoundError(f"no warehouse has been published at {location}")
+        return warehouse
+
     @property
     def last_key(self) -> int:
         """No version has a greater ``sk``, nor had one that was rolled back."""

@@ -6,10 +6,11 @@ from pricetrail.jobs import loading, maintenance, report
 from pricetrail.jobs.catch_up import catch_up
 from pricetrail.jobs.dry_run import scratch_warehouse
 from pricetrail.jobs.snapshot_archive import SnapshotArchive, archive_snapshots
+from pricetrail.sources.jdbc import Database
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import table_path
 from pricetrail.sources.warehouse import TIERS, Warehouse
-from tests.installation import FRIDAY, THURSDAY, WEEK, WEEK_HISTORY, stopping
+from tests.installation import FRIDAY, SATURDAY, THURSDAY, WEEK, WEEK_HISTORY, stopping
 from tests.support import at, car, rows_of
 
 
@@ -99,6 +100,30 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_months_as_stored(spark, sit
     assert figures[0] == figures[1]
 
 
+def test_the_report_catches_up_on_missed_loads_and_on_a_rollback(spark, site):
+    def refreshed():
+        report.refresh_report(spark, site.warehouse, site.path("report"))
+        stored = Store(spark, site.path("report")).read(report.REPORT)
+        return rows_of(stored, "car_sk", "refresh_kind")
+
+    def load(night):
+        site.drop(night)
+        loading.load_snapshot(*site.locations)
+
+    load(THURSDAY)
+    first = refreshed()
+    load(FRIDAY)
+    load(SATURDAY)
+    assert refreshed() == [(1, "updated"), (2, "kept"), (3, "updated"), (4, "inserted")]
+    maintenance.roll_back(spark, site.warehouse, THURSDAY)
+    assert refreshed() == first
+
+
+def test_a_mistyped_warehouse_is_not_published_as_an_empty_one(spark, site):
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
+        maintenance.publish_to_database(spark, site.path("mistyped"), Database.embedded(spark).url)
+
+
 def test_archiving_a_file_again_replaces_only_that_file(spark, site):
     site.drop(THURSDAY, [car(1, 1), car(1, 1)])
     site.drop(at("2025-05-30 12:00"), [car(2, 1)])

@@ -10,7 +10,7 @@ from pricetrail.operators import bitmaps, sampling
 from pricetrail.operators.aggregates import lower_median
 from pricetrail.operators.components import with_component
 from pricetrail.operators.joins import lookup
-from pricetrail.operators.keys import bounds_of, with_new_keys
+from pricetrail.operators.keys import bounds_of, numbered, with_new_keys
 from pricetrail.operators.sizing import BROADCAST_BYTES_SETTING, is_small
 from pricetrail.operators.spelling import one_edit_links
 from pricetrail.schemas import KEY, TEXT, columns
@@ -94,6 +94,14 @@ def test_bitmaps_handle_negative_extreme_and_null_ids(spark):
     assert {(1, 5), (1, 200), (2, 5)} <= set(unique)
 
 
+def test_numbers_run_on_from_one_partition_to_the_next(spark):
+    rows = spark.range(500).select((F.col("id") * 7 % 500).alias("value"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = numbered(rows, [F.desc("value")], "place")
+    assert result.select(F.spark_partition_id()).distinct().count() > 1
+    assert rows_of(result) == [(value, 500 - value) for value in range(500)]
+
+
 @pytest.mark.parametrize("ids", [[7, 3, 12], [2**62, -(2**62), 0]], ids=["dense", "scattered"])
 def test_new_keys_are_unique_rising_and_frugal(spark, ids):
     rows = pairs(spark, itertools.product([2, 1], ids))

@@ -61,9 +61,3 @@ def test_a_hot_key_is_spread_over_tasks(spark):
         sizes = [row["count"] for row in seen.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000
     assert max(sizes) < 2400
-
-
-def test_numbering_is_dense_beyond_one_task(spark, large_data_plans):
-    rows = spark.range(500).select((F.col("id") * 7 % 500).alias("value"))
-    numbered = timeline.numbered(rows, ["value"], "place").collect()
-    assert sorted(map(tuple, numbered)) == [(value, value + 1) for value in range(500)]
