@@ -33,6 +33,12 @@ def _part(car_id: str) -> Column:
     return F.pmod(F.shiftright(car_id, _ID_BITS_PER_BLOCK), _MOST_PARTS)
 
 
+def _with_origin(cars: DataFrame, origin: str, origin_id: str) -> DataFrame:
+    return cars.withColumns(
+        {"origin": F.lit(origin), "origin_id": F.col(origin_id), "edit": F.lit(None).cast(_EDIT)}
+    )
+
+
 def of_kind(changes: DataFrame, kind: str) -> DataFrame:
     """The changes of one kind that carry every value it needs, their car named ``id``."""
     chosen = changes.where((F.col("change_kind") == kind) & _flaw().isNull())
@@ -75,17 +81,14 @@ class CarTable:
 
     def fill(self, cars: DataFrame) -> None:
         """Make ``cars`` the whole table."""
-        origin = {"origin": F.lit(FILLED), "origin_id": F.col("id"), "edit": F.lit(None)}
-        self.store.replace(CAR_TABLE, cars.withColumns(origin), _part("id"))
+        self.store.replace(CAR_TABLE, _with_origin(cars, FILLED, "id"), _part("id"))
         self.store.notes["last_id"] = max(bounds_of(cars, "id")[1], self._last_id)
 
     def insert(self, inserts: DataFrame, change_ids: tuple[int, int]) -> None:
         """Append one car per insert, with new ids in the order of their ``change_id``."""
-        values = inserts.select(*_CAR_VALUES, F.col("change_id").alias("origin_id"))
-        cars, last_id = with_new_keys(values, "id", self._last_id, {"origin_id": change_ids})
-        self.store.append(
-            CAR_TABLE, cars.withColumns({"origin": F.lit(INSERT), "edit": F.lit(None)}), _part("id")
-        )
+        cars = _with_origin(inserts, INSERT, "change_id").withColumn("id", F.lit(None).cast(KEY))
+        keyed, last_id = with_new_keys(cars, "id", self._last_id, {"change_id": change_ids})
+        self.store.append(CAR_TABLE, keyed, _part("id"))
         self.store.notes["last_id"] = last_id
 
     def apply(self, changes: DataFrame, editable: Column | None = None) -> None:

@@ -70,5 +70,5 @@ def screen_rows(priced: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     distinct = unique.unionByName(pin(variants), allowMissingColumns=True)
     judged = distinct.withColumn("reason", reason)
-    sound = judged.where(F.col("reason").isNull()).select(*priced.columns)
-    return sound, pin(judged.dropna(subset="reason").select(*SNAPSHOT_ROWS.names, "reason"))
+    faulty = judged.dropna(subset="reason").select(*SNAPSHOT_ROWS.names, "reason")
+    return judged.where(F.col("reason").isNull()), pin(faulty)

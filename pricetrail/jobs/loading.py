@@ -67,7 +67,7 @@ def load_snapshot(
 def admit_and_merge(warehouse: Warehouse, files: DataFrame, priced: DataFrame) -> Outcome:
     """Judge listed files in order of arrival and merge those accepted. The caller publishes.
 
-    ``priced`` must be pinned, so that the rows merged are the very rows that were judged.
+    ``priced`` must rest on a pin, so that the rows merged are the very rows that were judged.
     """
     judged = admit_files(profile_files(files, priced), F.lit(warehouse.last_file))
     verdicts = sorted(judged.collect(), key=lambda file: file.arrival_no)
@@ -78,7 +78,7 @@ def backfill(spark: SparkSession, snapshots: str, rates: str, warehouse: str) ->
     """Rebuild the warehouse from all sound snapshots in time order, however late they arrived."""
     bucket, target = Bucket(spark, snapshots), Warehouse(spark, warehouse)
     files = pin(bucket.files())
-    priced = pin(open_rate_book(spark, rates).price(bucket.read(files)))
+    priced = open_rate_book(spark, rates).price(pin(bucket.read(files)))
     verdict = F.coalesce("fault", F.lit(ACCEPTED))
     judged = profile_files(files, priced).withColumn("verdict", verdict)
     verdicts = sorted(judged.collect(), key=lambda f: (f.collected_at or datetime.min, f.file_name))

@@ -13,9 +13,9 @@ from pricetrail.functions.dates import moment
 from pricetrail.operators.aggregates import first_per_key
 from pricetrail.operators.edits import absent_from
 from pricetrail.operators.keys import with_new_keys
-from pricetrail.operators.scd2 import Merge, Scd2
+from pricetrail.operators.scd2 import Scd2
 from pricetrail.operators.sizing import broadcast_if, fits_broadcast
-from pricetrail.schemas import CAR_ATTRIBUTES, DIMENSION, HISTORY, INT, TEXT, TIME, columns
+from pricetrail.schemas import CAR_ATTRIBUTES, DIMENSION, INT, TEXT, TIME, columns
 from pricetrail.sources.literal import literal_rows
 from pricetrail.sources.scratch import pin
 from pricetrail.sources.warehouse import CURRENT, Warehouse
@@ -82,26 +82,26 @@ def merge_snapshots(
     rows = in_warehouse_terms(priced)
     ids = (min(load.least_id for load in loads), max(load.greatest_id for load in loads))
     if len(loads) == 1 and not hold_unpriced:
-        merge, cars = _merge_one(warehouse, rows, loads[0])
+        versions, cars = _merge_one(warehouse, rows, loads[0])
         key_order = {"car_sk": ids}
     else:
-        merge, cars = _merge_many(warehouse, rows, loads)
+        versions, cars = _merge_many(warehouse, rows, loads)
         key_order = {"from_load": (1, len(loads)), "car_sk": ids}
 
-    opened, warehouse.last_key = with_new_keys(merge.opened, "sk", warehouse.last_key, key_order)
+    keyed, warehouse.last_key = with_new_keys(versions, "sk", warehouse.last_key, key_order)
     add_unknown_cars(warehouse, cars)
-    warehouse.replace_current(merge.carried.unionByName(opened.select(*HISTORY.names)))
+    warehouse.replace_current(keyed)
     warehouse.loads = {load.file_name: load.collected_at for load in loads} | warehouse.loads
 
 
-def _merge_one(warehouse: Warehouse, rows: DataFrame, load: Load) -> tuple[Merge, DataFrame]:
+def _merge_one(warehouse: Warehouse, rows: DataFrame, load: Load) -> tuple[DataFrame, DataFrame]:
     snapshot, at = rows.where(F.col("source_filename") == load.file_name), moment(load.collected_at)
     return PRICES.merge(warehouse.tier(CURRENT), snapshot, at), dimension_rows(snapshot, at)
 
 
 def _merge_many(
     warehouse: Warehouse, rows: DataFrame, loads: Sequence[Load]
-) -> tuple[Merge, DataFrame]:
+) -> tuple[DataFrame, DataFrame]:
     spark = warehouse.spark
     numbers = [(no, load.file_name, load.collected_at) for no, load in enumerate(loads, start=1)]
     numbered = broadcast_if(
@@ -119,5 +119,5 @@ def _merge_many(
     runs = pin(runs.withColumn("attributes", F.when(F.col("is_debut"), F.col("attributes"))))
     runs = runs.join(numbered.withColumnRenamed("load_no", "from_load"), "from_load", "left")
     debuts = runs.where(F.col("is_debut")).select(PRICES.key, "attributes.*", "loaded_at")
-    merge = PRICES.merge_runs(warehouse.tier(CURRENT), runs, numbered)
-    return merge, dimension_rows(debuts, F.col("loaded_at"))
+    versions = PRICES.merge_runs(warehouse.tier(CURRENT), runs, numbered)
+    return versions, dimension_rows(debuts, F.col("loaded_at"))

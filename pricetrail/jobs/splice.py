@@ -118,11 +118,10 @@ def _spliced_history(
     pieces = pin(kept_pieces.unionByName(_late_pieces(priced, late)))
 
     versions = pin(_fuse(pieces))
-    unkeyed = versions.where(F.col("sk").isNull()).drop("sk")
+    unkeyed = versions.where(F.col("sk").isNull())
     order = {"period_no": (0, stored[-1].period_no), "origin": bounds_of(unkeyed, "origin")}
-    keyed, warehouse.last_key = with_new_keys(unkeyed, "sk", warehouse.last_key, order)
-    rebuilt = versions.dropna(subset="sk").unionByName(keyed).select(*HISTORY.names)
-    return history.where(~is_affected).unionByName(rebuilt)
+    keyed, warehouse.last_key = with_new_keys(versions, "sk", warehouse.last_key, order)
+    return history.where(~is_affected).unionByName(keyed.select(*HISTORY.names))
 
 
 def _stored_pieces(versions: DataFrame, periods: Sequence[_Period]) -> DataFrame:

@@ -19,7 +19,6 @@ from pricetrail.operators import edits, scd2
 from pricetrail.operators.keys import bounds_of, numbered, with_new_keys
 from pricetrail.plans import dynamics, history, pricing, rates, snapshots
 from pricetrail.plans.pricing import RateBook
-from pricetrail.schemas import HISTORY
 from pricetrail.sources.queries import csv_scan_delimited
 from pricetrail.sources.scratch import pin
 from pricetrail.sources.tables import read_daily_rates, read_table, read_tables
@@ -33,10 +32,10 @@ def _incoming(spark: SparkSession, folder: str, at: datetime) -> DataFrame:
     return named.select(*_VERSION_VALUES)
 
 
-def _with_keys(spark: SparkSession, folder: str, opened: DataFrame) -> DataFrame:
+def _with_keys(spark: SparkSession, folder: str, unkeyed: DataFrame) -> DataFrame:
     cars, versions = read_tables(spark, folder, "cars", "fact_cars")
     _, last_key = bounds_of(versions, "sk")
-    keyed, _ = with_new_keys(opened, "sk", last_key, {PRICES.key: bounds_of(cars, "id")})
+    keyed, _ = with_new_keys(unkeyed, "sk", last_key, {PRICES.key: bounds_of(cars, "id")})
     return keyed
 
 
@@ -197,17 +196,16 @@ def scd2_open_versions(spark: SparkSession, folder: str, at: datetime = EXPORT_T
 
 def surrogate_keys(spark: SparkSession, folder: str, at: datetime = EXPORT_TIME) -> DataFrame:
     """The keys that the newly opened versions get."""
-    keyed = _with_keys(spark, folder, new_or_changed_join(spark, folder, at))
-    return keyed.select("sk", PRICES.key)
+    opened = new_or_changed_join(spark, folder, at).withColumn("sk", F.lit(None).cast("bigint"))
+    return _with_keys(spark, folder, opened).select("sk", PRICES.key)
 
 
 def scd2_merge(spark: SparkSession, folder: str, at: datetime = EXPORT_TIME) -> DataFrame:
     """The whole history after the merge, without validating or writing anything."""
     current, incoming = current_rows(spark, folder), _incoming(spark, folder, at)
-    merge = PRICES.merge(current, incoming, dates.moment(at))
+    merged = PRICES.merge(current, incoming, dates.moment(at))
     closed = read_table(spark, folder, "fact_cars").where(~F.col("is_current"))
-    opened = _with_keys(spark, folder, merge.opened).select(*HISTORY.names)
-    return closed.unionByName(merge.carried).unionByName(opened)
+    return closed.unionByName(_with_keys(spark, folder, merged))
 
 
 # Editing the operational table

@@ -38,22 +38,24 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
 def with_new_keys(
     rows: DataFrame, name: str, above: int, bounds: Mapping[str, tuple[int, int]]
 ) -> tuple[DataFrame, int]:
-    """Give each row a unique key greater than ``above``; also return the next call's ``above``.
+    """Fill the nulls in ``name`` with unique keys over ``above``; also return the next ``above``.
 
     ``bounds`` gives the least and greatest value of whole-number columns that together identify
-    a row. Keys rise in the order of those columns and, like a database sequence, may have gaps.
-    Usually a key is computed from the row's own values, which needs no shuffle. Values spread
+    those rows. Keys rise in the order of these columns and, like a database sequence, may have
+    gaps. Usually a key is computed from the row's own values, which needs no shuffle. Values spread
     so widely that this would use up the keys are ranked instead.
     """
     span = math.prod(high - low + 1 for low, high in bounds.values())
     if span > (_GREATEST_KEY - above) // _CALLS_TO_LEAVE_ROOM_FOR:
-        ranked = numbered(rows, list(bounds), name)
-        return ranked.withColumn(name, F.col(name) + above), above + ranked.count()
+        rows = pin(rows)
+        ranked = numbered(rows.where(F.col(name).isNull()), list(bounds), name)
+        keyed = rows.dropna(subset=name).union(ranked.withColumn(name, F.col(name) + above))
+        return keyed, above + ranked.count()
 
     position = F.lit(0).cast(KEY)
     for column, (low, high) in bounds.items():
         position = position * (high - low + 1) + (F.col(column).cast(KEY) - low)
-    return rows.withColumn(name, position + above + 1), above + span
+    return rows.withColumn(name, F.coalesce(name, position + above + 1)), above + span
 
 
 def bounds_of(rows: DataFrame, column: str) -> tuple[int, int]:

@@ -7,21 +7,13 @@ A key may have several current versions; each is judged on its own.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.operators.joins import lookup
-
-
-class Merge(NamedTuple):
-    """What a merge does to the current versions."""
-
-    carried: DataFrame
-    """Every version that was current before: untouched, or closed."""
-    opened: DataFrame
-    """The new versions, still without surrogate keys."""
+from pricetrail.operators.sizing import find_hot_keys
+from pricetrail.sources.scratch import pin
 
 
 def current_versions(history: DataFrame) -> DataFrame:
@@ -98,16 +90,33 @@ class Scd2:
             .select(*snapshot.columns)
         )
 
-    def merge(self, current: DataFrame, snapshot: DataFrame, at: Column) -> Merge:
-        """Apply one snapshot, which holds each key once. Old versions end where new ones start."""
-        outdated = F.coalesce("differs", F.lit(True))
-        compared = self.compare(current, snapshot)
-        return Merge(
-            carried=close_versions(compared, F.when(outdated, at)).drop("differs"),
-            opened=open_versions(self.new_or_changed(snapshot, current), at),
+    def merge(self, current: DataFrame, snapshot: DataFrame, at: Column) -> DataFrame:
+        """Apply one snapshot, which holds each key once. Old versions end where new ones start.
+
+        Returns the versions that were current, closed or not, and the new ones. Columns that the
+        snapshot lacks, such as a surrogate key, are null in those.
+        """
+        offered = _shaped_like(current, open_versions(snapshot, at))
+        if find_hot_keys(current, [self.key]):
+            # A full join cannot be split by key, but its two halves can.
+            outdated = F.coalesce("differs", F.lit(True))
+            carried = close_versions(self.compare(current, snapshot), F.when(outdated, at))
+            return carried.drop("differs").union(self.new_or_changed(offered, current))
+
+        def packed(versions: DataFrame, name: str) -> DataFrame:
+            rest = F.struct(*current.drop(self.key, *self.tracked).columns)
+            return versions.select(self.key, self._values().alias("_values"), rest.alias(name))
+
+        paired = (
+            packed(current, "_stored")
+            .join(packed(offered, "_offered"), [self.key, "_values"], "full")
+            .withColumn("_rest", F.coalesce("_stored", "_offered"))
+            .select(self.key, "_values.*", "_rest.*", "_offered")
         )
+        ends_at = F.when(F.col("_offered").isNull(), at)
+        return close_versions(paired, ends_at).select(*current.columns)
 
-    def runs(self, sightings: DataFrame, is_held: Column | None = None) -> DataFrame:
+    def runs(self, sightings: DataFrame, is_held: Column) -> DataFrame:
         """Fold many snapshots into runs of unchanged values, with one shuffle and one sort.
 
         ``sightings`` has at most one row per key and ``load_no``, which counts the snapshots
@@ -120,19 +129,19 @@ class Scd2:
         """
         load = F.col("load_no")
         in_order = Window.partitionBy(self.key).orderBy(load)
-        has_values = F.lit(True) if is_held is None else ~is_held
 
+        # The number of loads missed so far rises after an absence, so a return begins a new run.
         present = sightings.withColumns(
             {
                 "_loads_missed": load - F.row_number().over(in_order),
                 "_leaves": ~F.lead(load).over(in_order).eqNullSafe(load + 1),
             }
         )
-        state = F.when(has_values, F.struct("_loads_missed", *self.tracked))
+        state = F.when(~is_held, F.struct("_loads_missed", *self.tracked))
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         turning_points = (
             present.withColumn("_prior", F.last(state, ignorenulls=True).over(earlier))
-            .withColumn("is_run", has_values & ~state.eqNullSafe(F.col("_prior")))
+            .withColumn("is_run", ~is_held & ~state.eqNullSafe(F.col("_prior")))
             .where(F.col("is_run") | F.col("_leaves"))
             .withColumn("from_load", F.when(F.col("is_run"), load).otherwise(load + 1))
         )
@@ -147,29 +156,35 @@ class Scd2:
             (is_first_turn & (F.col("_loads_missed") == 0)).alias("meets_stored"),
         ).where(F.col("is_run") | F.col("meets_stored"))
 
-    def merge_runs(self, current: DataFrame, runs: DataFrame, loads: DataFrame) -> Merge:
-        """Apply :meth:`runs`; the result equals merging their snapshots one after the other.
+    def merge_runs(self, current: DataFrame, runs: DataFrame, loads: DataFrame) -> DataFrame:
+        """Apply pinned :meth:`runs`; the result equals one :meth:`merge` per snapshot.
 
-        ``loads`` gives each ``load_no`` its time, ``loaded_at``.
+        ``loads`` gives each ``load_no`` its time, ``loaded_at``. New versions keep ``from_load``.
         """
 
         def with_time(rows: DataFrame, load: str, time: str) -> DataFrame:
             times = loads.select(F.col("load_no").alias(load), F.col("loaded_at").alias(time))
             return rows.join(times, load, "left")
 
-        meeting = runs.where(F.col("meets_stored"))
+        meeting = pin(runs.where(F.col("meets_stored")))
         verdicts = meeting.select(
             self.key, F.when(F.col("is_run"), self._values()).alias("_seen"), "from_load", "to_load"
         )
         ends_with = F.when(self._values() == F.col("_seen"), F.col("to_load")).otherwise(
             F.coalesce("from_load", F.lit(1))
         )
-        stored = lookup(current, verdicts, [self.key], "left").withColumn("to_load", ends_with)
-        carried = close_versions(with_time(stored, "to_load", "_end"), F.col("_end"))
+        stored = lookup(current, verdicts, [self.key], "left").select(
+            *current.columns, F.lit(None).cast("int").alias("from_load"), ends_with.alias("to_load")
+        )
 
         new_runs = self.new_or_changed(meeting.where(F.col("is_run")), current).unionByName(
             runs.where(~F.col("meets_stored"))
         )
-        timed = with_time(with_time(new_runs, "from_load", "_start"), "to_load", "_end")
-        opened = close_versions(open_versions(timed, F.col("_start")), F.col("_end"))
-        return Merge(carried.select(*current.columns), opened.drop("_start", "_end"))
+        opened = open_versions(with_time(new_runs, "from_load", "_start"), F.col("_start"))
+        versions = with_time(stored.union(_shaped_like(stored, opened)), "to_load", "_end")
+        return close_versions(versions, F.col("_end")).select(*current.columns, "from_load")
+
+
+def _shaped_like(model: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with exactly the columns of ``model``, null where they lack one."""
+    return model.limit(0).unionByName(rows, allowMissingColumns=True).select(*model.columns)

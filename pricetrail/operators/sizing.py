@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 BROADCAST_BYTES_SETTING = "spark.pricetrail.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.pricetrail.hotKeyRows"
@@ -26,16 +26,20 @@ def fits_broadcast(spark: SparkSession, fields: int, text_bytes: int = 0) -> boo
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Measure a flat frame, pinned or cheap to read, against the broadcast limit."""
-    lengths = [
-        F.coalesce(F.octet_length(field.name), F.lit(0))
-        for field in rows.schema
-        if isinstance(field.dataType, StringType | BinaryType)
-    ]
+    """Measure a frame, which should be pinned or cheap to read, against the broadcast limit."""
+    lengths = [F.coalesce(_variable_bytes(field), F.lit(0)) for field in rows.schema]
     count, text_bytes = rows.agg(F.count("*"), F.sum(sum(lengths, F.lit(0)))).first()
     return fits_broadcast(rows.sparkSession, count * len(rows.columns), text_bytes or 0)
 
 
+def _variable_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.octet_length(field.name)
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        return F.octet_length(F.to_json(field.name))
+    return F.lit(0)
+
+
 def broadcast_if(small: bool, rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for broadcast, or leave them to a shuffle join with adaptive skew handling."""
     return F.broadcast(rows) if small else rows

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.dates import moment
 from pricetrail.functions.money import ratio, total_to_roubles
 from pricetrail.operators.aggregates import last_per_key, top_per_key
+from pricetrail.operators.joins import lookup
 from pricetrail.operators.scd2 import current_versions, in_force
 from pricetrail.operators.timeline import Timeline, nearest
 from pricetrail.plans.dynamics import CAR_LABELS, horizon, with_car, with_car_of_each
@@ -120,7 +121,7 @@ def comparable_cars(history: DataFrame, dimension: DataFrame, count: int) -> Dat
     closest = F.slice(F.sort_array(F.transform(candidates, by_gap)), 1, count + 1)
     others = F.filter("closest", lambda other: other.other_car_sk != F.col("car_sk"))
     return (
-        on_sale.join(around.rows.select(*level, closest.alias("closest")), level)
+        lookup(on_sale, around.rows.select(*level, closest.alias("closest")), level)
         .select("car_sk", "price_rub", F.posexplode(F.slice(others, 1, count)).alias("at", "other"))
         .select(
             "car_sk",

@@ -47,7 +47,7 @@ def watch_snapshots(
 
     def merge(arrived: DataFrame) -> None:
         files = pin(latest_copies(arrived))
-        priced = pin(open_rate_book(spark, rates).price(bucket.read(files)))
+        priced = open_rate_book(spark, rates).price(pin(bucket.read(files)))
         outcome = admit_and_merge(target, files, priced).reported("snapshot stream")
         target.store.notes.setdefault("refused", {}).update(outcome.refused)
 

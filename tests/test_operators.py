@@ -10,7 +10,7 @@ from pricetrail.operators import bitmaps, sampling
 from pricetrail.operators.aggregates import lower_median
 from pricetrail.operators.components import with_component
 from pricetrail.operators.joins import lookup
-from pricetrail.operators.keys import bounds_of, numbered, with_new_keys
+from pricetrail.operators.keys import numbered, with_new_keys
 from pricetrail.operators.sizing import BROADCAST_BYTES_SETTING, is_small
 from pricetrail.operators.spelling import one_edit_links
 from pricetrail.schemas import KEY, TEXT, columns
@@ -104,11 +104,12 @@ def test_numbers_run_on_from_one_partition_to_the_next(spark):
 
 @pytest.mark.parametrize("ids", [[7, 3, 12], [2**62, -(2**62), 0]], ids=["dense", "scattered"])
 def test_new_keys_are_unique_rising_and_frugal(spark, ids):
-    rows = pairs(spark, itertools.product([2, 1], ids))
-    keyed, last = with_new_keys(rows, "key", 100, {"a": (1, 2), "b": bounds_of(rows, "b")})
+    rows = pairs(spark, [(0, 0), *itertools.product([2, 1], ids)])
+    rows = rows.withColumn("key", F.when(F.col("a") == 0, 100).cast(KEY))
+    keyed, last = with_new_keys(rows, "key", 100, {"a": (1, 2), "b": (min(ids), max(ids))})
     keys = [row.key for row in keyed.orderBy("a", "b").collect()]
     assert keys == sorted(set(keys))
-    assert 100 < keys[0] and keys[-1] <= last <= 120
+    assert keys[0] == 100 and keys[-1] <= last <= 120
 
 
 def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark):

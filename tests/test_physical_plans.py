@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from pricetrail.jobs import steps
 from pricetrail.operators.sizing import BROADCAST_BYTES_SETTING
 from pricetrail.plans import queries
 from tests.support import settings
@@ -46,6 +47,12 @@ def test_without_hot_keys_the_history_is_shuffled_once(spark, folder, query):
     assert shuffle_keys(plan_of(query(spark, folder))) == ["car_sk"]
 
 
+def test_a_merge_is_one_join_of_the_snapshot_and_the_current_versions(spark, folder):
+    plan = plan_of(steps.scd2_merge(spark, folder))
+    assert shuffle_keys(plan) == ["car_sk, _values"] * 2
+    assert "EqualTo(is_current,true)" in plan
+
+
 def test_top_cuts_are_limited_before_the_shuffle(spark, folder):
     assert "row_number(), 10, Partial" in plan_of(queries.top_price_cuts(spark, folder))
 

@@ -9,8 +9,9 @@ from pyspark.sql.types import BooleanType
 
 from pricetrail.functions.dates import moment
 from pricetrail.operators.scd2 import Scd2
+from pricetrail.operators.sizing import HOT_KEY_ROWS_SETTING
 from pricetrail.schemas import INT, TIME, columns
-from tests.support import assert_same_rows, at, frame
+from tests.support import assert_same_rows, at, frame, settings
 
 VALUES = Scd2("key", ("value",))
 VERSIONS = columns(
@@ -57,15 +58,13 @@ def merged_by_hand(stored, snapshots):
     return [version.values() for version in versions]
 
 
-def versions_of(merge):
-    return merge.carried.union(merge.opened.select(*VERSIONS.names)).collect()
-
-
-def test_one_snapshot(spark):
+@pytest.mark.parametrize("hot_key_rows", ["2", "1000"])
+def test_one_snapshot(spark, hot_key_rows):
     stored, (snapshot,) = scenario(0, 1, [1, 2, None])
     rows = frame(spark, VERSIONS[:2], ({"key": k, "value": v} for k, v in snapshot.items()))
-    merge = VALUES.merge(frame(spark, VERSIONS, stored), rows, moment(time_of(1)))
-    assert_same_rows(versions_of(merge), merged_by_hand(stored, [snapshot]))
+    with settings(spark, {HOT_KEY_ROWS_SETTING: hot_key_rows}):
+        merged = VALUES.merge(frame(spark, VERSIONS, stored), rows, moment(time_of(1)))
+    assert_same_rows(merged.collect(), merged_by_hand(stored, [snapshot]))
 
 
 @pytest.mark.parametrize("loads", [1, 2, 7])
@@ -82,5 +81,5 @@ def test_many_snapshots_at_once(spark, loads, choices):
         frame(spark, columns(VERSIONS[:2], load_no=INT), sightings), F.col("value").eqNullSafe(HELD)
     )
     load_times = frame(spark, columns(load_no=INT, loaded_at=TIME), times)
-    merge = VALUES.merge_runs(frame(spark, VERSIONS, stored), runs, load_times)
-    assert_same_rows(versions_of(merge), merged_by_hand(stored, snapshots))
+    merged = VALUES.merge_runs(frame(spark, VERSIONS, stored), runs, load_times)
+    assert_same_rows(merged.drop("from_load").collect(), merged_by_hand(stored, snapshots))
