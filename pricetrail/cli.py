@@ -83,6 +83,7 @@ _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, and one under ``query`` per named query."""
     parser = argparse.ArgumentParser(prog="pricetrail", description="Car price histories on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_commands(commands.add_parser, {run.__name__.replace("_", "-"): run for run in COMMANDS})

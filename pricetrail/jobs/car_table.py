@@ -74,9 +74,11 @@ class CarTable:
         store.create(CHANGE_LOG, _LOGGED_CHANGES)
 
     def cars(self) -> DataFrame:
+        """The cars with their origin."""
         return self.store.read(CAR_TABLE).drop("edit")
 
     def refused_changes(self) -> DataFrame:
+        """The edits that had no effect: ``unknown_kind``, ``missing_value`` or ``unknown_car``."""
         return self.store.read(CHANGE_LOG).dropna(subset="refusal")
 
     def fill(self, cars: DataFrame) -> None:

@@ -42,6 +42,7 @@ class Load(NamedTuple):
 
     @classmethod
     def of(cls, profile: Row) -> Load:
+        """From a row of :func:`pricetrail.plans.snapshots.profile_files`."""
         return cls(*(profile[name] for name in cls._fields))
 
 

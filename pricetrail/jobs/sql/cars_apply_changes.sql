@@ -1,3 +1,4 @@
+-- The new keys are those given while ids are not scattered over more than some 10^12 values.
 SELECT *, 'cars' AS origin, id AS origin_id
 FROM {{jobs/update_by_key}} SEMI JOIN {{jobs/delete_by_key}} USING (id)
 UNION ALL

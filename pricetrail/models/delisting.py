@@ -68,9 +68,11 @@ class RiskModel:
 
     @classmethod
     def load(cls, store: Store) -> RiskModel:
+        """The model last saved in ``store``."""
         return cls(PriceModel.load(store), store.read("make_excess"), store.notes["weights"])
 
     def save(self, store: Store) -> None:
+        """Put the model in ``store``. The caller publishes."""
         self.prices.save(store)
         store.replace("make_excess", self.make_excess)
         store.notes["weights"] = self.weights

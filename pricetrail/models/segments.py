@@ -75,9 +75,11 @@ class Segmentation:
 
     @classmethod
     def load(cls, store: Store) -> Segmentation:
+        """The model last saved in ``store``."""
         return cls(**store.notes["segmentation"])
 
     def save(self, store: Store) -> None:
+        """Put the model in ``store``. The caller publishes."""
         store.notes["segmentation"] = asdict(self)
 
     def place(self, cars: DataFrame) -> DataFrame:

@@ -95,9 +95,11 @@ class PriceModel:
 
     @classmethod
     def load(cls, store: Store) -> PriceModel:
+        """The model last saved in ``store``."""
         return cls(*(store.read(table.name) for table in fields(cls)))
 
     def save(self, store: Store) -> None:
+        """Put the model in ``store``. The caller publishes."""
         for table in fields(self):
             store.replace(table.name, getattr(self, table.name))
 

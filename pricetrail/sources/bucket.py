@@ -2,7 +2,7 @@
 
 A snapshot is a full copy of the car table, in one of two forms:
 
-* a single ``NAME.csv`` that another producer dropped in the folder;
+* a single ``NAME.csv`` that another producer put in the folder whole, as an upload does;
 * many CSV files under ``_exports/``, written in parallel by :meth:`Bucket.put` and announced by
   a small JSON marker once all are complete. Without its marker an export does not exist.
 

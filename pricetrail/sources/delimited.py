@@ -66,6 +66,8 @@ def read_csv(
         .options(**options)
         # Spark reads an empty field as this text and then as null, which leaves "" as it is.
         .option("nullValue", _TEXT_IN_NO_FILE)
+        # The default is the NUL character, which would then vanish from quoted text.
+        .option("charToEscapeQuoteEscaping", '"')
         .csv(_literally(paths))
     )
     typed = [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema]

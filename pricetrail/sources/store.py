@@ -45,6 +45,7 @@ class Store:
         self._folders: dict[str, dict[str, list[str]]] = release.get("folders", {})
 
     def has(self, table: str) -> bool:
+        """Whether ``table`` exists, with or without rows."""
         return table in self._schemas
 
     def create(self, table: str, schema: StructType) -> None:
@@ -53,11 +54,13 @@ class Store:
         self._folders.setdefault(table, {})
 
     def schema(self, table: str) -> StructType:
+        """The schema with which ``table`` was created; later writes are cast to it."""
         if not self.has(table):
             raise LookupError(f"{self._root.uri} holds no table named {table}")
         return StructType.fromJson(self._schemas[table])
 
     def parts(self, table: str) -> list[str]:
+        """The sorted names of the table's parts."""
         return sorted(self._folders.get(table, {}))
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:

@@ -69,6 +69,7 @@ class Warehouse:
         return self.store.notes.get("rewrites", 0)
 
     def dimension(self) -> DataFrame:
+        """One row per car ever seen."""
         return self.store.read(_DIMENSION)
 
     def tier(self, name: str) -> DataFrame:
@@ -82,6 +83,7 @@ class Warehouse:
         return self.tier(CURRENT).unionByName(closed)
 
     def named_history(self) -> DataFrame:
+        """Every version with its car's make and model."""
         return with_names(self.history(), self.dimension())
 
     def adopt_dimension(self, path: str) -> None:
@@ -98,9 +100,11 @@ class Warehouse:
         self.last_key = max((key for _, _, key in files), default=0)
 
     def add_cars(self, cars: DataFrame) -> None:
+        """Append dimension rows, whose keys must be new."""
         self.store.append(_DIMENSION, cars)
 
     def replace_dimension(self, cars: DataFrame) -> None:
+        """Make ``cars`` the whole dimension, as only a rollback should."""
         self.store.replace(_DIMENSION, cars)
 
     def replace_current(self, versions: DataFrame) -> None:

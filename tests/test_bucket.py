@@ -1,3 +1,4 @@
+import itertools
 import os
 
 import pytest
@@ -23,7 +24,8 @@ def all_rows(site):
 
 
 def test_an_export_keeps_every_value(site):
-    cars = [car(n, "0.01", text, text, text) for n, text in enumerate([*HARD_TEXT, None])]
+    texts = [None, *map("".join, itertools.product(HARD_TEXT, repeat=2))]
+    cars = [car(n, "0.01", text, text, text) for n, text in enumerate(texts)]
     site.export(THURSDAY, cars)
     assert_same_rows(rows_of(all_rows(site), *CARS.names), [row.values() for row in cars])
 

@@ -91,6 +91,17 @@ def test_a_backfill_equals_the_nightly_loads_whatever_the_arrival_order(site):
     assert site.state() == first
 
 
+def test_widely_scattered_ids_do_not_use_up_the_keys(site):
+    def scattered(car_id):
+        return (car_id - 3) * 2**62
+
+    for night, cars in WEEK.items():
+        site.drop(night, [row | {"id": scattered(row["id"])} for row in cars])
+    loading.backfill(*site.locations)
+    assert site.history() == [(scattered(car_id), *rest) for car_id, *rest in WEEK_HISTORY]
+    assert site.open().last_key == len(WEEK_HISTORY)
+
+
 @pytest.mark.parametrize("stop", [(Warehouse, "publish"), (loading, "refresh_report")])
 def test_a_night_can_be_run_again_after_a_stop(spark, site, stop):
     def run(night):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import moment
-from pricetrail.models import anomalies, forecast, price_index, training
+from pricetrail.models import anomalies, forecast, price_index, queries, training
 from pricetrail.models.delisting import RiskModel
 from pricetrail.models.segments import Segmentation, last_offers
 from pricetrail.models.valuation import PriceModel
@@ -16,7 +16,7 @@ from pricetrail.plans.listings import first_offers
 from pricetrail.schemas import DIMENSION, HISTORY
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import read_tables, table_path
-from tests.support import assert_same_rows, at, dimension_row, frame, rows_of, version
+from tests.support import assert_same_rows, at, dimension_row, frame, rows_of, run_sql, version
 
 
 def learn(job, spark, folder, model, **options):
@@ -46,6 +46,29 @@ def test_the_index_equals_a_regression_on_car_and_month_indicators(spark):
     assert sum(row.n_cars for row in found) == len(seen + unlinked)
 
 
+ON_SALE = """EXISTS (FROM fact_cars v WHERE v.car_sk = dim_cars.car_sk
+    AND effective_from <= '{0}' AND coalesce(effective_to, 'infinity') > '{0}')"""
+PRICED = """SELECT car_sk, {0}(price_rub ORDER BY effective_from, sk) AS price
+    FROM fact_cars JOIN dim_cars USING (car_sk) GROUP BY car_sk HAVING price > 0"""
+STOCK = f"""SELECT car_sk, NOT {ON_SALE.format("2024-03-13 12:00:00")}
+    FROM dim_cars WHERE {ON_SALE.format("2024-02-12 12:00:00")}"""
+
+
+@pytest.mark.parametrize(
+    ("query", "cars", "lowest", "highest"),
+    [
+        (queries.fair_price_model, PRICED.format("first"), 1e-50, 1e50),
+        (queries.market_segments, PRICED.format("last"), 1, 6),
+        (queries.delisting_risk_model, STOCK, 0, 1),
+    ],
+    ids=["fair price", "segment", "risk"],
+)
+def test_every_eligible_car_gets_a_score(spark, awkward_folder, query, cars, lowest, highest):
+    scored = query(spark, awkward_folder).collect()
+    assert_same_rows([row[:2] for row in scored], run_sql(awkward_folder, cars).fetchall())
+    assert scored and all(lowest <= row[2] <= highest for row in scored)
+
+
 def test_fair_prices_halve_the_error_and_exist_for_any_new_car(spark, data_dir, tmp_path):
     quality, store = learn(training.learn_fair_prices, spark, f"{data_dir}/sf0.01", tmp_path)
     scores = store.read(training.SCORES).select("price_rub", "fair_price").collect()
