@@ -14,9 +14,9 @@ MONDAY, FRIDAY, SATURDAY = 0, 4, 5
 SECONDS_PER_DAY = 86_400
 
 
-def moment(at: datetime) -> Column:
+def moment(at: datetime | None) -> Column:
     """A zoneless timestamp literal; ``lit`` would shift it by the machine's time zone."""
-    return F.lit(at.isoformat(sep=" ")).cast(TIME)
+    return F.lit(at and at.isoformat(sep=" ")).cast(TIME)
 
 
 def endless_if_null(end: Column | str) -> Column:

@@ -13,11 +13,11 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.dates import moment, month_start
+from pricetrail.functions.dates import month_start
 from pricetrail.operators.aggregates import last_per_key
 from pricetrail.operators.scd2 import in_force
 from pricetrail.operators.sizing import broadcast_if_small
-from pricetrail.plans.dynamics import time_weighted_prices, with_car
+from pricetrail.plans.dynamics import horizon, time_weighted_prices, with_car
 from pricetrail.plans.history import ASKING_PRICE, VERSION_ORDER
 from pricetrail.plans.pricing import RateBook
 from pricetrail.plans.rates import monthly_volatility
@@ -43,8 +43,7 @@ def forecast_model_prices(
     ``month``. It should lie between ``low_price`` and ``high_price`` with probability ``coverage``.
     The range depends on how many cars a model has and on how restless their currencies are.
     """
-    (known_until,) = history.agg(F.max("effective_from")).first()
-    now = moment(known_until) if known_until else F.lit(None).cast(TIME)
+    now = horizon(history)
     known_rates = rates.where(F.col("rate_date") <= F.to_date(now))
     outlooks = pin(_outlooks(history, dimension, known_rates, now))
     finished = _monthly_levels(history, dimension).where(F.col("month") < month_start(now))

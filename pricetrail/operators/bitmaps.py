@@ -78,3 +78,21 @@ def split_off_repeats(
     suspects = broadcast_if_small(pin(suspected_repeats(keyed, scope, "_id")))
     unique, rest = (keyed.join(suspects, keys, how) for how in ("left_anti", "left_semi"))
     return unique.select(*rows.columns), rest.select(*rows.columns)
+
+
+def keys_with_overlaps(rows: DataFrame, key: str, low: Column, high: Column) -> DataFrame:
+    """The keys of which two rows' ranges, from ``low`` to ``high`` inclusive, share a number."""
+    words = F.sequence(F.shiftright(low, _LOG_WORD_SIZE), F.shiftright(high, _LOG_WORD_SIZE))
+    base = F.shiftleft("_word", _LOG_WORD_SIZE)
+    ones, zero = F.lit(-1).cast("bigint"), F.lit(0)
+    from_low = F.call_function("shiftleft", ones, F.greatest(low - base, zero))
+    to_high = F.call_function("shiftrightunsigned", ones, F.greatest(base + _LAST_BIT - high, zero))
+    covered = from_low.bitwiseAND(to_high)
+    return (
+        rows.withColumn("_word", F.explode(words))
+        .groupBy(key, "_word")
+        .agg((F.sum(F.bit_count(covered)) > F.bit_count(F.bit_or(covered))).alias("overlaps"))
+        .where(F.col("overlaps"))
+        .select(key)
+        .distinct()
+    )

@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.functions.dates import days_between, month_start
+from pricetrail.functions.dates import days_between, moment, month_start
 from pricetrail.functions.money import mean_of, ratio
 from pricetrail.operators.joins import lookup
 from pricetrail.operators.sizing import is_small
@@ -151,7 +151,8 @@ def month_over_month(history: DataFrame) -> DataFrame:
 
 def horizon(history: DataFrame) -> Column:
     """The latest start of any version: the moment up to which the history is known."""
-    return history.agg(F.max("effective_from")).scalar()
+    (latest,) = history.agg(F.max("effective_from")).first()
+    return moment(latest)
 
 
 def time_weighted_prices(history: DataFrame) -> DataFrame:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import moment
 from pricetrail.functions.money import ratio, total_to_roubles
 from pricetrail.operators.aggregates import last_per_key, top_per_key
+from pricetrail.operators.bitmaps import keys_with_overlaps
 from pricetrail.operators.joins import lookup
 from pricetrail.operators.scd2 import current_versions, in_force
+from pricetrail.operators.sizing import broadcast_if_small
 from pricetrail.operators.timeline import Timeline, nearest
 from pricetrail.plans.dynamics import CAR_LABELS, horizon, with_car, with_car_of_each
 from pricetrail.plans.history import ASKING_PRICE, VERSION_ORDER
@@ -45,7 +47,36 @@ def _next_noon(at: Column) -> Column:
 def daily_stock_value(history: DataFrame, dimension: DataFrame) -> DataFrame:
     """The number and rouble value of each make's cars on sale at noon of every day.
 
-    Each version is spread over just the noons that it covers, so there is no join to a calendar.
+    A version adds to its make's stock on its first day and takes from it after its last. Running
+    sums of those steps give every day, so the work does not depend on how long versions hold.
+    """
+    first, last, price = F.col("first_day"), F.col("last_day"), F.col("price_rub")
+
+    def step(day: Column, sign: int) -> Column:
+        return F.struct(day.alias("day"), F.lit(sign).alias("cars"), (price * sign).alias("value"))
+
+    steps = (
+        _days_counted(history, dimension)
+        .select("mark", F.inline(F.array(step(first, 1), step(last + 1, -1))))
+        .groupBy("mark", "day")
+        .agg(F.sum("cars").alias("cars"), F.sum("value").alias("value"))
+    )
+    by_day = Window.partitionBy("mark").orderBy("day")
+    levels = steps.withColumns(
+        {
+            "until": F.lead("day").over(by_day) - 1,
+            "n_cars": F.sum("cars").over(by_day),
+            "total_rub": F.sum("value").over(by_day),
+        }
+    )
+    stock_date = F.explode(F.sequence("day", "until")).alias("stock_date")
+    return levels.where(F.col("n_cars") > 0).select(stock_date, "mark", "n_cars", "total_rub")
+
+
+def _days_counted(history: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Spans of days with a price and make, such that no car counts twice on a day.
+
+    Only for the few cars whose versions overlap is the latest version picked day by day.
     """
     first, last = F.col("first_day"), F.col("last_day")
     spans = history.withColumns(
@@ -53,14 +84,15 @@ def daily_stock_value(history: DataFrame, dimension: DataFrame) -> DataFrame:
             "first_day": _next_noon(F.col("effective_from")),
             "last_day": F.least(_next_noon(F.col("effective_to")) - 1, F.to_date(horizon(history))),
         }
-    )
-    days = spans.withColumn("stock_date", F.explode(F.when(first <= last, F.sequence(first, last))))
-    on_sale = last_per_key(days, ["car_sk", "stock_date"], VERSION_ORDER, ["price_rub"])
-    return (
-        with_car(on_sale, dimension, ["mark"])
-        .groupBy("stock_date", "mark")
-        .agg(F.count("*").alias("n_cars"), F.sum("price_rub").alias("total_rub"))
-    )
+    ).where(first <= last)
+    overlapping = keys_with_overlaps(spans, "car_sk", F.unix_date(first), F.unix_date(last))
+    contested = broadcast_if_small(pin(overlapping))
+    plain, rivals = (spans.join(contested, "car_sk", how) for how in ("left_anti", "left_semi"))
+
+    days = rivals.withColumn("first_day", F.explode(F.sequence(first, last)))
+    winners = last_per_key(days, ["car_sk", "first_day"], VERSION_ORDER, ["price_rub"])
+    settled = pin(winners.withColumn("last_day", first))
+    return with_car_of_each(plain.select(*settled.columns).union(settled), dimension, ["mark"])
 
 
 def currency_exposure(history: DataFrame, rates: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pricetrail.operators.joins import lookup
 from pricetrail.operators.keys import numbered, with_new_keys
 from pricetrail.operators.sizing import BROADCAST_BYTES_SETTING, is_small
 from pricetrail.operators.spelling import one_edit_links
-from pricetrail.schemas import KEY, TEXT, columns
+from pricetrail.schemas import INT, KEY, TEXT, columns
 from tests.support import frame, rows_of, settings
 
 
@@ -94,6 +94,16 @@ def test_bitmaps_handle_negative_extreme_and_null_ids(spark):
     assert {(1, 5), (1, 200), (2, 5)} <= set(unique)
 
 
+def test_overlapping_ranges_are_found_across_word_edges(spark):
+    edges = [-65, -64, -1, 0, 63, 64, 200]
+    ranges = list(itertools.combinations_with_replacement(edges, 2))
+    cases = list(itertools.product(ranges, repeat=2))
+    rows = [{"key": n, "low": a, "high": b} for n, case in enumerate(cases) for a, b in case]
+    spans = frame(spark, columns(key=INT, low=INT, high=INT), rows)
+    found = bitmaps.keys_with_overlaps(spans, "key", F.col("low"), F.col("high"))
+    assert rows_of(found) == [(n,) for n, ((a, b), (c, d)) in enumerate(cases) if a <= d and c <= b]
+
+
 def test_numbers_run_on_from_one_partition_to_the_next(spark):
     rows = spark.range(500).select((F.col("id") * 7 % 500).alias("value"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
