@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricetrail.jobs import (
     car_table,
     catch_up,
+    database,
     loading,
     maintenance,
     rate_archive,
@@ -63,7 +64,8 @@ COMMANDS = (
     maintenance.apply_retention,
     maintenance.restate_history,
     maintenance.write_compact_history,
-    maintenance.publish_to_database,
+    database.import_from_database,
+    database.publish_to_database,
     report.build_report,
     report.refresh_report,
     feeds.watch_snapshots,

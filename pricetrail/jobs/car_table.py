@@ -25,7 +25,7 @@ _STORED_CARS = columns(CARS, origin=TEXT, origin_id=KEY, edit=_EDIT)
 _LOGGED_CHANGES = columns(change_id=KEY, change_kind=TEXT, car_id=KEY, refusal=TEXT)
 _CAR_VALUES = CARS.names[1:]
 
-_ID_BITS_PER_BLOCK = 20
+_ID_BITS_PER_BLOCK = 16
 _MOST_PARTS = 4096
 
 

@@ -78,6 +78,8 @@ def backfill(spark: SparkSession, snapshots: str, rates: str, warehouse: str) ->
     """Rebuild the warehouse from all sound snapshots in time order, however late they arrived."""
     bucket, target = Bucket(spark, snapshots), Warehouse(spark, warehouse)
     files = pin(bucket.files())
+    if files.isEmpty():
+        return Outcome(refused={snapshots: "no_snapshot"}).reported("backfill")
     priced = open_rate_book(spark, rates).price(pin(bucket.read(files)))
     verdict = F.coalesce("fault", F.lit(ACCEPTED))
     judged = profile_files(files, priced).withColumn("verdict", verdict)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.jobs import car_table, loading, maintenance, rate_archive, reloading, report, splice
 from pricetrail.jobs.car_table import CarTable
+from pricetrail.jobs.database import publish_to_database
 from pricetrail.jobs.dry_run import scratch_car_table, scratch_warehouse
 from pricetrail.jobs.snapshot_archive import SnapshotArchive
 from pricetrail.operators.keys import bounds_of
@@ -104,7 +105,7 @@ def snapshot_archive(spark: SparkSession, folder: str) -> DataFrame:
 def jdbc_sink(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
     """Publish the warehouse to a database, by default an in-process one, and read it back."""
     database = Database(spark, url) if url else Database.embedded(spark)
-    maintenance.publish_to_database(spark, scratch_warehouse(spark, folder), database.url)
+    publish_to_database(spark, scratch_warehouse(spark, folder), database.url)
     return with_names(database.read("fact_cars", "sk"), database.read("dim_cars", "car_sk"))
 
 

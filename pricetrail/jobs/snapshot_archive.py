@@ -41,7 +41,7 @@ class SnapshotArchive:
         unique, suspects = split_off_repeats(rows, ["source_filename"], "id")
         distinct = unique.union(suspects.distinct().hint("rebalance", "source_filename"))
         dated = distinct.join(broadcast_if_small(files), "source_filename")
-        self._store.append(_TABLE, dated, F.col("part_name"))
+        self._store.append(_TABLE, dated, F.col("part_name"), gather=False)
         self._store.publish()
 
     def read(self, day: date | None = None) -> DataFrame:

@@ -86,3 +86,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         number=len(heaviest),
         tasks=sum(key.tasks for key in heaviest),
     )
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows out to all cores. For rows that are small now but about to multiply."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)

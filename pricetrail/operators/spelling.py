@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetrail.operators.sizing import spread
+
 _BYTES_PER_CODE_POINT = 4
 
 
@@ -24,7 +26,7 @@ def one_edit_links(names: DataFrame, key: str, text: str, scope: Sequence[str])
     head = F.substring(encoded, F.lit(1), head_length * size)
     tail = F.substr(encoded, (head_length + skipped) * size + 1)
     filed = (
-        names.repartition(names.sparkSession.sparkContext.defaultParallelism, key)
+        spread(names, key)
         .select(
             key,
             F.xxhash64(*scope).alias("scope"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import month_start
 from pricetrail.operators.keys import numbered
-from pricetrail.operators.sizing import broadcast_if_small
+from pricetrail.operators.sizing import broadcast_if_small, spread
 from pricetrail.plans.dynamics import with_car_of_each
 from pricetrail.sources.scratch import pin
 
@@ -87,7 +87,7 @@ def snapshot_overlap(rows: DataFrame) -> DataFrame:
     placed = numbered(sketches, ["source_filename"], "place")
     later, earlier = placed.toDF("file_b", "b", "place_b"), placed.toDF("file_a", "a", "place_a")
     pairs = (
-        later.where(F.col("place_b") > 1)
+        spread(later.where(F.col("place_b") > 1), "place_b")
         .withColumn("place_a", F.explode(F.sequence(F.lit(1), F.col("place_b") - 1)))
         .join(broadcast_if_small(earlier), "place_a")
         .withColumn("either", F.theta_union("a", "b", _OVERLAP_LG_K))

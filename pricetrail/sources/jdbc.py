@@ -50,6 +50,7 @@ class Database:
         """All of ``table``, split on the whole-number column ``key`` into similar row counts.
 
         The splits cover every possible key, so none is lost or read twice however keys are spread.
+        Each split is its own transaction, so read while the table is not being edited.
         """
         whole = self._scan(table)
         column = _quoted({name.lower(): name for name in whole.columns}[key.lower()])
@@ -60,6 +61,20 @@ class Database:
         outer = [f"{column} < {cuts[0]}", f"{column} >= {cuts[-1]}", f"{column} IS NULL"]
         return self._scan(table, inner + outer)
 
+    def without_endless(self, table: str, column: str) -> str:
+        """``table`` for :meth:`read`, with null for times in ``column`` from the year 9999 on.
+
+        The database does this itself, because Spark cannot hold the timestamp ``infinity``.
+        """
+
+        def selected(name: str) -> str:
+            quoted = _quoted(name)
+            finite = f"CASE WHEN {quoted} < '9999-01-01 00:00:00' THEN {quoted} END AS {quoted}"
+            return finite if name.lower() == column.lower() else quoted
+
+        names = ", ".join(map(selected, self._scan(table).columns))
+        return f"(SELECT {names} FROM {table}) finite_times"
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent. Each task commits by itself."""
         options = {"batchsize": "10000", "numPartitions": str(self._connections)}

@@ -79,10 +79,14 @@ class Store:
         """Count existing Parquet files as rows of ``table`` without copying them."""
         self._folders[table].setdefault(part, []).append(Location(self.spark, path).absolute())
 
-    def append(self, table: str, rows: DataFrame, by: Column | str = _WHOLE) -> None:
+    def append(
+        self, table: str, rows: DataFrame, by: Column | str = _WHOLE, gather: bool = True
+    ) -> None:
         """Add rows to the part named ``by``, or each row to the part that this column names.
 
-        Part names consist of letters, digits, ``-`` and ``_``.
+        Part names consist of letters, digits, ``-`` and ``_``. Rows are first gathered by part, so
+        that not every task writes a sliver of every part. Turn ``gather`` off to save that shuffle
+        where each task holds few parts anyway.
         """
         self.create(table, rows.schema)
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema(table)]
@@ -92,7 +96,10 @@ class Store:
             rows.select(*typed).write.parquet(target.uri)
             written = {by: folder}
         else:
-            rows.select(*typed, by.alias(_PART)).write.partitionBy(_PART).parquet(target.uri)
+            parted = rows.select(*typed, by.alias(_PART))
+            if gather:
+                parted = parted.hint("rebalance", _PART)
+            parted.write.partitionBy(_PART).parquet(target.uri)
             written = {
                 name.removeprefix(f"{_PART}="): f"{folder}/{name}"
                 for name in target.names()

@@ -94,10 +94,12 @@ class Warehouse:
         """Take over an existing Parquet history. It is read in place and must stay there."""
         self.store.link(_HISTORY, path, CURRENT)
         self.store.link(_HISTORY, path, RECENT)
-        per_file = self.store.read(_HISTORY, [RECENT]).groupBy("source_filename")
-        files = per_file.agg(F.min("effective_from"), F.max("sk")).collect()
-        self.loads = {name: loaded_at for name, loaded_at, _ in files}
-        self.last_key = max((key for _, _, key in files), default=0)
+        self._recover_loads(self.store.read(_HISTORY, [RECENT]))
+
+    def copy_history(self, versions: DataFrame) -> None:
+        """Take over an existing history by writing a copy of it."""
+        self.replace_history(versions)
+        self._recover_loads(self.history())
 
     def add_cars(self, cars: DataFrame) -> None:
         """Append dimension rows, whose keys must be new."""
@@ -132,9 +134,15 @@ class Warehouse:
         """Make the changes to dimension and history visible, both or neither."""
         self.store.publish()
 
+    def _recover_loads(self, history: DataFrame) -> None:
+        per_file = history.groupBy("source_filename").agg(F.min("effective_from"), F.max("sk"))
+        files = per_file.collect()
+        self.loads = {name: loaded_at for name, loaded_at, _ in files}
+        self.last_key = max((key for _, _, key in files), default=0)
+
     def _replace(self, parts: list[str], versions: DataFrame) -> None:
         self.store.clear(_HISTORY, parts)
-        self.store.append(_HISTORY, versions, self._part())
+        self.store.append(_HISTORY, versions, self._part(), gather=False)
 
     def _part(self) -> Column:
         cutoff = F.lit(self.store.notes.get("archive_before")).cast(TIME)

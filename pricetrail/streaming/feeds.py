@@ -114,9 +114,10 @@ def convert_arriving_rows(
     """Append each distinct snapshot row to ``priced_rows`` or else to ``diverted_rows``.
 
     Copies of a row share its file. The store notes which batches held each file, so stored rows
-    are searched only when a file comes up again, and then only those batches.
+    are searched only when a file comes up again, and then only those batches. Rates are read
+    afresh for each batch.
     """
-    store, book = Store(spark, target), open_rate_book(spark, rates)
+    store = Store(spark, target)
     store.create(PRICED_ROWS, _ROUTED)
     store.create(DIVERTED_ROWS, _ROUTED)
     parts_by_file = store.notes.setdefault("parts_by_file", {})
@@ -132,7 +133,8 @@ def convert_arriving_rows(
         files = [name for (name,) in batch.select("source_filename").distinct().collect()]
         if again := {name: parts_by_file[name] for name in files if name in parts_by_file}:
             unseen = pin(_without_stored(unseen, store, again))
-        routed, part = book.price(unseen).withColumn("route", route), f"batch-{store.release}"
+        routed = open_rate_book(spark, rates).price(unseen).withColumn("route", route)
+        part = f"batch-{store.release}"
         store.append(PRICED_ROWS, routed.where(F.col("route") == "priced"), part)
         store.append(DIVERTED_ROWS, routed.where(F.col("route") != "priced"), part)
         for name in files:

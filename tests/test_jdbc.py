@@ -5,12 +5,14 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from pricetrail.jobs.loading import export_snapshot
+from pricetrail.jobs.database import import_from_database, publish_to_database
+from pricetrail.jobs.loading import backfill, export_snapshot, load_snapshot
 from pricetrail.schemas import CARS
 from pricetrail.sources.bucket import Bucket
 from pricetrail.sources.jdbc import Database
-from tests.installation import THURSDAY
-from tests.support import car, frame, rows_of
+from pricetrail.sources.warehouse import Warehouse
+from tests.installation import FRIDAY, MONDAY, SATURDAY, THURSDAY, WEEK_HISTORY
+from tests.support import at, car, frame, rows_of
 
 
 @pytest.fixture
@@ -64,3 +66,24 @@ def test_rows_doubled_by_a_retried_task_never_reach_the_target(spark, database):
     with mock.patch.object(database, "append", append_twice_once):
         database.replace({"numbers": spark.range(3)})
     assert doubled and rows_of(database.read("numbers", "id")) == [(0,), (1,), (2,)]
+
+
+def test_loads_carry_on_from_a_warehouse_kept_in_a_database(spark, site, database):
+    for night in (THURSDAY, FRIDAY, SATURDAY):
+        site.drop(night)
+    former = site.path("former")
+    backfill(spark, site.snapshots, site.rates, former)
+    publish_to_database(spark, former, database.url, open_end=at("9999-12-31"))
+    assert database.read("fact_cars", "sk").where("effective_to IS NULL").isEmpty()
+
+    assert import_from_database(spark, database.url, site.warehouse).taken
+    assert import_from_database(spark, database.url, site.warehouse).failed
+    assert site.open().loads == Warehouse(spark, former).loads
+    site.drop(MONDAY)
+    load_snapshot(*site.locations)
+    assert site.history() == WEEK_HISTORY
+
+
+def test_a_mistyped_warehouse_is_not_published_as_an_empty_one(spark, site, database):
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
+        publish_to_database(spark, site.path("mistyped"), database.url)

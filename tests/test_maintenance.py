@@ -6,7 +6,6 @@ from pricetrail.jobs import loading, maintenance, report
 from pricetrail.jobs.catch_up import catch_up
 from pricetrail.jobs.dry_run import scratch_warehouse
 from pricetrail.jobs.snapshot_archive import SnapshotArchive, archive_snapshots
-from pricetrail.sources.jdbc import Database
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import table_path
 from pricetrail.sources.warehouse import TIERS, Warehouse
@@ -119,11 +118,6 @@ def test_the_report_catches_up_on_missed_loads_and_on_a_rollback(spark, site):
     assert refreshed() == first
 
 
-def test_a_mistyped_warehouse_is_not_published_as_an_empty_one(spark, site):
-    with pytest.raises(FileNotFoundError, match="no warehouse"):
-        maintenance.publish_to_database(spark, site.path("mistyped"), Database.embedded(spark).url)
-
-
 def test_archiving_a_file_again_replaces_only_that_file(spark, site):
     site.drop(THURSDAY, [car(1, 1), car(1, 1)])
     site.drop(at("2025-05-30 12:00"), [car(2, 1)])

@@ -49,6 +49,12 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path):
     assert unused.endswith("/part=1")
 
 
+def test_scattered_rows_are_gathered_into_few_files(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.append("t", spark.range(100).repartition(8), tens())
+    assert len(store.read("t").inputFiles()) == len(store.parts("t")) == 10
+
+
 def test_an_unknown_table_is_named_in_the_error(spark, tmp_path):
     with pytest.raises(LookupError, match="no table named cars"):
         Store(spark, tmp_path).read("cars")

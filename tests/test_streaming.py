@@ -13,7 +13,7 @@ from pricetrail.sources.tables import table_path
 from pricetrail.streaming import feeds, figures, queries
 from tests.awkward import awkward_tables
 from tests.installation import FRIDAY, MONDAY, SATURDAY, THURSDAY, WEEK, WEEK_HISTORY, stopping
-from tests.support import assert_same_rows, at, car, rows_of, run_sql, write_parquet
+from tests.support import assert_same_rows, at, car, fetch, rows_of, run_sql, write_parquet
 
 
 def die_after_publishing(start):
@@ -81,6 +81,28 @@ def test_price_conversion(spark, feed):
     assert_same_rows(priced + diverted, feed.expected(queries.stream_price_conversion))
 
 
+def test_a_running_conversion_picks_up_new_rates(spark, tmp_path, feed):
+    def arrive(day, rate):
+        document = fetch(rate, str(day), USD=rate)
+        row = car(1, 1) | {"collected_at": day, "source_filename": str(day)}
+        write_parquet(tmp_path / "rates" / f"{rate}.parquet", "rate_documents", [document])
+        draft = write_parquet(Path(feed.inbox, ".draft"), "snapshot_rows", [row])
+        Path(draft).rename(Path(feed.inbox, f"{rate}.parquet"))
+
+    arrive(THURSDAY, 80)
+    locations = feed.inbox, str(tmp_path / "rates"), feed.target, feed.progress
+    running = feeds.convert_arriving_rows(spark, *locations, every="1 second", files_per_batch=1)
+    try:
+        running.processAllAvailable()
+        arrive(FRIDAY, 81)
+        # The first wait may be answered by a look at the folder that began before the arrival.
+        for _ in range(2):
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(Store(spark, feed.target).read(feeds.PRICED_ROWS), "rub") == [(80,), (81,)]
+
+
 def test_weekly_stats(spark, feed):
     locations = feed.inbox, feed.target, feed.progress
     store = feed.run("snapshot_rows", lambda: figures.watch_weekly_stats(spark, *locations))
