@@ -32,6 +32,10 @@ _FILLER = r"(?:\s++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
 _ROOT = r"<ValCurs(?:\s[^>]*)?/>|<ValCurs[\s>].*</ValCurs\s*>"
 _DOCUMENT = rf"(?s)\A{_PROLOG}{_FILLER}(?:<!DOCTYPE[^>]*>{_FILLER})?({_ROOT}){_FILLER}\z"
 
+# from_xml ignores case and XML does not, so <valute> must be renamed before it passes for <Valute>.
+_ENTRY_ELEMENTS = "Valute|CharCode|Nominal|Name|Value|VunitRate"
+_WRONG_CASE = rf"(</?)(?!{_ENTRY_ELEMENTS})(?=(?i:{_ENTRY_ELEMENTS})[\s/>])"
+
 
 def read_fetches(spark: SparkSession, location: str) -> DataFrame:
     """Landed documents: an ``.xml`` file, a folder of them, or a Parquet log of fetches."""
@@ -59,7 +63,7 @@ def _decoded(content: Column) -> Column:
 
 def extract_documents(fetches: DataFrame) -> DataFrame:
     """Add ``document``: the unconverted content of ``payload``, or null if it is malformed."""
-    root = F.regexp_extract("payload", _DOCUMENT, 1)
+    root = F.regexp_replace(F.regexp_extract("payload", _DOCUMENT, 1), _WRONG_CASE, "$1other-")
     envelope = F.concat(F.lit("<envelope>"), root, F.lit("<complete>yes</complete></envelope>"))
     # Behind a generator the parse runs once; as a plain column, each pushed filter would repeat it.
     parsed = fetches.withColumn("xml", F.explode(F.array(F.from_xml(envelope, _ENVELOPE))))

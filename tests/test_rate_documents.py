@@ -40,6 +40,7 @@ def test_each_fault_gets_its_verdict(spark):
         '<ValCurs Date="01.03.2024"/>': "empty",
         GOOD.replace("</ValCurs>", "<Valute/></ValCurs>"): "bad_entry",
         GOOD.replace("USD", " "): "bad_entry",
+        GOOD.replace("CharCode", "charcode"): "bad_entry",
         GOOD.replace("<VunitRate>90", "<VunitRate>9999999999,999999995"): "bad_entry",
     }
     assert dict(zip(expected, verdicts(spark, expected), strict=True)) == expected
