@@ -180,10 +180,10 @@ def _fuse(pieces: DataFrame) -> DataFrame:
         Timeline(pieces, [PRICES.key], ["effective_from", "origin"])
         .look(before=previous(values.alias("values"), "effective_to", "period_no"))
         .look(begun=earlier_sum(begins))
-        .rows
     )
     head = F.struct("effective_from", "source_filename", "load_ts", "period_no", "origin")
-    fused = marked.groupBy(PRICES.key, (F.col("begun") + begins).alias("run"), *PRICES.tracked).agg(
+    fused = marked.aggregate(
+        [(F.col("begun") + begins).alias("run"), *PRICES.tracked],
         F.min("sk").alias("sk"),
         F.min(head).alias("head"),
         F.max_by(F.struct("effective_to", "is_current"), "effective_from").alias("tail"),

@@ -79,15 +79,16 @@ def _records(history: DataFrame) -> DataFrame:
         versions_in_order(history, *values)
         .look(before=previous(*values))
         .look(last_repricing=earlier_max(repricing))
-        .rows.withColumn("held_until", F.least("effective_to", horizon(history)))
     )
 
     def log_size(price: str) -> Column:
         return F.log1p(F.abs(F.col(price).cast("double")))
 
     jump = F.abs(log_size("price_rub") - log_size("before.price_rub"))
-    days = F.ceil(days_between(F.min("effective_from"), F.max("held_until")))
-    return steps.groupBy("car_sk").agg(
+    held_until = F.least("effective_to", horizon(history))
+    days = F.ceil(days_between(F.min("effective_from"), F.max(held_until)))
+    return steps.aggregate(
+        [],
         F.greatest(days, F.lit(1)).alias("days_on_sale"),
         F.count_if(repriced).alias("n_price_changes"),
         F.count_if(repriced & (raised != F.col("last_repricing.raised"))).alias("n_reversals"),

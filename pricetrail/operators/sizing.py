@@ -13,7 +13,7 @@ BROADCAST_BYTES_SETTING = "spark.pricetrail.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.pricetrail.hotKeyRows"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-_DEFAULT_HOT_KEY_ROWS = 200_000
+_LEAST_HOT_KEY_ROWS = 50_000
 _BYTES_PER_FIELD = 16
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MOST_HOT_KEYS = 10_000
@@ -64,28 +64,33 @@ class HotKeys(NamedTuple):
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Estimate the heaviest keys from a thin sample of the key columns.
 
-    The answer only routes rows between two exact plans, so an error costs time and never rows.
-    A key beyond the heaviest ten thousand holds under a ten-thousandth of the table.
+    Unless a limit is set, a key is hot if it has more rows than the average shuffle partition and
+    enough to be worth splitting. The answer only routes rows between two exact plans, so an error
+    costs time and never rows. Keys beyond the heaviest ten thousand take the ordinary plan.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    fixed_limit = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None)
+    limit = int(fixed_limit or _LEAST_HOT_KEY_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
-    heaviest = (
+    sizes = dict(
         rows.select(fingerprint.alias("fingerprint"))
         .sample(fraction, seed=0)
-        .groupBy("fingerprint")
-        .agg((F.count("*") / (fraction * limit)).alias("tasks"))
-        .where(F.col("tasks") > 1)
-        .orderBy(F.desc("tasks"))
-        .take(_MOST_HOT_KEYS)
-    )
-    if not heaviest:
-        return None
-    return HotKeys(
-        holds=fingerprint.isin([key.fingerprint for key in heaviest]),
-        number=len(heaviest),
-        tasks=sum(key.tasks for key in heaviest),
+        .rollup("fingerprint")
+        .agg((F.count("*") / fraction).alias("size"))
+        .where(F.col("size") > limit)
+        .orderBy(F.desc("size"))
+        .take(_MOST_HOT_KEYS + 1)
     )
+    all_rows = sizes.pop(None, 0)
+    if not fixed_limit:
+        limit = max(limit, all_rows / shuffle_partitions(rows.sparkSession))
+    hot = {key: size for key, size in sizes.items() if size > limit}
+    return HotKeys(fingerprint.isin(*hot), len(hot), sum(hot.values()) / limit) if hot else None
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle is spread over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

@@ -15,12 +15,18 @@ import copy
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricetrail.operators.sizing import broadcast_if, find_hot_keys, fits_broadcast
+from pricetrail.operators.sizing import (
+    broadcast_if,
+    find_hot_keys,
+    fits_broadcast,
+    shuffle_partitions,
+)
 from pricetrail.sources.scratch import pin
 
 _SLICE, _IS_FIRST, _IS_LAST, _BEYOND = "_slice", "_is_first", "_is_last", "_beyond"
@@ -111,7 +117,7 @@ class Timeline:
         self._sliced: DataFrame | None = None
         self._most_summaries = 0
         if hot := find_hot_keys(rows, keys):
-            tasks = min(hot.tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+            tasks = min(hot.tasks, shuffle_partitions(rows.sparkSession))
             slices = math.ceil(_SLICES_PER_TASK * tasks)
             self._most_summaries = slices + hot.number
             self._whole = rows.where(~hot.holds)
@@ -129,6 +135,12 @@ class Timeline:
             return self._whole
         return self._whole.unionByName(self._sliced.drop(_SLICE))
 
+    def aggregate(self, by: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+        """Group by the keys and ``by``. Ordinary keys need no further shuffle for this."""
+        sides = [side for side in (self._whole, self._sliced) if side is not None]
+        groups = (side.groupBy(*self._keys, *by).agg(*aggregates) for side in sides)
+        return reduce(DataFrame.union, groups)
+
     def look(self, **looks: Look) -> Timeline:
         """Add one column per look. A later call may build on the columns of an earlier one."""
         result = copy.copy(self)

@@ -82,18 +82,18 @@ def compact_history(history: DataFrame) -> DataFrame:
     """
     asked_before = same_as_before("price_foreign") & same_as_before("currency_code_foreign")
     continues = F.coalesce(_follows_seamlessly() & asked_before, F.lit(False))
-    own_start = F.when(~continues, F.struct(*VERSION_ORDER, "source_filename"))
+    from_first = (*VERSION_ORDER, "source_filename")
+    own_start = F.when(~continues, F.struct(*from_first))
     marked = (
         versions_in_order(
             history, *ASKING_PRICE, "price_rub", "effective_to", "is_current", "source_filename"
         )
         .look(before=previous(*ASKING_PRICE, "effective_to"), place=earlier_sum(F.lit(1)))
         .look(earlier_start=earlier_max(own_start))
-        .rows.withColumn("run", F.coalesce(own_start, "earlier_start"))
     )
-    runs = marked.groupBy(
-        "car_sk", "run.sk", "run.effective_from", "run.source_filename", *ASKING_PRICE
-    ).agg(
+    run_start = F.coalesce(own_start, "earlier_start")
+    runs = marked.aggregate(
+        [*(run_start[name].alias(name) for name in from_first), *ASKING_PRICE],
         F.max_by("effective_to", "place").alias("effective_to"),
         F.max_by("is_current", "place").alias("is_current"),
         F.count("*").alias("n_versions"),

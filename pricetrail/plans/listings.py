@@ -24,11 +24,11 @@ def listing_spells(history: DataFrame) -> DataFrame:
         versions_in_order(history.where(~is_empty_interval()), "effective_to")
         .look(reach=earlier_max(endless_if_null("effective_to")))
         .look(spells_before=earlier_sum(starts_spell))
-        .rows
     )
     has_ended = F.count("effective_to") == F.count("*")
     spell_no = (F.col("spells_before") + starts_spell).cast("int").alias("spell_no")
-    spells = versions.groupBy("car_sk", spell_no).agg(
+    spells = versions.aggregate(
+        [spell_no],
         F.min("effective_from").alias("listed_from"),
         F.when(has_ended, F.max("effective_to")).alias("listed_to"),
         F.count("*").alias("n_versions"),

@@ -11,7 +11,7 @@ from pricetrail.operators.aggregates import lower_median
 from pricetrail.operators.components import with_component
 from pricetrail.operators.joins import lookup
 from pricetrail.operators.keys import numbered, with_new_keys
-from pricetrail.operators.sizing import BROADCAST_BYTES_SETTING, is_small
+from pricetrail.operators.sizing import BROADCAST_BYTES_SETTING, find_hot_keys, is_small
 from pricetrail.operators.spelling import one_edit_links
 from pricetrail.schemas import INT, KEY, TEXT, columns
 from tests.support import frame, rows_of, settings
@@ -138,6 +138,17 @@ def test_every_key_has_the_same_chance(spark):
     assert statistics.mean(key < 200 for key in drawn) == pytest.approx(0.5, abs=0.05)
 
 
+def test_a_key_is_hot_only_if_it_is_large_both_in_itself_and_for_its_table(spark):
+    def hot_keys(rows, share):
+        key = F.when(F.col("id") < rows * share, -1).otherwise(F.col("id"))
+        found = find_hot_keys(spark.range(rows).select(key.alias("key")), ["key"])
+        return found.number if found else 0
+
+    assert hot_keys(900_000, 1 / 3) == 1
+    assert hot_keys(900_000, 1 / 9) == 0
+    assert hot_keys(9_000, 1 / 3) == 0
+
+
 def test_long_text_counts_against_the_broadcast_limit(spark):
     with settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
         assert is_small(spark.range(10).withColumn("text", F.lit("x")))
