@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.functions.nulls import any_null, not_null
 from pricetrail.jobs.outcome import Outcome
-from pricetrail.operators.constraints import any_null
 from pricetrail.operators.edits import delete_by_key, update_by_key
 from pricetrail.operators.joins import lookup
 from pricetrail.operators.keys import bounds_of, with_new_keys
@@ -53,9 +53,9 @@ def price_updates(changes: DataFrame) -> DataFrame:
 def _flaw() -> Column:
     kind = F.col("change_kind")
     lacks_value = (
-        F.when(kind == INSERT, any_null(_CAR_VALUES))
-        .when(kind == UPDATE, any_null(["car_id", "price"]))
-        .when(kind == DELETE, any_null(["car_id"]))
+        F.when(kind == INSERT, any_null(*_CAR_VALUES))
+        .when(kind == UPDATE, any_null("car_id", "price"))
+        .when(kind == DELETE, any_null("car_id"))
     )
     return F.when(lacks_value.isNull(), "unknown_kind").when(lacks_value, "missing_value")
 
@@ -79,7 +79,7 @@ class CarTable:
 
     def refused_changes(self) -> DataFrame:
         """The edits that had no effect: ``unknown_kind``, ``missing_value`` or ``unknown_car``."""
-        return self.store.read(CHANGE_LOG).dropna(subset="refusal")
+        return self.store.read(CHANGE_LOG).where(not_null("refusal"))
 
     def fill(self, cars: DataFrame) -> None:
         """Make ``cars`` the whole table."""
@@ -100,7 +100,7 @@ class CarTable:
         """
         change_ids = bounds_of(changes, "change_id")
         logged = self.store.read(CHANGE_LOG).where(F.col("change_id").between(*change_ids))
-        touched = parts_of(changes.dropna(subset="car_id"), _part("car_id"))
+        touched = parts_of(changes.where(not_null("car_id")), _part("car_id"))
         cars = self.store.read(CAR_TABLE, touched)
         known = (cars if editable is None else cars.where(editable)).select(
             F.col("id").alias("car_id"), F.lit(True).alias("is_known")

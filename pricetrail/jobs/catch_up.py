@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import month_label
 from pricetrail.functions.names import export_date
+from pricetrail.functions.nulls import any_null, not_null
 from pricetrail.jobs.merging import Load, merge_snapshots
 from pricetrail.jobs.outcome import Outcome
 from pricetrail.jobs.rate_archive import open_rate_book
 from pricetrail.operators.bitmaps import split_off_repeats
-from pricetrail.operators.constraints import any_null
 from pricetrail.operators.joins import with_group_totals
 from pricetrail.schemas import SNAPSHOT, SNAPSHOT_ROWS
 from pricetrail.sources.bucket import Bucket
@@ -65,10 +65,10 @@ def screen_rows(priced: DataFrame) -> tuple[DataFrame, DataFrame]:
     variants = with_group_totals(suspects.distinct(), _CAR_IN_FILE, F.count("*").alias("variants"))
     reason = (
         F.when(F.col("variants") > 1, "conflicting_id")
-        .when(any_null(SNAPSHOT.names), "null_value")
+        .when(any_null(*SNAPSHOT.names), "null_value")
         .when(F.col("rub").isNull(), "no_rate")
     )
     distinct = unique.unionByName(pin(variants), allowMissingColumns=True)
     judged = distinct.withColumn("reason", reason)
-    faulty = judged.dropna(subset="reason").select(*SNAPSHOT_ROWS.names, "reason")
+    faulty = judged.where(not_null("reason")).select(*SNAPSHOT_ROWS.names, "reason")
     return judged.where(F.col("reason").isNull()), pin(faulty)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import moment
+from pricetrail.functions.nulls import not_null
 from pricetrail.operators.aggregates import first_per_key
 from pricetrail.operators.edits import absent_from
 from pricetrail.operators.keys import with_new_keys
@@ -60,7 +61,7 @@ def dimension_rows(cars: DataFrame, at: Column) -> DataFrame:
 def first_seen(rows: DataFrame) -> DataFrame:
     """One dimension row per car in any snapshot rows, from its earliest complete sighting."""
     order = ["collected_at", *CAR_ATTRIBUTES]
-    complete = in_warehouse_terms(rows).dropna(subset=["car_sk", *order])
+    complete = in_warehouse_terms(rows).where(not_null("car_sk", *order))
     return dimension_rows(first_per_key(complete, ["car_sk"], order), F.col("collected_at"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions import dates, names
+from pricetrail.functions.nulls import not_null
 from pricetrail.jobs import car_table, reloading
 from pricetrail.jobs.loading import stamp
 from pricetrail.jobs.merging import PRICES, in_warehouse_terms
@@ -49,7 +50,7 @@ def collected_at_stamp(spark: SparkSession, folder: str, at: datetime = EXPORT_T
 
 def snapshot_name(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's export times with the name that they call for, which shows stray rows."""
-    rows = read_table(spark, folder, "snapshot_rows").dropna(subset="collected_at")
+    rows = read_table(spark, folder, "snapshot_rows").where(not_null("collected_at"))
     times = rows.groupBy("source_filename", "collected_at").agg(F.count("*").alias("n_rows"))
     return times.withColumn("snapshot_name", names.snapshot_name_of(F.col("collected_at")))
 
@@ -93,7 +94,7 @@ def weekend_to_friday(spark: SparkSession, folder: str) -> DataFrame:
 
 def format_rate_date(spark: SparkSession, folder: str) -> DataFrame:
     """The rate requests that the snapshots need, with the number of rows that hang on each."""
-    rows = read_table(spark, folder, "snapshot_rows").dropna(subset="collected_at")
+    rows = read_table(spark, folder, "snapshot_rows").where(not_null("collected_at"))
     days = rows.groupBy(dates.business_date("collected_at").alias("business_date"))
     counted = days.agg(F.count("*").alias("n_rows"))
     return counted.withColumn("rate_request", dates.rate_request_text("business_date"))

@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.functions.nulls import not_null
 from pricetrail.operators.sizing import broadcast_if_small
 from pricetrail.sources.scratch import pin
 
@@ -53,7 +54,7 @@ def suspected_repeats(rows: DataFrame, scope: Sequence[str], ids: str) -> DataFr
     """
     bit, seen, count = bit_at(F.col(ids)), F.col("seen"), F.col("count")
     words = (
-        rows.dropna(subset=ids)
+        rows.where(not_null(ids))
         .groupBy(*scope, _word(ids))
         .agg(F.bit_or(bit).alias("seen"), F.bit_xor(bit).alias("odd"), F.count("*").alias("count"))
         .where(count > F.bit_count(seen))

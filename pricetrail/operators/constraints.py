@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def any_null(columns: Iterable[str]) -> Column:
-    """Whether a row lacks a value in any of ``columns``."""
-    return reduce(operator.or_, (F.col(name).isNull() for name in columns))
+from pricetrail.functions.nulls import not_null
 
 
 def null_counts(rows: DataFrame, scope: Sequence[str], required: Sequence[str]) -> DataFrame:
@@ -30,7 +25,7 @@ def null_counts(rows: DataFrame, scope: Sequence[str], required: Sequence[str])
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """PRIMARY KEY: the non-null keys that occur more than once, with their ``n_rows``."""
-    counts = rows.where(~any_null(keys)).groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    counts = rows.where(not_null(*keys)).groupBy(*keys).agg(F.count("*").alias("n_rows"))
     return counts.where(F.col("n_rows") > 1)
 
 

@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.functions.nulls import not_null
 from pricetrail.schemas import KEY, columns
 from pricetrail.sources.literal import literal_array
 from pricetrail.sources.scratch import pin
@@ -49,7 +50,7 @@ def with_new_keys(
     if span > (_GREATEST_KEY - above) // _CALLS_TO_LEAVE_ROOM_FOR:
         rows = pin(rows)
         ranked = numbered(rows.where(F.col(name).isNull()), list(bounds), name)
-        keyed = rows.dropna(subset=name).union(ranked.withColumn(name, F.col(name) + above))
+        keyed = rows.where(not_null(name)).union(ranked.withColumn(name, F.col(name) + above))
         return keyed, above + ranked.count()
 
     position = F.lit(0).cast(KEY)

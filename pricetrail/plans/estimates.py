@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import month_start
+from pricetrail.functions.nulls import not_null
 from pricetrail.operators.keys import numbered
 from pricetrail.operators.sizing import broadcast_if_small, spread
 from pricetrail.plans.dynamics import with_car_of_each
@@ -52,7 +53,7 @@ def distinct_cars(rows: DataFrame) -> DataFrame:
     The totals merge the cells' HyperLogLog sketches, so the rows are read and hashed once.
     """
     cells = (
-        rows.dropna(subset=["id", "mark", "collected_at"])
+        rows.where(not_null("id", "mark", "collected_at"))
         .groupBy("mark", month_start("collected_at").alias("month"))
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("id", _DISTINCT_LG_K).alias("cars"))
     )
@@ -68,7 +69,7 @@ def frequent_models(rows: DataFrame, least_share: Decimal) -> DataFrame:
     The counts are exact. Partial counts are as small as a frequent-items sketch would be, and
     unlike sketches they are merged by all tasks rather than by one.
     """
-    counts = pin(rows.dropna(subset=["mark", "model"]).groupBy("mark", "model").count())
+    counts = pin(rows.where(not_null("mark", "model")).groupBy("mark", "model").count())
     return (
         counts.withColumn("n_total", counts.agg(F.sum("count")).scalar())
         .where(F.col("count") >= F.col("n_total") * least_share)
@@ -82,7 +83,7 @@ def snapshot_overlap(rows: DataFrame) -> DataFrame:
     Each file is reduced to a theta sketch of some 50 KB first. Only sketches are ever paired, so
     the pairing depends on the number of files and not on the number of cars.
     """
-    per_file = rows.dropna(subset="id").groupBy("source_filename")
+    per_file = rows.where(not_null("id")).groupBy("source_filename")
     sketches = per_file.agg(F.theta_sketch_agg("id", _OVERLAP_LG_K))
     placed = numbered(sketches, ["source_filename"], "place")
     later, earlier = placed.toDF("file_b", "b", "place_b"), placed.toDF("file_a", "a", "place_a")

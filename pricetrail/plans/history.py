@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.dates import endless_if_null, month_start
 from pricetrail.functions.money import to_roubles
 from pricetrail.functions.names import export_date
+from pricetrail.functions.nulls import not_null
 from pricetrail.operators.aggregates import top_per_key
 from pricetrail.operators.constraints import repeated_keys
 from pricetrail.operators.joins import lookup
@@ -191,7 +192,7 @@ def integrity_violations(history: DataFrame) -> DataFrame:
     )
     return (
         violating(history, F.explode(on_its_own))
-        .dropna(subset="violation")
+        .where(not_null("violation"))
         .unionByName(violating(crowded, F.lit("several_current")))
         .unionByName(violating(overlapping, F.lit("overlap")))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import endless_if_null
+from pricetrail.functions.nulls import not_null
 from pricetrail.operators.aggregates import first_per_key
 from pricetrail.operators.components import with_component
 from pricetrail.operators.joins import with_group_totals
@@ -125,7 +126,7 @@ def _relisting_links(cars: DataFrame, max_gap_days: int) -> DataFrame:
         return F.struct(*asked, F.col(version)[time].alias("at"), F.lit(is_entry).alias("is_entry"))
 
     both = F.array(event("last", "effective_to", False), event("first", "effective_from", True))
-    events = cars.select("car_sk", *CAR_ATTRIBUTES, F.inline(both)).dropna(subset="at")
+    events = cars.select("car_sk", *CAR_ATTRIBUTES, F.inline(both)).where(not_null("at"))
 
     at, is_entry, this = F.col("at"), F.col("is_entry"), F.struct("at", "car_sk")
     reach = F.make_dt_interval(F.lit(max_gap_days))

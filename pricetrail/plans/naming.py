@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.names import name_key
+from pricetrail.functions.nulls import not_null
 from pricetrail.operators.components import with_component
 from pricetrail.operators.joins import with_group_totals
 from pricetrail.operators.sizing import broadcast_if, is_small
@@ -26,7 +27,7 @@ def with_name_keys(cars: DataFrame) -> DataFrame:
 def match_catalog(cars: DataFrame, catalog: DataFrame) -> DataFrame:
     """How far each car matches the catalogue: by ``variant``, ``model``, ``mark`` or ``none``."""
     variant = [*NAME, "engine_volume", "year_of_manufacture"]
-    entries = with_name_keys(catalog.dropna(subset="id"))
+    entries = with_name_keys(catalog.where(not_null("id")))
     variants = pin(entries.groupBy(*variant).agg(F.min("id").alias("catalog_id")))
     small = is_small(variants)
 
@@ -50,7 +51,7 @@ def match_catalog(cars: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def model_name_clusters(rows: DataFrame) -> DataFrame:
     """Group each make's model names that single typos chain together; pick the commonest."""
-    spellings = rows.dropna(subset=["mark", "model"]).groupBy("mark", "model").count()
+    spellings = rows.where(not_null("mark", "model")).groupBy("mark", "model").count()
     names = pin(
         with_name_keys(spellings)
         .groupBy(*NAME)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import business_date
 from pricetrail.functions.money import ratio, to_roubles, total_to_roubles
+from pricetrail.functions.nulls import not_null
 from pricetrail.operators.sizing import broadcast_if, fits_broadcast
 from pricetrail.schemas import DATE, PRICE_TOTAL, columns
 from pricetrail.sources.literal import literal_rows
@@ -91,7 +92,7 @@ def value_at_own_date(rows: DataFrame, rates: DataFrame) -> DataFrame:
     There is no fallback, so a null ``unit_rate`` shows where a load had to use older rates.
     """
     totals = (
-        rows.dropna(subset=["collected_at", "currency"])
+        rows.where(not_null("collected_at", "currency"))
         .groupBy(business_date("collected_at").alias("business_date"), "currency")
         .agg(F.count("*").alias("n_rows"), F.sum("price").cast(PRICE_TOTAL).alias("total_foreign"))
     )

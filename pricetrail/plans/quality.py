@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.functions.nulls import not_null
 from pricetrail.operators.aggregates import lower_median
 from pricetrail.operators.bitmaps import suspected_repeats
 from pricetrail.operators.constraints import dangling_keys
@@ -137,5 +138,5 @@ def price_outliers(history: DataFrame, dimension: DataFrame, factor: Decimal) ->
     return (
         versions.join(broadcast_if_small(medians), model)
         .select(*versions.columns, median, side.alias("side"))
-        .dropna(subset="side")
+        .where(not_null("side"))
     )

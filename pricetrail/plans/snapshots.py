@@ -18,8 +18,9 @@ from pricetrail.functions.dates import (
     rate_request_text,
 )
 from pricetrail.functions.names import export_date
+from pricetrail.functions.nulls import any_null, not_null
 from pricetrail.operators.bitmaps import Measure, bit_at, count_distinct_ids, split_off_repeats
-from pricetrail.operators.constraints import any_null, repeated_keys
+from pricetrail.operators.constraints import repeated_keys
 from pricetrail.operators.keys import numbered
 from pricetrail.operators.scd2 import current_versions
 from pricetrail.operators.sizing import broadcast_if_small
@@ -88,7 +89,7 @@ def profile_files(files: DataFrame, priced: DataFrame) -> DataFrame:
     """
     totals = file_totals(
         priced,
-        n_null_rows=(F.sum, any_null(SNAPSHOT.names).cast("int")),
+        n_null_rows=(F.sum, any_null(*SNAPSHOT.names).cast("int")),
         n_unpriced=(F.sum, F.col("rub").isNull().cast("int")),
         least_id=(F.min, "id"),
         greatest_id=(F.max, "id"),
@@ -179,8 +180,9 @@ def change_set(priced: DataFrame, history: DataFrame) -> DataFrame:
         .otherwise("unchanged")
     )
     return (
-        current.join(offered, "car_sk", "full")
-        .join(known, "car_sk", "left")
+        known.join(current, "car_sk", "left")
+        .join(offered, "car_sk", "full")
+        .where(old.isNotNull() | new.isNotNull())
         .select(
             "car_sk",
             kind.alias("change_kind"),
@@ -195,7 +197,7 @@ def snapshot_churn(rows: DataFrame) -> DataFrame:
 
     A file that loses more than a fifth of the cars is suspected of having been cut short.
     """
-    rows = rows.dropna(subset="id")
+    rows = rows.where(not_null("id"))
     files = numbered(rows.select("source_filename").distinct(), ["source_filename"], "file_no")
     moves = _moves_per_file(rows.join(broadcast_if_small(files), "source_filename"))
     cars_before = F.col("n_cars") - F.col("n_new") - F.col("n_returned") + F.col("n_removed")

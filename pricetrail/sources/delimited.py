@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
+from pricetrail.functions.nulls import any_null
 from pricetrail.functions.parsing import parse_field, split_fields
-from pricetrail.operators.constraints import any_null
 from pricetrail.schemas import TEXT
 
 # Hadoop's default local file system cannot open names with colons. Other schemes ignore these.
@@ -36,7 +36,7 @@ def csv_writer(rows: DataFrame, separator: str = ",") -> DataFrameWriter:
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         # A file whose fields may hold line breaks cannot be split, so no file may grow large.
-        maxRecordsPerFile=1_000_000,
+        maxRecordsPerFile=250_000,
     )
 
 
@@ -117,7 +117,7 @@ def parse_lines(lines: DataFrame, schema: StructType, separator: str) -> DataFra
     status = (
         F.when(~is_record, "malformed")
         .when(reduce(operator.or_, unreadable), "bad_value")
-        .when(any_null(schema.names), "incomplete")
+        .when(any_null(*schema.names), "incomplete")
         .otherwise("ok")
     )
     return typed.withColumn("status", status).drop("_fields")

@@ -9,8 +9,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.sources.scratch import pin
-
 _BINS_PER_PROBE = 256
 _STAGING_ATTEMPTS = 3
 
@@ -84,14 +82,15 @@ class Database:
         """Replace the rows of several tables, all or none; name a parent before its children.
 
         Executors fill staging tables, and one transaction moves the rows across. The targets are
-        never dropped, so their keys, grants and views stay.
+        never dropped, so their keys, grants and views stay. The frames are read more than once, so
+        they should be stored or pinned.
         """
         statements = [f"DELETE FROM {table}" for table in reversed(list(tables))]
         made: list[str] = []
         try:
             for table, rows in tables.items():
                 self.append(table, rows.limit(0))
-                stage = self._stage(table, pin(rows), made)
+                stage = self._stage(table, rows, made)
                 names = ", ".join(map(_quoted, rows.columns))
                 statements.append(f"INSERT INTO {table} ({names}) SELECT {names} FROM {stage}")
             self.execute(statements)

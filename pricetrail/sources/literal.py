@@ -20,4 +20,6 @@ def literal_rows(
     spark: SparkSession, schema: StructType, rows: Sequence[Sequence] = ()
 ) -> DataFrame:
     """A few rows, or none. Unlike ``createDataFrame`` this starts no Python workers."""
-    return spark.tvf.inline(literal_array(schema, rows)).limit(len(rows))
+    frame = spark.tvf.inline(literal_array(schema, rows))
+    # The limit tells the optimizer that the frame is empty, so that it drops joins with it.
+    return frame if rows else frame.limit(0)

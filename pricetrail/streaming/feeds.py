@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricetrail.functions.nulls import any_null
 from pricetrail.jobs.car_table import FILLED, CarTable
 from pricetrail.jobs.loading import admit_and_merge
 from pricetrail.jobs.rate_archive import BAD_DOCUMENTS, open_rate_book
 from pricetrail.operators.bitmaps import split_off_repeats
-from pricetrail.operators.constraints import any_null
 from pricetrail.schemas import DATE, KEY, RATE, ROUBLES, SNAPSHOT_ROWS, TEXT, TIME, columns
 from pricetrail.sources import rate_documents
 from pricetrail.sources.bucket import Bucket, latest_copies
@@ -122,7 +122,7 @@ def convert_arriving_rows(
     store.create(DIVERTED_ROWS, _ROUTED)
     parts_by_file = store.notes.setdefault("parts_by_file", {})
     route = (
-        F.when(any_null(["id", "currency", "price", "collected_at"]), "incomplete")
+        F.when(any_null("id", "currency", "price", "collected_at"), "incomplete")
         .when(F.col("rub").isNull(), "no_rate")
         .otherwise("priced")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetrail.functions.dates import month_label, week_start
+from pricetrail.functions.nulls import not_null
 from pricetrail.operators.aggregates import first_per_key
 from pricetrail.plans import dynamics
 from pricetrail.sources.store import Store
@@ -47,7 +48,7 @@ def watch_weekly_stats(
     """Keep weekly offer counts and asking prices per model and currency."""
 
     def totals(offers: DataFrame) -> DataFrame:
-        complete = offers.dropna(subset=["collected_at", "mark", "model", "currency", "price"])
+        complete = offers.where(not_null("collected_at", "mark", "model", "currency", "price"))
         weekly = complete.withColumn("week_start", week_start("collected_at"))
         return weekly.groupBy(*_WEEK_KEYS).agg(*dynamics.price_totals("price"))
 
@@ -110,7 +111,7 @@ def watch_price_alerts(
     """
 
     def as_state(offers: DataFrame) -> DataFrame:
-        usable = offers.dropna(subset=["id", "currency", "collected_at"]).where(F.col("price") > 0)
+        usable = offers.where(not_null("id", "currency", "collected_at")).where(F.col("price") > 0)
         peak = F.col("price").alias("peak_price")
         return usable.select("id", "currency", "price", peak, "collected_at")
 
