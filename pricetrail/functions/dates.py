@@ -12,6 +12,7 @@ from pricetrail.schemas import TIME
 
 MONDAY, FRIDAY, SATURDAY = 0, 4, 5
 SECONDS_PER_DAY = 86_400
+EPOCH = datetime(1970, 1, 1)
 
 
 def moment(at: datetime | None) -> Column:

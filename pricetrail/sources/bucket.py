@@ -14,7 +14,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -25,7 +26,13 @@ from pyspark.sql.types import StructType
 from pricetrail.operators.aggregates import last_per_key
 from pricetrail.operators.sizing import broadcast_if, fits_broadcast
 from pricetrail.schemas import KEY, SNAPSHOT, SNAPSHOT_FILES, SNAPSHOT_ROWS, TEXT, columns
-from pricetrail.sources.delimited import ALLOW_COLONS, csv_writer, has_multiline_records, read_csv
+from pricetrail.sources.delimited import (
+    ALLOW_COLONS,
+    csv_writer,
+    in_header_order,
+    read_csv,
+    read_large_csv,
+)
 from pricetrail.sources.files import FILE_ENTRY, KEEP_LATE_FILES, Location, modified_at
 from pricetrail.sources.literal import literal_rows
 from pricetrail.sources.scratch import pin
@@ -33,7 +40,10 @@ from pricetrail.sources.scratch import pin
 MARKER = columns(SNAPSHOT_FILES, export=TEXT)
 EXPORTS_FOLDER = "_exports"
 
-_BYTES_FOR_ONE_TASK = 128 * 1024 * 1024
+_ENTRY = columns(MARKER, path=TEXT, length=KEY, stored_as=TEXT)
+
+# One task reads this much in under half a minute. Splitting a file costs extra passes over it.
+_BYTES_FOR_ONE_TASK = 1024**3
 
 _log = logging.getLogger("pricetrail")
 
@@ -67,9 +77,16 @@ class Bucket:
 
     def files(self) -> DataFrame:
         """One row per snapshot: ``file_name``, ``last_modified`` in UTC, and where it lies."""
-        if not self.root.exists():
-            return literal_rows(self.spark, columns(MARKER, path=TEXT, length=KEY, stored_as=TEXT))
-        return latest_copies(self._entries(streaming=False))
+        # Spark's file sources pass over files of zero bytes, but one of those can be the newest.
+        blank = [
+            (name, at, None, None, 0, name)
+            for name, at in self.root.empty_files()
+            if name.endswith(".csv")
+        ]
+        entries = literal_rows(self.spark, _ENTRY, blank)
+        if self.root.exists():
+            entries = entries.unionByName(self._entries(streaming=False))
+        return latest_copies(entries)
 
     def arrivals(self) -> DataFrame:
         """The listing as a stream. A row stands for a whole snapshot, so no batch holds half."""
@@ -79,17 +96,16 @@ class Bucket:
     def read(self, files: DataFrame) -> DataFrame:
         """The rows of some pinned :meth:`files`, with ``source_filename``; no other is opened."""
         chosen = files.collect()
-        scans = []
+        scans = list(self._scan_single_files([file for file in chosen if file.path]))
         if exports := [file for file in chosen if file.export]:
             scans.append(self._scan_exports(exports))
-        if singles := [file for file in chosen if file.path]:
-            scans.append(self._scan_single_files(singles))
         if not scans:
             return literal_rows(self.spark, SNAPSHOT_ROWS)
         names = files.select("stored_as", F.col("file_name").alias("source_filename"))
         small = fits_broadcast(self.spark, len(chosen) * len(files.columns))
-        rows = reduce(DataFrame.unionByName, scans)
-        return rows.join(broadcast_if(small, names), "stored_as").select(*SNAPSHOT_ROWS.names)
+        alike = (scan.select(*SNAPSHOT.names, "stored_as") for scan in scans)
+        rows = reduce(DataFrame.union, alike).join(broadcast_if(small, names), "stored_as")
+        return rows.select(*SNAPSHOT_ROWS.names)
 
     def read_newest(self) -> DataFrame:
         """The rows of the snapshot that arrived last. If it has none, no older one stands in."""
@@ -106,12 +122,19 @@ class Bucket:
         stored_as = F.col("export").cast(TEXT).alias("stored_as")
         return read_csv(self.spark, folders, SNAPSHOT, extra=[stored_as], basePath=self._exports)
 
-    def _scan_single_files(self, files: Sequence[Row]) -> DataFrame:
-        paths = [file.path for file in files]
-        is_large = max(file.length for file in files) > _BYTES_FOR_ONE_TASK
-        can_split = is_large and not has_multiline_records(self.spark, paths)
+    def _scan_single_files(self, files: Sequence[Row]) -> Iterator[DataFrame]:
+        """One scan per large file, and one for all small files with the same order of columns."""
+        small = defaultdict(list)
+        for file in files:
+            schema = in_header_order(self.spark, file.path, SNAPSHOT)
+            if file.length > _BYTES_FOR_ONE_TASK:
+                rows = read_large_csv(self.spark, file.path, schema)
+                yield rows.withColumn("stored_as", F.lit(file.stored_as))
+            else:
+                small[schema].append(file.path)
         stored_as = F.col("_metadata.file_name").alias("stored_as")
-        return read_csv(self.spark, paths, SNAPSHOT, extra=[stored_as], multiLine=not can_split)
+        for schema, paths in small.items():
+            yield read_csv(self.spark, paths, schema, extra=[stored_as])
 
     def _entries(self, streaming: bool) -> DataFrame:
         def load(kind: str, schema: StructType | str, pattern: str) -> DataFrame:

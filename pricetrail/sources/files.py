@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.functions.dates import EPOCH, moment
+
 # The columns of Spark's binaryFile source, which a stream has to be told.
 FILE_ENTRY = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -17,7 +21,7 @@ KEEP_LATE_FILES = {"maxFileAge": "36500d"}
 def modified_at() -> Column:
     """The modification time of a :data:`FILE_ENTRY`, as a zoneless time in UTC."""
     since_epoch = F.unix_micros("modificationTime") * F.expr("INTERVAL 1 MICROSECOND")
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+    return moment(EPOCH) + since_epoch
 
 
 class Location:
@@ -44,9 +48,15 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if there is no such folder."""
-        if not self.is_folder():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def empty_files(self) -> list[tuple[str, datetime]]:
+        """The files of zero bytes in this folder, with their modification times in UTC."""
+        return [
+            (entry.getPath().getName(), EPOCH + timedelta(milliseconds=entry.getModificationTime()))
+            for entry in self._entries()
+            if entry.getLen() == 0 and entry.isFile()
+        ]
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -75,3 +85,6 @@ class Location:
             stream.close()
         if target.exists() or not self._system.rename(draft._path, target._path):
             raise FileExistsError(target.uri)
+
+    def _entries(self) -> Iterable:
+        return self._system.listStatus(self._path) if self.is_folder() else []

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetrail.functions.dates import month_label, week_start
+from pricetrail.functions.dates import EPOCH, moment, month_label, week_start
 from pricetrail.functions.nulls import not_null
 from pricetrail.operators.aggregates import first_per_key
 from pricetrail.plans import dynamics
@@ -142,5 +142,6 @@ def _per_currency(prices: DataFrame) -> DataFrame:
 
 
 def _latest_per_car(prices: DataFrame) -> DataFrame:
-    aged = prices.withColumn("age", F.expr("TIMESTAMP_NTZ '1970-01-01'") - F.col("collected_at"))
+    """Each car's latest row; of simultaneous ones, the lowest price and then the least currency."""
+    aged = prices.withColumn("age", moment(EPOCH) - F.col("collected_at"))
     return first_per_key(aged, ["id"], ["age", "price", "currency"], ["peak_price", "collected_at"])

@@ -65,7 +65,7 @@ class Site:
         os.makedirs(self.snapshots, exist_ok=True)
         path = os.path.join(self.snapshots, snapshot_name(taken))
         with open(path, "w", newline="", encoding="utf-8") as file:
-            writer = csv.DictWriter(file, SNAPSHOT.names, lineterminator="\n")
+            writer = csv.DictWriter(file, SNAPSHOT.names)
             writer.writeheader()
             writer.writerows({"collected_at": taken} | row for row in cars)
         self.last_arrival += timedelta(seconds=1)

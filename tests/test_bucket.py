@@ -1,5 +1,6 @@
 import itertools
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,20 @@ def test_nothing_stands_in_for_a_missing_or_empty_newest_file(site, caplog):
     site.drop(FRIDAY, [])
     assert Bucket(site.spark, site.snapshots).read_newest().isEmpty()
     assert "has no rows" in caplog.text
+    site.drop(MONDAY)
+    Path(site.snapshots, "cut off.csv").touch()
+    assert Bucket(site.spark, site.snapshots).read_newest().isEmpty()
+
+
+def test_another_producers_columns_are_found_by_name(site):
+    usual = site.drop(THURSDAY, [car(1, 5)])
+    header = "\N{BYTE ORDER MARK}price,colour,model,Mark,id"
+    Path(site.snapshots, "by [hand] +1.csv").write_text(f"{header}\r\n7,red,X5,BMW,2\r\n", "utf-8")
+    Path(site.snapshots, "blank.csv").write_text("\n")
+    assert rows_of(all_rows(site), "id", "mark", "price", "currency", "source_filename") == [
+        (1, "Audi", 5, "USD", usual),
+        (2, "BMW", 7, None, "by [hand] +1.csv"),
+    ]
 
 
 def test_unreadable_values_become_null(site):
@@ -71,13 +86,31 @@ def test_unreadable_values_become_null(site):
     ]
 
 
-@pytest.mark.parametrize(("model", "is_split"), [('17" wheels, new', True), ("two\nlines", False)])
-def test_a_large_single_file_is_shared_between_tasks_if_that_is_safe(
-    site, monkeypatch, model, is_split
-):
-    monkeypatch.setattr("pricetrail.sources.bucket._BYTES_FOR_ONE_TASK", 1000)
-    site.drop(THURSDAY, [car(n, 1, model=model) for n in range(100)])
-    with settings(site.spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = all_rows(site)
-        assert rows_of(rows, "id", "model") == [(n, model) for n in range(100)]
-        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+@pytest.fixture
+def every_file_is_large(spark, monkeypatch):
+    monkeypatch.setattr("pricetrail.sources.bucket._BYTES_FOR_ONE_TASK", 1)
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "2000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, small_tasks):
+        yield
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_a_large_single_file_is_shared_between_tasks(site, every_file_is_large, line_breaks):
+    pieces = [text[:20] for text in HARD_TEXT if text and (line_breaks or text.isprintable())]
+    models = list(map("".join, itertools.product(pieces, repeat=2)))
+    site.drop(THURSDAY, [car(n, 1, mark=text, model=text) for n, text in enumerate(models)])
+    rows = all_rows(site)
+    expected = [(n, text, text, THURSDAY) for n, text in enumerate(models)]
+    assert rows_of(rows, "id", "mark", "model", "collected_at") == expected
+    assert rows.select(F.spark_partition_id()).distinct().count() > 2
+
+
+@pytest.mark.parametrize("strays", [1, 2])
+def test_stray_quotes_in_a_large_file_swallow_no_rows(site, every_file_is_large, strays):
+    # Made up for the test: an unquoted inch sign, which no CSV writer would produce.
+    path = Path(site.snapshots, site.drop(THURSDAY, [car(n, 1) for n in range(4)]))
+    path.write_text(path.read_text().replace("A4", '17" A4', strays))
+    assert rows_of(all_rows(site), "id", "price") == [(n, 1) for n in range(4)]

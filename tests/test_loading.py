@@ -1,3 +1,4 @@
+import random
 from datetime import date
 
 import pytest
@@ -5,9 +6,20 @@ import pytest
 from pricetrail.jobs import loading, report
 from pricetrail.jobs.catch_up import QUARANTINED, catch_up
 from pricetrail.plans.dynamics import register_view
+from pricetrail.plans.history import integrity_violations
 from pricetrail.sources.store import Store
 from pricetrail.sources.warehouse import Warehouse
-from tests.installation import FRIDAY, MONDAY, SATURDAY, THURSDAY, WEEK, WEEK_HISTORY, stopping
+from pricetrail.streaming.feeds import watch_snapshots
+from tests.installation import (
+    FRIDAY,
+    MONDAY,
+    SATURDAY,
+    THURSDAY,
+    WEEK,
+    WEEK_HISTORY,
+    Site,
+    stopping,
+)
 from tests.support import at, car, rows_of, write_parquet
 
 
@@ -91,6 +103,28 @@ def test_a_backfill_equals_the_nightly_loads_whatever_the_arrival_order(site):
     assert site.state() == first
 
 
+def test_every_way_of_loading_builds_the_same_sound_history(spark, tmp_path):
+    dice = random.Random(0)
+    nightly, backfilled, caught_up, streamed = sites = [Site(spark, tmp_path / n) for n in "abcd"]
+    for night in WEEK:
+        ids = dice.sample(range(200), 150)
+        cars = [car(n, dice.choice([1, 1, 2]), dice.choice(["USD", "EUR", "EUR"])) for n in ids]
+        for site in sites:
+            site.drop(night, cars)
+        loading.load_snapshot(*nightly.locations)
+    loading.backfill(*backfilled.locations)
+    catch_up(*caught_up.locations, caught_up.path("quarantine"))
+    watch_snapshots(*streamed.locations, streamed.path("progress")).awaitTermination()
+
+    history = nightly.open().history()
+    assert integrity_violations(history).isEmpty()
+    on_sale = rows_of(history.where("is_current"), "car_sk", "price_foreign")
+    assert on_sale == sorted((row["id"], row["price"]) for row in cars)
+    for site in sites[1:]:
+        assert site.history() == nightly.history()
+        assert rows_of(site.open().dimension()) == rows_of(nightly.open().dimension())
+
+
 def test_widely_scattered_ids_do_not_use_up_the_keys(site):
     def scattered(car_id):
         return (car_id - 3) * 2**62
