@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import endless_if_null, moment
-from pricetrail.jobs.merging import PRICES, add_unknown_cars, first_seen, in_warehouse_terms
+from pricetrail.jobs.merging import PRICES, first_seen, in_warehouse_terms
 from pricetrail.jobs.outcome import Outcome
 from pricetrail.jobs.rate_archive import open_rate_book
+from pricetrail.operators.edits import absent_from
 from pricetrail.operators.keys import bounds_of, with_new_keys
 from pricetrail.operators.scd2 import close_versions, is_empty_interval, open_versions
 from pricetrail.operators.sizing import broadcast_if, fits_broadcast
@@ -73,7 +74,7 @@ def splice(warehouse: Warehouse, files: DataFrame, rows: DataFrame, book: RateBo
         spliced = priced.where(F.col("source_filename").isin(taken))
         since = late[0].start
         history = _spliced_history(warehouse, warehouse.history(since), spliced, late, stored)
-        add_unknown_cars(warehouse, first_seen(spliced))
+        warehouse.replace_dimension(_backdated(warehouse.dimension(), first_seen(spliced)))
         warehouse.replace_history(history, since)
         warehouse.loads |= {name: sound[name] for name in taken}
         warehouse.publish()
@@ -81,6 +82,15 @@ def splice(warehouse: Warehouse, files: DataFrame, rows: DataFrame, book: RateBo
     return Outcome(taken, refused).reported("splice")
 
 
+def _backdated(dimension: DataFrame, sighted: DataFrame) -> DataFrame:
+    """Add unknown cars, and date known ones back, so that a rollback orphans no spliced version."""
+    times = sighted.select(PRICES.key, F.col("last_modified").alias("sighted_at"))
+    known = dimension.join(times, PRICES.key, "left").withColumn(
+        "last_modified", F.least("last_modified", "sighted_at")
+    )
+    return known.drop("sighted_at").unionByName(absent_from(dimension, PRICES.key, sighted))
+
+
 def _periods(
     late: Mapping[str, datetime], loaded: Mapping[str, datetime]
 ) -> tuple[list[_Period], list[_Period]]:

@@ -106,7 +106,7 @@ class Warehouse:
         self.store.append(_DIMENSION, cars)
 
     def replace_dimension(self, cars: DataFrame) -> None:
-        """Make ``cars`` the whole dimension, as only a rollback should."""
+        """Make ``cars`` the whole dimension, as only a repair of the past should."""
         self.store.replace(_DIMENSION, cars)
 
     def replace_current(self, versions: DataFrame) -> None:

@@ -40,8 +40,7 @@ def test_the_history_is_as_if_the_files_had_come_on_time(spark, site, tmp_path,
     assert rows_of(spliced.drop("sk")) == rows_of(punctual.open().history().drop("sk"))
     assert len(site.history()) == spliced.count()
     assert keys_before <= set(rows_of(spliced, "sk", "car_sk", "price_rub"))
-    all_cars = rows_of(punctual.open().dimension(), "car_sk")
-    assert rows_of(site.open().dimension(), "car_sk") == all_cars
+    assert rows_of(site.open().dimension()) == rows_of(punctual.open().dimension())
 
 
 def test_a_splice_is_whole_happens_once_and_refuses_faulty_files(site):
