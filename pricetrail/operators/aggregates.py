@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.operators.sizing import broadcast_if_small
+from pricetrail.operators.joins import lookup
+from pricetrail.operators.sizing import is_small
 from pricetrail.operators.timeline import Timeline, earlier_sum
 from pricetrail.sources.scratch import pin
 
@@ -60,7 +61,7 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
         .drop("count")
     )
     candidates = pin(
-        binned.join(broadcast_if_small(middle_bins), [*keys, "bin"])
+        lookup(binned, middle_bins, [*keys, "bin"], small=is_small(middle_bins))
         .groupBy(*keys, "rank", value)
         .count()
     )

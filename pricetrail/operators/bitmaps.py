@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.nulls import not_null
-from pricetrail.operators.sizing import broadcast_if_small
+from pricetrail.operators.joins import split_by_presence
+from pricetrail.operators.sizing import is_small
 from pricetrail.sources.scratch import pin
 
 # An aggregate that can be applied to its own results (sum, min or max), and what it is taken of.
@@ -46,7 +47,7 @@ def count_distinct_ids(
     )
 
 
-def suspected_repeats(rows: DataFrame, scope: Sequence[str], ids: str) -> DataFrame:
+def _suspected_repeats(rows: DataFrame, scope: Sequence[str], ids: str) -> DataFrame:
     """Every non-null id that repeats within its ``scope``, and perhaps some of its neighbours.
 
     An id that occurs twice cancels out of its word's XOR. Where such ids explain all surplus rows
@@ -75,10 +76,18 @@ def split_off_repeats(
 
     Only the rest need a shuffle to find copies or conflicts. Null ids count as one id.
     """
-    keyed, keys = rows.withColumn("_id", F.coalesce(ids, F.lit(0))), [*scope, "_id"]
-    suspects = broadcast_if_small(pin(suspected_repeats(keyed, scope, "_id")))
-    unique, rest = (keyed.join(suspects, keys, how) for how in ("left_anti", "left_semi"))
-    return unique.select(*rows.columns), rest.select(*rows.columns)
+    keyed = rows.withColumn("_id", F.coalesce(ids, F.lit(0)))
+    suspects = pin(_suspected_repeats(keyed, scope, "_id"))
+    small = is_small(suspects)
+    if small or not scope:
+        unique, rest = split_by_presence(keyed, suspects, small)
+    else:
+        # With too many suspects to broadcast, at least the scopes without any skip the shuffle.
+        scopes = pin(suspects.select(*scope).distinct())
+        clean, affected = split_by_presence(keyed, scopes, is_small(scopes))
+        unsuspected, rest = split_by_presence(affected, suspects, small=False)
+        unique = clean.unionByName(unsuspected)
+    return unique.drop("_id"), rest.drop("_id")
 
 
 def keys_with_overlaps(rows: DataFrame, key: str, low: Column, high: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """Many-to-one joins that stay parallel when one key holds much of the table.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
-downstream relies on their partitioning. These joins need neither.
+downstream relies on their partitioning. :func:`lookup` needs neither.
 """
 
 from __future__ import annotations
@@ -9,19 +9,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pricetrail.operators.sizing import broadcast_if_small, find_hot_keys
 from pricetrail.sources.scratch import pin
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", small: bool = False
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key; ``how`` is inner or a left join.
 
     Rows with a hot key are not shuffled: their few partners are broadcast to them. Without hot
     keys this is a plain join. ``rows`` is sampled first, so it should be stored or pinned. The
-    keys must have the same types on both sides.
+    keys must have the same types on both sides. A table measured as ``small`` is broadcast whole.
     """
     keys = list(keys)
+    if small:
+        return rows.join(F.broadcast(table), keys, how)
     hot = find_hot_keys(rows, keys)
     if hot is None:
         return rows.join(table, keys, how)
@@ -34,3 +39,10 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     """Give each row the aggregates of its non-null key: a window for groups of any size."""
     rows = pin(rows)
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys, "left")
+
+
+def split_by_presence(rows: DataFrame, keys: DataFrame, small: bool) -> tuple[DataFrame, DataFrame]:
+    """The rows that match none of the distinct ``keys``, and those that match one."""
+    absent = lookup(rows, keys, keys.columns, "left_anti", small)
+    present = lookup(rows, keys, keys.columns, "left_semi", small)
+    return absent.select(*rows.columns), present.select(*rows.columns)

@@ -12,17 +12,15 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.nulls import not_null
 from pricetrail.operators.aggregates import lower_median
-from pricetrail.operators.bitmaps import suspected_repeats
+from pricetrail.operators.bitmaps import split_off_repeats
 from pricetrail.operators.constraints import dangling_keys
 from pricetrail.operators.joins import lookup
 from pricetrail.operators.scd2 import current_versions
-from pricetrail.operators.sizing import broadcast_if_small
+from pricetrail.operators.sizing import is_small
 from pricetrail.plans.dynamics import with_car_of_each
 from pricetrail.schemas import CAR_ATTRIBUTES, PRICE_TOTAL, TEXT
 from pricetrail.sources.scratch import pin
 
-_KEY = ("table_name", "key_scope", "key_value")
-
 
 class UniqueKey(NamedTuple):
     """``column`` should be unique in ``rows``, or within each value of ``scope``."""
@@ -37,24 +35,20 @@ def primary_key_violations(tables: Mapping[str, UniqueKey]) -> DataFrame:
 
     Repeats are found from the keys alone; whole rows are compared only for the keys found.
     """
-    keyed = [
-        key.rows.select(
-            F.lit(name).alias("table_name"),
-            (F.col(key.scope) if key.scope else F.lit("all")).alias("key_scope"),
-            F.col(key.column).alias("key_value"),
-            F.struct("*").alias("row"),
-        )
-        for name, key in tables.items()
-    ]
-    all_keys = reduce(DataFrame.union, (rows.select(*_KEY) for rows in keyed))
-    suspects = broadcast_if_small(pin(suspected_repeats(all_keys, _KEY[:-1], "key_value")))
-    variants = (
-        rows.join(suspects, list(_KEY), "left_semi").groupBy(*_KEY, "row").count().drop("row")
-        for rows in keyed
+    found = (
+        _repeats(key).select(F.lit(name).alias("table_name"), "*") for name, key in tables.items()
     )
+    return reduce(DataFrame.union, found)
+
+
+def _repeats(key: UniqueKey) -> DataFrame:
+    scope = [key.scope] if key.scope else []
+    _, suspects = split_off_repeats(key.rows.where(not_null(key.column)), scope, key.column)
+    key_scope = F.col(key.scope) if key.scope else F.lit("all")
     return (
-        reduce(DataFrame.union, variants)
-        .groupBy(*_KEY)
+        suspects.groupBy(*suspects.columns)
+        .count()
+        .groupBy(key_scope.alias("key_scope"), F.col(key.column).alias("key_value"))
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_variants"))
         .where(F.col("n_rows") > 1)
     )
@@ -136,7 +130,7 @@ def price_outliers(history: DataFrame, dimension: DataFrame, factor: Decimal) ->
     medians = pin(lower_median(versions.where(price > 0), model, "price_rub", "median_price"))
     side = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
-        versions.join(broadcast_if_small(medians), model)
+        lookup(versions, medians, model, small=is_small(medians))
         .select(*versions.columns, median, side.alias("side"))
         .where(not_null("side"))
     )

@@ -11,9 +11,9 @@ from pricetrail.functions.dates import moment
 from pricetrail.functions.money import ratio, total_to_roubles
 from pricetrail.operators.aggregates import last_per_key, top_per_key
 from pricetrail.operators.bitmaps import keys_with_overlaps
-from pricetrail.operators.joins import lookup
+from pricetrail.operators.joins import lookup, split_by_presence
 from pricetrail.operators.scd2 import current_versions, in_force
-from pricetrail.operators.sizing import broadcast_if_small
+from pricetrail.operators.sizing import is_small
 from pricetrail.operators.timeline import Timeline, nearest
 from pricetrail.plans.dynamics import CAR_LABELS, horizon, with_car, with_car_of_each
 from pricetrail.plans.history import ASKING_PRICE, VERSION_ORDER
@@ -85,9 +85,8 @@ def _days_counted(history: DataFrame, dimension: DataFrame) -> DataFrame:
             "last_day": F.least(_next_noon(F.col("effective_to")) - 1, F.to_date(horizon(history))),
         }
     ).where(first <= last)
-    overlapping = keys_with_overlaps(spans, "car_sk", F.unix_date(first), F.unix_date(last))
-    contested = broadcast_if_small(pin(overlapping))
-    plain, rivals = (spans.join(contested, "car_sk", how) for how in ("left_anti", "left_semi"))
+    overlapping = pin(keys_with_overlaps(spans, "car_sk", F.unix_date(first), F.unix_date(last)))
+    plain, rivals = split_by_presence(spans, overlapping, is_small(overlapping))
 
     days = rivals.withColumn("first_day", F.explode(F.sequence(first, last)))
     winners = last_per_key(days, ["car_sk", "first_day"], VERSION_ORDER, ["price_rub"])

@@ -80,7 +80,8 @@ def test_a_lookup_with_hot_keys_equals_a_plain_join(spark, large_data_plans, how
     assert rows_of(lookup(rows, table, ["a"], how)) == rows_of(rows.join(table, "a", how))
 
 
-def test_bitmaps_handle_negative_extreme_and_null_ids(spark):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "100000"])
+def test_bitmaps_handle_negative_extreme_and_null_ids(spark, broadcast_bytes):
     ids = [-(2**63), -65, -64, -1, -1, 0, 5, 63, 63, 64, 70, 70, 70, 200, 2**63 - 1, 2**63 - 1]
     values = [(1, n) for n in ids] + [(2, 5), (3, None), (3, None)]
     rows = pairs(spark, values)
@@ -88,7 +89,8 @@ def test_bitmaps_handle_negative_extreme_and_null_ids(spark):
     counts = bitmaps.count_distinct_ids(rows, ["a"], "b", "ids", {"rows": (F.sum, F.lit(1))})
     assert rows_of(counts) == [(1, len(set(ids)), len(ids)), (2, 1, 1), (3, 0, 2)]
 
-    unique, rest = (rows_of(side) for side in bitmaps.split_off_repeats(rows, ["a"], "b"))
+    with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        unique, rest = (rows_of(side) for side in bitmaps.split_off_repeats(rows, ["a"], "b"))
     assert Counter(unique + rest) == Counter(values)
     assert all(values.count(row) == 1 for row in unique)
     assert {(1, 5), (1, 200), (2, 5)} <= set(unique)
