@@ -23,6 +23,9 @@ class Database:
     """A JDBC database. ``properties`` are Spark's JDBC options, such as ``user``.
 
     ``connections`` is the most that a write opens, and the least number of splits of a read.
+
+    Run the JVMs in UTC. For some databases Spark shifts zoneless times by the JVM's zone on the way
+    in and back on the way out, so that other readers would see them shifted.
     """
 
     def __init__(
