@@ -18,6 +18,12 @@ FILE_ENTRY = "path string, modificationTime timestamp, length bigint, content bi
 KEEP_LATE_FILES = {"maxFileAge": "36500d"}
 
 
+def as_pattern(path: str) -> str:
+    """A pattern that matches only ``path``. A file stream takes a pattern, but not a single file."""
+    parent, slash, last = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}{{{last}}}"
+
+
 def modified_at() -> Column:
     """The modification time of a :data:`FILE_ENTRY`, as a zoneless time in UTC."""
     since_epoch = F.unix_micros("modificationTime") * F.expr("INTERVAL 1 MICROSECOND")

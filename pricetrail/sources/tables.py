@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.schemas import TABLES
-from pricetrail.sources.files import KEEP_LATE_FILES
+from pricetrail.sources.files import KEEP_LATE_FILES, as_pattern
 from pricetrail.sources.jdbc import Database
 from pricetrail.sources.rate_documents import daily_rates
 from pricetrail.sources.store import Store
@@ -56,6 +56,4 @@ def stream_table(
     reader = spark.readStream.schema(TABLES[name]).options(**KEEP_LATE_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream insists on a folder unless it is given a pattern, so give one with one match.
-    parent, slash, last = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{last}}}")
+    return reader.parquet(as_pattern(path))

@@ -4,10 +4,10 @@ import time
 import pytest
 
 from pricetrail.operators.sizing import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
-from pricetrail.session import build_session
+from pricetrail.session import build_session, settings
 from tests.awkward import awkward_tables
 from tests.installation import Site
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

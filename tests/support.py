@@ -1,7 +1,6 @@
 """Building small tables and comparing results. All cars, prices and rates here are made up."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -103,21 +102,6 @@ def fetch(fetch_id, day, payload=None, status=200, fetched_at=None, **rates):
     }
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _in_order(rows):
     def exact_values_first(row):
         values = sorted(row, key=lambda value: isinstance(value, float))

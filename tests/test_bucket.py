@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetrail.schemas import CARS
+from pricetrail.session import settings
 from pricetrail.sources.bucket import Bucket
 from pricetrail.sources.files import Location
 from tests.installation import FRIDAY, MONDAY, THURSDAY, stopping
-from tests.support import assert_same_rows, car, rows_of, settings
+from tests.support import assert_same_rows, car, rows_of
 
 # Made up for the test: text that CSV readers and writers are known to damage.
 HARD_TEXT = [

@@ -14,7 +14,8 @@ from pricetrail.operators.keys import numbered, with_new_keys
 from pricetrail.operators.sizing import BROADCAST_BYTES_SETTING, find_hot_keys, is_small
 from pricetrail.operators.spelling import one_edit_links
 from pricetrail.schemas import INT, KEY, TEXT, columns
-from tests.support import frame, rows_of, settings
+from pricetrail.session import settings
+from tests.support import frame, rows_of
 
 
 def pairs(spark, values):

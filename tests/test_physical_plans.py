@@ -9,7 +9,7 @@ import pytest
 from pricetrail.jobs import steps
 from pricetrail.operators.sizing import BROADCAST_BYTES_SETTING
 from pricetrail.plans import queries
-from tests.support import settings
+from pricetrail.session import settings
 
 
 @pytest.fixture

@@ -11,7 +11,8 @@ from pricetrail.functions.dates import moment
 from pricetrail.operators.scd2 import Scd2
 from pricetrail.operators.sizing import HOT_KEY_ROWS_SETTING
 from pricetrail.schemas import INT, TIME, columns
-from tests.support import assert_same_rows, at, frame, settings
+from pricetrail.session import settings
+from tests.support import assert_same_rows, at, frame
 
 VALUES = Scd2("key", ("value",))
 VERSIONS = columns(

@@ -7,7 +7,8 @@ from pricetrail.operators import timeline
 from pricetrail.operators.sizing import HOT_KEY_ROWS_SETTING
 from pricetrail.operators.timeline import Timeline
 from pricetrail.schemas import INT, TEXT, columns
-from tests.support import frame, settings
+from pricetrail.session import settings
+from tests.support import frame
 
 SCHEMA = columns(key=TEXT, step=INT, value=INT)
 

@@ -7,7 +7,8 @@ import pytest
 
 from pricetrail.operators.sizing import HOT_KEY_ROWS_SETTING
 from pricetrail.plans import queries
-from tests.support import assert_matches_sql, at, dimension_row, settings, version, write_tables
+from pricetrail.session import settings
+from tests.support import assert_matches_sql, at, dimension_row, version, write_tables
 
 
 @pytest.fixture(scope="module")
