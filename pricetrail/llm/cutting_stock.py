@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 _EPSILON = 1e-9
-_PIVOTS_PER_LENGTH = 3
+_LEAST_PIVOTS = 200
 
 
 class Pattern(NamedTuple):
@@ -21,7 +21,7 @@ class Pattern(NamedTuple):
     """How many sequences are filled this way."""
 
 
-def plan_patterns(histogram: dict[int, int], capacity: int, gap: float = 1e-3) -> list[Pattern]:
+def plan_patterns(histogram: dict[int, int], capacity: int, gap: float = 3e-3) -> list[Pattern]:
     """Whole numbers of patterns that use no more items of any length than there are.
 
     The linear program is rounded down, then up where enough items are left, greatest fraction
@@ -53,28 +53,22 @@ def solve_relaxation(
     knapsack. It stops within ``gap`` of a proven lower bound, or after a number of pivots in
     proportion to the number of lengths; every basis on the way is feasible.
     """
-    columns, amounts = _greedy_basis(lengths, demand, capacity)
-    inverse = np.linalg.inv(columns.T)
-    lower_bound = (lengths / capacity) @ demand
-    for _ in range(100 + _PIVOTS_PER_LENGTH * len(lengths)):
-        if amounts.sum() <= lower_bound * (1 + gap) + _EPSILON:
-            break
-        prices = inverse.sum(axis=0)
+    basis = _greedy_basis(lengths, demand, capacity)
+    lower_bound = (lengths * demand).sum() / capacity
+    for _ in range(_LEAST_PIVOTS + len(lengths)):
+        total, prices = basis.amounts.sum(), basis.inverse.sum(axis=0)
         column = best_pattern(lengths, prices, capacity)
-        worth = column @ prices
-        if worth <= 1 + _EPSILON:
+        # Farley's bound: scaled down by the best pattern's worth, the prices are feasible.
+        lower_bound = max(lower_bound, total / (column * prices).sum())
+        if total <= lower_bound * (1 + gap + _EPSILON):
             break
-        lower_bound = max(lower_bound, amounts.sum() / worth)
-        used = np.flatnonzero(column)
-        direction = inverse[:, used] @ column[used]
+        direction = basis.expressed(column)
         shrinking = np.flatnonzero(direction > 1e-7)
-        leaving = shrinking[np.argmin((amounts[shrinking] + _EPSILON) / direction[shrinking])]
-        step, pivot_row = amounts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-        amounts = np.maximum(amounts - step * direction, 0)
-        moved = np.flatnonzero(np.abs(direction) > 1e-12)
-        inverse[moved] -= np.outer(direction[moved], pivot_row)
-        columns[leaving], amounts[leaving], inverse[leaving] = column, step, pivot_row
-    return columns, amounts
+        leaving = shrinking[np.argmin((basis.amounts[shrinking] + _EPSILON) / direction[shrinking])]
+        amount = basis.amounts[leaving] / direction[leaving]
+        basis.amounts = np.maximum(basis.amounts - amount * direction, 0)
+        basis.replace(leaving, column, amount)
+    return basis.columns, basis.amounts
 
 
 def best_pattern(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -94,24 +88,40 @@ def best_pattern(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.n
     return taken[lengths]
 
 
-def _greedy_basis(
-    lengths: np.ndarray, demand: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
+class _Basis:
+    """As many patterns as there are lengths, their amounts, and the inverse of their matrix."""
+
+    def __init__(self, size: int) -> None:
+        self.columns, self.inverse = np.eye(size, dtype=np.int32), np.eye(size)
+        self.amounts = np.zeros(size)
+
+    def expressed(self, column: np.ndarray) -> np.ndarray:
+        """``column`` as a combination of the patterns in the basis."""
+        used = np.flatnonzero(column)
+        return (self.inverse[:, used] * column[used]).sum(axis=1)
+
+    def replace(self, place: int, column: np.ndarray, amount: float) -> None:
+        direction = self.expressed(column)
+        pivot_row = self.inverse[place] / direction[place]
+        moved = np.flatnonzero(np.abs(direction) > 1e-12)
+        self.inverse[moved] -= np.outer(direction[moved], pivot_row)
+        self.columns[place], self.amounts[place], self.inverse[place] = column, amount, pivot_row
+
+
+def _greedy_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> _Basis:
     """First fit, longest first. Each pattern uses up one length, which makes them independent."""
-    columns = np.zeros((len(lengths), len(lengths)), np.int32)
-    amounts, left = np.zeros(len(lengths)), demand.astype(float)
-    wanted = np.ones(len(lengths), bool)
-    for place, column in enumerate(columns):
-        room = capacity
+    basis, left, wanted = _Basis(len(lengths)), demand.astype(float), np.ones(len(lengths), bool)
+    while wanted.any():
+        column, room = np.zeros(len(lengths), np.int64), capacity
         while (fitting := wanted & (lengths <= room)).any():
             item = fitting.argmax()
             column[item], room = divmod(room, lengths[item])
         used = np.flatnonzero(column)
         scarcest = used[np.argmin(left[used] / column[used])]
-        amounts[place] = left[scarcest] / column[scarcest]
-        left = np.maximum(left - amounts[place] * column, 0)
-        wanted[scarcest] = False
-    return columns, amounts
+        amount = left[scarcest] / column[scarcest]
+        basis.replace(scarcest, column, amount)
+        left, wanted[scarcest] = np.maximum(left - amount * column, 0), False
+    return basis
 
 
 def _times_within(column: np.ndarray, supply: np.ndarray) -> int:
