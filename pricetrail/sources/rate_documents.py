@@ -19,7 +19,9 @@ _HTTP_OK = 200
 
 # The element names of the bank's format. from_xml ignores the root's name and whatever follows
 # the root, so a document is parsed inside an envelope that ends with a <complete> element.
+# The envelope also carries the root's Date, which from_xml would not tell from date or <_Date>.
 _ENVELOPE = """
+    _Date string,
     ValCurs array<struct<
         _Date: string,
         Valute: array<struct<
@@ -27,10 +29,32 @@ _ENVELOPE = """
     complete string,
     _corrupt_record string
 """
-_PROLOG = r"\x{FEFF}?(?:<\?xml\s[^>]*\?>)?"
-_FILLER = r"(?:\s++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
-_ROOT = r"<ValCurs(?:\s[^>]*)?/>|<ValCurs[\s>].*</ValCurs\s*>"
-_DOCUMENT = rf"(?s)\A{_PROLOG}{_FILLER}(?:<!DOCTYPE[^>]*>{_FILLER})?({_ROOT}){_FILLER}\z"
+
+# What XML's grammar allows around the root element, which from_xml does not check.
+_SPACE = r"[ \t\r\n]"
+_EQUALS = rf"{_SPACE}*+={_SPACE}*+"
+_NAME = r"[\p{L}_:][\p{L}\p{M}\p{N}_:.\xB7-]*+"
+_LITERAL = r"""(?:"[^"]*+"|'[^']*+')"""
+_DECLARATION = (
+    rf"""<\?xml{_SPACE}++version{_EQUALS}(?<v>["'])1\.\d+\k<v>"""
+    rf"""(?:{_SPACE}++encoding{_EQUALS}(?<e>["'])[A-Za-z][\w.-]*\k<e>)?"""
+    rf"""(?:{_SPACE}++standalone{_EQUALS}(?<s>["'])(?:yes|no)\k<s>)?{_SPACE}*+\?>"""
+)
+_COMMENT = r"<!--(?:[^-]++|-(?!-))*+-->"
+_INSTRUCTION = rf"<\?(?!(?i:xml)(?:{_SPACE}|\?)){_NAME}(?:{_SPACE}(?:[^?]++|\?(?!>))*+)?\?>"
+_FILLER = rf"(?:{_SPACE}++|{_COMMENT}|{_INSTRUCTION})"
+_MARKUP = rf"""<!(?:ELEMENT|ATTLIST|ENTITY|NOTATION){_SPACE}(?:[^<>"']++|{_LITERAL})++>|%{_NAME};"""
+_DOCTYPE = (
+    rf"<!DOCTYPE{_SPACE}++{_NAME}"
+    rf"(?:{_SPACE}++(?:SYSTEM|PUBLIC{_SPACE}++{_LITERAL}){_SPACE}++{_LITERAL})?{_SPACE}*+"
+    rf"(?:\[(?:{_FILLER}|{_MARKUP})*+\]{_SPACE}*+)?>"
+)
+_ONLY_LEGAL_CHARACTERS = r"(?=[^\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]*+\z)"
+_PROLOG = rf"\x{{FEFF}}?(?:{_DECLARATION})?{_FILLER}*+(?:{_DOCTYPE}{_FILLER}*+)?"
+_ROOT = r"<ValCurs(?:\s[^<]*)?/>|<ValCurs[\s>].*?</ValCurs\s*>"
+_DOCUMENT = rf"(?s)\A{_ONLY_LEGAL_CHARACTERS}{_PROLOG}({_ROOT}){_FILLER}*+\z"
+_ROOT_GROUP = 4
+_ROOT_DATE = rf"\A<ValCurs(?:\s++{_NAME}{_EQUALS}{_LITERAL})*?(\s++Date{_EQUALS}{_LITERAL})"
 
 # from_xml ignores case and XML does not, so <valute> must be renamed before it passes for <Valute>.
 _ENTRY_ELEMENTS = "Valute|CharCode|Nominal|Name|Value|VunitRate"
@@ -63,14 +87,18 @@ def _decoded(content: Column) -> Column:
 
 def extract_documents(fetches: DataFrame) -> DataFrame:
     """Add ``document``: the unconverted content of ``payload``, or null if it is malformed."""
-    root = F.regexp_replace(F.regexp_extract("payload", _DOCUMENT, 1), _WRONG_CASE, "$1other-")
-    envelope = F.concat(F.lit("<envelope>"), root, F.lit("<complete>yes</complete></envelope>"))
+    root = F.regexp_extract(F.coalesce("payload", F.lit("")), _DOCUMENT, _ROOT_GROUP)
+    envelope = F.format_string(
+        "<envelope%s>%s<complete>yes</complete></envelope>",
+        F.regexp_extract(root, _ROOT_DATE, 1),
+        F.regexp_replace(root, _WRONG_CASE, "$1other-"),
+    )
     # Behind a generator the parse runs once; as a plain column, each pushed filter would repeat it.
     parsed = fetches.withColumn("xml", F.explode(F.array(F.from_xml(envelope, _ENVELOPE))))
     xml = F.col("xml")
     sound = xml["complete"].isNotNull() & xml["_corrupt_record"].isNull()
     document = F.when(sound & (F.size(xml["ValCurs"]) == 1), xml["ValCurs"][0])
-    return parsed.withColumn("document", document).drop("xml")
+    return parsed.withColumn("document", document.withField("_Date", xml["_Date"])).drop("xml")
 
 
 def _typed_entry(entry: Column) -> Column:

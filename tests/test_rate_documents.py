@@ -27,6 +27,15 @@ def test_each_fault_gets_its_verdict(spark):
         f"{PROLOG}<!-- a --><!DOCTYPE ValCurs>{ROOT}<!-- b -->": "good",
         GOOD.replace("USD", "<![CDATA[USD]]>").replace('"01.03.2024"', "'01.03.2024'"): "good",
         GOOD.replace("<Nominal>1</Nominal>", "<Extra><Valute/></Extra>"): "good",
+        f"<!DOCTYPE ValCurs [<!ELEMENT ValCurs ANY><!-- ]> -->]>{ROOT}": "good",
+        f"<!DOCTYPE ValCurs SYSTEM 'a>b'><?style x?>{ROOT}<!-- </ValCurs> -->": "good",
+        GOOD.replace(" Date=", """ date="x" note=' Date="y"' Date = """): "good",
+        f"<?xml nonsense?>{ROOT}": "malformed",
+        f"<!-- a -- b -->{ROOT}": "malformed",
+        f"<!DOCTYPE>{ROOT}": "malformed",
+        f"{ROOT}<?XML x?>": "malformed",
+        GOOD.replace(" Date=", " date="): "bad_date",
+        ROOT.replace(' Date="01.03.2024" name="Test">', "><_Date>01.03.2024</_Date>"): "bad_date",
         "": "no_response",
         " " + GOOD: "malformed",
         GOOD + "trailing": "malformed",
