@@ -13,15 +13,15 @@ from datetime import datetime, timedelta
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import days_between, moment
 from pricetrail.functions.names import name_key
 from pricetrail.models.valuation import PriceModel
 from pricetrail.operators.aggregates import last_per_key
+from pricetrail.operators.joins import measured_lookup
 from pricetrail.operators.scd2 import in_force
-from pricetrail.operators.sizing import broadcast_if_small
 from pricetrail.plans.dynamics import with_car
 from pricetrail.plans.history import VERSION_ORDER
 from pricetrail.plans.listings import first_offers
@@ -32,7 +32,6 @@ from pricetrail.sources.store import Store
 HORIZON = timedelta(days=30)
 
 _FEATURES = ("overpricing", "log_days_listed", "make_excess")
-_PAST_PERIODS = 12
 _MAKE_PRIOR_CARS = 30
 
 
@@ -46,13 +45,12 @@ class RiskModel:
 
     @classmethod
     def learn(cls, history: DataFrame, dimension: DataFrame, at: datetime) -> RiskModel:
-        """Fit on the stock at thirty-day steps before ``at``. Nothing later is looked at."""
+        """Fit on the stock at every thirty-day step before ``at``. Nothing later is looked at."""
         known = history.where(F.col("effective_from") <= moment(at))
         prices = PriceModel.learn(first_offers(known, dimension))
-        instants = [at - HORIZON * steps for steps in range(_PAST_PERIODS + 1)]
         next_seen = F.lead("seen_at").over(Window.partitionBy("car_sk").orderBy("seen_at"))
         examples = pin(
-            _described_stock(known, dimension, prices, instants)
+            _described_stock(known, dimension, prices, _steps_back_from(moment(at)))
             .withColumn("label", (~next_seen.eqNullSafe(F.col("seen_at") + HORIZON)).cast("int"))
             .where(F.col("seen_at") < moment(at))
         )
@@ -79,19 +77,27 @@ class RiskModel:
 
     def score(self, history: DataFrame, dimension: DataFrame, at: datetime) -> DataFrame:
         """The ``risk`` of each car on sale at ``at``."""
-        stock = _described_stock(history, dimension, self.prices, [at])
+        stock = _described_stock(history, dimension, self.prices, F.array(moment(at)))
         log_odds = self.weights["intercept"] + sum(F.col(x) * self.weights[x] for x in _FEATURES)
         risk = (1 / (1 + F.exp(-log_odds))).alias("risk")
         return _with_make_excess(stock, self.make_excess).select("car_sk", risk)
 
 
+def _steps_back_from(at: Column) -> Column:
+    """The instants, whole horizons before ``at``, that lie in or next to a version's interval."""
+
+    def steps_to(time: Column) -> Column:
+        return F.floor(days_between(time, at) / HORIZON.days)
+
+    steps = F.sequence(steps_to(F.least("effective_to", at)), steps_to(F.col("effective_from")))
+    return F.transform(steps, lambda step: at - step * F.lit(HORIZON))
+
+
 def _described_stock(
-    history: DataFrame, dimension: DataFrame, prices: PriceModel, instants: list[datetime]
+    history: DataFrame, dimension: DataFrame, prices: PriceModel, instants: Column
 ) -> DataFrame:
     """One row per car and instant at which it was on sale, with what was known of it then."""
-    sightings = history.withColumn(
-        "seen_at", F.explode(F.filter(F.array(*map(moment, instants)), in_force))
-    )
+    sightings = history.withColumn("seen_at", F.explode(F.filter(instants, in_force)))
     stock = last_per_key(sightings, ["car_sk", "seen_at"], VERSION_ORDER, ["price_rub"])
     debuts = history.groupBy("car_sk").agg(F.min("effective_from").alias("debut"))
     cars = stock.join(with_car(debuts, dimension, CAR_ATTRIBUTES), "car_sk")
@@ -107,8 +113,7 @@ def _described_stock(
 
 
 def _with_make_excess(stock: DataFrame, make_excess: DataFrame) -> DataFrame:
-    joined = stock.join(broadcast_if_small(make_excess), "mark_key", "left")
-    return joined.fillna({"make_excess": 0.0})
+    return measured_lookup(stock, make_excess, ["mark_key"], "left").fillna({"make_excess": 0.0})
 
 
 def _regress(examples: DataFrame) -> dict[str, float]:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import month_start
 from pricetrail.operators.aggregates import last_per_key
+from pricetrail.operators.joins import measured_lookup
 from pricetrail.operators.scd2 import in_force
-from pricetrail.operators.sizing import broadcast_if_small
 from pricetrail.plans.dynamics import horizon, time_weighted_prices, with_car
 from pricetrail.plans.history import ASKING_PRICE, VERSION_ORDER
 from pricetrail.plans.pricing import RateBook
@@ -26,7 +26,7 @@ from pricetrail.sources.literal import literal_rows
 from pricetrail.sources.scratch import pin
 
 _MODEL = ["mark", "model"]
-_REPLAYED_MONTHS = 12
+_CURRENCY = "currency_code_foreign"
 _QUOTES_PER_MONTH = 21
 
 # Cars that come and go move a level less the more cars there are. These counts begin a new class.
@@ -86,25 +86,27 @@ def _past_errors(replays: DataFrame, coverage: float) -> DataFrame:
 
 def _outlooks(history: DataFrame, dimension: DataFrame, rates: DataFrame, now: Column) -> DataFrame:
     """Per model and ``month``: its stock in the month before, as a log level, and its rate risk."""
-    origins = F.array(
-        *(now - F.make_ym_interval(months=F.lit(back)) for back in range(_REPLAYED_MONTHS + 1))
-    )
+
+    def months_back(time: Column | str) -> Column:
+        return F.months_between(F.trunc(F.to_date(now), "month"), F.trunc(F.to_date(time), "month"))
+
+    ends = (F.least("effective_to", now), "effective_from")
+    backs = F.sequence(*(months_back(end).cast(INT) for end in ends))
+    origins = F.transform(backs, lambda back: now - F.make_ym_interval(months=back))
     sightings = history.withColumn("origin", F.explode(F.filter(origins, in_force)))
     stock = last_per_key(sightings, ["car_sk", "origin"], VERSION_ORDER, [*ASKING_PRICE, "ex_rate"])
 
-    book, currency = RateBook(rates), F.col("currency_code_foreign")
+    book, currency = RateBook(rates), F.col(_CURRENCY)
     risks = (
         monthly_volatility(book.rates)
-        .where(F.col("month") >= F.array_min(origins))
-        .groupBy(F.col("currency").alias("currency_code_foreign"))
+        .groupBy(F.col("currency").alias(_CURRENCY))
         .agg(F.sqrt(F.avg(F.pow("volatility", 2)) * _QUOTES_PER_MONTH).alias("rate_risk"))
     )
     value = (F.col("price_foreign") * F.coalesce("latest_rate", "ex_rate")).cast("double")
     next_month = F.add_months(F.trunc(F.to_date("origin"), "month"), 1).cast(TIME).alias("month")
+    rated = book.with_rate(stock, F.col("origin"), currency, "latest_rate").where(value > 0)
     return (
-        with_car(book.with_rate(stock, F.col("origin"), currency, "latest_rate"), dimension, _MODEL)
-        .where(value > 0)
-        .join(broadcast_if_small(pin(risks)), "currency_code_foreign", "left")
+        measured_lookup(with_car(rated, dimension, _MODEL), pin(risks), [_CURRENCY], "left")
         .groupBy(*_MODEL, next_month)
         .agg(
             F.count("*").alias("n_cars"),

@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from pricetrail.operators.joins import measured_lookup
 from pricetrail.operators.sampling import lot
-from pricetrail.operators.sizing import broadcast_if, is_small
 from pricetrail.plans.naming import NAME, with_name_keys
 from pricetrail.schemas import DOUBLE, INT, columns
 from pricetrail.sources.literal import literal_rows
@@ -90,7 +90,7 @@ class PriceModel:
         )
         makes = pin(makes.drop("overall"))
         own_level = level(F.col("rest"), F.col("n"), "make_level", _MODEL_PRIOR_CARS)
-        models = unexplained.join(makes, ["fit", "mark_key"])
+        models = measured_lookup(unexplained, makes, ["fit", "mark_key"])
         return cls(slopes, makes, pin(models.select("fit", *NAME, own_level.alias("model_level"))))
 
     @classmethod
@@ -112,17 +112,12 @@ class PriceModel:
         return self._priced(cars, at, _fold())
 
     def _priced(self, cars: DataFrame, at: Column, fit: Column) -> DataFrame:
-        small = is_small(self.model_levels)
         log_price = F.coalesce("model_level", "make_level", "overall") + _explained()
         finite = F.least(F.greatest(log_price, F.lit(-100.0)), F.lit(100.0))
-        return (
-            _features(cars, at)
-            .withColumn("fit", fit)
-            .join(F.broadcast(self.slopes), "fit")
-            .join(broadcast_if(small, self.make_levels), ["fit", "mark_key"], "left")
-            .join(broadcast_if(small, self.model_levels), ["fit", *NAME], "left")
-            .select(*cars.columns, F.exp(finite).alias("fair_price"))
-        )
+        rows = _features(cars, at).withColumn("fit", fit).join(F.broadcast(self.slopes), "fit")
+        rows = measured_lookup(rows, self.make_levels, ["fit", "mark_key"], "left")
+        rows = measured_lookup(rows, self.model_levels, ["fit", *NAME], "left")
+        return rows.select(*cars.columns, F.exp(finite).alias("fair_price"))
 
 
 def _sums_per_model(offers: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.sizing import broadcast_if_small, find_hot_keys
+from pricetrail.operators.sizing import broadcast_if_small, find_hot_keys, is_small
 from pricetrail.sources.scratch import pin
 
 
@@ -35,6 +35,13 @@ def lookup(
     return ordinary.unionByName(rows.where(hot.holds).join(partners, keys, how))
 
 
+def measured_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`lookup` in a stored or pinned ``table``, which is broadcast if it measures small."""
+    return lookup(rows, table, keys, how, is_small(table))
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Give each row the aggregates of its non-null key: a window for groups of any size."""
     rows = pin(rows)

@@ -16,7 +16,6 @@ _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _LEAST_HOT_KEY_ROWS = 50_000
 _BYTES_PER_FIELD = 16
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_MOST_HOT_KEYS = 10_000
 
 
 def fits_broadcast(spark: SparkSession, fields: int, text_bytes: int = 0) -> bool:
@@ -66,24 +65,25 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
     Unless a limit is set, a key is hot if it has more rows than the average shuffle partition and
     enough to be worth splitting. The answer only routes rows between two exact plans, so an error
-    costs time and never rows. Keys beyond the heaviest ten thousand take the ordinary plan.
+    costs time and never rows. Every hot key is found; there are fewer of them than partitions,
+    since only so many keys can each have more than a partition's share.
     """
     fixed_limit = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None)
     limit = int(fixed_limit or _LEAST_HOT_KEY_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
-    sizes = dict(
+    large = (
         rows.select(fingerprint.alias("fingerprint"))
         .sample(fraction, seed=0)
         .rollup("fingerprint")
         .agg((F.count("*") / fraction).alias("size"))
         .where(F.col("size") > limit)
-        .orderBy(F.desc("size"))
-        .take(_MOST_HOT_KEYS + 1)
     )
+    partitions = shuffle_partitions(rows.sparkSession)
+    sizes = dict(large.collect() if fixed_limit else large.orderBy(F.desc("size")).take(partitions))
     all_rows = sizes.pop(None, 0)
     if not fixed_limit:
-        limit = max(limit, all_rows / shuffle_partitions(rows.sparkSession))
+        limit = max(limit, all_rows / partitions)
     hot = {key: size for key, size in sizes.items() if size > limit}
     return HotKeys(fingerprint.isin(*hot), len(hot), sum(hot.values()) / limit) if hot else None
 

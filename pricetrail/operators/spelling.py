@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetrail.operators.joins import lookup
 from pricetrail.operators.sizing import spread
-
-_BYTES_PER_CODE_POINT = 4
+from pricetrail.sources.scratch import pin
 
 
 def one_edit_links(names: DataFrame, key: str, text: str, scope: Sequence[str]) -> DataFrame:
@@ -19,23 +19,45 @@ def one_edit_links(names: DataFrame, key: str, text: str, scope: Sequence[str])
     read "head, at most one code point, tail" for the same head and tail. Every text is filed under
     each such head and tail and linked to the least key filed there, so the links grow with the
     total length of the texts. No more texts can share a filing than there are code points.
+
+    Texts are first blocked on all that lies around a window of them, and filed only within windows
+    whose surroundings another text shares. So the work is nearly linear even in very long texts.
     """
-    size = _BYTES_PER_CODE_POINT
-    encoded, cut = F.col("encoded"), F.col("cut")
-    head_length, skipped = F.shiftright(cut, 1), cut.bitwiseAND(1)
-    head = F.substring(encoded, F.lit(1), head_length * size)
-    tail = F.substr(encoded, (head_length + skipped) * size + 1)
+    windows = pin(_windows(spread(names, key), key, text, scope))
+    around = ["before", "after"]
+    shared = windows.groupBy(*around).count().where(F.col("count") > 1)
+    cut, window = F.col("cut"), F.col("window")
     filed = (
-        spread(names, key)
+        lookup(windows, shared, around, "left_semi")
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(window) - F.col("skipped"))))
         .select(
             key,
-            F.xxhash64(*scope).alias("scope"),
-            F.encode(text, "UTF-32").alias("encoded"),
-            F.length(text).alias("length"),
+            F.xxhash64("before", F.left(window, cut)).alias("head"),
+            F.xxhash64("after", F.substr(window, cut + F.col("skipped") + 1)).alias("tail"),
         )
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * F.col("length"))))
+    )
+    return filed.select(key, F.min(key).over(Window.partitionBy("head", "tail")).alias("partner"))
+
+
+def _windows(names: DataFrame, key: str, text: str, scope: Sequence[str]) -> DataFrame:
+    """Each text cut into windows, once as it is and once with a code point to be ``skipped``."""
+    skipped, length, block = F.col("skipped"), F.col("length"), F.col("block")
+    blocks = F.floor(F.cbrt(2 * length)) + 1
+
+    def edge(number: Column) -> Column:
+        return F.floor(length * number / blocks).cast("int")
+
+    start, stop = edge(block), edge(block + 1) + skipped
+    return (
+        names.withColumn("skipped", F.explode(F.lit([0, 1])))
+        .withColumn("length", F.length(text) - skipped)
+        .where(length >= 0)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
-            key, F.xxhash64("scope", head).alias("head"), F.xxhash64("scope", tail).alias("tail")
+            key,
+            skipped,
+            F.xxhash64(*scope, length, F.left(text, start)).alias("before"),
+            F.substring(text, start + 1, stop - start).alias("window"),
+            F.xxhash64(*scope, length, F.substr(text, stop + 1)).alias("after"),
         )
     )
-    return filed.select(key, F.min(key).over(Window.partitionBy("head", "tail")).alias("partner"))

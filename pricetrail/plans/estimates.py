@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import month_start
 from pricetrail.functions.nulls import not_null
+from pricetrail.operators.joins import measured_lookup
 from pricetrail.operators.keys import numbered
 from pricetrail.operators.sizing import broadcast_if_small, spread
 from pricetrail.plans.dynamics import with_car_of_each
-from pricetrail.sources.scratch import pin
+from pricetrail.sources.scratch import pin, pin_as_table
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 _RANKS_PER_ERROR = 1000  # a quantile's rank is off by at most 0.1% of its group
@@ -27,9 +28,9 @@ def price_quantiles(history: DataFrame, dimension: DataFrame) -> DataFrame:
     so a second pass looks up the real price behind each estimate.
     """
     group, price = ["mark", "month"], F.col("price_rub")
-    prices = with_car_of_each(history, dimension, ["mark"]).withColumns(
-        {"month": month_start("effective_from"), "near": price.cast("double")}
-    )
+    month = month_start("effective_from").alias("month")
+    prices = with_car_of_each(history, dimension, ["mark"]).select("mark", month, price)
+    prices = pin_as_table(prices).withColumn("near", price.cast("double"))
     estimates = prices.groupBy(*group).agg(
         F.percentile_approx("near", list(_QUANTILES.values()), _RANKS_PER_ERROR).alias("at")
     )
@@ -41,7 +42,7 @@ def price_quantiles(history: DataFrame, dimension: DataFrame) -> DataFrame:
         return F.min(F.when(F.col("near") == F.col(name), price)).alias(name)
 
     return (
-        prices.join(broadcast_if_small(pin(wanted)), group)
+        measured_lookup(prices, pin(wanted), group)
         .groupBy(*group)
         .agg(F.count("*").alias("n_versions"), *map(real_price, _QUANTILES))
     )

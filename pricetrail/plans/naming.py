@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pricetrail.functions.names import name_key
 from pricetrail.functions.nulls import not_null
 from pricetrail.operators.components import with_component
-from pricetrail.operators.joins import with_group_totals
-from pricetrail.operators.sizing import broadcast_if, is_small
+from pricetrail.operators.joins import lookup, with_group_totals
+from pricetrail.operators.sizing import is_small
 from pricetrail.operators.spelling import one_edit_links
 from pricetrail.sources.scratch import pin
 
@@ -30,23 +30,13 @@ def match_catalog(cars: DataFrame, catalog: DataFrame) -> DataFrame:
     entries = with_name_keys(catalog.where(not_null("id")))
     variants = pin(entries.groupBy(*variant).agg(F.min("id").alias("catalog_id")))
     small = is_small(variants)
-
-    def known(keys: list[str], level: str) -> DataFrame:
-        return broadcast_if(small, variants.select(*keys, F.lit(level).alias(level)).distinct())
-
+    matched = lookup(with_name_keys(cars).select("id", *variant), variants, variant, "left", small)
+    for level, keys in {"model": NAME, "mark": ["mark_key"]}.items():
+        known = variants.select(*keys, F.lit(level).alias(level)).distinct()
+        matched = lookup(matched, known, keys, "left", small)
     as_variant = F.when(F.col("catalog_id").isNotNull(), "variant")
-    return (
-        with_name_keys(cars)
-        .select("id", *variant)
-        .join(broadcast_if(small, variants), variant, "left")
-        .join(known(list(NAME), "model"), list(NAME), "left")
-        .join(known(["mark_key"], "mark"), "mark_key", "left")
-        .select(
-            "id",
-            F.coalesce(as_variant, "model", "mark", F.lit("none")).alias("match_level"),
-            "catalog_id",
-        )
-    )
+    best = F.coalesce(as_variant, "model", "mark", F.lit("none"))
+    return matched.select("id", best.alias("match_level"), "catalog_id")
 
 
 def model_name_clusters(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pricetrail.functions.dates import business_date
 from pricetrail.functions.money import ratio, to_roubles, total_to_roubles
 from pricetrail.functions.nulls import not_null
-from pricetrail.operators.sizing import broadcast_if, fits_broadcast
+from pricetrail.operators.joins import lookup
+from pricetrail.operators.sizing import fits_broadcast
 from pricetrail.schemas import DATE, PRICE_TOTAL, columns
 from pricetrail.sources.literal import literal_rows
 from pricetrail.sources.scratch import pin
@@ -36,6 +37,10 @@ class RateBook:
         days = (max(dates) - min(dates)).days + 1 if dates else 0
         self._small = fits_broadcast(rates.sparkSession, 3 * count + 2 * days, text_bytes or 0)
 
+    def date_in_force(self, day: date) -> date | None:
+        """The date of the latest set on or before ``day``."""
+        return max((own for own in self._dates if own <= day), default=None)
+
     def calendar(self) -> DataFrame:
         """Every ``day`` from the first set to the last, with the ``rate_date`` in force."""
         ends = [later - timedelta(days=1) for later in self._dates[1:]] + self._dates[-1:]
@@ -47,20 +52,15 @@ class RateBook:
         """Add the ``rate_date`` in force on the business date of ``at``; null if there is none."""
         last = F.lit(max(self._dates, default=None)).cast(DATE)
         calendar = self.calendar().withColumnRenamed("day", "_day")
-        return (
-            rows.withColumn("_day", F.when(at.isNotNull(), F.least(business_date(at), last)))
-            .join(broadcast_if(self._small, calendar), "_day", "left")
-            .drop("_day")
-        )
+        dated = rows.withColumn("_day", F.when(at.isNotNull(), F.least(business_date(at), last)))
+        return lookup(dated, calendar, ["_day"], "left", self._small).drop("_day")
 
     def with_rate(self, rows: DataFrame, at: Column, currency: Column, name: str) -> DataFrame:
         """Add ``rate_date`` and, as ``name``, the rate of ``currency`` in that set."""
         rates = self.rates.toDF("rate_date", "_currency", name)
-        return (
-            self.with_rate_date(rows.withColumn("_currency", currency), at)
-            .join(broadcast_if(self._small, rates), ["rate_date", "_currency"], "left")
-            .select(*rows.columns, "rate_date", name)
-        )
+        dated = self.with_rate_date(rows.withColumn("_currency", currency), at)
+        rated = lookup(dated, rates, ["rate_date", "_currency"], "left", self._small)
+        return rated.select(*rows.columns, "rate_date", name)
 
     def price(self, rows: DataFrame, on: date | None = None) -> DataFrame:
         """Add ``rate_date``, ``ex_rate`` and the rouble price ``rub`` to snapshot rows.

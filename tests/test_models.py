@@ -13,7 +13,7 @@ from pricetrail.models.segments import Segmentation, last_offers
 from pricetrail.models.valuation import PriceModel
 from pricetrail.plans.dynamics import time_weighted_prices
 from pricetrail.plans.listings import first_offers
-from pricetrail.schemas import DIMENSION, HISTORY
+from pricetrail.schemas import DIMENSION, HISTORY, RATE_ARCHIVE
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import read_tables, table_path
 from tests.support import assert_same_rows, at, dimension_row, frame, rows_of, run_sql, version
@@ -169,3 +169,19 @@ def test_planted_oddities_lead_the_ranking(spark):
     reasons = {row.car_sk: row.reason for row in ranked[:3]}
     assert reasons == {901: "see_saw", 902: "currency_hopping", 903: "price_jump"}
     assert {row.reason for row in ranked[3:]} == {"ordinary"}
+
+
+def test_the_oldest_months_of_a_long_history_count_in_both_models(spark):
+    start = at("2021-01-10")
+    stays = [version(1, 1, 100, start), version(2, 2, 100, start + timedelta(days=915))]
+    early_exits = [version(n, n, 900, start, start + timedelta(days=20)) for n in range(3, 33)]
+    cars = frame(spark, DIMENSION, (dimension_row(n, model=f"A{n // 4}") for n in range(1, 33)))
+
+    def results(versions):
+        history, now = frame(spark, HISTORY, versions), start + timedelta(days=915)
+        risk = RiskModel.learn(history, cars, now).score(history, cars, now).agg(F.max("risk"))
+        ahead = forecast.forecast_model_prices(history, cars, frame(spark, RATE_ARCHIVE, []), 0.99)
+        return risk.first()[0], ahead.first().low_price
+
+    (calm_risk, calm_low), (risk, low) = results(stays), results(stays + early_exits)
+    assert calm_risk < 0.1 < risk and low < 90 < calm_low
