@@ -30,6 +30,7 @@ from pricetrail.models import training
 from pricetrail.named_queries import named_queries
 from pricetrail.plans.dynamics import register_view
 from pricetrail.session import build_session
+from pricetrail.sources.bucket import Bucket
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.streaming import feeds, figures
 
@@ -44,6 +45,11 @@ def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def scan_bucket(spark: SparkSession, snapshots: str) -> DataFrame:
+    """Read every record of every object in a bucket, and mark the objects that have none."""
+    return Bucket(spark, snapshots).read_all()
+
+
 COMMANDS = (
     car_table.fill_cars,
     car_table.apply_changes,
@@ -54,6 +60,7 @@ COMMANDS = (
     maintenance.create_warehouse,
     loading.export_snapshot,
     loading.load_snapshot,
+    loading.load_with_fallback,
     loading.run_night,
     loading.backfill,
     catch_up.catch_up,
@@ -66,6 +73,7 @@ COMMANDS = (
     maintenance.write_compact_history,
     database.import_from_database,
     database.publish_to_database,
+    database.load_into_database,
     report.build_report,
     report.refresh_report,
     feeds.watch_snapshots,
@@ -78,6 +86,7 @@ COMMANDS = (
     training.learn_fair_prices,
     training.learn_delisting_risk,
     training.learn_segments,
+    scan_bucket,
     sql,
 )
 

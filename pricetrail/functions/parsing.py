@@ -18,7 +18,7 @@ _TIMESTAMP = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _DOTTED_DATE = r"(\d\d)\.(\d\d)\.((?!0000)\d{4})"
 
 # Possessive, so that a long field neither backtracks nor deepens the stack.
-_QUOTED_FIELD = r'(?:"[^"]*+")++'
+QUOTED_FIELD = r'(?:"[^"]*+")++'
 
 
 def _spelt_like(text: Column, pattern: str) -> Column:
@@ -64,14 +64,15 @@ def split_fields(line: Column, separator: str) -> Column:
     ``from_csv`` repairs stray quotes silently, which would hide a broken line.
     """
     mark = re.escape(separator)
-    field = f'{_QUOTED_FIELD}|[^"{mark}]*+'
+    field = f'{QUOTED_FIELD}|[^"{mark}]*+'
     terminated = F.concat(line, F.lit(separator))
     fields = F.regexp_extract_all(terminated, F.lit(f"({field}){mark}"), 1)
     return F.when(~line.contains('"'), F.split(line, mark)).when(
-        terminated.rlike(rf"\A(?:(?:{field}){mark})++\z"), F.transform(fields, _unquote)
+        terminated.rlike(rf"\A(?:(?:{field}){mark})++\z"), F.transform(fields, unquote)
     )
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The text of a field that is either wholly quoted or does not start with a quote."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

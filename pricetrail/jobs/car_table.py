@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.nulls import any_null, not_null
 from pricetrail.jobs.outcome import Outcome
-from pricetrail.operators.edits import delete_by_key, update_by_key
 from pricetrail.operators.joins import lookup
 from pricetrail.operators.keys import bounds_of, with_new_keys
 from pricetrail.schemas import CARS, KEY, TEXT, TIME, columns
+from pricetrail.sources.cars import CAR_TABLE, PENDING_EDITS, id_part, read_cars
 from pricetrail.sources.scratch import pin
 from pricetrail.sources.store import Store, parts_of
 from pricetrail.sources.tables import open_table
 
-CAR_TABLE, CHANGE_LOG = "cars", "change_log"
+CHANGE_LOG = "change_log"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 FILLED = "cars"
 
@@ -25,13 +25,6 @@ _STORED_CARS = columns(CARS, origin=TEXT, origin_id=KEY, edit=_EDIT)
 _LOGGED_CHANGES = columns(change_id=KEY, change_kind=TEXT, car_id=KEY, refusal=TEXT)
 _CAR_VALUES = CARS.names[1:]
 
-_ID_BITS_PER_BLOCK = 16
-_MOST_PARTS = 4096
-
-
-def _part(car_id: str) -> Column:
-    return F.pmod(F.shiftright(car_id, _ID_BITS_PER_BLOCK), _MOST_PARTS)
-
 
 def _with_origin(cars: DataFrame, origin: str, origin_id: str) -> DataFrame:
     return cars.withColumns(
@@ -64,8 +57,8 @@ class CarTable:
     """The car table in ``store``, created if absent. Callers publish the store.
 
     ``origin`` and ``origin_id`` say where a car came from: the filling and its id there, or an
-    insert and its ``change_id``. The table is divided by blocks of ids, and an edit rewrites only
-    the part that holds its car.
+    insert and its ``change_id``. Deletes and updates are appended beside the cars and applied on
+    reading. Folding them in rewrites only the blocks of ids that hold their cars.
     """
 
     def __init__(self, store: Store) -> None:
@@ -75,7 +68,7 @@ class CarTable:
 
     def cars(self) -> DataFrame:
         """The cars with their origin."""
-        return self.store.read(CAR_TABLE).drop("edit")
+        return read_cars(self.store).drop("edit")
 
     def refused_changes(self) -> DataFrame:
         """The edits that had no effect: ``unknown_kind``, ``missing_value`` or ``unknown_car``."""
@@ -83,14 +76,15 @@ class CarTable:
 
     def fill(self, cars: DataFrame) -> None:
         """Make ``cars`` the whole table."""
-        self.store.replace(CAR_TABLE, _with_origin(cars, FILLED, "id"), _part("id"))
+        self.store.clear(PENDING_EDITS)
+        self.store.replace(CAR_TABLE, _with_origin(cars, FILLED, "id"), id_part())
         self.store.notes["last_id"] = max(bounds_of(cars, "id")[1], self._last_id)
 
-    def insert(self, inserts: DataFrame, change_ids: tuple[int, int]) -> None:
+    def insert(self, inserts: DataFrame) -> None:
         """Append one car per insert, with new ids in the order of their ``change_id``."""
         cars = _with_origin(inserts, INSERT, "change_id").withColumn("id", F.lit(None).cast(KEY))
-        keyed, last_id = with_new_keys(cars, "id", self._last_id, {"change_id": change_ids})
-        self.store.append(CAR_TABLE, keyed, _part("id"))
+        keyed, last_id = with_new_keys(cars, "id", self._last_id, ["change_id"])
+        self.store.append(CAR_TABLE, keyed, id_part())
         self.store.notes["last_id"] = last_id
 
     def apply(self, changes: DataFrame, editable: Column | None = None) -> None:
@@ -100,8 +94,8 @@ class CarTable:
         """
         change_ids = bounds_of(changes, "change_id")
         logged = self.store.read(CHANGE_LOG).where(F.col("change_id").between(*change_ids))
-        touched = parts_of(changes.where(not_null("car_id")), _part("car_id"))
-        cars = self.store.read(CAR_TABLE, touched)
+        touched = parts_of(changes.where(not_null("car_id")), id_part("car_id"))
+        cars = read_cars(self.store, touched)
         known = (cars if editable is None else cars.where(editable)).select(
             F.col("id").alias("car_id"), F.lit(True).alias("is_known")
         )
@@ -115,14 +109,28 @@ class CarTable:
         )
         valid = judged.where(F.col("refusal").isNull())
 
-        remaining = delete_by_key(cars, "id", of_kind(valid, DELETE))
-        self.store.clear(CAR_TABLE, touched)
-        self.store.append(
-            CAR_TABLE, update_by_key(remaining, "id", price_updates(valid), "edit"), _part("id")
+        kind, edit = F.col("change_kind"), F.struct(*_EDIT.names).alias("edit")
+        edits = valid.where(kind != INSERT).select(
+            F.col("car_id").alias("id"), (kind == DELETE).alias("is_delete"), "price", edit
         )
-        self.insert(of_kind(valid, INSERT), change_ids)
+        self.store.append(PENDING_EDITS, edits, f"batch-{self.pending_batches}")
+        self.insert(of_kind(valid, INSERT))
         self.store.append(CHANGE_LOG, judged)
 
+    def fold(self) -> None:
+        """Write the pending edits into the parts that they touch."""
+        if self.pending_batches:
+            touched = parts_of(self.store.read(PENDING_EDITS), id_part())
+            edited = read_cars(self.store, touched)
+            self.store.clear(CAR_TABLE, touched)
+            self.store.clear(PENDING_EDITS)
+            self.store.append(CAR_TABLE, edited, id_part())
+
+    @property
+    def pending_batches(self) -> int:
+        """How many batches of edits have been applied since the last :meth:`fold`."""
+        return len(self.store.parts(PENDING_EDITS))
+
     @property
     def _last_id(self) -> int:
         return self.store.notes.get("last_id", 0)
@@ -140,6 +148,7 @@ def apply_changes(spark: SparkSession, changes: str, table: str) -> Outcome:
     """Apply a batch of edits to the operational table; ``change_log`` says which were refused."""
     cars = CarTable(Store(spark, table))
     cars.apply(open_table(spark, changes, "car_changes"))
+    cars.fold()
     cars.store.publish()
     refusals = dict(cars.refused_changes().groupBy("refusal").count().collect())
     return Outcome(["car_changes"], figures=refusals).reported("edit")

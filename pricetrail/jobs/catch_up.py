@@ -34,7 +34,7 @@ def catch_up(
     bucket, target = Bucket(spark, snapshots), Warehouse(spark, warehouse)
     is_waiting = F.coalesce(F.col("file_name") > F.lit(target.last_file), F.lit(True))
     waiting = pin(bucket.files().where(is_waiting))
-    sound, faulty = screen_rows(pin(open_rate_book(spark, rates).price(bucket.read(waiting))))
+    sound, faulty = screen_rows(open_rate_book(spark, rates).price(bucket.read(waiting)))
 
     # The quarantine goes first and replaces by file: after a stop it is rewritten, never skipped.
     aside = Store(spark, quarantine)
@@ -42,7 +42,7 @@ def catch_up(
     aside.upsert(QUARANTINED, faulty, month, ["source_filename"])
     aside.publish()
 
-    per_file = sound.groupBy("source_filename").agg(F.max("collected_at"), F.min("id"), F.max("id"))
+    per_file = sound.groupBy("source_filename").agg(F.max("collected_at"))
     loads = sorted(Load(*file) for file in per_file.collect())
     held = faulty.select(*_CAR_IN_FILE).dropna().distinct()
     rows = sound.unionByName(held, allowMissingColumns=True)

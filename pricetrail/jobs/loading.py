@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.functions.dates import moment
+from pricetrail.functions.dates import business_date, moment
 from pricetrail.functions.names import snapshot_name
 from pricetrail.jobs.maintenance import create_warehouse
 from pricetrail.jobs.merging import Load, merge_snapshots
 from pricetrail.jobs.outcome import Outcome
-from pricetrail.jobs.rate_archive import open_rate_book
+from pricetrail.jobs.rate_archive import archive_documents, archive_rates, open_rate_book
 from pricetrail.jobs.report import refresh_report
+from pricetrail.plans.history import high_water_mark
 from pricetrail.plans.snapshots import ACCEPTED, admit_files, profile_files
+from pricetrail.schemas import DATE, KEY, columns
 from pricetrail.sources.bucket import Bucket, newest_file
+from pricetrail.sources.rate_documents import read_fetches
 from pricetrail.sources.scratch import pin
 from pricetrail.sources.tables import open_table
-from pricetrail.sources.warehouse import Warehouse
+from pricetrail.sources.warehouse import CURRENT, Warehouse
 
-_CURRENCIES_TO_NAME = 20
+UNPRICED, RATE_DATES = "unpriced_currencies", "rate_dates"
+
+_log = logging.getLogger("pricetrail")
 
 
 def stamp(cars: DataFrame, at: datetime) -> DataFrame:
@@ -49,29 +54,63 @@ def load_snapshot(
 
     An empty, stale or faulty file is refused and changes nothing; an older file is never taken in
     its place. Rows are priced on the day they were collected unless ``rate_date`` says otherwise.
+    If rates are missing, the warehouse's table ``unpriced_currencies`` lists all that are.
     """
-    bucket, target = Bucket(spark, snapshots), Warehouse(spark, warehouse)
+    bucket = Bucket(spark, snapshots)
     files = bucket.files()
     chosen = pin(newest_file(files) if name is None else files.where(F.col("file_name") == name))
     if chosen.isEmpty():
         return Outcome(refused={name or snapshots: "no_snapshot"}).reported("load")
-    priced = pin(open_rate_book(spark, rates).price(bucket.read(chosen), rate_date))
-    outcome = admit_and_merge(target, chosen, priced)
-    if outcome.taken:
-        target.publish()
-    elif "no_rate" in outcome.refused.values():
-        outcome = replace(outcome, figures=_unpriced_currencies(priced))
+    priced = open_rate_book(spark, rates).price(bucket.read(chosen), rate_date)
+    target = Warehouse(spark, warehouse)
+    outcome = _load_one(target, chosen, priced)
+    target.publish()
     return outcome.reported("load")
 
 
-def admit_and_merge(warehouse: Warehouse, files: DataFrame, priced: DataFrame) -> Outcome:
-    """Judge listed files in order of arrival and merge those accepted. The caller publishes.
+def load_with_fallback(
+    spark: SparkSession, snapshots: str, documents: str, archive: str, warehouse: str
+) -> Outcome:
+    """Archive the bank's answers for the newest snapshot's date, then load it from the archive.
 
-    ``priced`` must rest on a pin, so that the rows merged are the very rows that were judged.
+    Without a good answer, rows get the last archived rates, however old. Good rates are kept even
+    if the snapshot is refused. The warehouse's table ``rate_dates`` says which set of rates priced
+    each version opened this way. After a stop the night is simply run again.
     """
-    judged = admit_files(profile_files(files, priced), F.lit(warehouse.last_file))
-    verdicts = sorted(judged.collect(), key=lambda file: file.arrival_no)
-    return _merge_accepted(warehouse, priced, verdicts)
+    bucket, target = Bucket(spark, snapshots), Warehouse(spark, warehouse)
+    chosen = pin(newest_file(bucket.files()))
+    if chosen.isEmpty():
+        return Outcome(refused={snapshots: "no_snapshot"}).reported("load")
+    rows = bucket.read(chosen)
+    (tonight,) = rows.agg(business_date(F.max("collected_at"))).first()
+    answers = read_fetches(spark, documents).where(F.col("requested_date") == F.lit(tonight))
+    figures = archive_documents(answers, archive)
+
+    book = open_rate_book(spark, archive)
+    if tonight and (used := book.date_in_force(tonight)):
+        figures["age of the rates in days"] = (tonight - used).days
+        if used < tonight:
+            _log.warning("there are no rates for %s; falling back on those of %s", tonight, used)
+    priced, last_key = book.price(rows), target.last_key
+    outcome = _load_one(target, chosen, priced)
+    if target.last_key > last_key:
+        opened = target.tier(CURRENT).where(F.col("sk") > last_key)
+        dated = opened.join(priced, F.col("car_sk") == F.col("id")).select("sk", "rate_date")
+        target.store.append(RATE_DATES, dated)
+    target.publish()
+    return Outcome(outcome.taken, outcome.refused, figures | outcome.figures).reported("load")
+
+
+def with_rate_dates(warehouse: Warehouse) -> DataFrame:
+    """The named history with the ``rate_date`` that :func:`load_with_fallback` noted, or null."""
+    warehouse.store.create(RATE_DATES, columns(sk=KEY, rate_date=DATE))
+    return warehouse.named_history().join(warehouse.store.read(RATE_DATES), "sk", "left")
+
+
+def judge_files(files: DataFrame, priced: DataFrame, last_file: str | None) -> list[Row]:
+    """The verdict on each listed file, in order of arrival. Names below ``last_file`` are stale."""
+    judged = admit_files(profile_files(files, priced), F.lit(last_file))
+    return sorted(judged.collect(), key=lambda file: file.arrival_no)
 
 
 def backfill(spark: SparkSession, snapshots: str, rates: str, warehouse: str) -> Outcome:
@@ -80,12 +119,12 @@ def backfill(spark: SparkSession, snapshots: str, rates: str, warehouse: str) ->
     files = pin(bucket.files())
     if files.isEmpty():
         return Outcome(refused={snapshots: "no_snapshot"}).reported("backfill")
-    priced = open_rate_book(spark, rates).price(pin(bucket.read(files)))
+    priced = open_rate_book(spark, rates).price(bucket.read(files))
     verdict = F.coalesce("fault", F.lit(ACCEPTED))
     judged = profile_files(files, priced).withColumn("verdict", verdict)
     verdicts = sorted(judged.collect(), key=lambda f: (f.collected_at or datetime.min, f.file_name))
     target.start_over()
-    outcome = _merge_accepted(target, priced, verdicts)
+    outcome = merge_accepted(target, priced, verdicts)
     if outcome.taken:
         target.publish()
     return outcome.reported("backfill")
@@ -99,26 +138,40 @@ def run_night(
     warehouse: str,
     report: str,
     at: datetime,
+    archive: str | None = None,
 ) -> Outcome:
     """Export the car table, load that snapshot and bring the stored monthly report up to date.
 
+    The good documents among ``rates`` go to the ``archive``, by default one inside the warehouse,
+    and the load is priced from there. So a night without a good document uses the last good rates.
     Every stage may be repeated, so after a stop the whole night is simply run again.
     """
+    archive = archive or f"{warehouse}/rates"
     create_warehouse(spark, warehouse)
     (name,) = export_snapshot(spark, source, snapshots, at).taken
-    outcome = load_snapshot(spark, snapshots, rates, warehouse, name)
+    archive_rates(spark, rates, archive)
+    outcome = load_snapshot(spark, snapshots, archive, warehouse, name)
     refresh_report(spark, warehouse, report)
     return outcome
 
 
-def _unpriced_currencies(priced: DataFrame) -> dict[str, int]:
-    unpriced = priced.where(F.col("rub").isNull()).groupBy("currency").count()
-    commonest = unpriced.orderBy(F.desc("count"), "currency").take(_CURRENCIES_TO_NAME)
-    return {f"unpriced rows in {currency!r}": count for currency, count in commonest}
+def _load_one(warehouse: Warehouse, file: DataFrame, priced: DataFrame) -> Outcome:
+    # Only a file that opened a version makes older ones stale. The log of loads knows a name that
+    # is at least as great, which mostly saves a look at the history.
+    last_file = warehouse.last_file
+    if last_file and file.first().file_name < last_file:
+        (last_file,) = high_water_mark(warehouse.history()).first()
+    outcome = merge_accepted(warehouse, priced, judge_files(file, priced, last_file))
+    if "no_rate" in outcome.refused.values():
+        unpriced = priced.where(F.col("rub").isNull()).groupBy("source_filename", "currency")
+        warehouse.store.replace(UNPRICED, unpriced.agg(F.count("*").alias("n_rows")))
+        outcome.figures[UNPRICED] = warehouse.store.read(UNPRICED).count()
+    return outcome
 
 
-def _merge_accepted(warehouse: Warehouse, priced: DataFrame, verdicts: Sequence[Row]) -> Outcome:
-    loads = [Load.of(file) for file in verdicts if file.verdict == ACCEPTED]
+def merge_accepted(warehouse: Warehouse, priced: DataFrame, verdicts: Sequence[Row]) -> Outcome:
+    """Merge the accepted files in the order of their verdicts. The caller publishes."""
+    loads = [Load(file.file_name, file.collected_at) for file in verdicts if file.verdict == ACCEPTED]
     merge_snapshots(warehouse, priced, loads)
     return Outcome(
         taken=[load.file_name for load in loads],

@@ -6,19 +6,20 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import moment
 from pricetrail.functions.nulls import not_null
 from pricetrail.operators.aggregates import first_per_key
 from pricetrail.operators.edits import absent_from
+from pricetrail.operators.joins import lookup, measured_lookup
 from pricetrail.operators.keys import with_new_keys
 from pricetrail.operators.scd2 import Scd2
 from pricetrail.operators.sizing import broadcast_if, fits_broadcast
 from pricetrail.schemas import CAR_ATTRIBUTES, DIMENSION, INT, TEXT, TIME, columns
 from pricetrail.sources.literal import literal_rows
-from pricetrail.sources.scratch import pin
+from pricetrail.sources.scratch import pin_as_table
 from pricetrail.sources.warehouse import CURRENT, Warehouse
 
 # The rate is tracked too, so a move of the rate alone opens a version.
@@ -30,6 +31,7 @@ _WAREHOUSE_NAMES = {
     "currency": "currency_code_foreign",
     "rub": "price_rub",
 }
+_SIGHTING = (PRICES.key, *PRICES.tracked, "load_no")
 _NUMBERED_LOADS = columns(load_no=INT, source_filename=TEXT, loaded_at=TIME)
 
 
@@ -38,13 +40,6 @@ class Load(NamedTuple):
 
     file_name: str
     collected_at: datetime
-    least_id: int
-    greatest_id: int
-
-    @classmethod
-    def of(cls, profile: Row) -> Load:
-        """From a row of :func:`pricetrail.plans.snapshots.profile_files`."""
-        return cls(*(profile[name] for name in cls._fields))
 
 
 def in_warehouse_terms(rows: DataFrame) -> DataFrame:
@@ -82,13 +77,10 @@ def merge_snapshots(
     if not loads:
         return
     rows = in_warehouse_terms(priced)
-    ids = (min(load.least_id for load in loads), max(load.greatest_id for load in loads))
     if len(loads) == 1 and not hold_unpriced:
-        versions, cars = _merge_one(warehouse, rows, loads[0])
-        key_order = {"car_sk": ids}
+        (versions, cars), key_order = merge_one(warehouse.tier(CURRENT), rows, loads[0]), ["car_sk"]
     else:
-        versions, cars = _merge_many(warehouse, rows, loads)
-        key_order = {"from_load": (1, len(loads)), "car_sk": ids}
+        (versions, cars), key_order = _merge_many(warehouse, rows, loads), ["from_load", "car_sk"]
 
     keyed, warehouse.last_key = with_new_keys(versions, "sk", warehouse.last_key, key_order)
     add_unknown_cars(warehouse, cars)
@@ -96,9 +88,10 @@ def merge_snapshots(
     warehouse.loads = {load.file_name: load.collected_at for load in loads} | warehouse.loads
 
 
-def _merge_one(warehouse: Warehouse, rows: DataFrame, load: Load) -> tuple[DataFrame, DataFrame]:
+def merge_one(current: DataFrame, rows: DataFrame, load: Load) -> tuple[DataFrame, DataFrame]:
+    """What one load makes of the ``current`` versions, new ones unkeyed; and its cars."""
     snapshot, at = rows.where(F.col("source_filename") == load.file_name), moment(load.collected_at)
-    return PRICES.merge(warehouse.tier(CURRENT), snapshot, at), dimension_rows(snapshot, at)
+    return PRICES.merge(current, snapshot, at), dimension_rows(snapshot, at)
 
 
 def _merge_many(
@@ -106,20 +99,20 @@ def _merge_many(
 ) -> tuple[DataFrame, DataFrame]:
     spark = warehouse.spark
     numbers = [(no, load.file_name, load.collected_at) for no, load in enumerate(loads, start=1)]
-    numbered = broadcast_if(
-        fits_broadcast(spark, len(loads) * len(_NUMBERED_LOADS)),
-        literal_rows(spark, _NUMBERED_LOADS, numbers),
-    )
-    # File names and times are swapped for a number before the shuffle, and restored after it.
-    sightings = rows.join(numbered, "source_filename").select(
-        PRICES.key,
-        *PRICES.tracked,
-        "load_no",
-        F.struct(*CAR_ATTRIBUTES).alias("attributes"),
+    small = fits_broadcast(spark, len(loads) * len(_NUMBERED_LOADS))
+    numbered = literal_rows(spark, _NUMBERED_LOADS, numbers)
+    sightings = lookup(rows, numbered, ["source_filename"], small=small)
+    is_held = F.col("price_rub").isNull()
+
+    # Only keys, prices and load numbers go through the main shuffle.
+    runs = pin_as_table(PRICES.runs(sightings.select(*_SIGHTING), is_held))
+    debuts = runs.where("is_debut").select(PRICES.key, F.col("from_load").alias("load_no"))
+    # Every car of the first load makes its debut there. The later debuts are few.
+    later = pin_as_table(absent_from(warehouse.dimension(), PRICES.key, debuts.where("load_no > 1")))
+    cars = sightings.where((F.col("load_no") == 1) & ~is_held).unionByName(
+        measured_lookup(sightings, later, later.columns, "left_semi")
     )
-    runs = PRICES.runs(sightings, is_held=F.col("price_rub").isNull())
-    runs = pin(runs.withColumn("attributes", F.when(F.col("is_debut"), F.col("attributes"))))
-    runs = runs.join(numbered.withColumnRenamed("load_no", "from_load"), "from_load", "left")
-    debuts = runs.where(F.col("is_debut")).select(PRICES.key, "attributes.*", "loaded_at")
-    versions = PRICES.merge_runs(warehouse.tier(CURRENT), runs, numbered)
-    return versions, dimension_rows(debuts, F.col("loaded_at"))
+    starts = numbered.withColumnRenamed("load_no", "from_load")
+    named_runs = lookup(runs, starts, ["from_load"], "left", small)
+    versions = PRICES.merge_runs(warehouse.tier(CURRENT), named_runs, broadcast_if(small, numbered))
+    return versions, dimension_rows(cars, F.col("loaded_at"))

@@ -15,7 +15,6 @@ from pricetrail.jobs.car_table import CarTable
 from pricetrail.jobs.database import publish_to_database
 from pricetrail.jobs.dry_run import scratch_car_table, scratch_warehouse
 from pricetrail.jobs.snapshot_archive import SnapshotArchive
-from pricetrail.operators.keys import bounds_of
 from pricetrail.plans.pricing import RateBook
 from pricetrail.sources.bucket import Bucket
 from pricetrail.sources.jdbc import Database
@@ -90,7 +89,7 @@ def table_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the waiting inserts, and nothing else, to the operational table."""
     table = CarTable(Store(spark, scratch_car_table(spark, folder)))
     inserts = car_table.of_kind(read_table(spark, folder, "car_changes"), car_table.INSERT)
-    table.insert(inserts.distinct(), bounds_of(inserts, "change_id"))
+    table.insert(inserts.distinct())
     table.store.publish()
     return table.cars()
 

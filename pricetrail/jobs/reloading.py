@@ -57,7 +57,7 @@ def reload_price_list(
     return Outcome([price_list], figures=figures).reported("price list reload")
 
 
-def at_fixed_rate(price_list: DataFrame, rate: Decimal | None) -> DataFrame:
+def at_fixed_rate(price_list: DataFrame, rate: Decimal) -> DataFrame:
     """The parsed list with its dollar prices in roubles."""
     price = to_roubles(F.col("price_usd"), F.lit(rate).cast(QUOTE))
     return price_list.withColumn("price", price).select(*CONVERTED_LIST.names)

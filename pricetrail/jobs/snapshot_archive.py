@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.dates import moment
 from pricetrail.jobs.outcome import Outcome
 from pricetrail.operators.bitmaps import split_off_repeats
-from pricetrail.operators.sizing import broadcast_if_small
+from pricetrail.operators.joins import measured_lookup
 from pricetrail.plans.snapshots import file_totals
 from pricetrail.schemas import DATE, PRICE_TOTAL, SNAPSHOT_ROWS, columns
 from pricetrail.sources.bucket import Bucket
@@ -40,7 +40,7 @@ class SnapshotArchive:
         # Rows arrive file by file. Only possible copies are shuffled, and then gathered again.
         unique, suspects = split_off_repeats(rows, ["source_filename"], "id")
         distinct = unique.union(suspects.distinct().hint("rebalance", "source_filename"))
-        dated = distinct.join(broadcast_if_small(files), "source_filename")
+        dated = measured_lookup(distinct, files, ["source_filename"])
         self._store.append(_TABLE, dated, F.col("part_name"), gather=False)
         self._store.publish()
 
@@ -65,5 +65,5 @@ def archive_snapshots(
     """Copy the CSV snapshots, or those that arrived since a time in UTC, to the archive."""
     bucket, since = Bucket(spark, snapshots), moment(arrived_since or datetime.min)
     files = pin(bucket.files().where(F.col("last_modified") >= since))
-    SnapshotArchive(spark, archive).add(pin(bucket.read(files)))
+    SnapshotArchive(spark, archive).add(bucket.read(files))
     return Outcome(sorted(file.file_name for file in files.collect())).reported("snapshot archive")

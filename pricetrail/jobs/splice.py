@@ -14,17 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import endless_if_null, moment
-from pricetrail.jobs.merging import PRICES, first_seen, in_warehouse_terms
+from pricetrail.jobs.merging import PRICES, dimension_rows, in_warehouse_terms
 from pricetrail.jobs.outcome import Outcome
 from pricetrail.jobs.rate_archive import open_rate_book
-from pricetrail.operators.edits import absent_from
-from pricetrail.operators.keys import bounds_of, with_new_keys
+from pricetrail.operators.aggregates import first_per_key
+from pricetrail.operators.joins import lookup
+from pricetrail.operators.keys import with_new_keys
 from pricetrail.operators.scd2 import close_versions, is_empty_interval, open_versions
-from pricetrail.operators.sizing import broadcast_if, fits_broadcast
+from pricetrail.operators.sizing import fits_broadcast
 from pricetrail.operators.timeline import Timeline, earlier_sum, previous
 from pricetrail.plans.pricing import RateBook
 from pricetrail.plans.snapshots import is_stale, profile_files
-from pricetrail.schemas import HISTORY, INT, TEXT, TIME, columns
+from pricetrail.schemas import CAR_ATTRIBUTES, HISTORY, INT, TEXT, TIME, columns
 from pricetrail.sources.bucket import Bucket
 from pricetrail.sources.literal import literal_array, literal_rows
 from pricetrail.sources.scratch import pin
@@ -74,7 +75,7 @@ def splice(warehouse: Warehouse, files: DataFrame, rows: DataFrame, book: RateBo
         spliced = priced.where(F.col("source_filename").isin(taken))
         since = late[0].start
         history = _spliced_history(warehouse, warehouse.history(since), spliced, late, stored)
-        warehouse.replace_dimension(_backdated(warehouse.dimension(), first_seen(spliced)))
+        warehouse.replace_dimension(_backdated(warehouse, spliced, late))
         warehouse.replace_history(history, since)
         warehouse.loads |= {name: sound[name] for name in taken}
         warehouse.publish()
@@ -82,13 +83,35 @@ def splice(warehouse: Warehouse, files: DataFrame, rows: DataFrame, book: RateBo
     return Outcome(taken, refused).reported("splice")
 
 
-def _backdated(dimension: DataFrame, sighted: DataFrame) -> DataFrame:
-    """Add unknown cars, and date known ones back, so that a rollback orphans no spliced version."""
-    times = sighted.select(PRICES.key, F.col("last_modified").alias("sighted_at"))
-    known = dimension.join(times, PRICES.key, "left").withColumn(
-        "last_modified", F.least("last_modified", "sighted_at")
+def _backdated(warehouse: Warehouse, rows: DataFrame, late: Sequence[_Period]) -> DataFrame:
+    """The dimension in which each car's first sighting wins, late files included.
+
+    A car that an older file brought keeps its attributes. If that file was loaded after the late
+    one was collected, the car is still dated back, so that a rollback orphans no spliced version.
+    """
+    loads = warehouse.loads
+    until_newer = [own._replace(end=_first_newer_load(own.file_name, loads)) for own in late]
+    sightings = _with_period(rows, until_newer)
+    first = first_per_key(sightings, [PRICES.key], ["period_no"], ["start", "end", *CAR_ATTRIBUTES])
+    known = warehouse.dimension().select(PRICES.key, F.struct("*").alias("known"))
+    stays = (F.col("known.last_modified") < endless_if_null("end")).eqNullSafe(True)
+    cars = first.withColumn("engine_volume", F.col("engine_volume").cast(TEXT))
+    cars = cars.join(known, PRICES.key, "full").withColumns(
+        {name: F.when(stays, F.col("known")[name]).otherwise(F.col(name)) for name in CAR_ATTRIBUTES}
     )
-    return known.drop("sighted_at").unionByName(absent_from(dimension, PRICES.key, sighted))
+    return dimension_rows(cars, F.least("known.last_modified", "start"))
+
+
+def _first_newer_load(name: str, loaded: Mapping[str, datetime]) -> datetime:
+    return min((at for other, at in loaded.items() if other > name), default=datetime.min)
+
+
+def _with_period(rows: DataFrame, periods: Sequence[_Period]) -> DataFrame:
+    """Snapshot rows in warehouse terms, each with the period of its file."""
+    spark = rows.sparkSession
+    spans = literal_rows(spark, _PERIOD, periods).withColumnRenamed("file_name", "source_filename")
+    small = fits_broadcast(spark, len(periods) * len(_PERIOD))
+    return lookup(in_warehouse_terms(rows), spans, ["source_filename"], small=small)
 
 
 def _periods(
@@ -96,13 +119,14 @@ def _periods(
 ) -> tuple[list[_Period], list[_Period]]:
     """Divide all time into the periods of the late files and those that stay as stored.
 
-    A file that was collected after the last load has no period, since nothing would end it.
+    A late file holds until a file with a greater name takes effect, however late older ones were
+    loaded. One that was collected only after that has no period.
     """
-    last_load = max(loaded.values(), default=datetime.min)
-    in_time = {name: at for name, at in late.items() if at < last_load}
+    in_time = {name: at for name, at in late.items() if at < _first_newer_load(name, loaded)}
     periods = [_Period(0, None, None, None)]
     for at, name in sorted((at, name) for name, at in {**in_time, **loaded}.items()):
-        if name in late or periods[-1].file_name in late:
+        holding = periods[-1].file_name
+        if name > holding if holding in late else name in late:
             periods[-1] = periods[-1]._replace(end=at)
             periods.append(_Period(len(periods), name, at, None))
     lasting = [period for period in periods if period.start is None or period.start != period.end]
@@ -127,10 +151,8 @@ def _spliced_history(
     kept_pieces = _stored_pieces(history.where(is_affected), stored)
     pieces = pin(kept_pieces.unionByName(_late_pieces(priced, late)))
 
-    versions = pin(_fuse(pieces))
-    unkeyed = versions.where(F.col("sk").isNull())
-    order = {"period_no": (0, stored[-1].period_no), "origin": bounds_of(unkeyed, "origin")}
-    keyed, warehouse.last_key = with_new_keys(versions, "sk", warehouse.last_key, order)
+    order = ["period_no", "origin"]
+    keyed, warehouse.last_key = with_new_keys(_fuse(pieces), "sk", warehouse.last_key, order)
     return history.where(~is_affected).unionByName(keyed.select(*HISTORY.names))
 
 
@@ -167,10 +189,7 @@ def _stored_pieces(versions: DataFrame, periods: Sequence[_Period]) -> DataFrame
 
 def _late_pieces(priced: DataFrame, periods: Sequence[_Period]) -> DataFrame:
     """Each late row as a version that spans its file's period."""
-    spark = priced.sparkSession
-    spans = literal_rows(spark, _PERIOD, periods).withColumnRenamed("file_name", "source_filename")
-    small = fits_broadcast(spark, len(periods) * len(_PERIOD))
-    rows = in_warehouse_terms(priced).join(broadcast_if(small, spans), "source_filename")
+    rows = _with_period(priced, periods)
     versions = close_versions(open_versions(rows, F.col("start")), F.col("end"))
     return versions.withColumn("sk", F.lit(None)).select(
         *HISTORY.names, "period_no", F.col(PRICES.key).alias("origin")

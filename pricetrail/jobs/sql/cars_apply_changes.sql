@@ -1,7 +1,5 @@
--- The new keys are those given while ids are not scattered over more than some 10^12 values.
 SELECT *, 'cars' AS origin, id AS origin_id
 FROM {{jobs/update_by_key}} SEMI JOIN {{jobs/delete_by_key}} USING (id)
 UNION ALL
-SELECT (SELECT greatest(max(id), 0) FROM cars) + 1 + origin_id
-           - (SELECT min(change_id) FROM car_changes), *
+SELECT (SELECT greatest(max(id), 0) FROM cars) + row_number() OVER (ORDER BY origin_id), *
 FROM {{jobs/valid_inserts}}

@@ -1,3 +1,2 @@
--- The new keys are those given while ids are not scattered over more than some 10^12 values.
-SELECT (SELECT coalesce(max(sk), 0) FROM fact_cars) + 1 + car_sk - (SELECT min(id) FROM cars) AS sk, *
+SELECT (SELECT coalesce(max(sk), 0) FROM fact_cars) + row_number() OVER (ORDER BY car_sk) AS sk, *
 FROM {{jobs/scd2_open_versions}}

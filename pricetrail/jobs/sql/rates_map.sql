@@ -1,6 +1,5 @@
-WITH rates AS MATERIALIZED {{sources/xml_rates_scan}},
-wanted AS (
-    SELECT rate_date, unnest((SELECT list(DISTINCT currency) FROM cars)) AS currency
-    FROM (SELECT DISTINCT rate_date FROM rates)
-)
-SELECT rate_date, currency, unit_rate FROM wanted LEFT JOIN rates USING (rate_date, currency)
+SELECT rate_date, currency, count(*) AS n_rows, unit_rate
+FROM (SELECT business_date AS rate_date, currency FROM {{plans/priced_rows}}
+      WHERE collected_at IS NOT NULL AND currency IS NOT NULL)
+LEFT JOIN {{sources/xml_rates_scan}} USING (rate_date, currency)
+GROUP BY ALL

@@ -17,6 +17,7 @@ from pricetrail.jobs.loading import stamp
 from pricetrail.jobs.merging import PRICES, in_warehouse_terms
 from pricetrail.jobs.queries import EXPORT_TIME, PRICE_LIST_DATE
 from pricetrail.operators import edits, scd2
+from pricetrail.operators.joins import measured_lookup
 from pricetrail.operators.keys import bounds_of, numbered, with_new_keys
 from pricetrail.plans import dynamics, history, pricing, rates, snapshots
 from pricetrail.plans.pricing import RateBook
@@ -34,9 +35,8 @@ def _incoming(spark: SparkSession, folder: str, at: datetime) -> DataFrame:
 
 
 def _with_keys(spark: SparkSession, folder: str, unkeyed: DataFrame) -> DataFrame:
-    cars, versions = read_tables(spark, folder, "cars", "fact_cars")
-    _, last_key = bounds_of(versions, "sk")
-    keyed, _ = with_new_keys(unkeyed, "sk", last_key, {PRICES.key: bounds_of(cars, "id")})
+    _, last_key = bounds_of(read_table(spark, folder, "fact_cars"), "sk")
+    keyed, _ = with_new_keys(unkeyed, "sk", last_key, [PRICES.key])
     return keyed
 
 
@@ -101,27 +101,33 @@ def format_rate_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rates_map(spark: SparkSession, folder: str) -> DataFrame:
-    """Each currency that cars are priced in, looked up in every date's map of rates."""
-    in_use = read_table(spark, folder, "cars").select("currency").distinct()
-    codes = in_use.agg(F.collect_list("currency")).scalar()
-    maps = rates.rate_maps(read_daily_rates(spark, folder)).withColumn("codes", codes)
-    return maps.withColumn("currency", F.explode("codes")).select(
-        "rate_date", "currency", F.try_element_at("rates", "currency").alias("unit_rate")
+    """Each snapshot's currencies, looked up in the map of rates of exactly its business date."""
+    rows = read_table(spark, folder, "snapshot_rows").where(not_null("collected_at", "currency"))
+    day = dates.business_date("collected_at").alias("rate_date")
+    in_use = rows.groupBy(day, "currency").agg(F.count("*").alias("n_rows"))
+    maps = pin(rates.rate_maps(read_daily_rates(spark, folder)))
+    return measured_lookup(in_use, maps, ["rate_date"], "left").select(
+        *in_use.columns, F.try_element_at("rates", "currency").alias("unit_rate")
     )
 
 
 def single_currency_rate(spark: SparkSession, folder: str, currency: str = "USD") -> DataFrame:
-    """One currency's quoted value on each date."""
-    return pricing.quotes_of(read_daily_rates(spark, folder), currency)
+    """One currency's quoted value on each date. Fails if no document quotes it."""
+    quotes = pin(pricing.quotes_of(read_daily_rates(spark, folder), currency))
+    if quotes.isEmpty():
+        raise LookupError(f"no good document quotes {currency}")
+    return quotes
 
 
 def convert_fixed_rate(
     spark: SparkSession, folder: str, run_date: date = PRICE_LIST_DATE
 ) -> DataFrame:
-    """The flawless lines of the dollar price list, in roubles at one date's rate."""
+    """Every record of the dollar price list, in roubles at one date's rate. Fails without that."""
     rate = pricing.quote_on(read_daily_rates(spark, folder), reloading.LIST_CURRENCY, run_date)
-    flawless = pin(csv_scan_delimited(spark, folder)).where(F.col("status") == "ok")
-    return reloading.at_fixed_rate(flawless, rate)
+    if rate is None:
+        raise LookupError(f"no good document quotes {reloading.LIST_CURRENCY} for {run_date}")
+    records = pin(csv_scan_delimited(spark, folder)).where(F.col("status") != "malformed")
+    return reloading.at_fixed_rate(records, rate)
 
 
 def rate_lookup_join(spark: SparkSession, folder: str, at: datetime = EXPORT_TIME) -> DataFrame:

@@ -33,4 +33,4 @@ def update_by_key(table: DataFrame, key: str, updates: DataFrame, version: str)
 
 def absent_from(table: DataFrame, key: str, candidates: DataFrame) -> DataFrame:
     """The candidates that an insert would add if it left known keys alone."""
-    return candidates.join(table.select(key), key, "left_anti").select(*table.columns)
+    return candidates.join(table.select(key), key, "left_anti").select(*candidates.columns)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +11,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.nulls import not_null
 from pricetrail.schemas import KEY, columns
 from pricetrail.sources.literal import literal_array
-from pricetrail.sources.scratch import pin
-
-_GREATEST_KEY = 2**63 - 1
-
-# One call may skip over at most a millionth of the keys that are still free.
-_CALLS_TO_LEAVE_ROOM_FOR = 1_000_000
+from pricetrail.sources.scratch import pin_as_table
 
 # monotonically_increasing_id holds the partition above this many bits and the row's place below.
 _PLACE_BITS = 33
@@ -28,35 +22,30 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
 
     The rows are sorted into ranges and numbered within each; the ranges' sizes give their offsets.
     """
-    ranges = pin(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    range_no, place = F.shiftright(name, _PLACE_BITS).cast("int"), F.col(name) % 2**_PLACE_BITS
-    sizes = dict(ranges.groupBy(range_no).count().collect())
-    firsts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)
-    offsets = literal_array(columns(first=KEY), zip(firsts))
-    return ranges.withColumn(name, offsets[range_no]["first"] + place)
+    return _numbered_above(rows, order, name, 0)[0]
 
 
 def with_new_keys(
-    rows: DataFrame, name: str, above: int, bounds: Mapping[str, tuple[int, int]]
+    rows: DataFrame, name: str, above: int, order: Sequence[str]
 ) -> tuple[DataFrame, int]:
-    """Fill the nulls in ``name`` with unique keys over ``above``; also return the next ``above``.
+    """Fill the nulls in ``name`` with consecutive keys over ``above``; also return the last key.
 
-    ``bounds`` gives the least and greatest value of whole-number columns that together identify
-    those rows. Keys rise in the order of these columns and, like a database sequence, may have
-    gaps. Usually a key is computed from the row's own values, which needs no shuffle. Values spread
-    so widely that this would use up the keys are ranked instead.
+    Keys rise in ``order``, which must tell those rows apart.
     """
-    span = math.prod(high - low + 1 for low, high in bounds.values())
-    if span > (_GREATEST_KEY - above) // _CALLS_TO_LEAVE_ROOM_FOR:
-        rows = pin(rows)
-        ranked = numbered(rows.where(F.col(name).isNull()), list(bounds), name)
-        keyed = rows.where(not_null(name)).union(ranked.withColumn(name, F.col(name) + above))
-        return keyed, above + ranked.count()
+    rows = pin_as_table(rows)
+    new, last_key = _numbered_above(rows.where(F.col(name).isNull()), order, name, above)
+    return rows.where(not_null(name)).union(new), last_key
 
-    position = F.lit(0).cast(KEY)
-    for column, (low, high) in bounds.items():
-        position = position * (high - low + 1) + (F.col(column).cast(KEY) - low)
-    return rows.withColumn(name, F.coalesce(name, position + above + 1)), above + span
+
+def _numbered_above(
+    rows: DataFrame, order: Sequence[Column | str], name: str, above: int
+) -> tuple[DataFrame, int]:
+    ranges = pin_as_table(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    range_no, place = F.shiftright(name, _PLACE_BITS).cast("int"), F.col(name) % 2**_PLACE_BITS
+    sizes = dict(ranges.groupBy(range_no).count().collect())
+    firsts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=above + 1)
+    offsets = literal_array(columns(first=KEY), zip(firsts))
+    return ranges.withColumn(name, offsets[range_no]["first"] + place), above + sum(sizes.values())
 
 
 def bounds_of(rows: DataFrame, column: str) -> tuple[int, int]:

@@ -21,9 +21,9 @@ from pricetrail.functions.names import export_date
 from pricetrail.functions.nulls import any_null, not_null
 from pricetrail.operators.bitmaps import Measure, bit_at, count_distinct_ids, split_off_repeats
 from pricetrail.operators.constraints import repeated_keys
+from pricetrail.operators.joins import measured_lookup
 from pricetrail.operators.keys import numbered
 from pricetrail.operators.scd2 import current_versions
-from pricetrail.operators.sizing import broadcast_if_small
 from pricetrail.operators.timeline import calendar_window
 from pricetrail.plans.pricing import RateBook
 from pricetrail.schemas import SNAPSHOT
@@ -91,8 +91,6 @@ def profile_files(files: DataFrame, priced: DataFrame) -> DataFrame:
         priced,
         n_null_rows=(F.sum, any_null(*SNAPSHOT.names).cast("int")),
         n_unpriced=(F.sum, F.col("rub").isNull().cast("int")),
-        least_id=(F.min, "id"),
-        greatest_id=(F.max, "id"),
     )
     fault = (
         F.when(F.col("n_rows") == 0, "empty")
@@ -199,7 +197,7 @@ def snapshot_churn(rows: DataFrame) -> DataFrame:
     """
     rows = rows.where(not_null("id"))
     files = numbered(rows.select("source_filename").distinct(), ["source_filename"], "file_no")
-    moves = _moves_per_file(rows.join(broadcast_if_small(files), "source_filename"))
+    moves = _moves_per_file(measured_lookup(rows, files, ["source_filename"]))
     cars_before = F.col("n_cars") - F.col("n_new") - F.col("n_returned") + F.col("n_removed")
     return (
         files.join(moves, "file_no")

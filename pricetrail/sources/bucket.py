@@ -2,11 +2,12 @@
 
 A snapshot is a full copy of the car table, in one of two forms:
 
-* a single ``NAME.csv`` that another producer put in the folder whole, as an upload does;
+* a single file that another producer put there whole, under any prefix and with any suffix;
 * many CSV files under ``_exports/``, written in parallel by :meth:`Bucket.put` and announced by
   a small JSON marker once all are complete. Without its marker an export does not exist.
 
-Where several snapshots have the same name, the one that arrived last replaces the others.
+A snapshot is named without its prefix, so that names sort by time. Where several snapshots have the
+same name, the one that arrived last replaces the others.
 """
 
 from __future__ import annotations
@@ -14,36 +15,28 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from pricetrail.functions.nulls import not_null
 from pricetrail.operators.aggregates import last_per_key
-from pricetrail.operators.sizing import broadcast_if, fits_broadcast
+from pricetrail.operators.joins import lookup
+from pricetrail.operators.sizing import fits_broadcast
 from pricetrail.schemas import KEY, SNAPSHOT, SNAPSHOT_FILES, SNAPSHOT_ROWS, TEXT, columns
-from pricetrail.sources.delimited import (
-    ALLOW_COLONS,
-    csv_writer,
-    in_header_order,
-    read_csv,
-    read_large_csv,
-)
-from pricetrail.sources.files import FILE_ENTRY, KEEP_LATE_FILES, Location, modified_at
+from pricetrail.sources.csv_records import read_records
+from pricetrail.sources.delimited import csv_writer, read_csv
+from pricetrail.sources.files import ALLOW_COLONS, FILE_ENTRY, KEEP_LATE_FILES, Location
 from pricetrail.sources.literal import literal_rows
-from pricetrail.sources.scratch import pin
+from pricetrail.sources.scratch import pin, pin_as_table
 
-MARKER = columns(SNAPSHOT_FILES, export=TEXT)
 EXPORTS_FOLDER = "_exports"
 
-_ENTRY = columns(MARKER, path=TEXT, length=KEY, stored_as=TEXT)
-
-# One task reads this much in under half a minute. Splitting a file costs extra passes over it.
-_BYTES_FOR_ONE_TASK = 1024**3
+# ``path`` and ``length`` are those of the single file, or of the marker of an ``export``.
+ENTRY = columns(SNAPSHOT_FILES, export=TEXT, path=TEXT, length=KEY)
 
 _log = logging.getLogger("pricetrail")
 
@@ -75,37 +68,51 @@ class Bucket:
         marker = {"file_name": name, "last_modified": now.isoformat(), "export": export}
         self.root.create_file(f"{export}.json", json.dumps(marker))
 
+    def objects(self) -> DataFrame:
+        """One :data:`ENTRY` for each single file and each export, with times in UTC."""
+        exports = {name.removeprefix("export=") for name in (self.root / EXPORTS_FOLDER).names()}
+        entries = []
+        for file in self.root.files(skipping=EXPORTS_FOLDER):
+            name = file.path.rpartition("/")[2]
+            entry = {"file_name": name, "export": None, **file._asdict()}
+            if name.removesuffix(".json") in exports:
+                entry |= json.loads(Location(self.spark, file.path).read_text())
+            entries.append([entry[column] for column in ENTRY.names])
+        return literal_rows(self.spark, ENTRY, entries)
+
     def files(self) -> DataFrame:
-        """One row per snapshot: ``file_name``, ``last_modified`` in UTC, and where it lies."""
-        # Spark's file sources pass over files of zero bytes, but one of those can be the newest.
-        blank = [
-            (name, at, None, None, 0, name)
-            for name, at in self.root.empty_files()
-            if name.endswith(".csv")
-        ]
-        entries = literal_rows(self.spark, _ENTRY, blank)
-        if self.root.exists():
-            entries = entries.unionByName(self._entries(streaming=False))
-        return latest_copies(entries)
+        """One :data:`ENTRY` per snapshot."""
+        return latest_copies(self.objects())
 
     def arrivals(self) -> DataFrame:
-        """The listing as a stream. A row stands for a whole snapshot, so no batch holds half."""
+        """A stream of the ``path`` of each new object, so that no batch holds half a snapshot.
+
+        Spark's file stream passes over files of zero bytes, and files put in place of one that it
+        has seen. So each trigger also brings a null path, as a prompt to look for those.
+        """
         self.root.make_folder()
-        return self._entries(streaming=True)
+        options = {"recursiveFileLookup": True, **ALLOW_COLONS, **KEEP_LATE_FILES}
+        new = self.spark.readStream.load(self.root.uri, "binaryFile", FILE_ENTRY, **options)
+        ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        return new.select("path").union(ticks.select(F.lit(None).cast(TEXT)))
+
+    def unjudged(self, arrived: DataFrame, judged: DataFrame) -> DataFrame:
+        """The snapshots in a batch of :meth:`arrivals`, or passed over by it, that are still due.
+
+        ``judged`` holds the entries dealt with earlier. A file that has changed since is due again.
+        """
+        identity = ["path", "last_modified", "length"]
+        due = self.objects().join(judged, identity, "left_anti")
+        blank = due.where(F.col("length") == 0)
+        paths = reduce(DataFrame.union, (rows.select("path") for rows in (arrived, judged, blank)))
+        return latest_copies(due.join(paths, "path", "left_semi"))
 
     def read(self, files: DataFrame) -> DataFrame:
-        """The rows of some pinned :meth:`files`, with ``source_filename``; no other is opened."""
-        chosen = files.collect()
-        scans = list(self._scan_single_files([file for file in chosen if file.path]))
-        if exports := [file for file in chosen if file.export]:
-            scans.append(self._scan_exports(exports))
-        if not scans:
-            return literal_rows(self.spark, SNAPSHOT_ROWS)
-        names = files.select("stored_as", F.col("file_name").alias("source_filename"))
-        small = fits_broadcast(self.spark, len(chosen) * len(files.columns))
-        alike = (scan.select(*SNAPSHOT.names, "stored_as") for scan in scans)
-        rows = reduce(DataFrame.union, alike).join(broadcast_if(small, names), "stored_as")
-        return rows.select(*SNAPSHOT_ROWS.names)
+        """The rows of some :meth:`files`, with ``source_filename``; no other file is opened.
+
+        The rows are staged as Parquet, so they stay the same however often they are used.
+        """
+        return self._read(files, F.col("file_name")).toDF(*SNAPSHOT_ROWS.names)
 
     def read_newest(self) -> DataFrame:
         """The rows of the snapshot that arrived last. If it has none, no older one stands in."""
@@ -117,45 +124,48 @@ class Bucket:
             _log.warning("the newest snapshot, %s, has no rows", file.file_name)
         return rows
 
+    def read_all(self) -> DataFrame:
+        """Every record of every object, with the ``object_key``: its path within the bucket.
+
+        An object that is empty or holds no snapshot is logged, and gives one row that ``is_empty``.
+        """
+        key = F.substr("path", F.lit(len(self.root.absolute()) + 2)).alias("object_key")
+        objects = self.objects()
+        rows = self._read(objects, key).toDF(*SNAPSHOT.names, "object_key")
+        empty = pin(objects.select(key).subtract(rows.select("object_key").distinct()))
+        for (name,) in empty.collect():
+            _log.warning("%s is empty or holds no snapshot", name)
+        found = rows.select("object_key", *SNAPSHOT.names, F.lit(False).alias("is_empty"))
+        return found.unionByName(empty.withColumn("is_empty", F.lit(True)), True)
+
+    def _read(self, entries: DataFrame, label: Column) -> DataFrame:
+        """The snapshot's columns for each row of ``entries``, and then its entry's ``label``."""
+        chosen = entries.select("export", "path", "length", label.alias("label")).collect()
+        scans = []
+        if paths := [file.path for file in chosen if file.length and not file.export]:
+            scans.append(read_records(self.spark, paths, SNAPSHOT))
+        if exports := [file for file in chosen if file.export]:
+            scans.append(pin_as_table(self._scan_exports(exports)))
+        if not scans:
+            return literal_rows(self.spark, SNAPSHOT_ROWS)
+        labels = [
+            (file.export or Location(self.spark, file.path).encoded(), file.label) for file in chosen
+        ]
+        labelled = lookup(
+            reduce(DataFrame.union, scans).toDF(*SNAPSHOT.names, "stored_as"),
+            literal_rows(self.spark, columns(stored_as=TEXT, label=TEXT), labels),
+            ["stored_as"],
+            "left",
+            fits_broadcast(self.spark, 2 * len(labels), sum(len(a + b) for a, b in labels)),
+        )
+        return labelled.drop("stored_as")
+
     def _scan_exports(self, files: Sequence[Row]) -> DataFrame:
         folders = [f"{self._exports}/export={file.export}" for file in files]
         stored_as = F.col("export").cast(TEXT).alias("stored_as")
         return read_csv(self.spark, folders, SNAPSHOT, extra=[stored_as], basePath=self._exports)
 
-    def _scan_single_files(self, files: Sequence[Row]) -> Iterator[DataFrame]:
-        """One scan per large file, and one for all small files with the same order of columns."""
-        small = defaultdict(list)
-        for file in files:
-            schema = in_header_order(self.spark, file.path, SNAPSHOT)
-            if file.length > _BYTES_FOR_ONE_TASK:
-                rows = read_large_csv(self.spark, file.path, schema)
-                yield rows.withColumn("stored_as", F.lit(file.stored_as))
-            else:
-                small[schema].append(file.path)
-        stored_as = F.col("_metadata.file_name").alias("stored_as")
-        for schema, paths in small.items():
-            yield read_csv(self.spark, paths, schema, extra=[stored_as])
-
-    def _entries(self, streaming: bool) -> DataFrame:
-        def load(kind: str, schema: StructType | str, pattern: str) -> DataFrame:
-            reader = self.spark.readStream if streaming else self.spark.read
-            options = {"pathGlobFilter": pattern, **ALLOW_COLONS, **KEEP_LATE_FILES}
-            return reader.load(self.root.uri, kind, schema, **options)
-
-        exports = load("json", MARKER, "*.json").where(F.col("export").isNotNull())
-        singles = load("binaryFile", FILE_ENTRY, "*.csv").select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            modified_at().alias("last_modified"),
-            "path",
-            "length",
-            F.col("_metadata.file_name").alias("stored_as"),
-        )
-        return exports.withColumn("stored_as", F.col("export")).unionByName(
-            singles, allowMissingColumns=True
-        )
-
 
 def latest_copies(entries: DataFrame) -> DataFrame:
-    """Of the listing rows that share a name, keep the one that arrived last."""
-    arrival, place = ["last_modified", "stored_as"], ["export", "path", "length"]
-    return last_per_key(entries, ["file_name"], arrival, place)
+    """Of the entries that share a name, keep the one that arrived last."""
+    return last_per_key(entries, ["file_name"], ["last_modified", "path"], ["export", "length"])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import operator
-import re
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -14,16 +13,8 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 
 from pricetrail.functions.nulls import any_null
 from pricetrail.functions.parsing import parse_field, split_fields
-from pricetrail.operators.keys import numbered
-from pricetrail.operators.sizing import broadcast_if_small
 from pricetrail.schemas import TEXT
-from pricetrail.sources.scratch import pin
-
-# Hadoop's default local file system cannot open names with colons. Other schemes ignore these.
-ALLOW_COLONS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+from pricetrail.sources.files import ALLOW_COLONS, decoded_uri, literally
 
 _TEXT_IN_NO_FILE = uuid.uuid4().hex
 _READING = {
@@ -34,9 +25,6 @@ _READING = {
     "nullValue": _TEXT_IN_NO_FILE,
 }
 
-# A quote that stays open for longer than this is taken to be a stray one.
-_MOST_LINES_PER_RECORD = 10_000
-
 
 def csv_writer(rows: DataFrame, separator: str = ",") -> DataFrameWriter:
     """A writer of RFC 4180 CSV with a header. Null is an empty field and empty text is ``""``."""
@@ -70,60 +58,11 @@ def read_csv(
         spark.read.schema(_decimals_as_text(schema))
         .options(sep=separator, header=True, multiLine=True, **_READING, **ALLOW_COLONS)
         .options(**options)
-        .csv(_literally(paths))
+        .csv(literally(paths))
     )
     return rows.select(*_typed(schema), *extra)
 
 
-def read_large_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """:func:`read_csv` for one comma-separated file that is too large for one task.
-
-    Spark cannot split a file whose fields may hold line breaks. But a record that spans lines
-    begins and ends with a line holding an odd number of quotes, so the file is split as text and
-    those few records are joined up again. Only stray quotes force a reading from start to end.
-    """
-    text = spark.read.options(**ALLOW_COLONS).text
-    is_edge = F.regexp_count("value", F.lit('"')) % 2 == 1
-    if text(_literally([path])).where(is_edge).isEmpty():
-        return read_csv(spark, [path], schema, multiLine=False)
-
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-    placed = text(_literally([path]), lineSep="\n").select("value", place)
-    lines = numbered(placed, ["place"], "line_no")
-    edges = numbered(lines.where(is_edge).select("line_no"), ["line_no"], "edge_no")
-    spans = edges.groupBy(F.ceil(F.col("edge_no") / 2)).agg(
-        F.min("line_no").alias("first"), F.max("line_no").alias("last")
-    )
-    records = _joined_up(lines, spans)
-    if records is None:
-        return read_csv(spark, [path], schema)
-    filled = records.where((F.col("line_no") > 1) & (F.col("value") != ""))
-    row = F.from_csv("value", _decimals_as_text(schema).toDDL(), _READING)
-    return filled.select(row.alias("row")).select("row.*").select(*_typed(schema))
-
-
-def _joined_up(lines: DataFrame, spans: DataFrame) -> DataFrame | None:
-    """The lines with each span made into one; None unless every span makes a sound record."""
-    if not spans.where(F.col("last") - F.col("first") > _MOST_LINES_PER_RECORD).isEmpty():
-        return None
-
-    def without_line_end(text: Column) -> Column:
-        return F.regexp_replace(text, r"\r\z", "").alias("value")
-
-    members = spans.select("first", F.explode(F.sequence("first", "last")).alias("line_no"))
-    members = broadcast_if_small(pin(members))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
-    joined = pin(
-        lines.join(members, "line_no")
-        .groupBy("first")
-        .agg(without_line_end(F.array_join(in_order, "\n")))
-    )
-    if not joined.where(split_fields(F.col("value"), ",").isNull()).isEmpty():
-        return None
-    whole = lines.join(members, "line_no", "left_anti")
-    return whole.select("line_no", without_line_end(F.col("value"))).union(joined)
-
-
 def _decimals_as_text(schema: StructType) -> StructType:
     """Spark's own decimal reader drops commas, which would turn 1,6 litres into 16."""
     return StructType(
@@ -138,25 +77,6 @@ def _typed(schema: StructType) -> list[Column]:
     return [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema]
 
 
-def in_header_order(spark: SparkSession, path: str, schema: StructType) -> StructType:
-    """``schema`` arranged as a file's header has it.
-
-    Columns that the schema lacks are read as text. Those that the file lacks go last and stay null.
-    """
-    reader = spark.read.options(header=True, escape='"', **ALLOW_COLONS)
-    declared = {field.name: field for field in schema}
-    named = [
-        declared.pop(name.lower(), StructField(f"_other_{place}", TEXT))
-        for place, name in enumerate(reader.csv(_literally([path])).columns)
-    ]
-    return StructType([*named, *declared.values()])
-
-
-def _literally(paths: Sequence[str]) -> list[str]:
-    """Keep Spark from reading characters in file names as wildcards."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-
-
 def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed lines below the header of each file, as ``file_name`` and ``line_text``."""
     lines = (
@@ -164,8 +84,7 @@ def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
         .options(header=True, sep=_TEXT_IN_NO_FILE, quote="", **ALLOW_COLONS)
         .csv(path)
     )
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return lines.select(F.url_decode(encoded_name).alias("file_name"), "line_text")
+    return lines.select(decoded_uri("_metadata.file_name").alias("file_name"), "line_text")
 
 
 def data_lines(numbered_lines: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,29 @@ FILE_ENTRY = "path string, modificationTime timestamp, length bigint, content bi
 # By default a file stream overlooks files that are a week older than the newest it has seen.
 KEEP_LATE_FILES = {"maxFileAge": "36500d"}
 
+# Hadoop's default local file system cannot open names with colons. Other schemes ignore these.
+ALLOW_COLONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+class File(NamedTuple):
+    path: str
+    last_modified: datetime
+    """In UTC."""
+    length: int
+
+
+def literally(paths: Sequence[str]) -> list[str]:
+    """Keep Spark from reading characters in file names as wildcards."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
+def decoded_uri(uri: Column | str) -> Column:
+    """A path or name from Spark's file metadata, without its percent-encoding."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
 
 def as_pattern(path: str) -> str:
     """A pattern that matches only ``path``. A file stream takes a pattern, but not a single file."""
@@ -36,7 +61,7 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str) -> None:
         self.spark = spark
         self.uri = str(uri).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -46,6 +71,10 @@ class Location:
         """The URI with its scheme, which means the same from any working directory."""
         return self._system.makeQualified(self._path).toString()
 
+    def encoded(self) -> str:
+        """:meth:`absolute` with percent-encoding, as Spark's file metadata spells it."""
+        return self._system.makeQualified(self._path).toUri().toString().replace(":///", ":/", 1)
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -56,13 +85,19 @@ class Location:
         """The sorted names directly inside this folder; none if there is no such folder."""
         return sorted(entry.getPath().getName() for entry in self._entries())
 
-    def empty_files(self) -> list[tuple[str, datetime]]:
-        """The files of zero bytes in this folder, with their modification times in UTC."""
-        return [
-            (entry.getPath().getName(), EPOCH + timedelta(milliseconds=entry.getModificationTime()))
-            for entry in self._entries()
-            if entry.getLen() == 0 and entry.isFile()
-        ]
+    def files(self, skipping: str | None = None) -> Iterator[File]:
+        """The files at any depth, except in the folder ``skipping`` directly inside this one.
+
+        Files whose name starts with a dot or an underscore are hidden, as they are from Spark.
+        """
+        for entry in self._entries():
+            path = entry.getPath().toString()
+            name = path.rpartition("/")[2]
+            if entry.isDirectory():
+                yield from Location(self.spark, path).files() if name != skipping else ()
+            elif name[0] not in "._":
+                modified = EPOCH + timedelta(milliseconds=entry.getModificationTime())
+                yield File(path, modified, entry.getLen())
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -75,9 +110,21 @@ class Location:
         return child
 
     def read_text(self) -> str:
-        stream = self._system.open(self._path)
+        return self.read_bytes().decode()
+
+    def read_bytes(self, limit: int = 2**31 - 1) -> bytes:
+        """The start of this file, decompressed if its suffix calls for that."""
+        jvm, settings = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        if self._system.getUri().getScheme() == "file":
+            # Opened directly, for the same reason as ALLOW_COLONS.
+            stream = getattr(jvm, "java.io.FileInputStream")(self._path.toUri().getPath())
+        else:
+            stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
+            if codec := codecs.getCodec(self._path):
+                stream = codec.createInputStream(stream)
+            return bytes(stream.readNBytes(limit))
         finally:
             stream.close()
 

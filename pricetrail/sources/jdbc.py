@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession
 
 _BINS_PER_PROBE = 256
 _STAGING_ATTEMPTS = 3
@@ -53,28 +56,38 @@ class Database:
         The splits cover every possible key, so none is lost or read twice however keys are spread.
         Each split is its own transaction, so read while the table is not being edited.
         """
-        whole = self._scan(table)
-        column = _quoted({name.lower(): name for name in whole.columns}[key.lower()])
+        column = self.columns(table)[key.lower()]
         cuts = self._cuts(table, column, rows_per_split)
         if not cuts:
-            return whole
+            return self._scan(table)
         inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
         outer = [f"{column} < {cuts[0]}", f"{column} >= {cuts[-1]}", f"{column} IS NULL"]
         return self._scan(table, inner + outer)
 
+    def columns(self, table: str) -> dict[str, str]:
+        """How to write each column of ``table`` in SQL, by its name in lower case."""
+        return {name.lower(): quoted(name) for name in self._scan(table).columns}
+
+    def has(self, table: str) -> bool:
+        """Whether a table or view of this name can be read."""
+        try:
+            return bool(self.columns(table))
+        except (Py4JJavaError, PySparkException):
+            return False
+
+    def ask(self, query: str) -> list[Row]:
+        """The rows of a small query that the database answers by itself."""
+        return self._scan(f"({query}) answer").collect()
+
     def without_endless(self, table: str, column: str) -> str:
         """``table`` for :meth:`read`, with null for times in ``column`` from the year 9999 on.
 
         The database does this itself, because Spark cannot hold the timestamp ``infinity``.
         """
-
-        def selected(name: str) -> str:
-            quoted = _quoted(name)
-            finite = f"CASE WHEN {quoted} < '9999-01-01 00:00:00' THEN {quoted} END AS {quoted}"
-            return finite if name.lower() == column.lower() else quoted
-
-        names = ", ".join(map(selected, self._scan(table).columns))
-        return f"(SELECT {names} FROM {table}) finite_times"
+        names = self.columns(table)
+        time = names[column.lower()]
+        names[column.lower()] = f"CASE WHEN {time} < '9999-01-01 00:00:00' THEN {time} END AS {time}"
+        return f"(SELECT {', '.join(names.values())} FROM {table}) finite_times"
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent. Each task commits by itself."""
@@ -84,21 +97,23 @@ class Database:
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the rows of several tables, all or none; name a parent before its children.
 
-        Executors fill staging tables, and one transaction moves the rows across. The targets are
-        never dropped, so their keys, grants and views stay. The frames are read more than once, so
-        they should be stored or pinned.
+        The targets are created if absent but never dropped, so their keys, grants and views stay.
         """
-        statements = [f"DELETE FROM {table}" for table in reversed(list(tables))]
-        made: list[str] = []
-        try:
+        with self.transaction() as change:
+            change.statements += [f"DELETE FROM {table}" for table in reversed(list(tables))]
             for table, rows in tables.items():
                 self.append(table, rows.limit(0))
-                stage = self._stage(table, rows, made)
-                names = ", ".join(map(_quoted, rows.columns))
-                statements.append(f"INSERT INTO {table} ({names}) SELECT {names} FROM {stage}")
-            self.execute(statements)
+                change.insert(table, rows)
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """Collect changes in a ``with`` block, and make them all or none at its end."""
+        change = Transaction(self)
+        try:
+            yield change
+            self.execute(change.statements)
         finally:
-            self.execute([f"DROP TABLE {stage}" for stage in made])
+            self.execute([f"DROP TABLE {stage}" for stage in change.stages])
 
     def execute(self, statements: Sequence[str]) -> None:
         """Run statements as one transaction."""
@@ -116,18 +131,6 @@ class Database:
             connection.rollback()
             connection.close()
 
-    def _stage(self, table: str, rows: DataFrame, made: list[str]) -> str:
-        """Copy ``rows`` to a new table. A task retried after its commit doubles rows, so count."""
-        expected = rows.count()
-        for _ in range(_STAGING_ATTEMPTS):
-            stage = f"{table}_{uuid.uuid4().hex[:8]}"
-            self.append(stage, rows.limit(0))
-            made.append(stage)
-            self.append(stage, rows)
-            if self._scan(f"(SELECT COUNT(*) AS n FROM {stage}) counted").first()[0] == expected:
-                return stage
-        raise RuntimeError(f"could not stage exactly {expected} rows for {table}")
-
     def _scan(self, table: str, predicates: list[str] | None = None) -> DataFrame:
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self._properties}
         return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
@@ -154,10 +157,59 @@ class Database:
 
     def _key_ranges(self, source: str) -> list[_KeyRange]:
         """The non-empty groups of ``source``, highest keys first."""
-        query = f"(SELECT MIN(k) AS lo, MAX(k) AS hi, COUNT(k) AS n FROM {source}) key_ranges"
-        found = [_KeyRange(*map(int, row)) for row in self._scan(query).collect() if row[2]]
+        rows = self.ask(f"SELECT MIN(k) AS lo, MAX(k) AS hi, COUNT(k) AS n FROM {source}")
+        found = [_KeyRange(*map(int, row)) for row in rows if row[2]]
         return sorted(found, reverse=True)
 
 
-def _quoted(column: str) -> str:
+class Transaction:
+    """Executors fill staging tables, and ``statements`` then move the rows across together.
+
+    The frames are read more than once, so they should be stored or pinned.
+    """
+
+    def __init__(self, database: Database) -> None:
+        self._database = database
+        self.statements: list[str] = []
+        self.stages: list[str] = []
+
+    def insert(self, table: str, rows: DataFrame) -> int:
+        """Add ``rows`` to ``table``, and return their number."""
+        if count := rows.count():
+            stage, names = self._stage(table, rows, count)
+            listed = ", ".join(names)
+            self.statements.append(f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {stage}")
+        return count
+
+    def update(self, table: str, rows: DataFrame) -> int:
+        """Set the other columns of ``rows`` where their first, a key, matches; return how many."""
+        if count := rows.count():
+            stage, (key, *names) = self._stage(table, rows, count)
+            self._database.execute([f"CREATE INDEX k{uuid.uuid4().hex[:16]} ON {stage} ({key})"])
+            values = ", ".join(
+                f"{name} = (SELECT s.{name} FROM {stage} s WHERE s.{key} = t.{key})" for name in names
+            )
+            self.statements.append(
+                f"UPDATE {table} t SET {values} WHERE {key} IN (SELECT {key} FROM {stage})"
+            )
+        return count
+
+    def _stage(self, table: str, rows: DataFrame, count: int) -> tuple[str, list[str]]:
+        """Copy ``rows`` to a new table. A task retried after its commit doubles rows, so count."""
+        database = self._database
+        known = database.columns(table)
+        names = [known[name.lower()] for name in rows.columns]
+        for _ in range(_STAGING_ATTEMPTS):
+            stage = f"{table}_{uuid.uuid4().hex[:8]}"
+            like_target = f"SELECT {', '.join(names)} FROM {table}"
+            database.execute([f"CREATE TABLE {stage} AS {like_target} WITH NO DATA"])
+            self.stages.append(stage)
+            database.append(stage, rows)
+            if database.ask(f"SELECT COUNT(*) AS n FROM {stage}")[0][0] == count:
+                return stage, names
+        raise RuntimeError(f"could not stage exactly {count} rows for {table}")
+
+
+def quoted(column: str) -> str:
+    """A column's exact name in SQL."""
     return '"' + column.replace('"', '""') + '"'

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.schemas import TABLES
+from pricetrail.sources.cars import CAR_TABLE, read_cars
 from pricetrail.sources.files import KEEP_LATE_FILES, as_pattern
 from pricetrail.sources.jdbc import Database
 from pricetrail.sources.rate_documents import daily_rates
@@ -44,6 +45,8 @@ def open_table(spark: SparkSession, location: str, name: str) -> DataFrame:
         rows = spark.read.schema(schema).parquet(location)
     elif name == "fact_cars":
         rows = Warehouse(spark, location).history()
+    elif name == CAR_TABLE:
+        rows = read_cars(store)
     else:
         rows = store.read(name)
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricetrail.functions.nulls import any_null
 from pricetrail.jobs.car_table import FILLED, CarTable
-from pricetrail.jobs.loading import admit_and_merge
+from pricetrail.jobs.loading import judge_files, merge_accepted
 from pricetrail.jobs.rate_archive import BAD_DOCUMENTS, open_rate_book
 from pricetrail.operators.bitmaps import split_off_repeats
 from pricetrail.schemas import DATE, KEY, RATE, ROUBLES, SNAPSHOT_ROWS, TEXT, TIME, columns
 from pricetrail.sources import rate_documents
-from pricetrail.sources.bucket import Bucket, latest_copies
+from pricetrail.sources.bucket import ENTRY, Bucket
+from pricetrail.sources.literal import literal_rows
 from pricetrail.sources.scratch import pin
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import stream_table
@@ -23,7 +24,9 @@ from pricetrail.sources.warehouse import Warehouse
 from pricetrail.streaming.sink import maintain
 
 FALLBACK_RATES, PRICED_ROWS, DIVERTED_ROWS = "fallback_rates", "priced_rows", "diverted_rows"
+ARRIVALS = "arrivals"
 
+_ARRIVAL = columns(ENTRY, verdict=TEXT)
 _FALLBACK = columns(currency=TEXT, unit_rate=RATE, rate_date=DATE, fetch_id=KEY, fetched_at=TIME)
 _ROUTED = columns(SNAPSHOT_ROWS, ex_rate=RATE, rub=ROUBLES, route=TEXT)
 _DOCUMENT_ORDER = ("rate_date", "fetched_at", "fetch_id")
@@ -39,17 +42,23 @@ def watch_snapshots(
 ) -> StreamingQuery:
     """Merge each arriving snapshot into the warehouse once, in order of arrival.
 
-    A refused file is logged, listed in the store's note ``refused`` and skipped, since failing on
-    it would fail every restart too. Rates are read afresh for each batch, and all files of a
-    batch are merged in one pass.
+    Every arrival goes, with its verdict, into the warehouse's table ``arrivals``. A refused file is
+    logged and skipped, since failing on it would fail every restart too; if it is uploaded again,
+    it is judged again. Rates are read afresh for each batch, whose files are merged in one pass.
     """
     bucket, target = Bucket(spark, snapshots), Warehouse(spark, warehouse)
-
-    def merge(arrived: DataFrame) -> None:
-        files = pin(latest_copies(arrived))
-        priced = open_rate_book(spark, rates).price(pin(bucket.read(files)))
-        outcome = admit_and_merge(target, files, priced).reported("snapshot stream")
-        target.store.notes.setdefault("refused", {}).update(outcome.refused)
+    target.store.create(ARRIVALS, _ARRIVAL)
+
+    def merge(arrived: DataFrame) -> bool:
+        files = pin(bucket.unjudged(arrived, target.store.read(ARRIVALS)))
+        if files.isEmpty():
+            return False
+        priced = open_rate_book(spark, rates).price(bucket.read(files))
+        verdicts = judge_files(files, priced, target.last_file)
+        merge_accepted(target, priced, verdicts).reported("snapshot stream")
+        judged = [[file[name] for name in _ARRIVAL.names] for file in verdicts]
+        target.store.append(ARRIVALS, literal_rows(spark, _ARRIVAL, judged))
+        return True
 
     return maintain(bucket.arrivals(), target.store, merge, progress, every)
 
@@ -61,16 +70,20 @@ def watch_car_changes(
     progress: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    fold_every: int = 100,
 ) -> StreamingQuery:
     """Apply a feed of edits to the operational table; repeats and late edits do no harm.
 
     Edits reach only the cars that the table was filled with. The ids of inserted cars depend on
     when their inserts arrived, so an edit that named one would make the result depend on it too.
+    A batch only appends its edits; the cars are rewritten once in ``fold_every`` batches.
     """
     cars = CarTable(Store(spark, table))
 
     def edit(batch: DataFrame) -> None:
         cars.apply(batch, editable=F.col("origin") == FILLED)
+        if cars.pending_batches >= fold_every:
+            cars.fold()
 
     edits = stream_table(spark, changes, "car_changes", files_per_batch)
     return maintain(edits, cars.store, edit, progress, every)

@@ -17,7 +17,9 @@ from pricetrail.functions.dates import EPOCH, moment, month_label, week_start
 from pricetrail.functions.nulls import not_null
 from pricetrail.operators.aggregates import first_per_key
 from pricetrail.plans import dynamics
-from pricetrail.sources.store import Store
+from pricetrail.sources.cars import id_part
+from pricetrail.sources.scratch import pin
+from pricetrail.sources.store import Store, parts_of
 from pricetrail.sources.tables import open_table, stream_table
 from pricetrail.streaming.sink import maintain
 
@@ -107,7 +109,8 @@ def watch_price_alerts(
 ) -> StreamingQuery:
     """Keep ``price_alerts``: the cars now asking at most ``share_of_peak`` of their highest price.
 
-    Prices compare only within a currency, so the state is one row per car and currency.
+    Prices compare only within a currency, so the state is one row per car and currency. A batch
+    recomputes only its own cars, and rewrites only the blocks of ids that hold them.
     """
 
     def as_state(offers: DataFrame) -> DataFrame:
@@ -116,11 +119,16 @@ def watch_price_alerts(
         return usable.select("id", "currency", "price", peak, "collected_at")
 
     def update(batch: DataFrame) -> None:
-        known = store.read(ASKING_PRICES)
-        store.replace(ASKING_PRICES, _per_currency(known.unionByName(as_state(batch))))
-        latest = _latest_per_car(store.read(ASKING_PRICES))
+        offers = pin(_per_currency(as_state(batch)))
+        touched, cars = parts_of(offers, id_part()), offers.select("id")
+        known = store.read(ASKING_PRICES, touched).join(cars, "id", "left_semi")
+        prices = pin(_per_currency(known.unionByName(offers)))
         has_fallen = F.col("price") <= F.col("peak_price") * share_of_peak
-        store.replace(PRICE_ALERTS, latest.where(has_fallen))
+        fresh = {ASKING_PRICES: prices, PRICE_ALERTS: _latest_per_car(prices).where(has_fallen)}
+        for table, own in fresh.items():
+            others = store.read(table, touched).join(cars, "id", "left_anti")
+            store.clear(table, touched)
+            store.append(table, others.union(own.select(*others.columns)), id_part())
 
     store = Store(spark, target)
     arriving = stream_table(spark, rows, "snapshot_rows", files_per_batch)

@@ -13,7 +13,7 @@ from pricetrail.sources.store import Store
 def maintain(
     stream: DataFrame,
     store: Store,
-    apply: Callable[[DataFrame], object],
+    apply: Callable[[DataFrame], bool | None],
     progress: str,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -22,13 +22,13 @@ def maintain(
     After a stop Spark may deliver the last batch again. Its number is published together with
     its effects, so it is then recognised and skipped. With ``every``, such as ``"1 minute"``, the
     query keeps watching; otherwise it ends once the input that is there has been worked off.
+    ``apply`` may return False to say that it changed nothing, and then nothing is published.
     """
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         last_batches = store.notes.setdefault("last_batches", {})
-        if batch_no > last_batches.get(query_id, -1):
-            apply(batch)
+        if batch_no > last_batches.get(query_id, -1) and apply(batch) is not False:
             last_batches[query_id] = batch_no
             store.publish()
 

@@ -24,6 +24,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the sample tables at their three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return os.environ["TEST_DATA_DIR"]
 
 

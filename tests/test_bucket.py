@@ -1,12 +1,14 @@
+import gzip
 import itertools
 import os
 from pathlib import Path
+from unittest import mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from pricetrail.schemas import CARS
 from pricetrail.session import settings
+from pricetrail.sources import bucket as bucket_module
 from pricetrail.sources.bucket import Bucket
 from pricetrail.sources.files import Location
 from tests.installation import FRIDAY, MONDAY, THURSDAY, stopping
@@ -52,9 +54,10 @@ def test_the_newest_file_goes_by_arrival_and_is_read_alone(site):
     tied = site.drop(FRIDAY), site.drop(THURSDAY)
     for name in tied:
         os.utime(f"{site.snapshots}/{name}", (1_800_000_000,) * 2)
-    rows = Bucket(site.spark, site.snapshots).read_newest()
+    with mock.patch.object(bucket_module, "read_records", wraps=bucket_module.read_records) as read:
+        rows = Bucket(site.spark, site.snapshots).read_newest()
     assert set(rows_of(rows, "source_filename", "collected_at")) == {(tied[1], THURSDAY)}
-    assert len(rows.inputFiles()) == 1
+    assert len(read.call_args.args[1]) == 1
 
 
 def test_nothing_stands_in_for_a_missing_or_empty_newest_file(site, caplog):
@@ -87,31 +90,74 @@ def test_unreadable_values_become_null(site):
     ]
 
 
-@pytest.fixture
-def every_file_is_large(spark, monkeypatch):
-    monkeypatch.setattr("pricetrail.sources.bucket._BYTES_FOR_ONE_TASK", 1)
-    small_tasks = {
-        "spark.sql.files.maxPartitionBytes": "2000",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, small_tasks):
-        yield
+@pytest.fixture(params=["128m", "700"], ids=["whole", "split"])
+def split_size(spark, request):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield request.param
+
+
+def put(site, key, text):
+    path = Path(site.snapshots, key)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress(text.encode()) if key.endswith(".gz") else text.encode())
 
 
-@pytest.mark.parametrize("line_breaks", [False, True])
-def test_a_large_single_file_is_shared_between_tasks(site, every_file_is_large, line_breaks):
-    pieces = [text[:20] for text in HARD_TEXT if text and (line_breaks or text.isprintable())]
-    models = list(map("".join, itertools.product(pieces, repeat=2)))
+def test_a_single_file_keeps_every_value_however_it_is_split(site, split_size):
+    pieces = [text[:20] for text in HARD_TEXT if text]
+    models = [*map("".join, itertools.product(pieces, repeat=2)), "1,a,b,2.0,3,c,4,5\n" * 120]
+    models = models[::-3] if split_size == "700" else models
     site.drop(THURSDAY, [car(n, 1, mark=text, model=text) for n, text in enumerate(models)])
     rows = all_rows(site)
     expected = [(n, text, text, THURSDAY) for n, text in enumerate(models)]
     assert rows_of(rows, "id", "mark", "model", "collected_at") == expected
-    assert rows.select(F.spark_partition_id()).distinct().count() > 2
 
 
-@pytest.mark.parametrize("strays", [1, 2])
-def test_stray_quotes_in_a_large_file_swallow_no_rows(site, every_file_is_large, strays):
-    # Made up for the test: an unquoted inch sign, which no CSV writer would produce.
-    path = Path(site.snapshots, site.drop(THURSDAY, [car(n, 1) for n in range(4)]))
-    path.write_text(path.read_text().replace("A4", '17" A4', strays))
-    assert rows_of(all_rows(site), "id", "price") == [(n, 1) for n in range(4)]
+def test_line_ends_blank_lines_and_stray_quotes_lose_no_row(site, split_size):
+    # Made up for the test: files as careless producers write them.
+    long, plain = "x" * 900, [(1, "a"), (2, "b"), (3, "c")]
+    files = {
+        "crlf header": ("id,mark\r\n1,a\n2,b\n3,c\n", plain),
+        "one lf": ("id,mark\r\n1,a\r\n2,b\n3,c\r\n", plain),
+        "one cr": ("id,mark\n1,a\r2,b\n3,c", plain),
+        "only cr": (f'id,mark\r1,"{long}\r\nb"\r2,b\r', [(1, f"{long}\r\nb"), (2, "b")]),
+        "spaces": ("id,mark\n1,a\n   \n2,b\nid,mark\n3,c\n\n", plain),
+        "blank first": ('\nid,mark\n1,"a\n\n b"\n2,""\n3,\n', [(1, "a\n\n b"), (2, ""), (3, None)]),
+        "inches": ('mark,id\n17" a,1\n18",2\nc,3\n', [(1, '17" a'), (2, '18"'), (3, "c")]),
+        "never closed": (f'id,mark\n1,"a\n2,{long}\n3,c\n', [(1, None), (2, long), (3, "c")]),
+        "then a pair": ('id,mark\n1,"a\n2,"b\nb"\n3,c\n', [(1, None), (2, "b\nb"), (3, "c")]),
+        "two strays": ('id,mark\n1,"a\n2,"b"\n3,c"\n', [(1, None), (2, "b"), (3, 'c"')]),
+        "too wide": ('id,mark,x\n1,a,"\n2,b",\n', [(1, "a"), (2, 'b"')]),
+        "packed.gz": ("id,mark\n1,a\n2,b\n3,c\n", plain),
+    }
+    for name, (text, _) in files.items():
+        put(site, name, text)
+    expected = [(name, *row) for name, (_, rows) in files.items() for row in rows]
+    assert_same_rows(rows_of(all_rows(site), "source_filename", "id", "mark"), expected)
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_files(spark, site):
+    def jobs(count):
+        for n in range(count):
+            put(site, f"{n}.csv", f"id,mark\n{n},a\n")
+        before = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+        assert all_rows(site).count() == count
+        return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs() - before
+
+    assert jobs(40) == jobs(120) < 12
+
+
+def test_objects_are_found_at_any_depth_and_empty_ones_are_reported(site, caplog):
+    put(site, "a.csv", "id\n1\n1\n")
+    put(site, "year=2024/_old/a.csv", "id\n2\n")
+    put(site, "вручную/50% #1.json", "id\n3\n")
+    put(site, "manual/nothing.txt", "")
+    put(site, "README", "These are\nthe snapshots.\n")
+    rows = Bucket(site.spark, site.snapshots).read_all()
+    assert rows_of(rows, "object_key", "id", "is_empty") == [
+        ("README", None, True),
+        *[("a.csv", 1, False)] * 2,
+        ("manual/nothing.txt", None, True),
+        ("year=2024/_old/a.csv", 2, False),
+        ("вручную/50% #1.json", 3, False),
+    ]
+    assert "README is empty or holds no snapshot" in caplog.text

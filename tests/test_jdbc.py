@@ -5,14 +5,18 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from pricetrail.jobs.database import import_from_database, publish_to_database
+from pricetrail.functions.dates import month_start
+from pricetrail.jobs.database import import_from_database, load_into_database, publish_to_database
 from pricetrail.jobs.loading import backfill, export_snapshot, load_snapshot
+from pricetrail.jobs.maintenance import roll_back
+from pricetrail.plans.dynamics import monthly_report
 from pricetrail.schemas import CARS
 from pricetrail.sources.bucket import Bucket
 from pricetrail.sources.jdbc import Database
+from pricetrail.sources.relational import RelationalWarehouse
 from pricetrail.sources.warehouse import Warehouse
 from tests.installation import FRIDAY, MONDAY, SATURDAY, THURSDAY, WEEK_HISTORY
-from tests.support import at, car, frame, rows_of
+from tests.support import assert_same_rows, at, car, frame, rows_of
 
 
 @pytest.fixture
@@ -87,3 +91,47 @@ def test_loads_carry_on_from_a_warehouse_kept_in_a_database(spark, site, databas
 def test_a_mistyped_warehouse_is_not_published_as_an_empty_one(spark, site, database):
     with pytest.raises(FileNotFoundError, match="no warehouse"):
         publish_to_database(spark, site.path("mistyped"), database.url)
+
+
+def sent(outcome):
+    return [outcome.figures[name] for name in ("cars added", "versions closed", "versions added")]
+
+
+def test_a_later_publication_sends_only_changes_unless_the_past_was_rewritten(spark, site, database):
+    def publish():
+        outcome = publish_to_database(spark, site.warehouse, database.url)
+        target = RelationalWarehouse(database)
+        assert (rows_of(target.history()), rows_of(target.dimension())) == site.state()
+        return sent(outcome)
+
+    for night, expected in ((THURSDAY, [3, 0, 3]), (FRIDAY, [1, 2, 2])):
+        site.drop(night)
+        load_snapshot(*site.locations)
+        assert publish() == expected
+    roll_back(spark, site.warehouse, THURSDAY)
+    assert publish() == [3, 0, 3]
+
+
+def test_a_database_load_is_whole_keyed_and_reported_on(spark, site, database):
+    def load():
+        return load_into_database(spark, site.snapshots, site.rates, database.url)
+
+    target = RelationalWarehouse(database)
+    site.drop(THURSDAY)
+    assert sent(load()) == [3, 0, 3]
+    before = rows_of(target.history()), rows_of(target.dimension())
+    site.drop(FRIDAY)
+    database.execute(['ALTER TABLE fact_cars ADD CONSTRAINT few CHECK ("sk" < 5)'])
+    with pytest.raises(Exception, match="check constraint"):
+        load()
+    assert (rows_of(target.history()), rows_of(target.dimension())) == before
+    database.execute(["ALTER TABLE fact_cars DROP CONSTRAINT few"])
+    assert [sent(load()), sent(load())] == [[1, 2, 2], [0, 0, 0]]
+    assert {site.drop(THURSDAY): "stale"} == load().refused
+
+    with pytest.raises(Exception, match="foreign key"):
+        database.execute(["DELETE FROM dim_cars"])
+    expected = monthly_report(target.history(), target.dimension()).drop("car_sk")
+    # Outside UTC, Spark shifts the hour of a time that the database itself has made.
+    view = database.read("car_price_dynamics", "year_of_manufacture")
+    assert_same_rows(view.withColumn("month", month_start("month")).collect(), expected.collect())

@@ -1,10 +1,14 @@
 import random
 from datetime import date
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from pricetrail.jobs import loading, report
 from pricetrail.jobs.catch_up import QUARANTINED, catch_up
+from pricetrail.jobs.rate_archive import open_rates
+from pricetrail.operators.scd2 import Scd2
 from pricetrail.plans.dynamics import register_view
 from pricetrail.plans.history import integrity_violations
 from pricetrail.sources.store import Store
@@ -20,7 +24,7 @@ from tests.installation import (
     Site,
     stopping,
 )
-from tests.support import at, car, rows_of, write_parquet
+from tests.support import at, car, fetch, rows_of, write_parquet
 
 
 def test_a_week_of_nightly_loads(spark, site):
@@ -58,12 +62,13 @@ def test_a_refused_file_changes_nothing(site):
         (MONDAY, [], "empty"),
         (MONDAY, [car(9, None)], "null_value"),
         (MONDAY, [car(9, 1), car(9, 1)], "repeated_id"),
-        (MONDAY, [car(9, 1), car(10, 1, "RUB")], "no_rate"),
+        (MONDAY, [car(99, 1), *(car(n, 1, f"X{n}") for n in range(30))], "no_rate"),
     ]:
         name = site.drop(taken, cars)
         outcome = loading.load_snapshot(*site.locations)
         assert outcome.failed and outcome.refused == {name: reason}
-    assert outcome.figures == {"unpriced rows in 'RUB'": 1}
+    unpriced = site.open().store.read(loading.UNPRICED)
+    assert rows_of(unpriced, "currency", "n_rows") == sorted((f"X{n}", 1) for n in range(30))
     assert site.state() == before
 
 
@@ -181,3 +186,51 @@ def test_catching_up_sets_bad_rows_aside_and_keeps_their_cars(spark, site):
         *[(friday, None, "null_value")] * 2,
         (saturday, 3, "null_value"),
     ]
+
+
+def test_only_a_file_that_opened_a_version_makes_older_ones_stale(site):
+    for night, price in ((FRIDAY, 1), (MONDAY, 1), (SATURDAY, 2)):
+        name = site.drop(night, [car(1, price), car(10**9, price)])
+        assert loading.load_snapshot(*site.locations).taken == [name]
+    assert rows_of(site.open().history(), "sk", "car_sk") == [(1, 1), (2, 10**9), (3, 1), (4, 10**9)]
+
+
+def test_one_odd_line_end_removes_no_car_and_names_stay_out_of_the_main_shuffle(site):
+    cars = [car(n, 1, "EUR") for n in (1, 2, 3)]
+    site.drop(THURSDAY, cars)
+    file = Path(site.snapshots, site.drop(FRIDAY, cars))
+    file.write_bytes(file.read_bytes().replace(b"\r\n3,", b"\n3,"))
+    with mock.patch.object(Scd2, "runs", autospec=True, side_effect=Scd2.runs) as runs:
+        assert catch_up(*site.locations, site.path("quarantine")).figures == {QUARANTINED: 0}
+    assert site.history() == [(n, 90.1117, THURSDAY, None) for n in (1, 2, 3)]
+    assert [name for name, kind in runs.call_args.args[1].dtypes if "string" in kind] == [
+        "currency_code_foreign"
+    ]
+
+
+def test_a_night_with_only_a_bad_document_runs_on_the_archived_rates(spark, site):
+    for night, price, answer in ((THURSDAY, 1, {"USD": 80}), (FRIDAY, 2, {"USD": "n/a"})):
+        source = write_parquet(site.folder / "cars.parquet", "cars", [car(1, price)])
+        write_parquet(site.rates, "rate_documents", [fetch(1, str(night), **answer)])
+        assert loading.run_night(spark, source, *site.locations[1:], site.path("report"), night).taken
+    assert site.history() == [(1, 80, THURSDAY, FRIDAY), (1, 160, FRIDAY, None)]
+
+
+def test_a_refused_night_still_archives_its_rates_for_the_next(spark, site, caplog):
+    def night():
+        archive = site.path("archive")
+        return loading.load_with_fallback(spark, site.snapshots, site.rates, archive, site.warehouse)
+
+    site.drop(FRIDAY, [car(1, 1), car(1, 2)])
+    assert night().failed
+    archived = open_rates(spark, site.path("archive")).select("rate_date").distinct()
+    assert rows_of(archived) == [(FRIDAY.date(),)]
+
+    site.drop(MONDAY, [car(1, 1)])
+    with stopping(Warehouse, "publish"):
+        night()
+    for _ in range(2):
+        assert night().figures == {"no_response": 1, "age of the rates in days": 3}
+        dated = loading.with_rate_dates(site.open())
+        assert rows_of(dated, "price_rub", "rate_date") == [(81, FRIDAY.date())]
+    assert "falling back on those of 2025-05-30" in caplog.text

@@ -116,13 +116,12 @@ def test_numbers_run_on_from_one_partition_to_the_next(spark):
 
 
 @pytest.mark.parametrize("ids", [[7, 3, 12], [2**62, -(2**62), 0]], ids=["dense", "scattered"])
-def test_new_keys_are_unique_rising_and_frugal(spark, ids):
+def test_new_keys_are_consecutive(spark, ids):
     rows = pairs(spark, [(0, 0), *itertools.product([2, 1], ids)])
     rows = rows.withColumn("key", F.when(F.col("a") == 0, 100).cast(KEY))
-    keyed, last = with_new_keys(rows, "key", 100, {"a": (1, 2), "b": (min(ids), max(ids))})
+    keyed, last = with_new_keys(rows, "key", 100, ["a", "b"])
     keys = [row.key for row in keyed.orderBy("a", "b").collect()]
-    assert keys == sorted(set(keys))
-    assert keys[0] == 100 and keys[-1] <= last <= 120
+    assert (keys, last) == (list(range(100, 107)), 106)
 
 
 def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark):

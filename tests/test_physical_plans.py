@@ -3,6 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
+from unittest import mock
 
 import pytest
 
@@ -48,7 +49,9 @@ def test_without_hot_keys_the_history_is_shuffled_once(spark, folder, query):
 
 
 def test_a_merge_is_one_join_of_the_snapshot_and_the_current_versions(spark, folder):
-    plan = plan_of(steps.scd2_merge(spark, folder))
+    with mock.patch.object(steps, "with_new_keys", wraps=steps.with_new_keys) as keying:
+        steps.scd2_merge(spark, folder)
+    plan = plan_of(keying.call_args.args[0])
     assert shuffle_keys(plan) == ["car_sk, _values"] * 2
     assert "EqualTo(is_current,true)" in plan
 

@@ -5,13 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import moment
+from pricetrail.functions.names import snapshot_name
 from pricetrail.jobs.loading import backfill
+from pricetrail.jobs.maintenance import create_warehouse
 from pricetrail.jobs.queries import late_snapshot_splice
 from pricetrail.jobs.splice import splice_late_snapshots
 from pricetrail.operators.scd2 import in_force
 from pricetrail.sources.tables import read_tables
 from tests.installation import FRIDAY, MONDAY, SATURDAY, THURSDAY, Site, stopping
-from tests.support import car, rows_of
+from tests.support import car, dimension_row, rows_of, version, write_parquet
 
 
 @pytest.mark.parametrize("late", [{3}, {0, 2, 3, 5}], ids=["one", "first, adjacent and apart"])
@@ -20,8 +22,10 @@ def test_the_history_is_as_if_the_files_had_come_on_time(spark, site, tmp_path,
     nights = [
         (
             THURSDAY + timedelta(days=day),
-            [car(n, dice.choice([1, 1, 2])) for n in range(150) if dice.random() < 0.75]
-            + [car(1000 + day, 1)],
+            [
+                car(n, dice.choice([1, 1, 2]), mark=f"as typed on day {day}")
+                for n in [*dice.sample(range(150), 110), 1000 + day]
+            ],
         )
         for day in range(7)
     ]
@@ -60,6 +64,29 @@ def test_a_splice_is_whole_happens_once_and_refuses_faulty_files(site):
     assert site.state() == after
 
 
+def test_an_older_file_loaded_after_midnight_does_not_end_a_late_one(spark, site):
+    first_load, second_load = (night + timedelta(minutes=65) for night in (THURSDAY, FRIDAY))
+    versions = [
+        version(1, 1, 10, first_load, second_load) | {"source_filename": snapshot_name(THURSDAY)},
+        version(2, 1, 30, second_load) | {"source_filename": snapshot_name(FRIDAY)},
+        version(3, 2, 40, second_load) | {"source_filename": snapshot_name(FRIDAY)},
+    ]
+    cars = [dimension_row(n, "stored", added=str(at)) for n, at in ((1, first_load), (2, second_load))]
+    dimension = write_parquet(site.folder / "cars.parquet", "dim_cars", cars)
+    history = write_parquet(site.folder / "versions.parquet", "fact_cars", versions)
+    create_warehouse(spark, site.warehouse, dimension, history)
+
+    late = THURSDAY + timedelta(minutes=30)
+    site.drop(late, [car(1, 20, mark="late"), car(2, 20, mark="late")])
+    splice_late_snapshots(*site.locations)
+    spliced = site.open().history().where("car_sk = 1")
+    assert rows_of(spliced, "price_foreign", "effective_from", "effective_to") == [
+        (20, late, second_load),
+        (30, second_load, None),
+    ]
+    assert rows_of(site.open().dimension(), "car_sk", "mark") == [(1, "stored"), (2, "late")]
+
+
 def test_a_hand_edited_history_changes_only_while_a_late_file_holds(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     stored, rows = read_tables(spark, folder, "fact_cars", "snapshot_rows")

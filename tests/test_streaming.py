@@ -9,7 +9,7 @@ import pytest
 from pricetrail.jobs.car_table import CarTable, fill_cars
 from pricetrail.plain_sql import sql_for
 from pricetrail.sources.store import Store
-from pricetrail.sources.tables import table_path
+from pricetrail.sources.tables import open_table, table_path
 from pricetrail.streaming import feeds, figures, queries
 from tests.awkward import awkward_tables
 from tests.installation import FRIDAY, MONDAY, SATURDAY, THURSDAY, WEEK, WEEK_HISTORY, stopping
@@ -157,4 +157,60 @@ def test_snapshots_are_merged_once_and_in_order(site):
     start().awaitTermination()
 
     assert site.history() == WEEK_HISTORY
-    assert site.open().store.notes["refused"] == {empty: "empty", stale: "stale"}
+    refused = site.open().store.read(feeds.ARRIVALS).where("verdict != 'accepted'")
+    assert rows_of(refused, "file_name", "verdict") == [(stale, "stale"), (empty, "empty")]
+
+
+def test_blank_corrected_and_nested_files_are_each_judged_once(site):
+    def start():
+        return feeds.watch_snapshots(*site.locations, site.path("progress"))
+
+    thursday = site.drop(THURSDAY)
+    Path(site.snapshots, thursday).write_bytes(b"")
+    start().awaitTermination()
+    site.drop(THURSDAY)
+    with stopping():
+        start().awaitTermination()
+    start().awaitTermination()
+    friday = Path(site.snapshots, site.drop(FRIDAY))
+    Path(site.snapshots, "daily").mkdir()
+    friday.rename(Path(site.snapshots, "daily", friday.name))
+    start().awaitTermination()
+    release = site.open().store.release
+    start().awaitTermination()
+
+    assert site.open().store.release == release and len(site.history()) == 5
+    assert rows_of(site.open().store.read(feeds.ARRIVALS), "file_name", "verdict") == [
+        (thursday, "accepted"),
+        (thursday, "empty"),
+        (friday.name, "accepted"),
+    ]
+
+
+def test_one_new_price_rewrites_only_its_block_of_ids(spark, feed):
+    def arrive(day, cars):
+        rows = [row | {"collected_at": day, "source_filename": "a"} for row in cars]
+        write_parquet(Path(feed.inbox, f"{day:%d}.parquet"), "snapshot_rows", rows)
+        figures.watch_price_alerts(spark, feed.inbox, feed.target, feed.progress).awaitTermination()
+        return set(Store(spark, feed.target).read(figures.ASKING_PRICES).inputFiles())
+
+    before = arrive(THURSDAY, [car(n * 10**6, 100) for n in range(3)])
+    assert len(before & arrive(FRIDAY, [car(0, 50)])) == len(before) - 1 == 2
+    assert rows_of(Store(spark, feed.target).read(figures.PRICE_ALERTS), "id") == [(0,)]
+
+
+def test_edits_leave_the_stored_cars_alone_until_they_are_folded_in(spark, feed, tmp_path):
+    def files():
+        return Store(spark, feed.target).read("cars").inputFiles()
+
+    def arrive(no, kind):
+        edit = {"change_id": no, "change_kind": kind, "car_id": no, "changed_at": FRIDAY, "price": 5}
+        write_parquet(Path(feed.inbox, f"{no}.parquet"), "car_changes", [edit])
+        locations = feed.inbox, feed.target, feed.progress
+        feeds.watch_car_changes(spark, *locations, fold_every=2).awaitTermination()
+        return rows_of(open_table(spark, feed.target, "cars"), "id", "price")
+
+    fill_cars(spark, write_parquet(tmp_path / "cars", "cars", [car(1, 9), car(2, 9)]), feed.target)
+    before = files()
+    assert arrive(1, "update") == [(1, 5), (2, 9)] and files() == before
+    assert arrive(2, "delete") == [(1, 5)] and files() != before
