@@ -117,7 +117,7 @@ def _build(items: Sequence[Sequence[int]]) -> tuple[list[dict[int, int]], list[i
         return len(moves) - 1
 
     def solid_target(state: int, word: int) -> int:
-        """The state whose longest string is that of ``state`` plus ``word``, split off if need be."""
+        """The state whose longest string is that of ``state`` plus ``word``; made if need be."""
         target = moves[state][word]
         if depths[target] == depths[state] + 1:
             return target

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # Bins are even in asinh(score), so all finite doubles together fill under three million of them.
 _BINS_PER_UNIT = 2000
 _NEWTON_STEPS = 100
+# Keeps probabilities short of 0 and 1, however far a score lies beyond those fitted on.
+_MOST_LOG_ODDS = 30.0
 
 
 class Sigmoid(NamedTuple):
@@ -21,10 +23,12 @@ class Sigmoid(NamedTuple):
     intercept: float = 0.0
 
     def probability(self, score: Column) -> Column:
-        return (1 + F.tanh((score * self.slope + self.intercept) / 2)) / 2
+        log_odds = F.least(score * self.slope + self.intercept, F.lit(_MOST_LOG_ODDS))
+        return 1 / (1 + F.exp(F.least(-log_odds, F.lit(_MOST_LOG_ODDS))))
 
     def probabilities(self, scores: np.ndarray) -> np.ndarray:
-        return (1 + np.tanh((scores * self.slope + self.intercept) / 2)) / 2
+        log_odds = np.clip(scores * self.slope + self.intercept, -_MOST_LOG_ODDS, _MOST_LOG_ODDS)
+        return 1 / (1 + np.exp(-log_odds))
 
 
 def fit_sigmoid(rows: DataFrame, score: Column, label: Column) -> Sigmoid:

@@ -43,18 +43,28 @@ def identified(documents: DataFrame) -> DataFrame:
     return documents.groupBy("doc_id").agg(row.alias("row")).select("row.*")
 
 
+def draw(rows: DataFrame, count: int) -> DataFrame:
+    """Up to ``count`` rows, by the least hashes of ``doc_id``, so the same in every run.
+
+    All but a few times that many are sieved out first, or every partition would send its own
+    ``count`` to one task.
+    """
+    share = min((2 * count + 100) / max(rows.count(), 1), 1.0)
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 2)
+    return rows.where(lot < int(share * 2**62)).orderBy(lot, *rows.columns).limit(count)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows of ``text`` and ``label``, the same in every run, to learn from.
 
     ``labels`` has ``doc_id`` and ``label``; labels other than 0 and 1 are ignored. Copies of a text
     count once, and one that is labelled both ways counts as 1.
     """
+    usable = labels.where(F.col("label").isin(0, 1))
     chosen = (
-        labels.where(F.col("label").isin(0, 1))
-        .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-        .agg(F.max(F.col("label").cast("int")).alias("label"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
+        draw(usable.select(F.col("doc_id").cast("long"), F.col("label").cast("int")), max_rows)
+        .groupBy("doc_id")
+        .agg(F.max("label").alias("label"))
     )
     examples = texts(documents).join(F.broadcast(chosen), "doc_id")
     return stage(examples.groupBy("text").agg(F.max("label").alias("label")))

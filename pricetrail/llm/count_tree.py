@@ -32,7 +32,8 @@ class CountTree:
         self._levels = [(corners, sizes := corners.sum(axis=1))]
         while len(corners) > _FAN_OUT:
             firsts = np.arange(0, len(corners), _FAN_OUT)
-            corners, sizes = np.maximum.reduceat(corners, firsts), np.minimum.reduceat(sizes, firsts)
+            corners = np.maximum.reduceat(corners, firsts)
+            sizes = np.minimum.reduceat(sizes, firsts)
             self._levels.insert(0, (corners, sizes))
 
     def search(self, point: np.ndarray, threshold: Fraction) -> np.ndarray:

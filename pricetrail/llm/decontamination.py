@@ -67,23 +67,25 @@ def decontaminate(
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     passes = math.ceil(size / automaton_bytes)
 
-    rows = documents.select(F.struct("*").alias("document"), F.lit(None).cast(_FINDINGS).alias("f"))
+    nothing = F.lit(None).cast(_FINDINGS)
+    rows = documents.select(F.struct("*").alias("document"), nothing.alias("found"))
     text = F.coalesce("document.text", F.lit(""))
     for number in range(passes):
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         index = _index(share.distinct().toArrow(), limits)
         rows = stage(rows) if number else rows
-        rows = rows.withColumn("f", _search(rows, index, text, F.col("f")))
+        rows = rows.withColumn("found", _search(rows, index, text, F.col("found")))
 
-    sizes = F.transform("f.passages", lambda passage: passage["stop"] - passage["first"])
-    rest = without(text.cast("binary"), F.col("f.passages.first_byte"), F.col("f.passages.stop_byte"))
+    passages = F.col("found.passages")
+    sizes = F.transform(passages, lambda passage: passage["stop"] - passage["first"])
+    rest = without(text.cast("binary"), passages["first_byte"], passages["stop_byte"])
     return rows.select(
         F.col("document.doc_id").cast("long").alias("doc_id"),
-        "f.n_words",
+        "found.n_words",
         F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size).alias("n_hit"),
-        "f.longest_match",
-        "f.item_ids",
-        "f.passages",
+        "found.longest_match",
+        "found.item_ids",
+        "found.passages",
         rest.cast("string").alias("clean_text"),
         "document",
     )

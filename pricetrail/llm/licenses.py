@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.llm import arrays
 from pricetrail.llm.calibration import Sigmoid, fit_sigmoid
-from pricetrail.llm.corpus import texts
+from pricetrail.llm.corpus import draw, texts
 from pricetrail.llm.license_templates import LEAD_INS, standard_templates
 
 UNKNOWN = "unknown"
@@ -170,7 +170,8 @@ def fit_licenses(
     margin = F.array_max(F.slice(logits, 2, len(wordings))) - logits[0]
     unseen = regression.transform(examples.where("calibrates"))
     calibration = fit_sigmoid(unseen, margin, F.sign("label"))
-    weights, intercepts = regression.coefficientMatrix.toArray(), regression.interceptVector.toArray()
+    weights = regression.coefficientMatrix.toArray()
+    intercepts = regression.interceptVector.toArray()
     over_unknown = (weights[1:] - weights[0]).T.copy(), intercepts[1:] - intercepts[0]
     return LicenseModel(templates, *over_unknown, calibration, separator, least_similarity)
 
@@ -186,7 +187,7 @@ def _sample_paragraphs(
 
     split = F.posexplode(F.split("text", rf"\Q{separator}\E")).alias("number", "paragraph")
     chosen = (
-        texts(documents)
+        draw(texts(documents), count)
         .select("doc_id", split)
         .orderBy(F.xxhash64("doc_id", "number"), "paragraph")
         .limit(count)

@@ -73,7 +73,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page is allowed or blocked, by :data:`URL_RULES` or by likeness to ruled ones."""
+    """Allow or block each page, by :data:`URL_RULES` or by its likeness to ruled ones."""
     return filter_urls(read(spark, folder, "pages"), URL_RULES)
 
 
@@ -122,5 +122,5 @@ def _labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)

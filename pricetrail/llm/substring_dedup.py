@@ -116,7 +116,7 @@ def _in_buckets(remnants: DataFrame, window: int) -> DataFrame:
 
 
 def _merge_shards(own_shards: Iterator[Shard]) -> Iterator[pa.RecordBatch]:
-    """Search each shard's sorted windows among those of all shards before it, then merge them in."""
+    """Search each shard's sorted windows among those of all earlier shards, then merge them."""
     seen, holders = np.empty(0, "S1"), np.empty(0, np.int64)
     for shard in own_shards:
         windows = shard.equal_windows()

@@ -18,6 +18,10 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, label int")
 
 
+def ordinary(rng):
+    return prose(rng, 41)
+
+
 def abusive(rng):
     # "grobnak" is an insult made up for the tests; it takes any ending.
     return f"{prose(rng, 20)} grobnak{words(rng, 1)[0]} {prose(rng, 20)}"
@@ -51,7 +55,7 @@ def test_toxicity_features_by_hand():
 
 @pytest.mark.parametrize(
     ("fit", "zero", "one"),
-    [(fit_toxicity, lambda rng: prose(rng, 41), abusive), (fit_quality, junk, lambda rng: prose(rng, 40))],
+    [(fit_toxicity, ordinary, abusive), (fit_quality, junk, ordinary)],
 )
 def test_learns_from_labels_and_scores_every_odd_row(spark, fit, zero, one):
     rng = seeded()

@@ -40,9 +40,9 @@ def benchmark(spark, items):
 def test_automaton_tracks_the_longest_match(items, words, repeats):
     known = {word for item in items for word in item}
     words = [word if word in known else UNKNOWN for word in words] * repeats
-    runs = {tuple(item[a:b]) for item in items for b in range(13) for a in range(b)}
+    runs = {tuple(item[a:b]) for item in items for b in range(13) for a in range(b)} | {()}
     expected = [
-        max((n for n in range(1, min(stop, 12) + 1) if tuple(words[stop - n : stop]) in runs), default=0)
+        max(n for n in range(min(stop, 12) + 1) if tuple(words[stop - n : stop]) in runs)
         for stop in range(1, len(words) + 1)
     ]
     _, matched = SuffixAutomaton(items, list(map(len, items))).walk(np.array(words, np.int64))
@@ -57,8 +57,8 @@ def test_equals_brute_force(spark, limits, automaton_bytes):
     items = [*enumerate(texts, 5), (None, prose(rng, 12))]
 
     def fragment():
-        own = (rng.choice(items)[1] or "").split()
-        return rng.choice([" ", ", ", "\n"]).join(own[rng.choice([0, 0, 1, 8]) :][: rng.randint(8, 40)])
+        own = (rng.choice(items)[1] or "").split()[rng.choice([0, 0, 1, 8]) :]
+        return rng.choice([" ", ", ", "\n"]).join(own[: rng.randint(8, 40)])
 
     rows = [(i, f"{fragment()} {prose(rng, i % 4)} {fragment().upper()}") for i in range(120)]
     rows += [(500, "no " * 3000 + prose(rng, 20_000)), *ODD_ROWS]

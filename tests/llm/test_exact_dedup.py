@@ -13,9 +13,9 @@ def brute_force(rows):
     groups = defaultdict(list)
     for doc_id, text in rows:
         claim = (-len(text or ""), doc_id is None, doc_id or 0, doc_id)
-        groups[re.sub("[ \t-\r]", "", text or "")].append(claim)
+        groups[re.sub("[ \t-\r]", "", text or "").encode()].append(claim)
     return [
-        (claim[-1], min(claims)[-1], len(claims), place == 0, hashlib.sha256(key.encode()).hexdigest())
+        (claim[-1], min(claims)[-1], len(claims), place == 0, hashlib.sha256(key).hexdigest())
         for key, claims in groups.items()
         for place, claim in enumerate(sorted(claims))
     ]

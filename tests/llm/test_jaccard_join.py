@@ -7,7 +7,15 @@ import pytest
 from pricetrail.llm import queries
 from pricetrail.llm.count_tree import CountTree
 from pricetrail.llm.jaccard_join import JaccardJoin
-from tests.llm.corpora import ODD_ROWS, by_id, documents, one_text_per_id, sample_rows, seeded, words
+from tests.llm.corpora import (
+    ODD_ROWS,
+    by_id,
+    documents,
+    one_text_per_id,
+    sample_rows,
+    seeded,
+    words,
+)
 
 
 def shingles(text, width):

@@ -19,7 +19,8 @@ def brute_force(rows, edits, least=10):
     for doc_id, text in one_text_per_id(rows).items():
         kept = []
         for line in text.split("\n"):
-            near = (within(line, seen, edits) for seen in earlier if min(len(line), len(seen)) >= least)
+            long_enough = (seen for seen in earlier if min(len(line), len(seen)) >= least)
+            near = (within(line, seen, edits) for seen in long_enough)
             if not line.strip(" \t\v\f\r") or not (line in earlier or any(near)):
                 kept.append(line)
             if line.strip(" \t\v\f\r"):
@@ -40,7 +41,8 @@ def edited_rows(word_counts):
     def edited(line):
         for _ in range(rng.choice([0, 1, 1, 2, 3])):
             place = rng.choice([0, len(line) // 2, len(line), rng.randint(0, len(line))])
-            line = line[:place] + rng.choice(["", "a", "é", "🙂"]) + line[place + rng.randint(0, 1) :]
+            put, cut = rng.choice(["", "a", "é", "🙂"]), rng.randint(0, 1)
+            line = line[:place] + put + line[place + cut :]
         return line
 
     texts = ["\n".join(map(edited, rng.choices(lines, k=rng.randint(1, 8)))) for _ in range(70)]

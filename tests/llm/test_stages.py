@@ -43,7 +43,8 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, folder):
 
     kept = docs.collect()
     odd = {doc_id: text for doc_id, text in ODD_ROWS if doc_id is not None}
-    assert {row.doc_id: row.text for row in kept} == {1: rows[0][1], 3: other, 6: f"{third} ()"} | odd
+    expected = {1: rows[0][1], 3: other, 6: f"{third} ()"} | odd
+    assert {row.doc_id: row.text for row in kept} == expected
     assert all(row.n_chars == len(row.text) for row in kept if row.text is not None)
     assert {row.clean_text for row in kept} == {"extra"}
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()

@@ -10,7 +10,15 @@ from hypothesis import strategies as st
 from pricetrail.llm import queries, screening
 from pricetrail.llm.substring_dedup import remove_repeated_passages
 from pricetrail.llm.suffix_array import common_prefixes, suffix_array
-from tests.llm.corpora import ODD_ROWS, by_id, documents, one_text_per_id, prose, sample_rows, seeded
+from tests.llm.corpora import (
+    ODD_ROWS,
+    by_id,
+    documents,
+    one_text_per_id,
+    prose,
+    sample_rows,
+    seeded,
+)
 
 
 def brute_force(rows, window):
@@ -38,16 +46,19 @@ def tangled_rows():
     rng = seeded()
     passages = [prose(rng, count) for count in (2, 4, 9, 30, 200)] + ["ab" * 90, "\0" * 70]
     texts = [
-        " ".join(rng.choice([rng.choice(passages), prose(rng, 8)]) for _ in range(rng.randint(1, 6)))
-        for _ in range(60)
+        " ".join(rng.choice([rng.choice(passages), prose(rng, 8)]) for _ in range(parts))
+        for parts in [*range(1, 7)] * 10
     ]
     long = prose(rng, 6000)
     texts += [long, long[5000:30000], *texts[:5]]
     return [*zip(rng.sample(range(800), len(texts)), texts, strict=True), *ODD_ROWS]
 
 
+PARTS = st.sampled_from([b"\0", b"a", b"ab" * 9, b"\xff"])
+
+
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"ab" * 9, b"\xff"]), max_size=60), st.integers(1, 60))
+@given(st.lists(PARTS, max_size=60), st.integers(1, 60))
 def test_suffix_array_and_common_prefixes_equal_a_plain_sort(parts, depth):
     text = b"".join(parts)
     data = np.frombuffer(text, np.uint8)

@@ -57,7 +57,7 @@ def test_unruled_urls_are_judged_like_the_ruled_ones_they_resemble(spark, large_
 
 def test_smoothing_equals_witten_bell_by_hand(spark):
     rng = seeded()
-    rows = [("".join(rng.choices("aab🙂", k=3)), rng.choice([ALLOW, BLOCK, None])) for _ in range(60)]
+    rows = [("".join(rng.choices("aab🙂", k=3)), model) for model in [ALLOW, BLOCK, None] * 20]
     following = defaultdict(Counter)
     for gram, model in rows:
         for start in range(3):
