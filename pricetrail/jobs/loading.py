@@ -171,7 +171,8 @@ def _load_one(warehouse: Warehouse, file: DataFrame, priced: DataFrame) -> Outco
 
 def merge_accepted(warehouse: Warehouse, priced: DataFrame, verdicts: Sequence[Row]) -> Outcome:
     """Merge the accepted files in the order of their verdicts. The caller publishes."""
-    loads = [Load(file.file_name, file.collected_at) for file in verdicts if file.verdict == ACCEPTED]
+    accepted = (file for file in verdicts if file.verdict == ACCEPTED)
+    loads = [Load(file.file_name, file.collected_at) for file in accepted]
     merge_snapshots(warehouse, priced, loads)
     return Outcome(
         taken=[load.file_name for load in loads],

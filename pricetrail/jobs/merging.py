@@ -108,7 +108,8 @@ def _merge_many(
     runs = pin_as_table(PRICES.runs(sightings.select(*_SIGHTING), is_held))
     debuts = runs.where("is_debut").select(PRICES.key, F.col("from_load").alias("load_no"))
     # Every car of the first load makes its debut there. The later debuts are few.
-    later = pin_as_table(absent_from(warehouse.dimension(), PRICES.key, debuts.where("load_no > 1")))
+    unknown = absent_from(warehouse.dimension(), PRICES.key, debuts)
+    later = pin_as_table(unknown.where(F.col("load_no") > 1))
     cars = sightings.where((F.col("load_no") == 1) & ~is_held).unionByName(
         measured_lookup(sightings, later, later.columns, "left_semi")
     )

@@ -96,9 +96,9 @@ def _backdated(warehouse: Warehouse, rows: DataFrame, late: Sequence[_Period]) -
     known = warehouse.dimension().select(PRICES.key, F.struct("*").alias("known"))
     stays = (F.col("known.last_modified") < endless_if_null("end")).eqNullSafe(True)
     cars = first.withColumn("engine_volume", F.col("engine_volume").cast(TEXT))
-    cars = cars.join(known, PRICES.key, "full").withColumns(
-        {name: F.when(stays, F.col("known")[name]).otherwise(F.col(name)) for name in CAR_ATTRIBUTES}
-    )
+    cars = cars.join(known, PRICES.key, "full")
+    for name in CAR_ATTRIBUTES:
+        cars = cars.withColumn(name, F.when(stays, F.col("known")[name]).otherwise(F.col(name)))
     return dimension_rows(cars, F.least("known.last_modified", "start"))
 
 

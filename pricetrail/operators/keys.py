@@ -43,7 +43,8 @@ def _numbered_above(
     ranges = pin_as_table(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     range_no, place = F.shiftright(name, _PLACE_BITS).cast("int"), F.col(name) % 2**_PLACE_BITS
     sizes = dict(ranges.groupBy(range_no).count().collect())
-    firsts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=above + 1)
+    in_order = (sizes.get(no, 0) for no in range(max(sizes, default=0)))
+    firsts = accumulate(in_order, initial=above + 1)
     offsets = literal_array(columns(first=KEY), zip(firsts))
     return ranges.withColumn(name, offsets[range_no]["first"] + place), above + sum(sizes.values())
 

@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import reduce
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ EXPORTS_FOLDER = "_exports"
 
 # ``path`` and ``length`` are those of the single file, or of the marker of an ``export``.
 ENTRY = columns(SNAPSHOT_FILES, export=TEXT, path=TEXT, length=KEY)
+_MARKER_START = b'{"file_name"'
 
 _log = logging.getLogger("pricetrail")
 
@@ -70,15 +72,11 @@ class Bucket:
 
     def objects(self) -> DataFrame:
         """One :data:`ENTRY` for each single file and each export, with times in UTC."""
-        exports = {name.removeprefix("export=") for name in (self.root / EXPORTS_FOLDER).names()}
         entries = []
         for file in self.root.files(skipping=EXPORTS_FOLDER):
-            name = file.path.rpartition("/")[2]
-            entry = {"file_name": name, "export": None, **file._asdict()}
-            if name.removesuffix(".json") in exports:
-                entry |= json.loads(Location(self.spark, file.path).read_text())
-            entries.append([entry[column] for column in ENTRY.names])
-        return literal_rows(self.spark, ENTRY, entries)
+            single = {"file_name": file.path.rpartition("/")[2], "export": None, **file._asdict()}
+            entries += [single | marker for marker in self._markers(file.path)] or [single]
+        return literal_rows(self.spark, ENTRY, list(map(itemgetter(*ENTRY.names), entries)))
 
     def files(self) -> DataFrame:
         """One :data:`ENTRY` per snapshot."""
@@ -93,7 +91,8 @@ class Bucket:
         self.root.make_folder()
         options = {"recursiveFileLookup": True, **ALLOW_COLONS, **KEEP_LATE_FILES}
         new = self.spark.readStream.load(self.root.uri, "binaryFile", FILE_ENTRY, **options)
-        ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        clock = self.spark.readStream.format("rate-micro-batch")
+        ticks = clock.load(rowsPerBatch=1, numPartitions=1)
         return new.select("path").union(ticks.select(F.lit(None).cast(TEXT)))
 
     def unjudged(self, arrived: DataFrame, judged: DataFrame) -> DataFrame:
@@ -101,7 +100,7 @@ class Bucket:
 
         ``judged`` holds the entries dealt with earlier. A file that has changed since is due again.
         """
-        identity = ["path", "last_modified", "length"]
+        identity = ["file_name", "path", "last_modified", "length"]
         due = self.objects().join(judged, identity, "left_anti")
         blank = due.where(F.col("length") == 0)
         paths = reduce(DataFrame.union, (rows.select("path") for rows in (arrived, judged, blank)))
@@ -125,19 +124,30 @@ class Bucket:
         return rows
 
     def read_all(self) -> DataFrame:
-        """Every record of every object, with the ``object_key``: its path within the bucket.
+        """Every record of every object, with its path in the bucket as ``object_key``.
 
-        An object that is empty or holds no snapshot is logged, and gives one row that ``is_empty``.
+        An export goes by its name. An object that is empty or holds no snapshot is logged, and
+        gives one row that ``is_empty``.
         """
-        key = F.substr("path", F.lit(len(self.root.absolute()) + 2)).alias("object_key")
+        inner_path = F.substr("path", F.lit(len(self.root.absolute().rstrip("/")) + 2))
+        key = F.when(not_null("export"), F.col("file_name")).otherwise(inner_path)
         objects = self.objects()
         rows = self._read(objects, key).toDF(*SNAPSHOT.names, "object_key")
-        empty = pin(objects.select(key).subtract(rows.select("object_key").distinct()))
+        filled = rows.select("object_key").distinct()
+        empty = pin(objects.select(key.alias("object_key")).subtract(filled))
         for (name,) in empty.collect():
             _log.warning("%s is empty or holds no snapshot", name)
         found = rows.select("object_key", *SNAPSHOT.names, F.lit(False).alias("is_empty"))
         return found.unionByName(empty.withColumn("is_empty", F.lit(True)), True)
 
+    def _markers(self, path: str) -> list[dict]:
+        """The exports that a file announces, one on each line."""
+        if not path.endswith(".json"):
+            return []
+        file = Location(self.spark, path)
+        is_marker = file.read_bytes(len(_MARKER_START)) == _MARKER_START
+        return list(map(json.loads, file.read_text().split("\n"))) if is_marker else []
+
     def _read(self, entries: DataFrame, label: Column) -> DataFrame:
         """The snapshot's columns for each row of ``entries``, and then its entry's ``label``."""
         chosen = entries.select("export", "path", "length", label.alias("label")).collect()
@@ -148,9 +158,7 @@ class Bucket:
             scans.append(pin_as_table(self._scan_exports(exports)))
         if not scans:
             return literal_rows(self.spark, SNAPSHOT_ROWS)
-        labels = [
-            (file.export or Location(self.spark, file.path).encoded(), file.label) for file in chosen
-        ]
+        labels = [(f.export or Location(self.spark, f.path).encoded(), f.label) for f in chosen]
         labelled = lookup(
             reduce(DataFrame.union, scans).toDF(*SNAPSHOT.names, "stored_as"),
             literal_rows(self.spark, columns(stored_as=TEXT, label=TEXT), labels),

@@ -44,7 +44,7 @@ def decoded_uri(uri: Column | str) -> Column:
 
 
 def as_pattern(path: str) -> str:
-    """A pattern that matches only ``path``. A file stream takes a pattern, but not a single file."""
+    """A pattern that matches only ``path``. A file stream takes a pattern, but no single file."""
     parent, slash, last = path.rstrip("/").rpartition("/")
     return f"{parent}{slash}{{{last}}}"
 

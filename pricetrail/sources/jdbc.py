@@ -86,7 +86,8 @@ class Database:
         """
         names = self.columns(table)
         time = names[column.lower()]
-        names[column.lower()] = f"CASE WHEN {time} < '9999-01-01 00:00:00' THEN {time} END AS {time}"
+        finite = f"CASE WHEN {time} < '9999-01-01 00:00:00' THEN {time} END"
+        names[column.lower()] = f"{finite} AS {time}"
         return f"(SELECT {', '.join(names.values())} FROM {table}) finite_times"
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -186,9 +187,8 @@ class Transaction:
         if count := rows.count():
             stage, (key, *names) = self._stage(table, rows, count)
             self._database.execute([f"CREATE INDEX k{uuid.uuid4().hex[:16]} ON {stage} ({key})"])
-            values = ", ".join(
-                f"{name} = (SELECT s.{name} FROM {stage} s WHERE s.{key} = t.{key})" for name in names
-            )
+            own_row = f"FROM {stage} s WHERE s.{key} = t.{key}"
+            values = ", ".join(f"{name} = (SELECT s.{name} {own_row})" for name in names)
             self.statements.append(
                 f"UPDATE {table} t SET {values} WHERE {key} IN (SELECT {key} FROM {stage})"
             )

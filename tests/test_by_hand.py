@@ -145,7 +145,10 @@ EXPECTED = {
         ("snapshot_rows", THIRD, 2, 2, 2),
         ("car_catalog", "all", 7, 2, 1),
     ],
-    "foreign_key_check": [("fact_cars", 3, 1, JAN_10, JAN_10), ("car_changes", 9, 2, JAN_10, FEB_1)],
+    "foreign_key_check": [
+        ("fact_cars", 3, 1, JAN_10, JAN_10),
+        ("car_changes", 9, 2, JAN_10, FEB_1),
+    ],
 }
 
 
@@ -161,7 +164,7 @@ def test_result_is_the_one_worked_out(spark, folder, name):
 
 @pytest.mark.parametrize(
     ("name", "options", "missing"),
-    [("single_currency_rate", {"currency": "CHF"}, "CHF"), ("convert_fixed_rate", {}, "2024-06-01")],
+    [("single_currency_rate", {"currency": "CHF"}, "CHF"), ("convert_fixed_rate", {}, "USD")],
 )
 def test_a_missing_rate_is_an_error(spark, folder, name, options, missing):
     with pytest.raises(LookupError, match=missing):

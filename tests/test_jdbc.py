@@ -97,7 +97,7 @@ def sent(outcome):
     return [outcome.figures[name] for name in ("cars added", "versions closed", "versions added")]
 
 
-def test_a_later_publication_sends_only_changes_unless_the_past_was_rewritten(spark, site, database):
+def test_a_later_publication_sends_only_changes_unless_the_past_changed(spark, site, database):
     def publish():
         outcome = publish_to_database(spark, site.warehouse, database.url)
         target = RelationalWarehouse(database)

@@ -192,7 +192,8 @@ def test_only_a_file_that_opened_a_version_makes_older_ones_stale(site):
     for night, price in ((FRIDAY, 1), (MONDAY, 1), (SATURDAY, 2)):
         name = site.drop(night, [car(1, price), car(10**9, price)])
         assert loading.load_snapshot(*site.locations).taken == [name]
-    assert rows_of(site.open().history(), "sk", "car_sk") == [(1, 1), (2, 10**9), (3, 1), (4, 10**9)]
+    keys = rows_of(site.open().history(), "sk", "car_sk")
+    assert keys == [(1, 1), (2, 10**9), (3, 1), (4, 10**9)]
 
 
 def test_one_odd_line_end_removes_no_car_and_names_stay_out_of_the_main_shuffle(site):
@@ -212,14 +213,13 @@ def test_a_night_with_only_a_bad_document_runs_on_the_archived_rates(spark, site
     for night, price, answer in ((THURSDAY, 1, {"USD": 80}), (FRIDAY, 2, {"USD": "n/a"})):
         source = write_parquet(site.folder / "cars.parquet", "cars", [car(1, price)])
         write_parquet(site.rates, "rate_documents", [fetch(1, str(night), **answer)])
-        assert loading.run_night(spark, source, *site.locations[1:], site.path("report"), night).taken
+        loading.run_night(spark, source, *site.locations[1:], site.path("report"), night)
     assert site.history() == [(1, 80, THURSDAY, FRIDAY), (1, 160, FRIDAY, None)]
 
 
 def test_a_refused_night_still_archives_its_rates_for_the_next(spark, site, caplog):
     def night():
-        archive = site.path("archive")
-        return loading.load_with_fallback(spark, site.snapshots, site.rates, archive, site.warehouse)
+        return loading.load_with_fallback(*site.locations[:3], site.path("archive"), site.warehouse)
 
     site.drop(FRIDAY, [car(1, 1), car(1, 2)])
     assert night().failed

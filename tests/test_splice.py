@@ -71,7 +71,8 @@ def test_an_older_file_loaded_after_midnight_does_not_end_a_late_one(spark, site
         version(2, 1, 30, second_load) | {"source_filename": snapshot_name(FRIDAY)},
         version(3, 2, 40, second_load) | {"source_filename": snapshot_name(FRIDAY)},
     ]
-    cars = [dimension_row(n, "stored", added=str(at)) for n, at in ((1, first_load), (2, second_load))]
+    added = {1: first_load, 2: second_load}
+    cars = [dimension_row(n, "stored", added=str(at)) for n, at in added.items()]
     dimension = write_parquet(site.folder / "cars.parquet", "dim_cars", cars)
     history = write_parquet(site.folder / "versions.parquet", "fact_cars", versions)
     create_warehouse(spark, site.warehouse, dimension, history)

@@ -204,7 +204,7 @@ def test_edits_leave_the_stored_cars_alone_until_they_are_folded_in(spark, feed,
         return Store(spark, feed.target).read("cars").inputFiles()
 
     def arrive(no, kind):
-        edit = {"change_id": no, "change_kind": kind, "car_id": no, "changed_at": FRIDAY, "price": 5}
+        edit = dict(change_id=no, change_kind=kind, car_id=no, changed_at=FRIDAY, price=5)
         write_parquet(Path(feed.inbox, f"{no}.parquet"), "car_changes", [edit])
         locations = feed.inbox, feed.target, feed.progress
         feeds.watch_car_changes(spark, *locations, fold_every=2).awaitTermination()
