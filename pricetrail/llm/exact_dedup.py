@@ -33,6 +33,8 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise every partition's database reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -134,7 +136,7 @@ class ExactDeduplicator:
 
     def _stream(self, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return self._spark.readStream.schema(schema).options(**KEEP_LATE_FILES, **limit).parquet(path)
+        return self._spark.readStream.load(path, "parquet", schema, **KEEP_LATE_FILES, **limit)
 
     def _read(self, table: str) -> DataFrame:
         return self._spark.read.schema(_TABLES[table]).parquet(self._path(table))
