@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrail.sources.files import Location
 
 
+def _local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="pricetrail-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if not shared and context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="pricetrail-"))
+        context.setCheckpointDir(shared or _local_folder())
     return context.getCheckpointDir()
 
 

@@ -8,6 +8,8 @@ from unittest import mock
 import pytest
 
 from pricetrail.jobs import steps
+from pricetrail.models import queries as models
+from pricetrail.operators import joins
 from pricetrail.operators.sizing import BROADCAST_BYTES_SETTING
 from pricetrail.plans import queries
 from pricetrail.session import settings
@@ -56,6 +58,25 @@ def test_a_merge_is_one_join_of_the_snapshot_and_the_current_versions(spark, fol
     assert "EqualTo(is_current,true)" in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "keys"),
+    [
+        (queries.convert_price, ["rate_date", "_currency"]),
+        (queries.catalog_match, ["mark_key"]),
+        (queries.approx_price_quantiles, ["mark", "month"]),
+        (queries.snapshot_churn, ["source_filename"]),
+        (models.fair_price_model, ["fit", "mark_key"]),
+        (models.delisting_risk_model, ["mark_key"]),
+        (models.model_price_forecast, ["currency_code_foreign"]),
+    ],
+)
+def test_a_lookup_too_large_to_broadcast_is_guarded_against_hot_keys(spark, folder, query, keys):
+    with settings(spark, {BROADCAST_BYTES_SETTING: "-1"}):
+        with mock.patch.object(joins, "find_hot_keys", return_value=None) as search:
+            query(spark, folder)
+    assert keys in [call.args[1] for call in search.call_args_list]
+
+
 def test_top_cuts_are_limited_before_the_shuffle(spark, folder):
     assert "row_number(), 10, Partial" in plan_of(queries.top_price_cuts(spark, folder))
 
