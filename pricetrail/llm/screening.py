@@ -47,9 +47,9 @@ def suspect_stretches(documents: DataFrame, window: int, shard_bytes: int) -> Da
         documents.withColumn("start", F.lit(0))
         .mapInArrow(send, "bucket int, shared boolean, runs binary")
         .repartitionById(buckets, "bucket")
-        .mapInArrow(_receive, "doc_id long, kin long, runs array<long>")
+        .mapInArrow(_receive, "doc_id long, anchor long, run long")
         .groupBy("doc_id")
-        .agg(F.min("kin").alias("kin"), F.flatten(F.collect_list("runs")).alias("runs"))
+        .agg(F.min("anchor").alias("kin"), F.collect_list("run").alias("runs"))
     )
     return documents.join(suspects.hint("shuffle_hash"), "doc_id").mapInArrow(
         lambda batches: (_cut(batch, window) for batch in arrays.slices(batches)),
@@ -93,7 +93,10 @@ def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     open_runs = np.empty(0, _RUN)
     for settled, arrived in _deliveries(batches):
         shared, open_runs = _sift(np.concatenate((open_runs, arrived)))
-        yield _by_document(np.concatenate((settled, shared)))
+        runs = np.concatenate((settled, shared))
+        packed = runs["start"].astype(np.int64) << 32 | runs["count"]
+        anchors = runs["anchor"].astype(np.int64)
+        yield pa.record_batch({"doc_id": runs["doc_id"], "anchor": anchors, "run": packed})
 
 
 def _deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -109,19 +112,6 @@ def _deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
     yield _unpacked(settled), _unpacked(others)
 
 
-def _by_document(runs: np.ndarray) -> pa.RecordBatch:
-    runs = runs.take(np.argsort(runs["doc_id"]))
-    firsts = np.flatnonzero(arrays.changes(runs["doc_id"]))
-    packed = runs["start"].astype(np.int64) << 32 | runs["count"]
-    return pa.record_batch(
-        {
-            "doc_id": runs["doc_id"][firsts],
-            "kin": np.minimum.reduceat(runs["anchor"], firsts).astype(np.int64),
-            "runs": arrays.lists(packed, np.append(firsts, len(runs))),
-        }
-    )
-
-
 def _cut(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     data, bounds = arrays.utf8(batch["text"])
     packed = batch["runs"].flatten().to_numpy()
