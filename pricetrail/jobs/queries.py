@@ -31,7 +31,8 @@ def snapshot_export(spark: SparkSession, folder: str, at: datetime = EXPORT_TIME
     """Export the cars as a CSV snapshot and read it back."""
     bucket = Bucket(spark, scratch_folder(spark, "snapshots"))
     loading.export_snapshot(spark, table_path(folder, "cars"), bucket.root.uri, at)
-    return bucket.read(pin(bucket.files())).withColumnRenamed("source_filename", "snapshot_name")
+    rows = bucket.read(bucket.files(), once=True)
+    return rows.withColumnRenamed("source_filename", "snapshot_name")
 
 
 def nightly_export_load_report(

@@ -106,12 +106,13 @@ class Bucket:
         paths = reduce(DataFrame.union, (rows.select("path") for rows in (arrived, judged, blank)))
         return latest_copies(due.join(paths, "path", "left_semi"))
 
-    def read(self, files: DataFrame) -> DataFrame:
+    def read(self, files: DataFrame, once: bool = False) -> DataFrame:
         """The rows of some :meth:`files`, with ``source_filename``; no other file is opened.
 
-        The rows are staged as Parquet, so they stay the same however often they are used.
+        The rows are staged as Parquet, so they stay the same however often they are used. Rows that
+        are used only ``once`` are read straight from an export.
         """
-        return self._read(files, F.col("file_name")).toDF(*SNAPSHOT_ROWS.names)
+        return self._read(files, F.col("file_name"), once).toDF(*SNAPSHOT_ROWS.names)
 
     def read_newest(self) -> DataFrame:
         """The rows of the snapshot that arrived last. If it has none, no older one stands in."""
@@ -148,14 +149,15 @@ class Bucket:
         is_marker = file.read_bytes(len(_MARKER_START)) == _MARKER_START
         return list(map(json.loads, file.read_text().split("\n"))) if is_marker else []
 
-    def _read(self, entries: DataFrame, label: Column) -> DataFrame:
+    def _read(self, entries: DataFrame, label: Column, once: bool = False) -> DataFrame:
         """The snapshot's columns for each row of ``entries``, and then its entry's ``label``."""
         chosen = entries.select("export", "path", "length", label.alias("label")).collect()
         scans = []
         if paths := [file.path for file in chosen if file.length and not file.export]:
             scans.append(read_records(self.spark, paths, SNAPSHOT))
         if exports := [file for file in chosen if file.export]:
-            scans.append(pin_as_table(self._scan_exports(exports)))
+            scan = self._scan_exports(exports)
+            scans.append(scan if once else pin_as_table(scan))
         if not scans:
             return literal_rows(self.spark, SNAPSHOT_ROWS)
         labels = [(f.export or Location(self.spark, f.path).encoded(), f.label) for f in chosen]

@@ -179,9 +179,9 @@ def test_the_oldest_months_of_a_long_history_count_in_both_models(spark):
 
     def results(versions):
         history, now = frame(spark, HISTORY, versions), start + timedelta(days=915)
-        risk = RiskModel.learn(history, cars, now).score(history, cars, now).agg(F.max("risk"))
+        weights = RiskModel.learn(history, cars, now).weights
         ahead = forecast.forecast_model_prices(history, cars, frame(spark, RATE_ARCHIVE, []), 0.99)
-        return risk.first()[0], ahead.first().low_price
+        return weights["log_days_listed"], ahead.first().low_price
 
-    (calm_risk, calm_low), (risk, low) = results(stays), results(stays + early_exits)
-    assert calm_risk < 0.1 < risk and low < 90 < calm_low
+    (calm_weight, calm_low), (weight, low) = results(stays), results(stays + early_exits)
+    assert weight < 0 == calm_weight and low < 90 < calm_low
