@@ -135,7 +135,9 @@ def _near_copies(windows: DataFrame, max_edits: int) -> DataFrame:
             {"variant": F.coalesce(shorter, "variant"), "cuts": F.xxhash64("cuts", "cut")}
         )
     keys = variants.select(F.xxhash64("place.context", "variant").alias("key"), "cuts", "place")
-    earliest = keys.groupBy("key", "cuts").agg(F.min("place").alias("earlier")).drop("cuts")
+    earliest = keys.groupBy("key", "cuts").agg(F.min("place").alias("earlier"))
+    # In a run of one character, any number of deletions make the same variant.
+    earliest = earliest.select("key", "earlier").distinct()
     matches = keys.join(earliest, "key").where("earlier < place").select("place", "earlier")
     return (
         matches.distinct()

@@ -17,7 +17,7 @@ NOTICES = {
     "Text is available under CC BY-SA 3.0; more terms may apply.": "CC-BY-SA",
     "The data are published under CC BY 4.0.": "CC-BY",
     "© 2021 Some Firm. ALL RIGHTS RESERVED.": "proprietary",
-    "A driver must be licensed under the law of the state.": UNKNOWN,
+    "A plumber must be licensed under the law of the state.": UNKNOWN,
     "They studied at MIT and later wrote about the Apache helicopter.": UNKNOWN,
     "Released under the Quokka Community License.": UNKNOWN,
     "All seats are reserved, and rights of way apply.": UNKNOWN,

@@ -72,5 +72,10 @@ def test_counts_and_a_very_long_line(spark):
     assert tuple(by_id(result)[2])[:5] == (2, 5, 1, 2, "\nOk\nnew")
 
 
+def test_long_runs_of_one_character(spark):
+    rows = [(n, "-" * (60_000 + n)) for n in (0, 1, 3)]
+    assert cleaned(spark, rows) == dict(rows) | {1: ""}
+
+
 def test_no_rows_give_no_rows(spark):
     assert cleaned(spark, []) == {}
