@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,12 +11,14 @@ from pricetrail.jobs.car_table import FILLED, CarTable
 from pricetrail.jobs.loading import judge_files, merge_accepted
 from pricetrail.jobs.rate_archive import BAD_DOCUMENTS, open_rate_book
 from pricetrail.operators.bitmaps import split_off_repeats
+from pricetrail.operators.joins import split_by_presence
+from pricetrail.operators.sizing import is_small
 from pricetrail.schemas import DATE, KEY, RATE, ROUBLES, SNAPSHOT_ROWS, TEXT, TIME, columns
 from pricetrail.sources import rate_documents
 from pricetrail.sources.bucket import ENTRY, Bucket
 from pricetrail.sources.literal import literal_rows
 from pricetrail.sources.scratch import pin
-from pricetrail.sources.store import Store
+from pricetrail.sources.store import Store, parts_of
 from pricetrail.sources.tables import stream_table
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.streaming.sink import maintain
@@ -26,6 +26,7 @@ from pricetrail.streaming.sink import maintain
 FALLBACK_RATES, PRICED_ROWS, DIVERTED_ROWS = "fallback_rates", "priced_rows", "diverted_rows"
 ARRIVALS = "arrivals"
 
+_FILE_PARTS = "file_parts"
 _ARRIVAL = columns(ENTRY, verdict=TEXT)
 _FALLBACK = columns(currency=TEXT, unit_rate=RATE, rate_date=DATE, fetch_id=KEY, fetched_at=TIME)
 _ROUTED = columns(SNAPSHOT_ROWS, ex_rate=RATE, rub=ROUBLES, route=TEXT)
@@ -126,14 +127,14 @@ def convert_arriving_rows(
 ) -> StreamingQuery:
     """Append each distinct snapshot row to ``priced_rows`` or else to ``diverted_rows``.
 
-    Copies of a row share its file. The store notes which batches held each file, so stored rows
+    Copies of a row share its file. A table lists which batches held each file, so stored rows
     are searched only when a file comes up again, and then only those batches. Rates are read
     afresh for each batch.
     """
     store = Store(spark, target)
     store.create(PRICED_ROWS, _ROUTED)
     store.create(DIVERTED_ROWS, _ROUTED)
-    parts_by_file = store.notes.setdefault("parts_by_file", {})
+    store.create(_FILE_PARTS, columns(source_filename=TEXT, part_name=TEXT))
     route = (
         F.when(any_null("id", "currency", "price", "collected_at"), "incomplete")
         .when(F.col("rub").isNull(), "no_rate")
@@ -143,25 +144,27 @@ def convert_arriving_rows(
     def append_unseen(batch: DataFrame) -> None:
         unique, suspects = split_off_repeats(batch, ["source_filename"], "id")
         unseen = unique.union(pin(suspects.distinct()))
-        files = [name for (name,) in batch.select("source_filename").distinct().collect()]
-        if again := {name: parts_by_file[name] for name in files if name in parts_by_file}:
+        files = pin(batch.select("source_filename").distinct())
+        again = pin(store.read(_FILE_PARTS).join(files, "source_filename", "left_semi"))
+        if not again.isEmpty():
             unseen = pin(_without_stored(unseen, store, again))
         routed = open_rate_book(spark, rates).price(unseen).withColumn("route", route)
         part = f"batch-{store.release}"
         store.append(PRICED_ROWS, routed.where(F.col("route") == "priced"), part)
         store.append(DIVERTED_ROWS, routed.where(F.col("route") != "priced"), part)
-        for name in files:
-            parts_by_file.setdefault(name, []).append(part)
+        store.append(_FILE_PARTS, files.withColumn("part_name", F.lit(part)))
 
     arriving = stream_table(spark, rows, "snapshot_rows", files_per_batch)
     return maintain(arriving, store, append_unseen, progress, every)
 
 
-def _without_stored(rows: DataFrame, store: Store, files: Mapping[str, list[str]]) -> DataFrame:
-    """Drop the rows of ``files`` that the parts listed for them already hold."""
-    parts = {part for parts in files.values() for part in parts}
+def _without_stored(rows: DataFrame, store: Store, file_parts: DataFrame) -> DataFrame:
+    """Drop the rows that the parts listed for their files already hold."""
+    parts = parts_of(file_parts, F.col("part_name"))
     stored = store.read(PRICED_ROWS, parts).unionByName(store.read(DIVERTED_ROWS, parts))
-    concerned = F.col("source_filename").isin(list(files))
+    files, small = file_parts.select("source_filename").distinct(), is_small(file_parts)
+    others, offered = split_by_presence(rows, files, small)
+    _, known = split_by_presence(stored, files, small)
     whole_row = F.struct(*SNAPSHOT_ROWS.names).alias("row")
-    offered, known = (side.where(concerned).select(whole_row) for side in (rows, stored))
-    return rows.where(~concerned).union(offered.join(known, "row", "left_anti").select("row.*"))
+    unseen = offered.select(whole_row).join(known.select(whole_row), "row", "left_anti")
+    return others.union(unseen.select("row.*"))
