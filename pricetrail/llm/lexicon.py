@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.llm.arrays import changes, owners, slices
+from pricetrail.llm.corpus import stage
 
 FOLDS = 4
 LEAST_STRENGTH = 0.25
@@ -100,8 +101,11 @@ def learn_lexicon(
         return F.when(lift >= LEAST_STRENGTH, lift).otherwise(0.0)
 
     strengths = F.array(*map(strength, range(FOLDS + 1)))
+    # One toxic document cannot give a term the least strength, and most terms are in no more.
+    repeats = sum((F.col(f"toxic_{fold}") for fold in range(FOLDS)), credit) > 1
     strongest = (
-        counts.select("term", strengths.alias("strengths"))
+        stage(counts.where(repeats))
+        .select("term", strengths.alias("strengths"))
         .where(F.array_max("strengths") > 0)
         .orderBy(F.array_max("strengths").desc(), "term")
         .take(max_terms)
