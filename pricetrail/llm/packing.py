@@ -3,6 +3,7 @@
 A document is cut into full sequences and a tail. Which lengths of tail share a sequence is solved
 on their histogram as a cutting-stock problem. The tails of each length are then ranked, and a rank
 decides a tail's sequence and offset by arithmetic, so no task ever holds a whole class of them.
+Full sequences are numbered where they are cut, and their ids are never shuffled.
 """
 
 from __future__ import annotations
@@ -22,13 +23,15 @@ from pricetrail.llm.corpus import identified, stage, texts
 from pricetrail.llm.cutting_stock import Pattern, plan_patterns
 from pricetrail.llm.tokens import Encoder
 from pricetrail.operators.keys import numbered
+from pricetrail.operators.sizing import broadcast_if, fits_broadcast
 from pricetrail.schemas import KEY, columns
 from pricetrail.sources.literal import literal_rows
 
 ID_BYTES = 4
+_TEXT_BYTES_AT_ONCE = 4 * 1024 * 1024
 
 # The tails numbered first to first + count - 1 go, copies at a time, into consecutive sequences.
-# The first of them goes to position, which counts tokens from the start of sequence 0.
+# The first of them goes to position, which counts tokens from the first sequence of tails.
 _SLOTS = columns(length=KEY, first=KEY, count=KEY, copies=KEY, position=KEY)
 
 
@@ -54,29 +57,10 @@ def pack(
         raise ValueError("sequence_length must be at least 1")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     pieces = stage(_pieces(identified(texts(documents)), definition, sequence_length, end_id))
-    histogram = dict(pieces.groupBy("length").count().collect())
-    tails = {length: count for length, count in histogram.items() if length < sequence_length}
-    patterns = [
-        pattern
-        for pattern in plan_patterns(tails, sequence_length)
-        if sum(pattern.lengths) >= (1 - max_padding) * sequence_length
-    ]
-    patterns.insert(0, Pattern((sequence_length,), histogram.get(sequence_length, 0)))
-
-    # There are fewer patterns than lengths, so the slots are bounded by the sequence length alone.
-    slots = literal_rows(pieces.sparkSession, _SLOTS, _slots(histogram, patterns, sequence_length))
-    order = ["length", "doc_id", "start"]
-    rank = F.col("number") - F.col("first")
-    within = rank % F.col("copies")
-    sequences_on = F.call_function("div", rank, F.col("copies"))
-    position = F.col("position") + sequences_on * sequence_length + within * F.col("length")
-    positions = (
-        numbered(pieces.select(*order), order, "number")
-        .join(F.broadcast(slots), "length")
-        .where((rank >= 0) & (rank < F.col("count")))
-        .select("doc_id", "start", position.alias("position"))
-    )
-    placed = pieces.join(positions.hint("shuffle_hash"), ["doc_id", "start"])
+    is_full = F.col("length") == sequence_length
+    full, full_count = _place_full(pieces.where(is_full), sequence_length)
+    tails = _place_tails(pieces.where(~is_full), sequence_length, max_padding, full_count)
+    placed = full.unionByName(tails, allowMissingColumns=True)
     return _cut_at_sequence_ends(placed, sequence_length)
 
 
@@ -103,13 +87,14 @@ def _pieces(documents: DataFrame, definition: str, size: int, end_id: int) -> Da
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
-        for batch in slices(batches):
+        encoder, full_counts = Encoder(shared.value), [0]
+        for batch in slices(batches, _TEXT_BYTES_AT_ONCE):
             ids, bounds = encoder.encode(batch["text"])
             ids, totals = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
             counts = -(-totals // size)
             row, start = owners(bounds_of(counts)), ranges(np.zeros_like(counts), counts) * size
             length = np.minimum(totals[row] - start, size)
+            full_counts = full_counts[-1] + bounds_of(length == size)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(row),
@@ -117,19 +102,50 @@ def _pieces(documents: DataFrame, definition: str, size: int, end_id: int) -> Da
                     "length": length,
                     "ids": binary(ids, bounds_of(length)),
                     "doc_tokens": totals[row],
+                    "full_before": full_counts[:-1],
                 }
             )
 
-    schema = "doc_id long, start long, length long, ids binary, doc_tokens long"
-    return documents.withColumn("text", F.make_valid_utf8("text")).mapInArrow(tokenize, schema)
+    schema = "doc_id long, start long, length long, ids binary, doc_tokens long, full_before long"
+    pieces = documents.withColumn("text", F.make_valid_utf8("text")).mapInArrow(tokenize, schema)
+    return pieces.withColumn("task", F.spark_partition_id().cast(KEY))
+
+
+def _place_full(pieces: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """Give full pieces the first sequences, in the order in which they were cut; and count them."""
+    counts = dict(sorted(pieces.groupBy("task").count().collect()))
+    firsts = list(zip(counts, accumulate(counts.values(), initial=0), strict=False))
+    firsts = literal_rows(pieces.sparkSession, columns(task=KEY, first=KEY), firsts)
+    small = fits_broadcast(pieces.sparkSession, 2 * len(counts))
+    position = (F.col("first") + F.col("full_before")) * size
+    placed = pieces.join(broadcast_if(small, firsts), "task").withColumn("position", position)
+    return placed, sum(counts.values())
+
+
+def _place_tails(tails: DataFrame, size: int, max_padding: float, first_sequence: int) -> DataFrame:
+    histogram = dict(tails.groupBy("length").count().collect())
+    least_filled = (1 - max_padding) * size
+    patterns = [own for own in plan_patterns(histogram, size) if sum(own.lengths) >= least_filled]
+    # There are fewer patterns than lengths, so the slots are bounded by the sequence length alone.
+    slots = literal_rows(tails.sparkSession, _SLOTS, _slots(histogram, patterns, size))
+    order, rank = ["length", "doc_id"], F.col("number") - F.col("first")
+    sequences_on = first_sequence + F.call_function("div", rank, F.col("copies"))
+    position = F.col("position") + sequences_on * size + rank % F.col("copies") * F.col("length")
+    positions = (
+        numbered(tails.select(*order), order, "number")
+        .join(F.broadcast(slots), "length")
+        .where((rank >= 0) & (rank < F.col("count")))
+        .select("doc_id", position.alias("position"))
+    )
+    return tails.join(positions.hint("shuffle_hash"), "doc_id")
 
 
 def _slots(histogram: dict[int, int], patterns: list[Pattern], size: int) -> list[tuple]:
-    """Rows of :data:`_SLOTS` that give every piece a place, when they are numbered by length."""
+    """Rows of :data:`_SLOTS` that give every tail a place, when they are numbered by length."""
     lengths = sorted(histogram)
     firsts = dict(zip(lengths, accumulate(map(histogram.get, lengths), initial=1), strict=False))
     taken, slots, sequence = Counter(), [], 0
-    for pattern in (pattern for pattern in patterns if pattern.uses):
+    for pattern in patterns:
         position = sequence * size
         for length, copies in Counter(pattern.lengths).items():
             count = copies * pattern.uses

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from pricetrail.llm.arrays import binary, bounds_of, byte_class, lists, portions, utf8
@@ -18,12 +20,19 @@ _BYTES_PER_CALL = 4096
 # First bytes of the UTF-8 characters that count as white space.
 _MAY_BEGIN_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
+# Where a byte-level tokenizer splits a text before it merges bytes.
+_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Characters from U+0800 on, except common punctuation. Which of them are letters depends on the
+# version of Unicode that a library was built with.
+_UNSETTLED_CHARACTER = rb"[\xe0\xe1\xe3-\xff]|\xe2[^\x80]"
+
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
     A plain byte-level tokenizer starts a new token at every space that stands before a word. Texts
-    are cut there, and the ids of each such word are remembered. Other tokenizers get whole texts.
+    are cut there, and the ids of each such word are remembered. Where tiktoken must give the same
+    ids, it does the merging, about twice as fast. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -32,8 +41,11 @@ class Encoder:
         self._tokenizer.no_padding()
         parts = json.loads(definition)
         self._by_word = _starts_tokens_at_spaces(parts)
-        added = [token["content"].encode()[0] for token in parts["added_tokens"]]
-        self._begins_word = ~byte_class(_MAY_BEGIN_SPACE + added)
+        added = [token["content"].encode() for token in parts["added_tokens"]]
+        self._begins_word = ~byte_class(_MAY_BEGIN_SPACE + [token[0] for token in added])
+        exceptions = [_UNSETTLED_CHARACTER, *map(re.escape, added)]
+        self._needs_tokenizer = re.compile(b"|".join(exceptions))
+        self._merger = _merger(parts["model"]) if self._by_word else None
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -58,8 +70,11 @@ class Encoder:
         bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         return ids.values.to_numpy(), bounds.astype(np.int64)
 
-    def _ids_of(self, text: bytes) -> list[int]:
-        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+    def _ids_of(self, data: bytes) -> np.ndarray:
+        # On a single word of great length, tiktoken is slow or runs out of stack.
+        if self._merger and len(data) <= _BYTES_PER_CALL and not self._needs_tokenizer.search(data):
+            return self._merger.encode_to_numpy(data.decode(), disallowed_special=())
+        return np.array(self._tokenizer.encode(data.decode(), add_special_tokens=False).ids, "u4")
 
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], _IDS)
@@ -75,7 +90,7 @@ class Encoder:
         learnt = [self._word_ids]
         for rows in portions(bounds, _BYTES_PER_CALL):
             ends = bounds[rows.start : rows.stop + 1]
-            ids = np.array(self._ids_of(data[ends[0] : ends[-1]].tobytes()), np.uint32)
+            ids = self._ids_of(data[ends[0] : ends[-1]].tobytes())
             covered = bounds_of(self._token_bytes[ids])
             learnt.append(lists(ids, np.searchsorted(covered, ends - ends[0])))
         self._word_ids = pa.concat_arrays(learnt)
@@ -87,6 +102,7 @@ def _starts_tokens_at_spaces(parts: dict) -> bool:
     decorated = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         parts["normalizer"] is None
+        and "merges" in parts["model"]
         and plain.items() <= (parts["pre_tokenizer"] or {}).items()
         and not any(map(parts["model"].get, decorated))
         and all(
@@ -95,3 +111,19 @@ def _starts_tokens_at_spaces(parts: dict) -> bool:
             for token in parts["added_tokens"]
         )
     )
+
+
+def _merger(model: dict) -> tiktoken.Encoding | None:
+    """The same merges in tiktoken, which needs the ids to rise in the order of the merges."""
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    merged = list(map("".join, pairs))
+    # A byte-level vocabulary spells visible Latin-1 bytes as themselves, and others from U+0100 on.
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    as_bytes = dict(enumerate(hidden, 0x100))
+    single = [chr(code) for code in range(0x100 + len(hidden)) if code not in hidden]
+    ids = [model["vocab"].get(token) for token in single + merged]
+    if None in ids or ids[256:] != sorted(set(ids[256:])):
+        return None
+    spelt = (token.translate(as_bytes).encode("latin-1") for token in single + merged)
+    ranks = dict(zip(spelt, ids, strict=True))
+    return tiktoken.Encoding("merger", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})

@@ -21,7 +21,7 @@ def id_bytes(rows):
     """Each document's ids and its end id, as the pieces hold them."""
     tokenizer = Tokenizer.from_file(queries.default_tokenizer())
     return {
-        doc_id: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4").tobytes()
+        doc_id: bytes(np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4"))
         for doc_id, text in one_text_per_id(rows).items()
     }
 
@@ -40,13 +40,20 @@ def test_encoder_gives_the_tokenizers_own_ids(name):
     definition = Path(queries.default_tokenizer()).with_name(name).read_text(encoding="utf-8")
     encoder, tokenizer, rng = Encoder(definition), Tokenizer.from_str(definition), seeded()
     parts = [*"  \n\t\xa0 \x85\x1c'sé1.<🙂日", " the", "'ll", "<|endoftext|>"]
-    for _ in range(20):
-        texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(200)]
+    settled = [*map(chr, [*range(0x800), *range(0x2000, 0x2040)]), *[" ", "a", "1", "!"] * 300]
+    for alphabet in [parts, settled] * 10:
+        texts = ["".join(rng.choices(alphabet, k=rng.randint(0, 20))) for _ in range(200)]
         ids, bounds = encoder.encode(pa.array(texts))
         expected = [own.ids for own in tokenizer.encode_batch(texts, add_special_tokens=False)]
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_encoder_copes_with_a_million_letters_or_spaces_in_a_row():
+    texts, path = ["x" * 10**6, "a" + " " * 10**6 + "b"], Path(queries.default_tokenizer())
+    ids, _ = Encoder(path.read_text(encoding="utf-8")).encode(pa.array(texts))
+    assert Tokenizer.from_file(str(path)).decode(ids.tolist()) == "".join(texts)
+
+
 def test_knapsack_equals_enumeration():
     lengths, random = np.array([9, 7, 4, 3]), np.random.default_rng(0)
     fitting = [counts for counts in product(range(8), repeat=4) if lengths @ counts <= 23]
