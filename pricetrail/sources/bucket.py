@@ -79,8 +79,9 @@ class Bucket:
         return literal_rows(self.spark, ENTRY, list(map(itemgetter(*ENTRY.names), entries)))
 
     def files(self) -> DataFrame:
-        """One :data:`ENTRY` per snapshot."""
-        return latest_copies(self.objects())
+        """One :data:`ENTRY` per snapshot: of those that share a name, the one that arrived last."""
+        arrival = ["last_modified", "path"]
+        return last_per_key(self.objects(), ["file_name"], arrival, ["export", "length"])
 
     def arrivals(self) -> DataFrame:
         """A stream of the ``path`` of each new object, so that no batch holds half a snapshot.
@@ -101,10 +102,10 @@ class Bucket:
         ``judged`` holds the entries dealt with earlier. A file that has changed since is due again.
         """
         identity = ["file_name", "path", "last_modified", "length"]
-        due = self.objects().join(judged, identity, "left_anti")
+        due = self.files().join(judged, identity, "left_anti")
         blank = due.where(F.col("length") == 0)
         paths = reduce(DataFrame.union, (rows.select("path") for rows in (arrived, judged, blank)))
-        return latest_copies(due.join(paths, "path", "left_semi"))
+        return due.join(paths, "path", "left_semi")
 
     def read(self, files: DataFrame, once: bool = False) -> DataFrame:
         """The rows of some :meth:`files`, with ``source_filename``; no other file is opened.
@@ -174,8 +175,3 @@ class Bucket:
         folders = [f"{self._exports}/export={file.export}" for file in files]
         stored_as = F.col("export").cast(TEXT).alias("stored_as")
         return read_csv(self.spark, folders, SNAPSHOT, extra=[stored_as], basePath=self._exports)
-
-
-def latest_copies(entries: DataFrame) -> DataFrame:
-    """Of the entries that share a name, keep the one that arrived last."""
-    return last_per_key(entries, ["file_name"], ["last_modified", "path"], ["export", "length"])

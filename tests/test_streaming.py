@@ -153,6 +153,7 @@ def test_snapshots_are_merged_once_and_in_order(site):
     empty = site.drop(at("2025-06-03"), [])
     start().awaitTermination()
     stale = site.drop(at("2025-05-31 08:00"), [car(9, 1)])
+    site.drop(MONDAY, [car(9, 1)])
     site.export(MONDAY, WEEK[MONDAY])
     start().awaitTermination()
 
