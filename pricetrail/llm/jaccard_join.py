@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.llm import arrays
@@ -34,6 +34,7 @@ from pricetrail.operators.sizing import shuffle_partitions
 # A document weighs one unit, and one more for this many shingles.
 _SHINGLES_PER_UNIT = 2000
 _ROWS_PER_BATCH = 10_000
+_PROFILE = "doc_id long, n_shingles long, fingerprint binary, counts array<int>, prefix array<long>"
 
 
 class _Group(NamedTuple):
@@ -75,11 +76,15 @@ class JaccardJoin:
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
 
         self._profiles = stage(self._profile())
-        least = self._profiles.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-        stands_for = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
+        copied = stage(
+            self._profiles.where("n_shingles > 0")
+            .groupBy("fingerprint")
+            .agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
+            .where("copies > 1")
+        )
         self._members = stage(
-            lookup(self._profiles, least, ["fingerprint"]).select(
-                "doc_id", "n_shingles", stands_for.alias("representative_id")
+            lookup(self._profiles, copied, ["fingerprint"], "left").select(
+                "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("representative_id")
             )
         )
         self._blocks = stage(self._block())
@@ -109,7 +114,7 @@ class JaccardJoin:
         own = F.array(F.pmod(F.xxhash64("doc_id"), "tiles"))
         every = F.sequence(F.lit(0), F.col("tiles") - 1)
         cell = F.explode(F.when(F.col("doc_id") == F.col("block"), every).otherwise(own))
-        cells = entries.select("block", cell.alias("cell"), "doc_id", F.col("doc_id").alias("label"))
+        cells = entries.withColumn("cell", cell).withColumn("label", F.col("doc_id"))
         links = self._spanning_links(self._clusters(cells))
         classes = stage(with_component(self._representatives("doc_id"), "doc_id", links, "label"))
 
@@ -151,14 +156,12 @@ class JaccardJoin:
                     }
                 )
 
-        return self._documents.mapInArrow(
-            profile,
-            "doc_id long, n_shingles long, fingerprint binary, counts array<int>, prefix array<long>",
-        )
+        return self._documents.mapInArrow(profile, _PROFILE)
 
     def _block(self) -> DataFrame:
         """``block``, ``doc_id`` and ``n_shingles``. Any two similar sets meet in some block."""
-        prefixes = self._profiles.join(self._representatives("doc_id"), "doc_id")
+        copies = self._members.where("doc_id != representative_id").select("doc_id")
+        prefixes = self._profiles.join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
         holdings = prefixes.select("doc_id", F.explode("prefix").alias("shingle"))
         leaders = (
             holdings.groupBy("shingle")
@@ -187,7 +190,7 @@ class JaccardJoin:
             lookup(entries, tiles, ["block"])
             .withColumn("partner", F.explode(partners))
             .where(tile != F.col("partner"))
-            .select("block", cell.alias("cell"), "doc_id", "label")
+            .select("block", cell.alias("cell"), "doc_id", "label", "n_shingles")
         )
 
     def _clusters(self, cells: DataFrame) -> DataFrame:
@@ -215,11 +218,22 @@ class JaccardJoin:
             bounds = arrays.bounds_of(batch["counts"].value_lengths())
             return np.split(batch["counts"].flatten().to_numpy(), bounds[1:-1])
 
-        points = self._profiles.select("doc_id", "n_shingles", "counts")
-        rows = cells.select(F.concat_ws("/", "block", "cell").alias("key"), "doc_id", "label")
+        rows = self._with_peers(cells.withColumn("key", F.concat_ws("/", "block", "cell")))
+        points = self._profiles.select("doc_id", "counts")
         schema = "key binary, doc_id long, label long"
         return stage(_each_group(rows.join(points, "doc_id"), vectors, cluster, schema).distinct())
 
+    def _with_peers(self, cells: DataFrame) -> DataFrame:
+        """The sets whose cell holds another of a size near enough for a link."""
+
+        def near(smaller: Column, larger: Column) -> Column:
+            return smaller * self._threshold.denominator >= larger * self._threshold.numerator
+
+        size, by_size = F.col("n_shingles"), Window.partitionBy("key").orderBy("n_shingles")
+        has_peer = near(F.lag(size).over(by_size), size) | near(size, F.lead(size).over(by_size))
+        peers = cells.withColumn("has_peer", has_peer).where("has_peer")
+        return peers.select("key", "doc_id", "label", "n_shingles")
+
     def _spanning_links(self, clusters: DataFrame) -> DataFrame:
         return stage(self._verify(clusters, every_link=False).drop("similarity"))
 

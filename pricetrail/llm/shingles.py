@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pricetrail.llm import arrays
+from pricetrail.llm.corpus import stage
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _COUNTERS = 1 << 21
@@ -67,7 +68,7 @@ def frequency_sketch(documents: DataFrame, width: int) -> np.ndarray:
     sections = documents.select("text").mapInArrow(count, schema)
     totals = sections.repartitionById(_SECTIONS, "section").mapInArrow(add_up, schema)
     sketch = np.zeros((_SECTIONS, _COUNTERS // _SECTIONS), np.float32)
-    for section, counts in totals.collect():
+    for section, counts in stage(totals).collect():
         sketch[section] = np.frombuffer(counts, np.float32)
     return sketch.ravel()
 
