@@ -9,6 +9,7 @@ import pytest
 from pricetrail.schemas import CARS
 from pricetrail.session import settings
 from pricetrail.sources import bucket as bucket_module
+from pricetrail.sources import csv_records
 from pricetrail.sources.bucket import Bucket
 from pricetrail.sources.files import Location
 from tests.installation import FRIDAY, MONDAY, THURSDAY, stopping
@@ -161,3 +162,19 @@ def test_objects_are_found_at_any_depth_and_empty_ones_are_reported(site, caplog
         ("вручную/50% #1.json", 3, False),
     ]
     assert "README is empty or holds no snapshot" in caplog.text
+
+
+def test_the_text_of_whole_records_is_not_staged(site):
+    put(site, "a.csv", 'id,mark\n1,a\n2,"b\nb"\n3,"c,c"\n')
+    with mock.patch.object(csv_records, "pin_as_table", wraps=csv_records.pin_as_table) as stage:
+        assert rows_of(all_rows(site), "id", "mark") == [(1, "a"), (2, "b\nb"), (3, "c,c")]
+    (staging,) = stage.call_args_list
+    assert rows_of(staging.args[0].select("line").dropna()) == [('2,"b\n',), ('b"\n',)]
+
+
+def test_only_a_file_with_a_seeming_record_between_quotes_is_scanned_again(site):
+    put(site, "plain.csv", 'id,mark\n1,"a\na"\n')
+    put(site, "вручную/50% [#1]: a.csv", 'id,mark\n2,"b\n9,z\nb"\n3,c\n')
+    with mock.patch.object(csv_records, "_scan", wraps=csv_records._scan) as scan:
+        assert rows_of(all_rows(site), "id", "mark") == [(1, "a\na"), (2, "b\n9,z\nb"), (3, "c")]
+    assert [len(call.args[1]) for call in scan.call_args_list] == [2, 1]
