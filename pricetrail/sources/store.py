@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricetrail.session import open_writers
 from pricetrail.sources.files import Location
 from pricetrail.sources.literal import literal_rows
 from pricetrail.sources.scratch import pin
 
 _WHOLE = "all"
 _PART = "part"
+# Each open Parquet file buffers a row group, so a task may open only a few.
+_OPEN_PARTS = 3
 
 
 class Store:
@@ -86,7 +89,7 @@ class Store:
 
         Part names consist of letters, digits, ``-`` and ``_``. Rows are first gathered by part, so
         that not every task writes a sliver of every part. Turn ``gather`` off to save that shuffle
-        where each task holds few parts anyway.
+        and a sort, where each task holds few parts anyway.
         """
         self.create(table, rows.schema)
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema(table)]
@@ -99,7 +102,8 @@ class Store:
             parted = rows.select(*typed, by.alias(_PART))
             if gather:
                 parted = parted.hint("rebalance", _PART)
-            parted.write.partitionBy(_PART).parquet(target.uri)
+            with open_writers(parted.sparkSession, 0 if gather else _OPEN_PARTS):
+                parted.write.partitionBy(_PART).parquet(target.uri)
             written = {
                 name.removeprefix(f"{_PART}="): f"{folder}/{name}"
                 for name in target.names()

@@ -3,13 +3,14 @@
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pricetrail.jobs.loading import backfill
 from pricetrail.operators import keys
 from pricetrail.operators.bitmaps import among_ids
 from pricetrail.operators.sizing import BROADCAST_BYTES_SETTING
 from pricetrail.session import settings
-from tests.installation import WEEK, WEEK_HISTORY
+from tests.installation import THURSDAY, WEEK, WEEK_HISTORY
 from tests.support import assert_same_rows
 from tests.test_operators import pairs
 
@@ -33,3 +34,18 @@ def test_a_semi_join_by_bitmaps_is_exact(spark, broadcast_bytes):
     with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
         found = among_ids(pairs(spark, values), pairs(spark, wanted), ["a"], "b")
     assert_same_rows(found.collect(), [row for row in values if row in wanted and None not in row])
+
+
+def test_open_and_closed_versions_are_written_side_by_side_without_a_sort(spark, site):
+    write, open_files = DataFrameWriter.parquet, []
+
+    def noting(writer, path):
+        if "/fact_cars/" in path:
+            open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, path)
+
+    site.drop(THURSDAY)
+    with mock.patch.object(DataFrameWriter, "parquet", noting):
+        backfill(*site.locations)
+    assert open_files and min(open_files) > 2
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
