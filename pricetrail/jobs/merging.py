@@ -58,10 +58,15 @@ def dimension_rows(cars: DataFrame, at: Column) -> DataFrame:
 
 
 def first_seen(rows: DataFrame) -> DataFrame:
-    """One dimension row per car in any snapshot rows, from its earliest complete sighting."""
+    """One dimension row per car in stored snapshot rows, from its earliest complete sighting.
+
+    Choosing among texts takes a sort, so only the rows of each car's earliest time get that far.
+    """
     order = ["collected_at", *CAR_ATTRIBUTES]
     complete = in_warehouse_terms(rows).where(not_null("car_sk", *order))
-    return dimension_rows(first_per_key(complete, ["car_sk"], order), F.col("collected_at"))
+    times = complete.groupBy("car_sk").agg(F.min("collected_at").alias("collected_at"))
+    earliest = among_ids(complete, times, ["collected_at"], "car_sk")
+    return dimension_rows(first_per_key(earliest, ["car_sk"], order), F.col("collected_at"))
 
 
 def add_unknown_cars(warehouse: Warehouse, cars: DataFrame) -> None:

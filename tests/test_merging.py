@@ -5,13 +5,15 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from pricetrail.jobs import merging
 from pricetrail.jobs.loading import backfill
 from pricetrail.operators import keys
 from pricetrail.operators.bitmaps import among_ids
 from pricetrail.operators.sizing import BROADCAST_BYTES_SETTING
+from pricetrail.schemas import SNAPSHOT_ROWS
 from pricetrail.session import settings
-from tests.installation import THURSDAY, WEEK, WEEK_HISTORY
-from tests.support import assert_same_rows
+from tests.installation import FRIDAY, THURSDAY, WEEK, WEEK_HISTORY
+from tests.support import assert_same_rows, car, frame, rows_of
 from tests.test_operators import pairs
 
 
@@ -49,3 +51,15 @@ def test_open_and_closed_versions_are_written_side_by_side_without_a_sort(spark,
         backfill(*site.locations)
     assert open_files and min(open_files) > 2
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_only_a_cars_earliest_sightings_are_sorted_for_the_dimension(spark):
+    rows = [car(1, 5) | {"collected_at": night} for night in WEEK]
+    rows += [car(1, 5, mark="AUDI") | {"collected_at": THURSDAY}, car(1, 5, mark="A")]
+    rows += [car(2, 5, mark=None) | {"collected_at": THURSDAY}]
+    rows += [car(2, 5) | {"collected_at": FRIDAY}]
+    with mock.patch.object(merging, "first_per_key", wraps=merging.first_per_key) as choice:
+        cars = merging.first_seen(frame(spark, SNAPSHOT_ROWS, rows))
+    expected = [(1, "AUDI", THURSDAY), (2, "Audi", FRIDAY)]
+    assert rows_of(cars, "car_sk", "mark", "last_modified") == expected
+    assert choice.call_args.args[0].count() == 3
