@@ -49,6 +49,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return broadcast_if(is_small(rows), rows)
 
 
+def hashed(table: DataFrame) -> DataFrame:
+    """Mark the lesser side of a join, so that the other streams past it instead of being sorted.
+
+    ``table`` should be stored and have one row per key. It is broadcast if it measures small;
+    otherwise each task holds only its own shuffle partition of it.
+    """
+    return table.hint("broadcast" if is_small(table) else "shuffle_hash")
+
+
 class HotKeys(NamedTuple):
     """The keys that have too many rows for one task."""
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import month_label
 from pricetrail.operators.joins import lookup
+from pricetrail.operators.sizing import hashed
 from pricetrail.schemas import DIMENSION, HISTORY, TIME
 from pricetrail.sources.store import Store
 
@@ -165,5 +166,5 @@ class Warehouse:
 
 def with_names(history: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every version with its car's ``mark`` and ``model``; null if the dimension lacks the car."""
-    named = lookup(history, dimension.select("car_sk", "mark", "model"), ["car_sk"], "left")
-    return named.select(*history.columns, "mark", "model")
+    names = hashed(dimension.select("car_sk", "mark", "model"))
+    return lookup(history, names, ["car_sk"], "left").select(*history.columns, "mark", "model")

@@ -8,11 +8,14 @@ from unittest import mock
 import pytest
 
 from pricetrail.jobs import steps
+from pricetrail.jobs.dry_run import scratch_warehouse
 from pricetrail.models import queries as models
 from pricetrail.operators import joins
 from pricetrail.operators.sizing import BROADCAST_BYTES_SETTING
 from pricetrail.plans import queries
 from pricetrail.session import settings
+from pricetrail.sources.warehouse import Warehouse
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -77,6 +80,18 @@ def test_a_lookup_too_large_to_broadcast_is_guarded_against_hot_keys(spark, fold
     assert keys in [call.args[1] for call in search.call_args_list]
 
 
+def test_the_history_is_not_sorted_to_name_its_cars(spark, folder):
+    warehouse = Warehouse(spark, scratch_warehouse(spark, folder))
+    with settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        shuffled = warehouse.named_history()
+    assert not re.search("Sort|Broadcast", plan_of(shuffled))
+    assert shuffle_keys(plan_of(shuffled)) == ["car_sk"] * 2
+
+    broadcast = warehouse.named_history()
+    assert shuffle_keys(plan_of(broadcast)) == []
+    assert rows_of(shuffled) == rows_of(broadcast) != []
+
+
 def test_top_cuts_are_limited_before_the_shuffle(spark, folder):
     assert "row_number(), 10, Partial" in plan_of(queries.top_price_cuts(spark, folder))
 
