@@ -16,6 +16,7 @@ from pricetrail.jobs.merging import Load, merge_snapshots
 from pricetrail.jobs.outcome import Outcome
 from pricetrail.jobs.rate_archive import archive_documents, archive_rates, open_rate_book
 from pricetrail.jobs.report import refresh_report
+from pricetrail.operators.sizing import hashed
 from pricetrail.plans.history import high_water_mark
 from pricetrail.plans.snapshots import ACCEPTED, admit_files, profile_files
 from pricetrail.schemas import DATE, KEY, columns
@@ -104,7 +105,7 @@ def load_with_fallback(
 def with_rate_dates(warehouse: Warehouse) -> DataFrame:
     """The named history with the ``rate_date`` that :func:`load_with_fallback` noted, or null."""
     warehouse.store.create(RATE_DATES, columns(sk=KEY, rate_date=DATE))
-    return warehouse.named_history().join(warehouse.store.read(RATE_DATES), "sk", "left")
+    return warehouse.named_history().join(hashed(warehouse.store.read(RATE_DATES)), "sk", "left")
 
 
 def judge_files(files: DataFrame, priced: DataFrame, last_file: str | None) -> list[Row]:

@@ -7,7 +7,7 @@ from unittest import mock
 
 import pytest
 
-from pricetrail.jobs import steps
+from pricetrail.jobs import loading, steps
 from pricetrail.jobs.dry_run import scratch_warehouse
 from pricetrail.models import queries as models
 from pricetrail.operators import joins
@@ -15,6 +15,7 @@ from pricetrail.operators.sizing import BROADCAST_BYTES_SETTING
 from pricetrail.plans import queries
 from pricetrail.session import settings
 from pricetrail.sources.warehouse import Warehouse
+from tests.installation import FRIDAY, THURSDAY
 from tests.support import rows_of
 
 
@@ -92,6 +93,19 @@ def test_the_history_is_not_sorted_to_name_its_cars(spark, folder):
     assert rows_of(shuffled) == rows_of(broadcast) != []
 
 
+def test_the_history_is_not_sorted_to_add_its_rate_dates(spark, site):
+    site.drop(THURSDAY)
+    loading.load_snapshot(*site.locations)
+    site.drop(FRIDAY)
+    loading.load_with_fallback(*site.locations[:3], site.path("archive"), site.warehouse)
+    limits = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
+        dated = loading.with_rate_dates(site.open())
+        assert not re.search("Sort|Broadcast", plan_of(dated))
+        dates = [version.rate_date for version in sorted(dated.collect())]
+    assert dates == [None] * 3 + [FRIDAY.date()] * 2
+
+
 def test_top_cuts_are_limited_before_the_shuffle(spark, folder):
     assert "row_number(), 10, Partial" in plan_of(queries.top_price_cuts(spark, folder))
 
